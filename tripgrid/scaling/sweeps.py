@@ -1,0 +1,22 @@
+"""Going through sorted rows in order, for the few rules that no window function can state."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_ROWS_PER_BATCH = 10_000
+
+
+def sweep_partitions(
+    rows: DataFrame, sweep: Callable[[Iterable[tuple]], Iterator[tuple]], names: Sequence[str]
+) -> DataFrame:
+    """Stream each partition through ``sweep``, which yields rows of the integer columns ``names``."""
+
+    def sweep_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = sweep(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], names)
+
+    return rows.mapInArrow(sweep_batches, ", ".join(f"{name} long" for name in names))
