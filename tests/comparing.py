@@ -1,5 +1,7 @@
 """Comparing results regardless of row order and of rounding in the last digits."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -20,6 +22,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the datasets of a folder."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 """The map grids: cells of 0.1 degrees (about 11 km), tiles of 0.01 degrees, and boxes of cells."""
 
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ TILES_PER_DEGREE = 100
 _MAX_LAT_INDEX = 90 * CELLS_PER_DEGREE
 _MAX_LON_INDEX = 180 * CELLS_PER_DEGREE
 _CELLS_PER_ROW = 2 * _MAX_LON_INDEX + 1
+_CELL_VALUES = [index / CELLS_PER_DEGREE for index in range(-_MAX_LON_INDEX, _MAX_LON_INDEX + 1)]
 
 
 def cell_index(degrees: Column) -> Column:
@@ -71,6 +73,12 @@ class BoundingBox(NamedTuple):
 
 
 def _cell_between(degrees: Column, low: float, high: float) -> Column:
-    # The wider test on the stored value is redundant, but it is the one Parquet can skip data by.
-    margin = 1 / CELLS_PER_DEGREE
-    return degrees.between(low - margin, high + margin) & cell(degrees).between(low, high)
+    """The test of the cell, restated as a range of stored values that Parquet can skip data by."""
+    if not low <= high:
+        return F.lit(False)
+    first = bisect_left(_CELL_VALUES, low) - _MAX_LON_INDEX
+    after_last = bisect_right(_CELL_VALUES, high) - _MAX_LON_INDEX
+    lower, upper = ((2 * index - 1) / (2 * CELLS_PER_DEGREE) for index in (first, after_last))
+    # A value halfway between two cells belongs to the one farther from zero.
+    above = degrees >= lower if lower > 0 else degrees > lower
+    return above & (degrees < upper if upper > 0 else degrees <= upper)

@@ -64,6 +64,19 @@ class StandardReports(NamedTuple):
         )
 
 
+class AnalystReport(NamedTuple):
+    """The two parts of ``analyst_report``."""
+
+    repeated_groups: DataFrame
+    weekly_averages: DataFrame
+
+    def stacked(self) -> DataFrame:
+        """Both as one table, where ``report`` is ``repeated_group``, ``box`` or ``region``."""
+        groups = self.repeated_groups.select(F.lit("repeated_group").alias("report"), "*")
+        averages = self.weekly_averages.withColumnRenamed("scenario", "report")
+        return groups.unionByName(averages, allowMissingColumns=True)
+
+
 class Refresh(NamedTuple):
     """The outcome of ``refresh``."""
 
@@ -142,12 +155,11 @@ def analyst_scenarios(
 
 def analyst_report(
     trips: DataFrame, box: BoundingBox = ANALYST_BOX, region_names: Sequence[str] = ANALYST_REGIONS
-) -> DataFrame:
+) -> AnalystReport:
     """The complete groups of more than one trip, and the weekly averages of a box and regions."""
-    repeated = grouping.repeated_groups(grouping.complete_trip_groups(trips))
-    averages = weekly.scenario_averages(trips, analyst_scenarios(box, region_names))
-    return repeated.select(F.lit("repeated_group").alias("report"), "*").unionByName(
-        averages.withColumnRenamed("scenario", "report"), allowMissingColumns=True
+    return AnalystReport(
+        grouping.repeated_groups(grouping.complete_trip_groups(trips)),
+        weekly.scenario_averages(trips, analyst_scenarios(box, region_names)),
     )
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.nearby.spots import AXES, SPACE_AXES, Nearness
+from tripgrid.nearby.spots import AXES, OTHER, SPACE_AXES, SPOT, Nearness
 from tripgrid.scaling.copies import shuffle_partitions, spread
 from tripgrid.scaling.ordering import with_position
 from tripgrid.scaling.workspace import checkpoint
@@ -41,41 +41,35 @@ def bundled_pairs(crowd: DataFrame, nearness: Nearness) -> BundledPairs:
     all_near = nearness.allows({x: F.least(above[x], below[x]) for x in AXES})
 
     def spots_of(bundle: Column) -> Column:
-        return F.explode(F.when(F.col("all_near"), bundle["stand_in"]).otherwise(bundle["members"]))
+        return F.inline(F.when(F.col("all_near"), bundle["stand_in"]).otherwise(bundle["members"]))
 
     pairs = (
         _meetings(bundles)
         .where(some_near)
         .withColumn("all_near", all_near)
-        .withColumn("spot", spots_of(mine))
-        .withColumn("other", spots_of(theirs))
-        .where(nearness.holds(F.col("spot"), F.col("other")))
-        .select("spot", "other")
+        .select("all_near", "theirs", spots_of(mine))
+        .select(*SPOT, spots_of(theirs).alias(*OTHER))
+        .where(nearness.holds())
     )
     return BundledPairs(pairs, bundles.select(F.inline("members")).select("bundle", "id"))
 
 
 def _bundles(crowd: DataFrame, nearness: Nearness) -> DataFrame:
     """Cut each patch of mutually near spots, in order of time, into bundles of bounded size."""
-    spot = F.col("spot")
     patch = F.struct(
-        *(F.floor(spot[axis] / (nearness.chord_km / 2)) for axis in SPACE_AXES),
-        spot["micros"] - F.pmod(spot["micros"], nearness.micros + 1),
+        *(F.floor(F.col(axis) / (nearness.chord_km / 2)) for axis in SPACE_AXES),
+        F.col("micros") - F.pmod("micros", nearness.micros + 1),
     )
     kind = ["tile", "is_home", "patch", "label"]
-    ordered = with_position(
-        crowd.withColumns({"patch": patch, "label": spot["label"]}),
-        "position",
-        [*kind, "spot.micros", "spot.id"],
-    )
+    ordered = with_position(crowd.withColumn("patch", patch), "position", [*kind, "micros", "id"])
     # With sqrt(n) spots per bundle, a tile of n spots in one place has only n pairs of bundles.
     size = F.least(F.ceil(F.sqrt("tile_size")), F.lit(MAX_BUNDLE_SIZE))
     grouped = ordered.groupBy(*kind, "tile_size", F.floor(F.col("position") / size)).agg(
         (-1 - F.min("position")).alias("bundle"),
-        F.collect_list("spot").alias("members"),
-        F.sum(spot["weight"]).alias("weight"),
-        F.struct(*(F.min(spot[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(spot[axis]).alias(axis) for axis in AXES)).alias("high"),
+        F.collect_list(F.struct(*SPOT)).alias("members"),
+        F.sum("weight").alias("weight"),
+        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
     )
     members = F.transform("members", lambda member: member.withField("bundle", F.col("bundle")))
     stand_in = (

@@ -5,13 +5,13 @@ Squares have about the same size everywhere: bands of latitude hold fewer of the
 and wrap at longitude 180.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import KM_PER_DEGREE
-from tripgrid.functions.predicates import all_of
 from tripgrid.schema import ENDS
 
 # A band too short for this many squares is left whole. In any longer band, the Earth's curvature
@@ -19,6 +19,9 @@ from tripgrid.schema import ENDS
 _MIN_SQUARES_PER_BAND = 16
 _CURVATURE_ALLOWANCE = 1.01
 
+# Gives rows an `_index` along one axis, from their position, their reach and the rule of indexes.
+_Indexer = Callable[[DataFrame, Column, Column | float, Callable[[Column], Column]], DataFrame]
+
 
 @dataclass(frozen=True)
 class SearchGrid:
@@ -32,46 +35,48 @@ class SearchGrid:
     scale: int
     reach_micros: int | None = None
 
-    def home_tile(self) -> Column:
-        """The tile that a trip lies in."""
-        parts = [self._square(F.col(f"{end}_coord"), 0, 0) for end in ENDS]
-        return F.xxhash64(*parts, *self._slots()[:1])
+    def homes(self, trips: DataFrame) -> DataFrame:
+        """Add the ``tile`` that each trip lies in."""
+        return self._with_tile(trips, _own_index).select(*trips.columns, "tile")
 
     def visits(self, trips: DataFrame) -> DataFrame:
         """A copy of each trip for every ``tile`` within its reach, with ``is_home`` on its own."""
-        axes = [self.squares_in_reach(F.col(f"{end}_coord")) for end in ENDS]
-        if self.reach_micros is not None:
-            axes.append(F.array_distinct(F.array(*self._slots())))
-        names = [f"_axis{index}" for index in range(len(axes))]
-        copies = trips.withColumns(dict(zip(names, axes)))
-        for name in names:
-            copies = copies.select("*", F.posexplode(name).alias(f"{name}_rank", f"{name}_part"))
-        return copies.select(
-            *trips.columns,
-            F.xxhash64(*(f"{name}_part" for name in names)).alias("tile"),
-            all_of(F.col(f"{name}_rank") == 0 for name in names).alias("is_home"),
-        )
-
-    def squares_in_reach(self, location: Column) -> Column:
-        """The squares that hold every point within reach of ``location``, its own first."""
-        steps = [(0, 0), (-1, -1), (-1, 1), (1, -1), (1, 1)]
-        return F.array_distinct(F.array(*(self._square(location, *step) for step in steps)))
-
-    def _square(self, location: Column, north: int, east: int) -> Column:
-        """The square that is reached by going the whole reach in the given directions."""
+        copies = self._with_tile(trips.withColumn("is_home", F.lit(True)), _indexes_in_reach)
+        return copies.select(*trips.columns, "tile", "is_home")
+
+    def _with_tile(self, rows: DataFrame, with_index: _Indexer) -> DataFrame:
         side = self.scale * self.reach_km / KM_PER_DEGREE
-        margin = _CURVATURE_ALLOWANCE / self.scale
-        band = F.floor(location["lat"] / side + north * margin)
-        farthest_lat = F.least((F.abs(band + 0.5) + (0.5 + margin)) * side, F.lit(90.0))
+        reach = _CURVATURE_ALLOWANCE / self.scale
+        farthest_lat = F.least((F.abs(F.col("_index") + 0.5) + (0.5 + reach)) * side, F.lit(90.0))
         fitting = F.floor(F.cos(F.radians(farthest_lat)) * (360 / side))
-        squares = F.when(fitting >= _MIN_SQUARES_PER_BAND, fitting).otherwise(1)
-        column = F.pmod(F.floor(location["lon"] / 360 * squares + east * margin), squares)
-        return F.xxhash64(band, column)
+        band = {
+            "tile": F.xxhash64("tile", "_index"),
+            "_squares": F.when(fitting >= _MIN_SQUARES_PER_BAND, fitting).otherwise(1),
+        }
+        squares = F.col("_squares")
+        reach_in_band = F.when(squares > 1, reach).otherwise(0)
+        square = F.xxhash64("tile", F.pmod("_index", "_squares"))
 
-    def _slots(self) -> list[Column]:
-        """The slots of a trip's own time and of the earliest and latest time within its reach."""
+        rows = rows.withColumn("tile", F.lit(0))
+        for end in ENDS:
+            lat, lon = F.col(f"{end}_coord.lat"), F.col(f"{end}_coord.lon")
+            rows = with_index(rows, lat / side, reach, F.floor).withColumns(band)
+            rows = with_index(rows, lon / 360 * squares, reach_in_band, F.floor)
+            rows = rows.withColumn("tile", square)
         if self.reach_micros is None:
-            return []
-        length = max(self.scale * self.reach_micros, 1)
-        times = [F.unix_micros("datetime") + step * self.reach_micros for step in (0, -1, 1)]
-        return [time - F.pmod(time, length) for time in times]
+            return rows
+        rows = with_index(rows, F.unix_micros("datetime"), self.reach_micros, self._slot)
+        return rows.withColumn("tile", band["tile"])
+
+    def _slot(self, micros: Column) -> Column:
+        return F.call_function("div", micros, F.lit(max(self.scale * self.reach_micros, 1)))
+
+
+def _own_index(rows: DataFrame, position: Column, _reach, index_of: Callable) -> DataFrame:
+    return rows.withColumn("_index", index_of(position))
+
+
+def _indexes_in_reach(rows: DataFrame, position: Column, reach, index_of: Callable) -> DataFrame:
+    indexes = F.sequence(index_of(position - reach), index_of(position + reach))
+    is_home = F.col("is_home") & (F.col("_index") == index_of(position))
+    return rows.withColumn("_index", F.explode(indexes)).withColumn("is_home", is_home)

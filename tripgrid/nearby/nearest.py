@@ -60,10 +60,8 @@ def _thin_out(routes: DataFrame, alike_km: float) -> DataFrame:
 def _nearest_within(wanted: DataFrame, routes: DataFrame, max_gap_km: float) -> DataFrame:
     grid = SearchGrid(max_gap_km, scale=4)
     visits = grid.visits(wanted.withColumn("at", _in_space())).drop("is_home")
-    offers = routes.select(
-        grid.home_tile().alias("tile"),
-        F.struct(*_ROUTE).alias("match"),
-        _in_space().alias("match_at"),
+    offers = grid.homes(routes).select(
+        "tile", F.struct(*_ROUTE).alias("match"), _in_space().alias("match_at")
     )
     squares = [F.pow(F.col("at")[axis] - F.col("match_at")[axis], 2) for axis in range(6)]
     # Straight lines are cheap and never longer than the distance, so they weed out most offers.

@@ -64,13 +64,12 @@ def _match(found: Search, nearness: Nearness) -> DataFrame:
     pairs = found.pairs
     if found.crowd is not None:
         pairs = pairs.union(pairs_in_tiles(found.crowd, nearness))
-    spot, other = F.col("spot"), F.col("other")
-    district = F.xxhash64(*(F.floor(spot[axis] / _DISTRICT_KM) for axis in END_AXES["origin"]))
-    candidates = pairs.where(spot["id"] != other["id"]).select(
-        spot["id"].alias("source"),
-        other["id"].alias("target"),
-        F.abs(spot["micros"] - other["micros"]).alias("cost"),
+    district = F.xxhash64(*(F.floor(F.col(axis) / _DISTRICT_KM) for axis in END_AXES["origin"]))
+    candidates = pairs.where(F.col("id") != F.col("other_id")).select(
+        F.col("id").alias("source"),
+        F.col("other_id").alias("target"),
+        F.abs(F.col("micros") - F.col("other_micros")).alias("cost"),
         district.alias("district"),
-        spot["micros"].alias("micros"),
+        "micros",
     )
     return greedy_matching(candidates, locality=["district", "micros"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.nearby.grid import SearchGrid
-from tripgrid.nearby.spots import WHEREABOUTS, Nearness
+from tripgrid.nearby.spots import OTHER, SPOT, WHEREABOUTS, Nearness
 from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.workspace import checkpoint
 
@@ -21,10 +21,10 @@ _SCALES = (24, 3)
 class Search(NamedTuple):
     """The near pairs of quiet tiles, and the trips of tiles that stay crowded.
 
-    ``pairs`` has ``spot`` and ``other`` for every near pair, a spot with itself included, whose
-    ``other`` lies in a quiet tile. ``crowd`` is ``None`` if those are all pairs. Otherwise it has
-    every ``spot`` that reaches a crowded ``tile``, with the ``tile_size`` and ``is_home``; each
-    remaining pair is one of a tile's rows with one of its home rows.
+    ``pairs`` has the ``SPOT`` and ``OTHER`` columns of every near pair, a spot with itself
+    included, whose other spot lies in a quiet tile. ``crowd`` is ``None`` if those are all pairs.
+    Otherwise it has every spot that reaches a crowded ``tile``, with the ``tile_size`` and
+    ``is_home``; each remaining pair is one of a tile's rows with one of its home rows.
     """
 
     pairs: DataFrame
@@ -39,8 +39,8 @@ def search(spots: DataFrame, nearness: Nearness) -> Search:
         seekers = spots.withColumn("unsettled", F.lit(True)) if crowd is None else _once_each(crowd)
         grid = SearchGrid(nearness.km, scale, nearness.micros)
         crowded = Lookup.of(
-            seekers.where("unsettled")
-            .groupBy(grid.home_tile().alias("tile"))
+            grid.homes(seekers.where("unsettled"))
+            .groupBy("tile")
             .agg(F.count("*").alias("tile_size"))
             .where(F.col("tile_size") > crowd_size)
         )
@@ -49,19 +49,18 @@ def search(spots: DataFrame, nearness: Nearness) -> Search:
             return Search(reduce(DataFrame.union, found, pairs_in_tiles(visits, nearness)), None)
         found.append(pairs_in_tiles(visits.join(crowded.join_side, "tile", "anti"), nearness))
         crowd = visits.join(crowded.join_side, "tile")
-    crowd = crowd.select("tile", "tile_size", "is_home", "spot")
+    crowd = crowd.select("tile", "tile_size", "is_home", *SPOT)
     return Search(reduce(DataFrame.union, found), crowd)
 
 
 def pairs_in_tiles(visits: DataFrame, nearness: Nearness) -> DataFrame:
     """Compare every visitor of a tile with the spots at home there, of which there must be few."""
-    at_home = visits.where("is_home").select("tile", F.col("spot").alias("other"))
-    candidates = visits.select("tile", "spot").join(at_home, "tile")
-    return candidates.where(nearness.holds(F.col("spot"), F.col("other"))).select("spot", "other")
+    at_home = visits.where("is_home").select("tile", *SPOT).toDF("tile", *OTHER)
+    return visits.join(at_home, "tile").where(nearness.holds()).select(*SPOT, *OTHER)
 
 
 def _once_each(crowd: DataFrame) -> DataFrame:
     """The spots that reach a crowded tile. Those at home in one have yet to meet their visitors."""
     return checkpoint(
-        crowd.groupBy(*WHEREABOUTS, "spot").agg(F.bool_or("is_home").alias("unsettled"))
+        crowd.groupBy(*WHEREABOUTS, *SPOT).agg(F.bool_or("is_home").alias("unsettled"))
     )

@@ -75,7 +75,7 @@ def with_cluster(distinct: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def _links(pairs: DataFrame) -> DataFrame:
-    links = pairs.select("spot.bundle", "other.bundle").toDF("source", "target")
+    links = pairs.select("bundle", "other_bundle").toDF("source", "target")
     return links.where(F.col("source") != F.col("target"))
 
 
@@ -83,8 +83,8 @@ def _trips_nearby(spots: DataFrame, nearness: Nearness) -> DataFrame:
     """For each spot ``id`` and ``label``, the trips of that label near it, its own included."""
 
     def totals(pairs: DataFrame) -> DataFrame:
-        weights = F.sum("other.weight").alias("trips_nearby")
-        return pairs.groupBy("spot.id", "other.label").agg(weights)
+        weights = F.sum("other_weight").alias("trips_nearby")
+        return pairs.groupBy("id", F.col("other_label").alias("label")).agg(weights)
 
     pairs, crowd = search(spots, nearness)
     if crowd is None:

@@ -10,20 +10,22 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import groupby, product
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgrid.functions.geo import cartesian_km
 from tripgrid.nearby.grid import SearchGrid
 from tripgrid.nearby.similarity import with_cluster
-from tripgrid.nearby.spots import END_AXES, WHEREABOUTS, Nearness, distinct_trips, place
+from tripgrid.nearby.spots import WHEREABOUTS, Nearness, distinct_trips, place
 from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import broadcast_if_small
 from tripgrid.scaling.ordering import with_position
 from tripgrid.scaling.sweeps import sweep_partitions
 from tripgrid.scaling.workspace import checkpoint
+from tripgrid.schema import ENDS
 
 # Runs are cut at this length, which bounds each window and each expansion.
 MAX_RUN_LENGTH = 1 << 16
@@ -68,23 +70,23 @@ def _queues(riders: DataFrame, same_instant: Nearness) -> DataFrame:
 
 
 def _runs(queued: DataFrame, nearness: Nearness) -> DataFrame:
-    """One row for each run of consecutive riders of one kind."""
+    """One row for each run of consecutive riders of one kind, with the tiles that it reaches."""
     block = Window.partitionBy(F.floor(F.col("position") / MAX_RUN_LENGTH))
     in_order = block.orderBy("position")
     kind = F.struct("queue", "kind")
     next_start = F.coalesce(F.lead("position").over(in_order), F.col("block_end"))
-    grid, axes = SearchGrid(nearness.km, scale=3), place()
-    return (
+    runs = (
         queued.withColumn("block_end", F.max("position").over(block) + 1)
         .withColumn("starts_run", ~kind.eqNullSafe(F.lag(kind).over(in_order)))
         .where("starts_run")
-        .select(
-            "queue",
-            "position",
-            (next_start - F.col("position")).alias("length"),
-            F.array(*(F.array(*map(axes.get, end)) for end in END_AXES.values())).alias("ends"),
-            F.array(*(grid.squares_in_reach(F.col(f"{x}_coord")) for x in END_AXES)).alias("reach"),
-        )
+        .withColumn("length", next_start - F.col("position"))
+    )
+    ends = F.array(*(F.array(*cartesian_km(F.col(f"{end}_coord"))) for end in ENDS))
+    return (
+        SearchGrid(nearness.km, scale=8)
+        .visits(runs)
+        .groupBy("queue", "position", "length", ends.alias("ends"))
+        .agg(F.max_by("tile", "is_home").alias("home"), F.collect_list("tile").alias("tiles"))
     )
 
 
@@ -92,8 +94,7 @@ def _serve_queues(runs: Iterable[tuple], chord_km: float) -> Iterator[tuple[int,
     """Yield series of pairs: the positions of the first pair, and how many follow in twos."""
     for _, queue in groupby(runs, key=itemgetter(0)):
         waiting = defaultdict(dict)
-        for _, position, length, ends, reach in queue:
-            tiles = list(product(*reach))
+        for _, position, length, ends, home, tiles in queue:
             near = sorted(
                 (other, tile)
                 for tile in tiles
@@ -109,4 +110,4 @@ def _serve_queues(runs: Iterable[tuple], chord_km: float) -> Iterator[tuple[int,
             if pairs:
                 yield position, position + 1, pairs
             if left_over:
-                waiting[tiles[0]][stop - 1] = ends
+                waiting[home][stop - 1] = ends

@@ -11,11 +11,15 @@ from tripgrid.functions.predicates import all_of, known
 from tripgrid.operators.filters import located
 from tripgrid.scaling.workspace import checkpoint
 
-# The fields of a spot that place it: x, y and z of each end in kilometres, and the time.
+# The fields that place a spot: x, y and z of each end in kilometres, and the time.
 END_AXES = {"origin": ("ox", "oy", "oz"), "destination": ("dx", "dy", "dz")}
 SPACE_AXES = (*END_AXES["origin"], *END_AXES["destination"])
 AXES = (*SPACE_AXES, "micros")
 
+# The columns of a spot, and their names for the second spot of a pair.
+SPOT = ("id", "bundle", "weight", "label", *AXES)
+OTHER = tuple(f"other_{name}" for name in SPOT)
+
 # The columns of a trip that a spot is made from.
 WHEREABOUTS = ("origin_coord", "destination_coord", "datetime")
 
@@ -54,9 +58,9 @@ class Nearness:
         )
         return (F.abs(gaps["micros"]) <= self.micros) & ends_are_near
 
-    def holds(self, spot: Column, other: Column) -> Column:
-        """Whether two spots are near."""
-        return self.allows({axis: spot[axis] - other[axis] for axis in AXES})
+    def holds(self) -> Column:
+        """Whether the two spots of a pair are near."""
+        return self.allows({axis: F.col(axis) - F.col(f"other_{axis}") for axis in AXES})
 
 
 # Trips that are this near could have been made together; those that are this near are the same.
@@ -86,16 +90,10 @@ def place() -> dict[str, Column]:
 
 
 def as_spots(trips: DataFrame, label: str | None = None) -> DataFrame:
-    """The ``WHEREABOUTS`` of trips that have ``id`` and ``weight``, with the struct ``spot``.
+    """The ``WHEREABOUTS`` of trips that have ``id`` and ``weight``, with the ``SPOT`` columns.
 
     ``label`` names a column by which neighbours are to be told apart. A spot is its own ``bundle``
     until it is found to be part of a crowd.
     """
-    spot = F.struct(
-        "id",
-        F.col("id").alias("bundle"),
-        "weight",
-        (F.col(label) if label else F.lit(0)).alias("label"),
-        *(value.alias(axis) for axis, value in place().items()),
-    )
-    return trips.select(*WHEREABOUTS, spot.alias("spot"))
+    tags = {"bundle": F.col("id"), "label": F.col(label) if label else F.lit(0)}
+    return trips.withColumns(tags | place()).select(*WHEREABOUTS, *SPOT)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.parsing import parse_point, parse_time, point_text
+from tripgrid.scaling.projection import with_columns_once
 from tripgrid.schema import ENDS
 
 # The flag that marks each parsed field as present but unreadable.
@@ -38,16 +39,12 @@ def clean_and_flag(records: DataFrame) -> DataFrame:
 
 
 def _with_parsed_fields(records: DataFrame) -> DataFrame:
-    parsed = F.struct(
-        parse_point(F.col("origin_coord")).alias("_origin_coord"),
-        parse_point(F.col("destination_coord")).alias("_destination_coord"),
-        parse_time(F.col("datetime")).alias("_datetime"),
-    )
-    # Filters don't move below a generator. Without one, each later test of a coordinate would be
-    # pushed down with its own copy of the patterns and parse the text again.
-    return records.withColumn("_parsed", F.array(parsed)).select(
-        *records.columns, F.inline("_parsed")
-    )
+    parsed = {
+        "_origin_coord": parse_point(F.col("origin_coord")),
+        "_destination_coord": parse_point(F.col("destination_coord")),
+        "_datetime": parse_time(F.col("datetime")),
+    }
+    return with_columns_once(records, parsed)
 
 
 def with_time_status(records: DataFrame) -> DataFrame:

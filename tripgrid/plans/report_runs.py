@@ -46,7 +46,7 @@ FROM (
 
 def similar_trips_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyst's report: repeated groups, and weekly averages for a box and three regions."""
-    return reports.analyst_report(raw_trips(spark, data_dir))
+    return reports.analyst_report(raw_trips(spark, data_dir)).stacked()
 
 
 SIMILAR_TRIPS_WEEKLY_REPORT_SQL = f"""

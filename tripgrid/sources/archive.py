@@ -9,7 +9,7 @@ from tripgrid.scaling.joins import Lookup, broadcast_if_small
 from tripgrid.sources.csv_files import bind_fields
 
 LINES_PER_PART = 500_000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def archived_rows(lines: DataFrame) -> DataFrame:

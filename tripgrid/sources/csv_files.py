@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tripgrid.functions.csv_fields import field_value, header_layout, split_fields
 from tripgrid.scaling.joins import Lookup
+from tripgrid.scaling.projection import with_columns_once
 from tripgrid.schema import RECORD_SCHEMA
 
 # What can become of a line after the header.
@@ -110,17 +111,13 @@ def bind_fields(lines: DataFrame) -> DataFrame:
         .when(F.array_size("fields") == layout["width"], ACCEPTED)
         .otherwise(MALFORMED)
     )
+    accepted = F.col("status") == ACCEPTED
     values = {
-        name: F.when(F.col("status") == ACCEPTED, field_value(F.get("fields", layout[name] - 1)))
+        name: F.when(accepted, field_value(F.try_element_at("fields", layout[name])))
         for name in RECORD_SCHEMA.names
     }
-    # Filters don't move below a generator, so each line is split once, whatever is tested later.
-    return (
-        lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        .withColumn("status", status)
-        .withColumns(values)
-        .drop("fields", "layout")
-    )
+    split = with_columns_once(lines, {"fields": split_fields(F.col("line_text"))})
+    return with_columns_once(split.withColumn("status", status), values).drop("fields", "layout")
 
 
 def accepted_records(rows: DataFrame) -> DataFrame:

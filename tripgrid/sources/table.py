@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +74,11 @@ class Table:
         stored = json.loads(self._versions.read_text(newest)) if newest else {}
         self.version = Version(**stored)
 
-    @property
-    def exists(self) -> bool:
-        """Whether anything has been published, be it no rows."""
-        return self.version.number > 0
+    def require(self) -> Self:
+        """This table, which must exist, so that a wrong path can't pass for an empty table."""
+        if self.version.number == 0:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self
 
     @property
     def partitions(self) -> list[str]:

@@ -29,13 +29,8 @@ class TripTable(Table):
         region: str | None = None,
         datasource: str | None = None,
     ) -> DataFrame:
-        """The trips that pass all given filters. A null value passes no filter.
-
-        Raises ``FileNotFoundError`` if there is no table, so that a wrong path can't pass for a
-        time without trips.
-        """
-        if not self.exists:
-            raise FileNotFoundError(f"There is no trip table at {self.path}")
+        """The trips that pass all given filters. A null value passes no filter."""
+        self.require()
         trips = self.read(self.days_between(first_day, last_day) if first_day or last_day else None)
         if region is not None:
             trips = in_region(trips, region)
