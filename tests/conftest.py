@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import settings, write_datasets
+from tests.builders import write_datasets
 from tests.odd_data import odd_datasets
 from tripgrid import build_session
 from tripgrid.nearby.search import CROWD_SIZE_SETTING
 from tripgrid.scaling.joins import BROADCAST_LIMIT_SETTING
+from tripgrid.scaling.settings import overriding
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +41,7 @@ def at_scale(spark) -> Iterator[None]:
         BROADCAST_LIMIT_SETTING: "-1",
         CROWD_SIZE_SETTING: "6",
     }
-    with settings(spark, large):
+    with overriding(spark, large):
         yield
 
 

@@ -156,7 +156,7 @@ def _record(random: Random, trip: Trip) -> tuple:
 
 
 def _feed(random: Random, trips: list[Trip]) -> list[tuple]:
-    arrivals = [datetime(2025, 2, 25) + timedelta(hours=random.randrange(9) * 12) for _ in range(30)]
+    arrivals = [datetime(2025, 2, 25) + timedelta(random.randrange(9) / 2) for _ in range(30)]
     batches = random.choices(range(len(arrivals)), k=len(trips))
     return [
         (batch - 3, -row_no, arrivals[batch], *_record(random, trip))

@@ -20,7 +20,8 @@ def run(spark, capsys):
 
 
 def test_refresh_writes_every_report(spark, run, tmp_path):
-    source = write_csv(tmp_path / "in" / "a.csv", Trip("Lima", (-77.0, -12.0)), Trip("Lima"), Trip())
+    trips = [Trip("Lima", (-77.0, -12.0)), Trip("Lima"), Trip()]
+    source = write_csv(tmp_path / "in" / "a.csv", *trips)
     tables, output = (tmp_path / "trips", tmp_path / "groups"), tmp_path / "out"
     settings = ("--region", "Lima", "--box", -13, -11, -78, -76, "--datasource", "cab")
     run("refresh", source, *tables, *settings, "--top-regions", 1, "--output", output)
@@ -51,6 +52,7 @@ def test_a_table_is_maintained(spark, run, tmp_path):
     assert "|3|short|malformed|" in run("screen", source, table, tmp_path / "held")
     assert "|1|3|0|3|" in run("insert-unseen", source, table)
     assert "|2024-05-06|3|3|1|" in run("compact", table)
+    assert run("superseded", table).count("trip_date=2024-05-06") == 3
     run("replace-days", source, table, "--first-day", "2024-05-01", "--last-day", "2024-05-31")
     run("watch", source, table)
     assert trips_of(TripTable(spark, table).scan()) == in_order([Trip()])

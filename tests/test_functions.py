@@ -101,24 +101,25 @@ def test_cells_have_no_negative_zero_and_keep_null(spark):
 
 
 def test_cell_ids_sort_by_latitude_and_lead_back_to_the_cell(spark):
-    cells = [(-180.0, -90.0), (180.0, -90.0), (-180.0, -89.9), (-0.1, 0.0), (0.0, 0.0), (180.0, 90.0)]
+    cells = [(-180, -90), (180, -90), (-180, -89.9), (-0.1, 0), (0, 0), (180, 90)]
     ids = evaluate(spark, grid.cell_id, cells, POINT)
     assert ids == sorted(set(ids))
     assert [tuple(x.values()) for x in evaluate(spark, grid.cell_centre, ids, "long")] == cells
 
 
 def test_a_box_tests_the_cell_and_includes_its_edges(spark):
-    cases = {(8, 50.04): True, (8, 50.05): False, (6.95, 39.95): True, (6.94, 45): False, None: None}
-    check(spark, grid.BoundingBox(40, 50, 7, 11).holds, cases, POINT)
+    cases = {(8, 50.04): True, (8, 50.05): False, (6.95, 39.95): True, (6.94, 45): False}
+    check(spark, grid.BoundingBox(40, 50, 7, 11).holds, cases | {None: None}, POINT)
 
 
 @pytest.mark.parametrize(
     ("low", "high"),
-    [(-0.3, 0.3), (0.0, 0.0), (-0.29, -0.1), (0.11, 0.19), (0.1, math.inf), (0.2, 0.1), (math.nan, 1)],
+    [(-0.3, 0.3), (0, 0), (-0.29, -0.1), (0.11, 0.19), (0.1, math.inf), (0.2, 0.1), (math.nan, 1)],
 )
 def test_a_box_holds_exactly_the_values_that_round_into_it(spark, low, high):
     values = around([twentieths / 20 for twentieths in range(-10, 11)])
-    found = evaluate(spark, grid.BoundingBox(low, high, 0, 0).holds, [(0, x) for x in values], POINT)
+    points = [(0, value) for value in values]
+    found = evaluate(spark, grid.BoundingBox(low, high, 0, 0).holds, points, POINT)
     assert found == [low <= brute_force.rounded(value) <= high for value in values]
 
 

@@ -45,7 +45,7 @@ def test_components_of_long_chains_a_hub_and_loners(spark, any_scale):
     found = with_component(
         spark.range(nodes.start, nodes.stop).toDF("node"),
         frame(spark, edges, "source long, target long"),
-    )
+    ).drop("linked")
     assert brute_force.partition(rows_of(found)) == brute_force.components(nodes, edges)
 
 
@@ -94,7 +94,7 @@ def test_communities_are_merged_corrected_and_split(spark, any_scale):
 
 
 def test_cell_flow_rank(spark, data_dir):
-    found = {(lat, lon): score for lat, lon, score in rows_of(geography.cell_flow_rank(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(geography.cell_flow_rank(spark, data_dir))}
     flows = brute_force.flows(trips_of(raw_trips(spark, data_dir)))
     assert found == pytest.approx(brute_force.pagerank(flows), rel=0.01)
 

@@ -99,7 +99,8 @@ def test_a_line_is_either_stored_or_quarantined(spark, tmp_path):
 
 
 def test_a_batch_is_stored_whole_or_kept_unchanged_in_quarantine(spark, tmp_path):
-    good = [(1, 1, later(), *as_text(Trip())), (1, 2, later(), "Prague", "nowhere", None, None, "cab")]
+    bad_point = ("Prague", "nowhere", None, None, "cab")
+    good = [(1, 1, later(), *as_text(Trip())), (1, 2, later(), *bad_point)]
     bad = [(2, 7, later(), *as_text(Trip())), (2, 8, later(), *BAD_TIME_LINE.split(","))]
     feed = frame(spark, good + bad, FEED_SCHEMA)
     verdicts = screening.load_whole_batches(feed, tmp_path / "trips", tmp_path / "held")
@@ -109,7 +110,7 @@ def test_a_batch_is_stored_whole_or_kept_unchanged_in_quarantine(spark, tmp_path
 
 
 def test_replacing_days_empties_the_range_and_leaves_other_files_alone(spark, tmp_path):
-    outside = [Trip(time=None), Trip(time=datetime(2024, 5, 5, 23, 59, 59)), Trip(time=later(days=2))]
+    outside = [Trip(time=time) for time in (None, datetime(2024, 5, 5, 23, 59, 59), later(days=2))]
     table = table_of(spark, tmp_path, [*outside, Trip("old"), Trip("old", time=later(days=1))])
     files = set(table.scan().inputFiles())
     new = Trip("new", time=datetime(2024, 5, 6))
@@ -201,7 +202,8 @@ def test_a_compaction_that_alters_trips_or_stops_is_not_published(spark, tmp_pat
 
 def test_the_standard_reports_follow_their_settings_and_store_all_groups(spark, tmp_path):
     trips = [*[Trip("A", origin=(1.0, 2.0), datasource="x")] * 3, Trip("A", time=later(weeks=2))]
-    settings = reports.ReportSettings("A", BoundingBox(2, 2, 1, 1), "x", top_regions=1, top_groups=1)
+    box = BoundingBox(2, 2, 1, 1)
+    settings = reports.ReportSettings("A", box, "x", top_regions=1, top_groups=1)
     done = reports.run_standard_reports(trips_frame(spark, [*trips, Trip("B")]), tmp_path, settings)
     assert list(map(rows_of, done)) == [
         [("A", "Afternoon", 2.0, 1.0, 50.0, 14.5, 3, "x")],

@@ -117,7 +117,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, dataset):
     expected = [(region, week, counts[region, week]) for region in regions for week in weeks]
     assert_same_rows([row[:3] for row in rows], expected)
     error = sum(abs(actual - forecast) for *_, actual, forecast in rows)
-    naive = sum(abs(actual - counts[region, cut_off - timedelta(7)]) for region, _, actual, _ in rows)
+    last_week = cut_off - timedelta(weeks=1)
+    naive = sum(abs(actual - counts[region, last_week]) for region, _, actual, _ in rows)
     assert error <= 0.9 * naive
 
 
@@ -203,8 +204,8 @@ def test_pickup_zones_of_tiny_tight_and_wrapping_regions(spark, any_scale):
         *(Trip("Stand", north_of(home, 50_000 + step / 100)) for step in range(9)),
         *[Trip("Stand", home)] * 500,
         *(
-            Trip("Date line", (random.choice([-1, 1]) * random.uniform(179.9, 180), random.random() / 5))
-            for _ in range(201)
+            Trip("Date line", (side * random.uniform(179.9, 180), random.random() / 5))
+            for side in random.choices([-1, 1], k=201)
         ),
     ]
     check_zones(rows_of(pickup_zones(trips_frame(spark, trips))), trips)
@@ -239,7 +240,8 @@ def test_what_is_unusual_depends_on_the_datasource(spark):
     day, night = Trip(datasource="day"), Trip(datasource="night", time=later(hours=14))
     model = NormalTrips.fit(trips_frame(spark, [day, night] * 300))
     scored = model.score(trips_frame(spark, [night, night._replace(datasource="day")]))
-    found = {row[0]: row[1:] for row in rows_of(scored.select("datasource", "time_score", "main_reason"))}
+    rows = rows_of(scored.select("datasource", "time_score", "main_reason"))
+    found = {row[0]: row[1:] for row in rows}
     assert found["night"] == (0, None)
     assert found["day"][0] > 4
     assert found["day"][1] == "time"

@@ -186,7 +186,8 @@ def check_matches(found: list[tuple], stored: list[Trip]) -> None:
 def test_nearest_routes_in_sparse_and_dense_places(spark, any_scale, awkward_trips):
     random = Random(11)
     stored = [*awkward_trips, *cloud(random, 3000, PLACES[0], 25, 0)]
-    new = [trip for x in PLACES for metres in (30, 1500) for trip in cloud(random, 30, x, metres, 0)]
+    clouds = (cloud(random, 30, place, metres, 0) for place in PLACES for metres in (30, 1500))
+    new = [trip for trips in clouds for trip in trips]
     matched = with_nearest_route(trips_frame(spark, new * 2), trips_frame(spark, stored))
     ends = ("origin_coord.*", "destination_coord.*")
     found = rows_of(matched.select(*ends, *(f"match.{end}" for end in ends), "gap_km"))

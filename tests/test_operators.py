@@ -61,7 +61,8 @@ def test_complete_groups_drop_null_keys_and_count_only_named_datasources(spark):
 
     all_groups = {"Prague": (4, "a, b"), None: (1, "cab"), "Turin": (1, None)}
     assert sizes(grouping.similar_trip_groups(trips)) == all_groups
-    assert sizes(grouping.complete_trip_groups(trips)) == {"Prague": (3, "a, b"), "Turin": (0, None)}
+    complete_groups = {"Prague": (3, "a, b"), "Turin": (0, None)}
+    assert sizes(grouping.complete_trip_groups(trips)) == complete_groups
 
 
 def test_groups_are_read_back_largest_first(spark, odd_dir):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import plan_of
 from tripgrid.plans.catalog import all_queries
+from tripgrid.plans.preparation import clean_points
 
 
 @pytest.fixture
@@ -61,7 +62,7 @@ def test_joins_are_equi_joins_and_no_row_goes_through_python(plan):
     assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", plan)
 
 
-@pytest.mark.parametrize("name", ["clean_points"])
-def test_no_filter_parses_the_text_again(spark, small_dir, name):
-    plan = plan_of(all_queries()[name](spark, small_dir).where("origin_lon > 0"))
-    assert "regexp" not in "".join(details(plan, "Condition "))
+def test_no_filter_parses_the_text_again(spark, small_dir):
+    plan = plan_of(clean_points(spark, small_dir).where("origin_lon > 0"))
+    (condition,) = details(plan, "Condition ")
+    assert "regexp" not in condition

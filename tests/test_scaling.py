@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import lower_median
-from tests.builders import frame, settings
+from tests.builders import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tripgrid.scaling import copies, joins, ordering, workspace
+from tripgrid.scaling.settings import overriding
 
 
 def test_row_numbers_and_running_totals_cross_ranges(spark, any_scale):
@@ -61,10 +62,10 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert max(Counter(task for _, task in made).values()) < 300
 
 
-@pytest.mark.parametrize(("text", "join"), [("a", "BroadcastHashJoin"), ("a" * 999, "SortMergeJoin")])
-def test_the_measured_size_decides_about_a_broadcast(spark, text, join):
-    table = frame(spark, [(1, [(text,)])], "id long, notes array<struct<text: string>>")
-    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
+@pytest.mark.parametrize(("length", "join"), [(1, "BroadcastHashJoin"), (999, "SortMergeJoin")])
+def test_the_measured_size_decides_about_a_broadcast(spark, length, join):
+    table = frame(spark, [(1, [("a" * length,)])], "id long, notes array<struct<text: string>>")
+    with overriding(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
         assert join in plan_of(spark.range(9).join(joins.broadcast_if_small(table), "id"))
 
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import HEADER, Trip, in_order, later, settings, trips_frame, trips_of, write_csv
+from tests.builders import HEADER, Trip, in_order, later, trips_frame, trips_of, write_csv
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from tripgrid.scaling.settings import overriding
 from tripgrid.schema import TRIP_FIELDS
 from tripgrid.sources import archive
 from tripgrid.sources.csv_files import CsvFiles
@@ -51,11 +52,13 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     numbers = range(2, 600)
+    lines = [f"{number},,,," for number in numbers]
+    lines[200] += "longer than a block" * 100
     for name in ("a.csv", "b.csv"):
-        write_csv(tmp_path / name, *(f"{number},,,,{'x' * (number % 199 == 0) * 2000}" for number in numbers))
-    with settings(spark, SMALL_BLOCKS):
+        write_csv(tmp_path / name, *lines)
+    with overriding(spark, SMALL_BLOCKS):
         rows = CsvFiles.open(spark, tmp_path).rows()
-        found = rows_of(rows.select("line_no", F.col("region").cast("long"), F.spark_partition_id()))
+        found = rows_of(rows.select("line_no", rows.region.cast("long"), F.spark_partition_id()))
         assert ") Exchange" not in plan_of(rows)
     assert sorted(row[:2] for row in found) == sorted([*zip(numbers, numbers)] * 2)
     assert len({row[2] for row in found}) > 10
@@ -64,7 +67,7 @@ def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
 def test_lines_are_never_numbered_from_outdated_blocks(spark, tmp_path):
     write_csv(tmp_path / "a.csv", *[Trip()] * 50)
     files = CsvFiles.open(spark, tmp_path)
-    with settings(spark, SMALL_BLOCKS), pytest.raises(PySparkException, match="changed while"):
+    with overriding(spark, SMALL_BLOCKS), pytest.raises(PySparkException, match="changed while"):
         files.rows().count()
 
 
@@ -74,7 +77,8 @@ def test_restored_files_read_like_the_archive_also_in_parts(spark, odd_dir, tmp_
     restored = CsvFiles.open(spark, tmp_path / "files").rows()
     restored = restored.withColumn("file_id", archive.restored_file_id("file_path"))
     columns = ("file_id", "line_text", "status", *TRIP_FIELDS)
-    assert_same_rows(restored.select(*columns), rows_of(archive.archived_rows(lines).select(*columns)))
+    archived = archive.archived_rows(lines)
+    assert_same_rows(restored.select(*columns), rows_of(archived.select(*columns)))
     assert restored.groupBy("file_path").count().agg(F.max("count")).first()[0] <= 9
 
 
@@ -118,7 +122,8 @@ def test_a_failed_write_changes_nothing_and_no_file_is_ever_removed(spark, tmp_p
     table = TripTable(spark, tmp_path)
     table.replace(trips_frame(spark, [Trip()]))
     files = set(tmp_path.rglob("*"))
-    failing = trips_frame(spark, [Trip()]).withColumn("region", F.raise_error("lost").cast("string"))
+    failure = F.raise_error("lost").cast("string")
+    failing = trips_frame(spark, [Trip()]).withColumn("region", failure)
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert trips_of(TripTable(spark, tmp_path).scan()) == [Trip()]
@@ -127,6 +132,15 @@ def test_a_failed_write_changes_nothing_and_no_file_is_ever_removed(spark, tmp_p
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_superseded_folders_leave_out_live_and_staged_rows(spark, tmp_path):
+    table = TripTable(spark, tmp_path)
+    table.replace(trips_frame(spark, [Trip(), Trip(time=None)]))
+    (old_file,) = table.read(["2024-05-06"]).inputFiles()
+    table.replace_partitions(trips_frame(spark, [Trip()]), ["2024-05-06"])
+    table.stage(trips_frame(spark, [Trip()]))
+    assert table.superseded_folders() == [str(Path(urlparse(old_file).path).parent)]
+
+
 def test_a_writer_that_has_fallen_behind_is_refused(spark, tmp_path):
     first, second = TripTable(spark, tmp_path), TripTable(spark, tmp_path)
     first.append(trips_frame(spark, [Trip("first")]))

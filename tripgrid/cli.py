@@ -92,6 +92,13 @@ def compact(spark: SparkSession, options: Namespace) -> Results:
     return {"days": compaction.compact(table, options.rows_per_file)}
 
 
+def superseded(spark: SparkSession, options: Namespace) -> Results:
+    """Print the folders that the trip table no longer needs. Nothing is deleted."""
+    for folder in TripTable(spark, options.table).require().superseded_folders():
+        print(folder)
+    return {}
+
+
 def watch(spark: SparkSession, options: Namespace) -> Results:
     """Append arriving CSV files to the trip table, each exactly once."""
     job = CsvIngest(spark, options.table, options.strict)
@@ -213,6 +220,7 @@ def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
 
     command = add(compact, "table")
     command.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+    add(superseded, "table")
 
     _with_interval(_with_lenient(add(watch, "landing", "table")))
     command = _with_interval(add(stream, "landing", "table"))

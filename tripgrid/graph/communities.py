@@ -15,14 +15,14 @@ class _Division(NamedTuple):
 
     ties: DataFrame
     volumes: DataFrame
-    total: int
+    total: float
     modularity: float
 
     def members(self) -> DataFrame:
         return self.ties.select("node", "community").distinct()
 
 
-def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.001) -> DataFrame:
+def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Improve ``start``, a ``community`` for each ``node`` of the undirected ``edges``.
 
     Communities are merged and single nodes moved, many at once, until a pass gains less than

@@ -17,12 +17,23 @@ from tripgrid.scaling.workspace import checkpoint_and_count, checkpoint_and_meas
 
 
 def with_component(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """Add ``component``, an id shared by exactly the nodes that chains of undirected edges join."""
+    """Add ``component``, an id shared by exactly the nodes that chains of undirected edges join.
+
+    ``linked`` tells whether the node has any edge.
+    """
+    labelled = nodes.join(_components(edges).toDF(node, "component"), node, "left")
+    own_or_shared = F.coalesce("component", node).alias("component")
+    return labelled.select(*nodes.columns, own_or_shared, F.isnotnull("component").alias("linked"))
+
+
+def _components(edges: DataFrame) -> DataFrame:
     edges, ties = checkpoint_and_count(edges.select("source", "target"))
+    if not ties:
+        return edges.toDF("member", "component")
     contractions = []
     while ties:
-        contract = partial(_contract_chunk, seed=len(contractions))
-        pieces = map_edge_chunks(both_ways(edges), contract, "member long, root long")
+        shrink = partial(_contract_chunk, seed=len(contractions))
+        pieces = map_edge_chunks(both_ways(edges), shrink, "member long, root long")
         # A node has at most one root per chunk.
         roots, measured = checkpoint_and_measure(
             pieces.groupBy("member").agg(F.collect_set("root").alias("roots")),
@@ -35,8 +46,7 @@ def with_component(nodes: DataFrame, edges: DataFrame, node: str = "node") -> Da
             .where(F.col("source") != F.col("target"))
             .distinct()
         )
-    levels = [nodes.withColumn("component", F.col(node)), *contractions]
-    return reduce(lambda coarse, fine: _relabel(fine, coarse), reversed(levels))
+    return reduce(lambda coarse, fine: _relabel(fine, coarse), reversed(contractions))
 
 
 def _relabel(rows: DataFrame, contraction: DataFrame) -> DataFrame:

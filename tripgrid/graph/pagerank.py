@@ -1,56 +1,61 @@
-"""PageRank over weighted, directed edges."""
+"""PageRank over weighted, directed edges, by passing on visits until hardly any are under way."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.scaling.joins import Lookup
+from tripgrid.graph.chunks import Arrays, map_edge_chunks, number_nodes
 from tripgrid.scaling.workspace import checkpoint, checkpoint_and_measure
 
-_STEPS_PER_CHECK = 5
-
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each ``node``'s ``score``, within the relative ``tolerance`` of its exact value.
 
     A walker follows an edge chosen by ``weight`` with probability ``damping``; otherwise, or at a
-    dead end, it jumps to any node. Jumps reach all nodes alike, so the scores are proportional to
-    the solution of ``visits = 1 + damping * inflow``, and no step needs a sum over all nodes.
+    dead end, it jumps to any node. So scores are proportional to the visits of walks that start
+    once from every node and end at their first jump. When no node has more than ``tolerance`` left
+    to pass on, the missing visits are at most that share of each node's total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance must be positive")
-    edges = checkpoint(edges)
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    start = Lookup.of(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
-    moves = checkpoint(_moves(edges, start.rows, damping))
-    visits, error = start.rows, tolerance + 1
-    while error > tolerance:
-        for _ in range(_STEPS_PER_CHECK):
-            # Every step has one row per node, so the size measured at the start holds throughout.
-            visits = _step(moves, start.hinted(visits.select("source", "visits")))
-        # If one step changes every node by between a and b, each is between 1 - b and 1 - a times
-        # its exact value, and scaling to a sum of 1 leaves only the spread as error.
-        spread = F.try_divide(F.max("change") - F.min("change"), 1 - F.max("change"))
-        bound = F.when(F.max("change") >= 1, float("inf")).otherwise(F.zeroifnull(spread))
-        visits, measured = checkpoint_and_measure(visits, error=bound)
-        error = measured["error"]
-    total = visits.agg(F.sum("visits")).scalar()
-    return visits.select(F.col("source").alias("node"), (F.col("visits") / total).alias("score"))
-
-
-def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The chance of each move. A loop of chance 0 keeps nodes without inflow in every step."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("chance"))
-    return edges.join(totals, "source").select("source", "target", chance).unionByName(loops)
-
-
-def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
-    updated = 1 + F.sum(F.col("chance") * F.col("visits"))
-    previous = F.max(F.when(F.col("source") == F.col("target"), F.col("visits")))
-    return (
-        moves.join(visits, "source")
-        .groupBy("target")
-        .agg(updated.alias("visits"), (updated - previous).alias("change"))
-        .withColumnRenamed("target", "source")
+    moves = checkpoint(_moves(checkpoint(edges), damping))
+    nodes = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    state = nodes.withColumns({"visits": F.lit(1.0), "pending": F.lit(1.0)})
+    pass_on, most_pending = partial(_pass_on, negligible=tolerance / 100), 1.0
+    while most_pending > tolerance:
+        loaded = moves.join(state.select(F.col("node").alias("source"), "pending"), "source")
+        state, measured = checkpoint_and_measure(
+            map_edge_chunks(loaded, pass_on, "node long, visits double, pending double")
+            .unionByName(state.withColumn("pending", F.lit(0.0)))
+            .groupBy("node")
+            .agg(F.sum("visits").alias("visits"), F.sum("pending").alias("pending")),
+            most_pending=F.zeroifnull(F.max("pending")),
+        )
+        most_pending = measured["most_pending"]
+    total = state.agg(F.sum("visits")).scalar()
+    return state.select("node", (F.col("visits") / total).alias("score"))
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge's ``chance`` of being followed, and the number of ``exits`` of its source."""
+    totals = edges.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.count("*").alias("exits")
     )
+    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
+    return edges.join(totals, "source").select("source", "target", "exits", chance)
+
+
+def _pass_on(chunk: Arrays, negligible: float) -> Arrays:
+    """Follow walks until they reach a node that has exits in other chunks."""
+    nodes, sources, targets = number_nodes(chunk)
+    is_whole = np.zeros(len(nodes), bool)
+    is_whole[sources] = np.bincount(sources)[sources] == chunk["exits"]
+    visits, leaving = np.zeros(len(nodes)), chunk["pending"]
+    while True:
+        arrived = np.bincount(targets, leaving * chunk["chance"], len(nodes))
+        visits += arrived
+        leaving = (arrived * is_whole)[sources]
+        if leaving.max() <= negligible:
+            return {"node": nodes, "visits": visits, "pending": np.where(is_whole, arrived, visits)}

@@ -27,7 +27,8 @@ def load_with_audit(files: DataFrame, lines: DataFrame, target: str, audit_log:
     started = time.monotonic()
     spark = files.sparkSession
     listed = lines.join(broadcast_if_small(files.select("file_id")), "file_id", "semi")
-    rows = clean_records(archived_rows(listed))
+    # The rows are both counted and written, and storing them is cheaper than parsing them twice.
+    rows = checkpoint(clean_records(archived_rows(listed)).drop("line_no", "line_text"))
     summary = checkpoint(_summarise_files(files, rows))
 
     table = TripTable(spark, target)
@@ -71,9 +72,14 @@ def load_with_quarantine(rows: DataFrame, target: str, quarantine: str) -> DataF
     spark = rows.sparkSession
     faults = F.concat_ws(",", *(F.when(F.col(flag), flag) for flag in FAULTS.values()))
     reasons = F.when(F.col("status") == ACCEPTED, faults).otherwise(F.col("status"))
-    judged = clean_and_flag(rows.where(F.col("status") != BLANK)).withColumn("reasons", reasons)
     faultless = F.col("reasons") == ""
-    faulty = judged.where(~faultless).drop("status", *TRIP_FIELDS, *FAULTS.values())
+    judged = checkpoint(
+        clean_and_flag(rows.where(F.col("status") != BLANK))
+        .withColumn("reasons", reasons)
+        .withColumn("line_text", F.when(~faultless, F.col("line_text")))
+        .drop("status", *FAULTS.values())
+    )
+    faulty = judged.where(~faultless).drop(*TRIP_FIELDS)
 
     trips, held = TripTable(spark, target), Table(spark, quarantine, faulty.schema)
     trip_load, held_load = trips.stage(judged.where(faultless)), held.stage(faulty)

@@ -1,88 +1,97 @@
 """Scoring how unusual each trip is for its region and datasource."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import utc_hour
+from tripgrid.functions.geo import point
 from tripgrid.functions.grid import cell_id
 from tripgrid.functions.predicates import known
 from tripgrid.models.traits import length_band
-from tripgrid.scaling.joins import Lookup, join_matching_nulls
+from tripgrid.scaling.joins import broadcast_if_small, join_matching_nulls
 from tripgrid.scaling.workspace import checkpoint
 
-# The aspects that are judged, each with the number of values that it can take.
-ASPECTS = {"place": 1801 * 3601, "length": 36, "time": 24}
+# The traits that are counted, each with the number of values that it can take.
+TRAITS = {"cell": 1801 * 3601, "area": 91 * 181, "length_band": 36, "hour": 24}
+# The aspects that are scored. A new suburb is a rare cell; a wrong continent is a rare area too.
+ASPECTS = {"place": ("cell", "area"), "length": ("length_band",), "time": ("hour",)}
+AREA_DEGREES = 2
 # What is normal for a small group leans on the next wider group as much as on this many trips.
 BORROWED_TRIPS = 20.0
 
-_GROUPS = ((), ("region",), ("region", "datasource"))
-_PEERS = ["region", "datasource", "aspect"]
+_WIDEST_FIRST = (["trait"], ["trait", "region"], ["trait", "region", "datasource"])
+_KEYS = [*_WIDEST_FIRST[-1], "value"]
 
 
 @dataclass(frozen=True)
 class NormalTrips:
-    """How often each origin cell, length band and hour occurs per region and datasource."""
+    """How often each value of the ``TRAITS`` occurs per region and datasource."""
 
     counts: DataFrame
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "NormalTrips":
         """Learn from all trips. Null is a region or datasource of its own."""
-        return cls(checkpoint(_aspect_values(trips).groupBy(*_PEERS, "value").count()))
+        return cls(checkpoint(_trait_values(trips).groupBy(*_KEYS).count()))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add a score for each aspect, their sum ``unusual_score``, and the ``main_reason``.
 
         An aspect's score says how many times, in powers of two, the trip's value is rarer than the
-        commonest one among its peers. It is 0 for that value, and null if the trip has none.
+        commonest one among its peers. It is null if the trip has no such value.
         """
-        rarity = Lookup.of(self._rarity(_aspect_values(trips).distinct()))
+        rarity = broadcast_if_small(self._rarity(_trait_values(trips).distinct()))
         scored = trips
-        for aspect, value in _aspects().items():
-            keyed = scored.withColumns({"aspect": F.lit(aspect), "value": value})
-            joined = join_matching_nulls(keyed, rarity.join_side, [*_PEERS, "value"], "left")
-            scored = joined.withColumnRenamed("bits", f"{aspect}_score").drop("aspect", "value")
-        scores = {aspect: F.col(f"{aspect}_score") for aspect in ASPECTS}
+        for trait, value in _traits().items():
+            keyed = scored.withColumns({"trait": F.lit(trait), "value": value})
+            joined = join_matching_nulls(keyed, rarity, _KEYS, "left")
+            scored = joined.withColumnRenamed("bits", f"{trait}_bits")
+        scores = [
+            (sum(F.col(f"{trait}_bits") for trait in traits) / len(traits)).alias(f"{aspect}_score")
+            for aspect, traits in ASPECTS.items()
+        ]
+        total = sum(F.zeroifnull(f"{aspect}_score") for aspect in ASPECTS)
         worst = F.greatest(
-            *(
-                F.when(score > 0, F.struct(score.alias("bits"), F.lit(aspect).alias("aspect")))
-                for aspect, score in scores.items()
-            )
+            *(F.struct(F.col(f"{x}_score").alias("bits"), F.lit(x).alias("name")) for x in ASPECTS)
         )
-        total = sum(F.zeroifnull(score) for score in scores.values())
-        return scored.withColumns({"unusual_score": total, "main_reason": worst["aspect"]})
-
-    def _rarity(self, wanted: DataFrame) -> DataFrame:
-        """The score in ``bits`` of the wanted values and of all learned ones."""
-        counts = checkpoint(
-            self.counts.unionByName(wanted.withColumn("count", F.lit(0)))
-            .groupBy(*_PEERS, "value")
-            .agg(F.sum("count").alias("count"))
+        reason = F.when(worst["bits"] > 0, worst["name"])
+        verdict = {"unusual_score": total, "main_reason": reason}
+        return scored.select(*trips.columns, *scores).withColumns(verdict)
+
+    def _rarity(self, values: DataFrame) -> DataFrame:
+        possible = F.create_map(*(F.lit(item) for pair in TRAITS.items() for item in pair))
+        chances = values.withColumns(dict.fromkeys(("own", "best"), 1 / possible[F.col("trait")]))
+        for group in _WIDEST_FIRST:
+            chances = self._narrow_down(chances, group)
+        return chances.select(*_KEYS, F.log2(F.col("best") / F.col("own")).alias("bits"))
+
+    def _narrow_down(self, chances: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Blend a group's counts into the chances of a row's own value and of the commonest one."""
+        # A value's first sighting doesn't count, so that no trip can vouch for itself.
+        repeats = self.counts.groupBy(*group, "value").agg((F.sum("count") - 1).alias("own_seen"))
+        totals = repeats.groupBy(*group).agg(
+            F.sum("own_seen").alias("all_seen"), F.max("own_seen").alias("best_seen")
         )
-        possible = F.create_map(*(F.lit(item) for pair in ASPECTS.items() for item in pair))
-        chances = counts.withColumn("chance", 1 / possible[F.col("aspect")])
-        blended = (F.col("seen") + BORROWED_TRIPS * F.col("chance")) / (
-            F.col("total") + BORROWED_TRIPS
+        counted = join_matching_nulls(chances, repeats, [*group, "value"], "left")
+        out_of = F.zeroifnull("all_seen") + BORROWED_TRIPS
+        blended = (
+            ((F.zeroifnull(f"{name}_seen") + BORROWED_TRIPS * F.col(name)) / out_of).alias(name)
+            for name in ("own", "best")
         )
-        for group in _GROUPS:
-            for name, keys in (("seen", [*group, "aspect", "value"]), ("total", [*group, "aspect"])):
-                sums = counts.groupBy(*keys).agg(F.sum("count").alias(name))
-                chances = join_matching_nulls(chances, sums, keys)
-            chances = chances.withColumn("chance", blended).drop("seen", "total")
-        chances = checkpoint(chances)
-        commonest = chances.groupBy(*_PEERS).agg(F.max("chance").alias("best"))
-        bits = F.log2(F.col("best") / F.col("chance")).alias("bits")
-        return join_matching_nulls(chances, commonest, _PEERS).select(*_PEERS, "value", bits)
+        return join_matching_nulls(counted, totals, group, "left").select(*_KEYS, *blended)
 
 
-def _aspects() -> dict[str, Column]:
-    values = (cell_id(F.col("origin_coord")), length_band(), utc_hour("datetime").cast("long"))
-    return dict(zip(ASPECTS, values))
+def _traits() -> dict[str, Column]:
+    origin = F.col("origin_coord")
+    corner = point(*(F.floor(origin[x] / AREA_DEGREES) * AREA_DEGREES for x in ("lon", "lat")))
+    values = (cell_id(origin), cell_id(corner), length_band(), utc_hour("datetime").cast("long"))
+    return dict(zip(TRAITS, values))
 
 
-def _aspect_values(trips: DataFrame) -> DataFrame:
-    described = trips.withColumns(_aspects())
-    values = described.unpivot(["region", "datasource"], list(ASPECTS), "aspect", "value")
+def _trait_values(trips: DataFrame) -> DataFrame:
+    described = trips.withColumns(_traits())
+    values = described.unpivot(["region", "datasource"], list(TRAITS), "trait", "value")
     return values.where(known("value"))

@@ -2,93 +2,89 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import utc_hour
 from tripgrid.functions.predicates import known
 from tripgrid.models.traits import clock_step, coordinate_decimals, length_band
-from tripgrid.scaling.joins import broadcast_if_small, join_matching_nulls
+from tripgrid.scaling.joins import Lookup, broadcast_if_small, join_matching_nulls
 from tripgrid.scaling.workspace import checkpoint
 
+TRAITS = ("hour", "length_band", "decimals", "clock_step")
 # Each datasource is credited with this many average trips, so that no value is impossible for it.
 SMOOTHING_TRIPS = 5.0
 
-_UNKNOWN = -1
+_CASE = ["region", *TRAITS]
 
 
 @dataclass(frozen=True)
 class DatasourceModel:
     """Naive Bayes over a trip's hour, its length, and how finely its points and time are written.
 
-    The prior is the datasource's trips in the region, or overall if the region is new.
+    ``priors`` has each datasource's trips per ``market``, which is a region or, if null, the whole
+    world. ``evidence`` has the ``lift`` of each value that a datasource has shown for a trait: the
+    log of how much likelier the value is than if the datasource had never shown it.
     """
 
-    presence: DataFrame
-    evidence: DataFrame
+    priors: Lookup
+    evidence: Lookup
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DatasourceModel":
         """Learn from the trips that name their datasource."""
-        counts = checkpoint(
-            _with_profile(trips.where(known("datasource")))
-            .groupBy("datasource", "region", "profile")
-            .count()
-        )
-        presence = counts.groupBy("region", "datasource").agg(F.sum("count").alias("trips"))
-        sightings = (
-            counts.select("datasource", "count", _trait_values())
-            .where(F.col("value") != _UNKNOWN)
-            .groupBy("trait", "value", "datasource")
-            .agg(F.sum("count").alias("seen"))
-        )
-        return cls(checkpoint(presence), checkpoint(_weigh(checkpoint(sightings))))
+        labelled = _with_traits(trips.where(known("datasource")))
+        counts = checkpoint(labelled.groupBy("datasource", *_CASE).count())
+        return cls(Lookup.of(_priors(counts)), Lookup.of(_evidence(counts)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_datasource``. A trip's own datasource is never looked at.
 
-        Each distinct region and profile is scored once, however many trips share it.
+        Each distinct region and set of traits is scored once, however many trips share it.
         """
-        profiled = _with_profile(trips)
-        cases = checkpoint(profiled.select("region", "profile").distinct())
-        fits = checkpoint(self._fits(cases.select("profile").distinct()))
-        in_region = (
-            cases.join(self.presence, "region")
-            .join(fits.drop("trips"), ["profile", "datasource"])
-            .groupBy("region", "profile")
-            .agg(_likeliest().alias("in_region"))
-        )
-        anywhere = fits.groupBy("profile").agg(_likeliest().alias("anywhere"))
-        answers = (
-            join_matching_nulls(cases, in_region, ["region", "profile"], "left")
-            .join(anywhere, "profile", "left")
-            .select(*cases.columns, F.coalesce("in_region", "anywhere").alias("predicted_datasource"))
-        )
-        predicted = join_matching_nulls(profiled, broadcast_if_small(answers), cases.columns, "left")
-        return predicted.drop("profile")
-
-    def _fits(self, profiles: DataFrame) -> DataFrame:
-        """Per profile and datasource that has shown any of its values, the log-likelihood ``fit``.
-
-        A profile without any known value fits all datasources equally.
-        """
-        sizes = self.presence.groupBy("datasource").agg(F.sum("trips").alias("trips"))
-        largest = sizes.agg(F.min_by("datasource", F.struct(-F.col("trips"), "datasource")))
-        shown = profiles.select("profile", _trait_values()).join(self.evidence, ["trait", "value"])
-        fallback = profiles.select("profile", largest.scalar().alias("datasource"))
-        known_traits = F.array_size(F.array_remove("profile", _UNKNOWN))
-        fit = F.zeroifnull("lift") - known_traits * F.log(F.col("trips") + SMOOTHING_TRIPS)
-        return (
-            shown.unionByName(fallback, allowMissingColumns=True)
-            .groupBy("profile", "datasource")
-            .agg(F.sum("lift").alias("lift"))
-            .join(sizes, "datasource")
-            .select("profile", "datasource", "trips", fit.alias("fit"))
-        )
-
-
-def _weigh(sightings: DataFrame) -> DataFrame:
-    """Add ``lift``: the log of how much likelier a value is than if it had never been seen."""
+        described = _with_traits(trips)
+        answers = broadcast_if_small(self._answer(described.select(*_CASE).distinct()))
+        return join_matching_nulls(described, answers, _CASE, "left").drop(*TRAITS)
+
+    def _answer(self, cases: DataFrame) -> DataFrame:
+        markets = self.priors.hinted(self.priors.rows.select("market").distinct())
+        placed = cases.join(markets, F.col("region") == F.col("market"), "left")
+        candidates = join_matching_nulls(placed, self.priors.join_side, ["market"])
+        score, spread_over = F.log("trips"), F.log(F.col("all_trips") + SMOOTHING_TRIPS)
+        for trait in TRAITS:
+            shown = self.evidence.rows.where(F.col("trait") == trait).select(
+                "datasource", F.col("value").alias(trait), F.col("lift").alias(f"{trait}_lift")
+            )
+            candidates = candidates.join(self.evidence.hinted(shown), ["datasource", trait], "left")
+            score += F.when(known(trait), F.zeroifnull(f"{trait}_lift") - spread_over).otherwise(0)
+        likeliest = F.min_by("datasource", F.struct(-F.col("score"), "datasource"))
+        scored = candidates.withColumn("score", score)
+        return scored.groupBy(*_CASE).agg(likeliest.alias("predicted_datasource"))
+
+
+def _with_traits(trips: DataFrame) -> DataFrame:
+    values = (utc_hour("datetime"), length_band(), coordinate_decimals(), clock_step())
+    return trips.withColumns({name: value.cast("int") for name, value in zip(TRAITS, values)})
+
+
+def _priors(counts: DataFrame) -> DataFrame:
+    markets = F.explode(F.array_distinct(F.array("region", F.lit(None)))).alias("market")
+    sizes = counts.groupBy("datasource").agg(F.sum("count").alias("all_trips"))
+    return (
+        counts.select("datasource", "count", markets)
+        .groupBy("datasource", "market")
+        .agg(F.sum("count").alias("trips"))
+        .join(sizes, "datasource")
+    )
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    sightings = checkpoint(
+        counts.unpivot(["datasource", "count"], list(TRAITS), "trait", "value")
+        .where(known("value"))
+        .groupBy("trait", "value", "datasource")
+        .agg(F.sum("count").alias("seen"))
+    )
     per_value = sightings.groupBy("trait", "value").agg(F.sum("seen").alias("value_total"))
     per_trait = sightings.groupBy("trait").agg(F.sum("seen").alias("trait_total"))
     credit = SMOOTHING_TRIPS * F.col("value_total") / F.col("trait_total")
@@ -97,17 +93,3 @@ def _weigh(sightings: DataFrame) -> DataFrame:
         .join(per_trait, "trait")
         .select("trait", "value", "datasource", F.log1p(F.col("seen") / credit).alias("lift"))
     )
-
-
-def _with_profile(trips: DataFrame) -> DataFrame:
-    traits = (utc_hour("datetime"), length_band(), coordinate_decimals(), clock_step())
-    values = (F.coalesce(trait.cast("int"), F.lit(_UNKNOWN)) for trait in traits)
-    return trips.withColumn("profile", F.array(*values))
-
-
-def _trait_values() -> Column:
-    return F.posexplode("profile").alias("trait", "value")
-
-
-def _likeliest() -> Column:
-    return F.min_by("datasource", F.struct(-F.log("trips") - F.col("fit"), "datasource"))

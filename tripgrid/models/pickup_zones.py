@@ -22,6 +22,7 @@ MAX_ITERATIONS = 40
 # from it. That suits a village as well as a metropolis, and 100 km hold at most 165,000 squares.
 _SQUARES_PER_E_FOLD = 12
 _FINEST_KM = 1e-5
+_CENTRE_SCHEMA = "region string, lat double, lon double"
 
 
 def pickup_zones(trips: DataFrame, zones: int = 8) -> DataFrame:
@@ -39,7 +40,7 @@ def pickup_zones(trips: DataFrame, zones: int = 8) -> DataFrame:
     centres = broadcast_if_small(
         spread(_summary(origins, zones), "region")
         .groupBy("region")
-        .applyInArrow(lambda rows: _fit_region(rows, zones), "region string, lat double, lon double")
+        .applyInArrow(lambda summary: _fit_region(summary, zones), _CENTRE_SCHEMA)
         .groupBy("region")
         .agg(F.sort_array(F.collect_list(F.struct("lat", "lon"))).alias("centres"))
     )
@@ -89,7 +90,7 @@ def _fit_region(summary: pa.Table, zones: int) -> pa.Table:
     if len(places) > zones:
         weights = np.maximum(np.bincount(index.ravel(), summary["weight"]), 1)
         lat, lon = np.radians(places).T
-        points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]).T
         fits = (_k_means(points, weights, zones, seed) for seed in range(RESTARTS))
         x, y, z = min(fits, key=lambda fit: fit[0])[1].T
         places = np.degrees(np.column_stack([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]))
@@ -97,7 +98,9 @@ def _fit_region(summary: pa.Table, zones: int) -> pa.Table:
     return pa.table({"region": region, "lat": places[:, 0], "lon": places[:, 1]})
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int
+) -> tuple[float, np.ndarray]:
     """The cost and centres of Lloyd's method on the unit sphere, from k-means++ seeds."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ _BLOCK = ["width", "block_y", "block_x"]
 
 @dataclass(frozen=True)
 class RegionModel:
-    """The commonest region of each origin cell, and of ever wider blocks for cells without trips."""
+    """The commonest region of each origin cell, and of ever wider blocks for unseen cells."""
 
     winners: DataFrame
 

@@ -29,4 +29,5 @@ def coordinate_decimals() -> Column:
 def clock_step() -> Column:
     """60 for a time in whole minutes, 1 for one in whole seconds, and 0 for a finer one."""
     past_minute = F.pmod(F.unix_micros("datetime"), 60 * MICROS_PER_SECOND)
-    return F.when(past_minute == 0, 60).otherwise((past_minute % MICROS_PER_SECOND == 0).cast("int"))
+    in_whole_seconds = past_minute % MICROS_PER_SECOND == 0
+    return F.when(past_minute == 0, 60).otherwise(in_whole_seconds.cast("int"))

@@ -5,19 +5,17 @@ mostly show that all of their pairs are near, or none. Trips are compared one by
 boxes leave it open, so results are exact.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.nearby.spots import AXES, OTHER, SPACE_AXES, SPOT, Nearness
-from tripgrid.scaling.copies import shuffle_partitions, spread
+from tripgrid.nearby.spots import AXES, OTHER, PAIR, SPACE_AXES, SPOT, Nearness
+from tripgrid.scaling.joins import sharded_join
 from tripgrid.scaling.ordering import with_position
 from tripgrid.scaling.workspace import checkpoint
 
 MAX_BUNDLE_SIZE = 4096
-_SPOTS_PER_SHARD = 1024
 
 
 class BundledPairs(NamedTuple):
@@ -34,22 +32,26 @@ class BundledPairs(NamedTuple):
 def bundled_pairs(crowd: DataFrame, nearness: Nearness) -> BundledPairs:
     """Cover each near pair of a ``Search.crowd`` exactly once."""
     bundles = checkpoint(_bundles(crowd, nearness))
-    mine, theirs = F.col("mine"), F.col("theirs")
-    above = {axis: mine["low"][axis] - theirs["high"][axis] for axis in AXES}
-    below = {axis: theirs["low"][axis] - mine["high"][axis] for axis in AXES}
+    visitors = bundles.withColumn("salt", F.col("bundle"))
+    renamed = {name: f"other_{name}" for name in bundles.drop("tile", "tile_size").columns}
+    at_home = visitors.where("is_home").withColumnsRenamed(renamed)
+    above = {axis: F.col(f"low_{axis}") - F.col(f"other_high_{axis}") for axis in AXES}
+    below = {axis: F.col(f"other_low_{axis}") - F.col(f"high_{axis}") for axis in AXES}
     some_near = nearness.allows({x: F.greatest(above[x], below[x], F.lit(0)) for x in AXES})
     all_near = nearness.allows({x: F.least(above[x], below[x]) for x in AXES})
 
-    def spots_of(bundle: Column) -> Column:
-        return F.inline(F.when(F.col("all_near"), bundle["stand_in"]).otherwise(bundle["members"]))
+    def spots(side: str) -> Column:
+        stand_in, members = F.col(f"{side}stand_in"), F.col(f"{side}members")
+        return F.inline(F.when(F.col("all_near"), stand_in).otherwise(members))
 
     pairs = (
-        _meetings(bundles)
+        sharded_join(visitors, at_home, key="tile", size="tile_size", salt="salt")
         .where(some_near)
         .withColumn("all_near", all_near)
-        .select("all_near", "theirs", spots_of(mine))
-        .select(*SPOT, spots_of(theirs).alias(*OTHER))
+        .select("all_near", "other_stand_in", "other_members", spots(""))
+        .select(*SPOT, spots("other_").alias(*OTHER))
         .where(nearness.holds())
+        .select(*PAIR)
     )
     return BundledPairs(pairs, bundles.select(F.inline("members")).select("bundle", "id"))
 
@@ -64,12 +66,13 @@ def _bundles(crowd: DataFrame, nearness: Nearness) -> DataFrame:
     ordered = with_position(crowd.withColumn("patch", patch), "position", [*kind, "micros", "id"])
     # With sqrt(n) spots per bundle, a tile of n spots in one place has only n pairs of bundles.
     size = F.least(F.ceil(F.sqrt("tile_size")), F.lit(MAX_BUNDLE_SIZE))
-    grouped = ordered.groupBy(*kind, "tile_size", F.floor(F.col("position") / size)).agg(
+    piece = F.floor(F.col("position") / size).alias("piece")
+    grouped = ordered.groupBy(*kind, "tile_size", piece).agg(
         (-1 - F.min("position")).alias("bundle"),
         F.collect_list(F.struct(*SPOT)).alias("members"),
         F.sum("weight").alias("weight"),
-        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
     members = F.transform("members", lambda member: member.withField("bundle", F.col("bundle")))
     stand_in = (
@@ -78,27 +81,5 @@ def _bundles(crowd: DataFrame, nearness: Nearness) -> DataFrame:
     return (
         grouped.withColumn("members", members)
         .withColumn("stand_in", F.array(stand_in))
-        .select("tile", "tile_size", "is_home", "bundle", "low", "high", "members", "stand_in")
+        .drop("patch", "label", "piece", "weight")
     )
-
-
-def _meetings(bundles: DataFrame) -> DataFrame:
-    """Each bundle of a tile as ``mine`` with each of its home bundles as ``theirs``.
-
-    Both sides of a large tile are cut into shards, and any two shards meet in a task of their own.
-    """
-    most_shards = 2 * math.ceil(math.sqrt(shuffle_partitions(bundles)))
-    shards = F.least(F.ceil(F.col("tile_size") / _SPOTS_PER_SHARD), F.lit(most_shards))
-    meeting = ["tile", "mine_shard", "theirs_shard"]
-
-    def side(rows: DataFrame, name: str, opposite: str) -> DataFrame:
-        sharded = rows.select(
-            "tile",
-            F.pmod(F.xxhash64("bundle"), shards).alias(f"{name}_shard"),
-            F.explode(F.sequence(F.lit(0), shards - 1)).alias(f"{opposite}_shard"),
-            F.struct("low", "high", "members", "stand_in").alias(name),
-        )
-        return spread(sharded, *meeting)
-
-    at_home = side(bundles.where("is_home"), "theirs", "mine")
-    return side(bundles, "mine", "theirs").join(at_home.hint("merge"), meeting)

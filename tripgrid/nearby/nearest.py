@@ -1,32 +1,44 @@
 """The most similar stored route for each new trip.
 
 The gap between two routes is the distance between their origins plus that between their
-destinations. Time plays no part, so a long history is dense. The search therefore widens in steps
-and goes on only for trips that have found nothing, and each step keeps just one of the stored
-routes that are too alike to matter at its distance.
+destinations. Time plays no part, so a long history is dense. Where it is, trips first look within a
+shorter gap, and only those that find nothing go on to the longer one.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.geo import KM_PER_DEGREE, cartesian_km, distance_km
+from tripgrid.functions.geo import KM_PER_DEGREE, distance_km, point
+from tripgrid.functions.predicates import all_of
 from tripgrid.nearby.grid import SearchGrid
+from tripgrid.nearby.search import crowd_size
+from tripgrid.nearby.spots import END_AXES, SPACE_AXES, place_in_space
 from tripgrid.operators.filters import located
-from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.scaling.joins import Lookup, broadcast_if_small, sharded_join
 from tripgrid.scaling.workspace import checkpoint
-from tripgrid.schema import ENDS
 
 
 class _Step(NamedTuple):
     max_gap_km: float
-    alike_km: float
-
-
-# Keeping one route per pair of squares `alike_km` wide lengthens a gap by at most 2 * sqrt(2) times
-# that width. At every step this is less than 20 metres plus a fifth of the smallest possible gap.
-_STEPS = (_Step(0.06, 0.005), _Step(0.25, 0.010), _Step(1.0, 0.020))
+    square_km: float
+
+
+# After the shorter steps have failed, one route per pair of squares is enough for a step. That
+# lengthens a gap by at most 2 * sqrt(2) squares, which is less than 20 metres plus a fifth of the
+# smallest gap that is still possible.
+_FINEST_SQUARE_KM = 0.005
+_STEPS = (
+    _Step(1.0, 0.020),
+    _Step(0.4, 0.015),
+    _Step(0.16, 0.010),
+    _Step(0.064, _FINEST_SQUARE_KM),
+    _Step(0.025, _FINEST_SQUARE_KM),
+)
+# Only the best candidate is kept, so a tile can take this many times the usual crowd size.
+_CROWDS_PER_TILE = 16
 _ROUTE = ["origin_coord", "destination_coord"]
 
 
@@ -36,46 +48,80 @@ def with_nearest_route(trips: DataFrame, stored: DataFrame) -> DataFrame:
     The gap is at most 1 km, and at most 1.2 times the smallest one plus 20 metres. Both columns
     are null if no route is that close; one within 60 metres of the limit may be passed over.
     """
-    trips = checkpoint(located(trips))
-    unmatched = trips.select(*_ROUTE).distinct()
-    routes = located(stored).select(*_ROUTE)
-    matches = None
-    for step in _STEPS:
-        routes = checkpoint(_thin_out(routes, step.alike_km))
-        found = checkpoint(_nearest_within(unmatched, routes, step.max_gap_km))
-        unmatched = unmatched.join(found, _ROUTE, "anti")
-        matches = found if matches is None else matches.unionByName(found)
-    return trips.join(broadcast_if_small(matches), _ROUTE, "left")
-
-
-def _thin_out(routes: DataFrame, alike_km: float) -> DataFrame:
-    squares = [
-        F.floor(F.col(end)[axis] * (KM_PER_DEGREE / alike_km))
-        for end in _ROUTE
-        for axis in ("lon", "lat")
-    ]
-    return routes.groupBy(*squares).agg(F.min(F.struct(*_ROUTE)).alias("kept")).select("kept.*")
+    trips, space = checkpoint(located(trips)), place_in_space()
+    wanted = checkpoint(trips.select(*_ROUTE).distinct().withColumns(space))
+    routes = checkpoint(_thin_out(located(stored), _FINEST_SQUARE_KM).withColumns(space))
+    gap = sum(distance_km(F.col(end), F.col("match")[end]) for end in _ROUTE)
+    matches = _search(wanted, routes, _STEPS).withColumn("gap_km", gap)
+    close_enough = matches.where(F.col("gap_km") <= _STEPS[0].max_gap_km)
+    return trips.join(broadcast_if_small(close_enough), _ROUTE, "left")
+
+
+def _search(wanted: DataFrame, routes: DataFrame, steps: Sequence[_Step]) -> DataFrame:
+    """The ``match`` of each wanted route that has one within the gap of the first step."""
+    if not steps:
+        return _in_same_squares(wanted, routes)
+    step, *shorter_steps = steps
+    grid = SearchGrid(step.max_gap_km, scale=4)
+    visits, offers = grid.visits(wanted), grid.homes(routes)
+    crowded = _crowded_tiles(visits, offers)
+    if crowded.row_count == 0:
+        return _best_offers(visits, offers, crowded, step.max_gap_km)
+    in_crowd = visits.join(crowded.join_side, "tile", "semi").select(*wanted.columns).distinct()
+    closer = checkpoint(_search(checkpoint(in_crowd), routes, shorter_steps))
+    visits = grid.visits(checkpoint(wanted.join(closer, _ROUTE, "anti")))
+    offers = grid.homes(_thin_out(routes, step.square_km).withColumns(place_in_space()))
+    return closer.union(_best_offers(visits, offers, crowded, step.max_gap_km))
+
+
+def _squares(width_km: float) -> Column:
+    coordinates = (F.col(f"{end}.{axis}") for end in _ROUTE for axis in ("lon", "lat"))
+    return F.array(*(F.floor(x * (KM_PER_DEGREE / width_km)) for x in coordinates)).alias("squares")
+
+
+def _thin_out(routes: DataFrame, square_km: float) -> DataFrame:
+    kept = F.min(F.struct(*_ROUTE)).alias("kept")
+    return routes.groupBy(_squares(square_km)).agg(kept).select("kept.*")
+
+
+def _in_same_squares(wanted: DataFrame, routes: DataFrame) -> DataFrame:
+    squares = _squares(_FINEST_SQUARE_KM)
+    offers = routes.select(squares, F.struct(*_ROUTE).alias("match"))
+    return wanted.select(squares, *_ROUTE).join(offers, "squares").drop("squares")
+
+
+def _crowded_tiles(visits: DataFrame, offers: DataFrame) -> Lookup:
+    size, limit = F.col("tile_size"), _CROWDS_PER_TILE * crowd_size(visits.sparkSession)
+    return Lookup.of(
+        visits.select("tile", F.lit(True).alias("visiting"))
+        .union(offers.select("tile", F.lit(False)))
+        .groupBy("tile")
+        .agg(F.count("*").alias("tile_size"), F.count_if("visiting").alias("visitors"))
+        .where((size > limit) & F.col("visitors").between(1, size - 1))
+        .drop("visitors")
+    )
 
 
-def _nearest_within(wanted: DataFrame, routes: DataFrame, max_gap_km: float) -> DataFrame:
-    grid = SearchGrid(max_gap_km, scale=4)
-    visits = grid.visits(wanted.withColumn("at", _in_space())).drop("is_home")
-    offers = grid.homes(routes).select(
-        "tile", F.struct(*_ROUTE).alias("match"), _in_space().alias("match_at")
-    )
-    squares = [F.pow(F.col("at")[axis] - F.col("match_at")[axis], 2) for axis in range(6)]
-    # Straight lines are cheap and never longer than the distance, so they weed out most offers.
-    straight_gap = F.sqrt(sum(squares[:3])) + F.sqrt(sum(squares[3:]))
-    gap = sum(distance_km(F.col(end), F.col("match")[end]) for end in _ROUTE)
+def _best_offers(
+    visits: DataFrame, offers: DataFrame, crowded: Lookup, max_gap: float
+) -> DataFrame:
+    coordinates = {f"{end}_{x}": F.col(f"{end}.{x}") for end in _ROUTE for x in ("lon", "lat")}
+    offered = coordinates | {f"other_{axis}": F.col(axis) for axis in SPACE_AXES}
+    salt = {"salt": F.xxhash64(*_ROUTE)}
+    sides = visits.withColumns(salt), offers.withColumns(offered | salt).drop(*_ROUTE, *SPACE_AXES)
+    sized = (side.join(crowded.join_side, "tile", "left") for side in sides)
+    apart = {axis: F.col(axis) - F.col(f"other_{axis}") for axis in SPACE_AXES}
+    # Up to a kilometre, a straight line is within micrometres of the distance along the ground.
+    gap = sum(F.sqrt(sum(apart[x] * apart[x] for x in axes)) for axes in END_AXES.values())
+    # Unlike one over a struct, aggregates over numbers need no sort. All four pick the same row.
+    ends = [
+        point(F.min_by(f"{end}_lon", "gap"), F.min_by(f"{end}_lat", "gap")).alias(end)
+        for end in _ROUTE
+    ]
     return (
-        offers.join(broadcast_if_small(visits), "tile")
-        .where(straight_gap <= max_gap_km)
+        sharded_join(*sized, key="tile", size="tile_size", salt="salt")
+        .where(all_of(F.abs(step) <= max_gap for step in apart.values()) & (gap <= max_gap))
+        .withColumn("gap", gap)
         .groupBy(*_ROUTE)
-        .agg(F.min(F.struct(straight_gap, "match"))["match"].alias("match"))
-        .withColumn("gap_km", gap)
-        .where(F.col("gap_km") <= max_gap_km)
+        .agg(F.struct(*ends).alias("match"))
     )
-
-
-def _in_space() -> Column:
-    return F.array(*(value for end in ENDS for value in cartesian_km(F.col(f"{end}_coord"))))

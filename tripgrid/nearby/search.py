@@ -3,11 +3,11 @@
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.nearby.grid import SearchGrid
-from tripgrid.nearby.spots import OTHER, SPOT, WHEREABOUTS, Nearness
+from tripgrid.nearby.spots import OTHER, PAIR, SPOT, WHEREABOUTS, Nearness
 from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.workspace import checkpoint
 
@@ -21,19 +21,23 @@ _SCALES = (24, 3)
 class Search(NamedTuple):
     """The near pairs of quiet tiles, and the trips of tiles that stay crowded.
 
-    ``pairs`` has the ``SPOT`` and ``OTHER`` columns of every near pair, a spot with itself
-    included, whose other spot lies in a quiet tile. ``crowd`` is ``None`` if those are all pairs.
-    Otherwise it has every spot that reaches a crowded ``tile``, with the ``tile_size`` and
-    ``is_home``; each remaining pair is one of a tile's rows with one of its home rows.
+    ``pairs`` has the ``PAIR`` columns of every near pair, a spot with itself included, whose other
+    spot lies in a quiet tile. ``crowd`` is ``None`` if those are all pairs. Otherwise it has every
+    spot that reaches a crowded ``tile``, with the ``tile_size`` and ``is_home``; each remaining
+    pair is one of a tile's rows with one of its home rows.
     """
 
     pairs: DataFrame
     crowd: DataFrame | None
 
 
+def crowd_size(spark: SparkSession) -> int:
+    """The most trips of a tile that each visitor is compared with one by one."""
+    return int(spark.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
+
+
 def search(spots: DataFrame, nearness: Nearness) -> Search:
     """Pair up ``as_spots`` rows wherever a tile holds no more than the crowd size."""
-    crowd_size = int(spots.sparkSession.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
     found, crowd = [], None
     for scale in _SCALES:
         seekers = spots.withColumn("unsettled", F.lit(True)) if crowd is None else _once_each(crowd)
@@ -42,7 +46,7 @@ def search(spots: DataFrame, nearness: Nearness) -> Search:
             grid.homes(seekers.where("unsettled"))
             .groupBy("tile")
             .agg(F.count("*").alias("tile_size"))
-            .where(F.col("tile_size") > crowd_size)
+            .where(F.col("tile_size") > crowd_size(spots.sparkSession))
         )
         visits = grid.visits(seekers).withColumn("is_home", F.col("is_home") & F.col("unsettled"))
         if crowded.row_count == 0:
@@ -56,7 +60,7 @@ def search(spots: DataFrame, nearness: Nearness) -> Search:
 def pairs_in_tiles(visits: DataFrame, nearness: Nearness) -> DataFrame:
     """Compare every visitor of a tile with the spots at home there, of which there must be few."""
     at_home = visits.where("is_home").select("tile", *SPOT).toDF("tile", *OTHER)
-    return visits.join(at_home, "tile").where(nearness.holds()).select(*SPOT, *OTHER)
+    return visits.join(at_home, "tile").where(nearness.holds()).select(*PAIR)
 
 
 def _once_each(crowd: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Neighbours, clusters and doubly reported trips, by true nearness in place and time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.names import joined_names
@@ -24,7 +24,7 @@ def with_neighbour_count(trips: DataFrame, nearness: Nearness = SIMILAR) -> Data
 def clusters(trips: DataFrame, nearness: Nearness = SIMILAR) -> DataFrame:
     """One row for each set of at least two trips that chains of near trips join."""
     return (
-        with_cluster(distinct_trips(trips, "region", "datasource"), nearness)
+        clustered_trips(distinct_trips(trips, "region", "datasource"), nearness)
         .groupBy("component")
         .agg(
             F.min("region").alias("region"),
@@ -45,11 +45,11 @@ def shared_trips(trips: DataFrame, nearness: Nearness = SAME_TRIP) -> DataFrame:
     trips of each that are in at least one.
     """
     distinct = distinct_trips(trips.where(known("datasource")), "datasource")
-    nearby = _trips_nearby(as_spots(distinct, label="datasource"), nearness)
+    spots = as_spots(distinct, label="datasource")
+    nearby = _trips_nearby(spots, nearness, only=F.col("label") != F.col("other_label"))
     on_side_a = F.col("datasource") < F.col("label")
     return (
         distinct.join(nearby, "id")
-        .where(F.col("datasource") != F.col("label"))
         .groupBy(
             F.least("datasource", "label").alias("datasource_a"),
             F.greatest("datasource", "label").alias("datasource_b"),
@@ -64,14 +64,15 @@ def shared_trips(trips: DataFrame, nearness: Nearness = SAME_TRIP) -> DataFrame:
     )
 
 
-def with_cluster(distinct: DataFrame, nearness: Nearness) -> DataFrame:
-    """Add to ``distinct_trips`` the ``component`` that chains of near trips put each one in."""
+def clustered_trips(distinct: DataFrame, nearness: Nearness) -> DataFrame:
+    """The ``distinct_trips`` with their cluster as ``component``, less those known to be alone."""
     pairs, crowd = search(as_spots(distinct), nearness)
     links = _links(pairs)
     if crowd is not None:
         bundled = bundled_pairs(crowd, nearness)
         links = links.union(_links(bundled.pairs).distinct()).union(bundled.members)
-    return with_component(distinct, links, node="id")
+    labelled = with_component(distinct, links, node="id")
+    return labelled.where(F.col("linked") | (F.col("weight") > 1))
 
 
 def _links(pairs: DataFrame) -> DataFrame:
@@ -79,12 +80,15 @@ def _links(pairs: DataFrame) -> DataFrame:
     return links.where(F.col("source") != F.col("target"))
 
 
-def _trips_nearby(spots: DataFrame, nearness: Nearness) -> DataFrame:
-    """For each spot ``id`` and ``label``, the trips of that label near it, its own included."""
+def _trips_nearby(spots: DataFrame, nearness: Nearness, only: Column | bool = True) -> DataFrame:
+    """For each spot ``id`` and ``label``, the trips of that label near it, its own included.
+
+    ``only`` restricts the pairs by their labels.
+    """
 
     def totals(pairs: DataFrame) -> DataFrame:
-        weights = F.sum("other_weight").alias("trips_nearby")
-        return pairs.groupBy("id", F.col("other_label").alias("label")).agg(weights)
+        grouped = pairs.where(F.lit(only)).groupBy("id", F.col("other_label").alias("label"))
+        return grouped.agg(F.sum("other_weight").alias("trips_nearby"))
 
     pairs, crowd = search(spots, nearness)
     if crowd is None:

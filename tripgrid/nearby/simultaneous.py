@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import cartesian_km
 from tripgrid.nearby.grid import SearchGrid
-from tripgrid.nearby.similarity import with_cluster
+from tripgrid.nearby.similarity import clustered_trips
 from tripgrid.nearby.spots import WHEREABOUTS, Nearness, distinct_trips, place
 from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import broadcast_if_small
@@ -55,13 +55,9 @@ def _queues(riders: DataFrame, same_instant: Nearness) -> DataFrame:
     No candidates lie in different queues. Riders of one kind have the same candidates: they share
     their route, or everyone in their queue is near everyone else.
     """
-    clustered = checkpoint(with_cluster(distinct_trips(riders), same_instant))
+    clustered = checkpoint(clustered_trips(distinct_trips(riders), same_instant))
     extents = {axis: F.max(value) - F.min(value) for axis, value in place().items()}
-    shared = (
-        clustered.groupBy("component")
-        .agg(F.sum("weight").alias("riders"), same_instant.allows(extents).alias("all_near"))
-        .where(F.col("riders") > 1)
-    )
+    shared = clustered.groupBy("component").agg(same_instant.allows(extents).alias("all_near"))
     return clustered.join(shared, "component").select(
         *WHEREABOUTS,
         F.col("component").alias("queue"),

@@ -19,6 +19,8 @@ AXES = (*SPACE_AXES, "micros")
 # The columns of a spot, and their names for the second spot of a pair.
 SPOT = ("id", "bundle", "weight", "label", *AXES)
 OTHER = tuple(f"other_{name}" for name in SPOT)
+# What is kept of a pair once it is known to be near.
+PAIR = (*SPOT, "other_id", "other_bundle", "other_weight", "other_label", "other_micros")
 
 # The columns of a trip that a spot is made from.
 WHEREABOUTS = ("origin_coord", "destination_coord", "datetime")
@@ -79,14 +81,18 @@ def distinct_trips(trips: DataFrame, *other_keys: str) -> DataFrame:
     return checkpoint(counted.withColumn("id", F.monotonically_increasing_id()))
 
 
-def place() -> dict[str, Column]:
-    """A trip's value on each of the ``AXES``."""
-    space = {
+def place_in_space() -> dict[str, Column]:
+    """A trip's value on each of the ``SPACE_AXES``."""
+    return {
         axis: value
         for end, axes in END_AXES.items()
         for axis, value in zip(axes, cartesian_km(F.col(f"{end}_coord")))
     }
-    return space | {"micros": F.unix_micros("datetime")}
+
+
+def place() -> dict[str, Column]:
+    """A trip's value on each of the ``AXES``."""
+    return place_in_space() | {"micros": F.unix_micros("datetime")}
 
 
 def as_spots(trips: DataFrame, label: str | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ def dense_areas(trips: DataFrame, min_trips: int = 3) -> DataFrame:
         .select(F.col("node").alias("source"), _tile_id().alias("target"))
         .join(dense.select(F.col("node").alias("target")), "target", "semi")
     )
-    tiles = checkpoint(with_component(dense, touching))
+    tiles = checkpoint(with_component(dense, touching).drop("linked"))
     areas = tiles.groupBy("component").agg(
         F.min_by("tile_y", "node").alias("area_y"),
         F.min_by("tile_x", "node").alias("area_x"),

@@ -35,7 +35,7 @@ def distinct_routes(trips: DataFrame, sketch_bits: int = 13) -> DataFrame:
 
 
 def length_quantiles(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each datasource's ``LENGTH_QUANTILES``, off in rank by at most ``1 / accuracy`` of its trips."""
+    """Each datasource's ``LENGTH_QUANTILES``, with a rank error of at most ``1 / accuracy``."""
     estimates = F.percentile_approx(trip_km(), list(LENGTH_QUANTILES.values()), accuracy)
     columns = [estimates[index].alias(name) for index, name in enumerate(LENGTH_QUANTILES)]
     return located(trips).groupBy("datasource").agg(F.count("*").alias("trip_count"), *columns)

@@ -33,10 +33,9 @@ def with_region_centre(trips: DataFrame) -> DataFrame:
 
 
 def region_boxes(trips: DataFrame, stray_one_in: int = 50) -> DataFrame:
-    """A box around each region's origin cells that may leave out one in ``stray_one_in`` per side."""
-    cells = checkpoint(
-        _origins(trips).groupBy("region", *(cell(F.col(axis)).alias(axis) for axis in _AXES)).count()
-    )
+    """A box around each region's origin cells, less up to one in ``stray_one_in`` per side."""
+    rounded = [cell(F.col(axis)).alias(axis) for axis in _AXES]
+    cells = checkpoint(_origins(trips).groupBy("region", *rounded).count())
     # An axis has at most 3,601 values, which bounds each window.
     whole_axis = Window.partitionBy("region", "axis")
     total, up_to = F.sum("count").over(whole_axis), F.sum("count").over(whole_axis.orderBy("at"))

@@ -26,7 +26,7 @@ def trips_per(trips: DataFrame, dimension: str) -> DataFrame:
 def frequencies(trips: DataFrame) -> DataFrame:
     """All five tables from one scan, as rows of ``dimension``, ``label`` and ``trip_count``."""
     keys = ("region", "datasource", "datetime")
-    # Trips are counted per clock hour, so calendar names are worked out once per hour, not per trip.
+    # Trips are counted per clock hour, so that calendar names are worked out only once per hour.
     counts = (
         trips.withColumn("datetime", period_start("datetime", SECONDS_PER_HOUR))
         .groupingSets([[key] for key in keys], *keys)

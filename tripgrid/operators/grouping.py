@@ -1,4 +1,4 @@
-"""Groups of similar trips: those that share region, time of day, origin cell and destination cell."""
+"""Groups of similar trips, which share region, time of day, origin cell and destination cell."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -73,7 +73,8 @@ def _cleaned(records: str) -> str:
         SELECT * EXCLUDE (datetime, parts, offset_minutes), datetime AS time_text,
             {_parsed_point("origin")}, {_parsed_point("destination")},
             CASE WHEN abs(offset_minutes) <= 18 * 60 AND NOT starts_with(parts['clock'], '0000')
-                THEN TRY_CAST(parts['clock'] AS TIMESTAMP) - to_minutes(offset_minutes) END AS datetime
+                THEN TRY_CAST(parts['clock'] AS TIMESTAMP) - to_minutes(offset_minutes)
+                END AS datetime
         FROM (
             SELECT *, regexp_extract(datetime, '{_TIME}', ['clock', 'sign', 'hh', 'mm']) AS parts,
                 if(parts['sign'] = '-', -1, 1) * coalesce(

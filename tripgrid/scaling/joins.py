@@ -1,5 +1,6 @@
-"""Joining many rows to a table of keys."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripgrid.functions.predicates import all_of
+from tripgrid.scaling.copies import shuffle_partitions, spread
 from tripgrid.scaling.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.tripgrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
+_ROWS_PER_SHARD = 1024
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,26 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def sharded_join(left: DataFrame, right: DataFrame, key: str, size: str, salt: str) -> DataFrame:
+    """An inner join that spreads a key with many rows on both sides over tasks.
+
+    Both sides state the key's ``size``, or null if it is small, and a ``salt`` that differs from
+    row to row. The rows of a large key are cut into shards by their salt, and each left shard meets
+    each right shard on its own.
+    """
+    most_shards = 2 * math.ceil(math.sqrt(shuffle_partitions(left)))
+    shards = F.least(F.ceil(F.coalesce(size, F.lit(1)) / _ROWS_PER_SHARD), F.lit(most_shards))
+    meeting = [key, "_left", "_right"]
+
+    def sharded(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        own_shard = F.pmod(F.xxhash64(salt), shards).alias(own)
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias(opposite)
+        return spread(rows.select("*", own_shard, every_shard).drop(size, salt), *meeting)
+
+    right_shards = sharded(right, "_right", "_left").hint("merge")
+    return sharded(left, "_left", "_right").join(right_shards, meeting).drop("_left", "_right")
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """The room that a value takes in a row."""
     slot = F.lit(_SLOT_BYTES).cast("long")

@@ -28,7 +28,10 @@ def with_position(rows: DataFrame, name: str, order: Order) -> DataFrame:
 def with_row_number(
     rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each ``within`` group from 1 in the given order."""
+    """Number the rows of each ``within`` group from 1 in the given order.
+
+    The groups must be few, like days: one row per group and one per range is broadcast.
+    """
     placed = checkpoint(
         rows.orderBy(*within, *order).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
@@ -40,7 +43,7 @@ def with_row_number(
         .agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
         .select(*piece, (_size_of_earlier_ranges(within) - F.col("_first") + 1).alias("_shift"))
     )
-    return join_matching_nulls(placed, broadcast_if_small(shifts), piece).select(
+    return join_matching_nulls(placed, F.broadcast(shifts), piece).select(
         *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
     )
 

@@ -12,7 +12,7 @@ _ROWS_PER_BATCH = 10_000
 def sweep_partitions(
     rows: DataFrame, sweep: Callable[[Iterable[tuple]], Iterator[tuple]], names: Sequence[str]
 ) -> DataFrame:
-    """Stream each partition through ``sweep``, which yields rows of the integer columns ``names``."""
+    """Stream each partition through ``sweep``, which yields the integer columns ``names``."""
 
     def sweep_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = sweep(row for batch in batches for row in zip(*batch.to_pydict().values()))

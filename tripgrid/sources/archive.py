@@ -8,7 +8,7 @@ from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import Lookup, broadcast_if_small
 from tripgrid.sources.csv_files import bind_fields
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tripgrid.functions.csv_fields import field_value, header_layout, split_fields
 from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.projection import with_columns_once
+from tripgrid.scaling.settings import listing_per_core
 from tripgrid.schema import RECORD_SCHEMA
 
 # What can become of a line after the header.
@@ -73,7 +74,8 @@ class CsvFiles:
         # Both passes must cut the files alike, so the cuts may not follow the cluster's live size.
         if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
             spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-        return cls(scan_lines(spark.read, path))
+        with listing_per_core(spark):
+            return cls(scan_lines(spark.read, path))
 
     def line_counts(self) -> LineCounts:
         """Totals over all files."""
@@ -88,7 +90,7 @@ class CsvFiles:
         return LineCounts(*totals.first())
 
     def rows(self) -> DataFrame:
-        """Every line after a header with ``file_path`` and ``line_no``, bound by ``bind_fields``."""
+        """The lines after the headers, with ``file_path`` and ``line_no``; see ``bind_fields``."""
         index = F.col("scan_id") - F.col("first_id")
         line_no = F.when(
             index.between(0, F.col("lines") - 1), F.col("lines_before") + index + 1

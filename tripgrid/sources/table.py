@@ -12,6 +12,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripgrid.scaling.settings import listing_per_core, writing_on_all_cores
 from tripgrid.sources.folder import Folder
 
 # The name that Spark gives the partition of null values.
@@ -121,7 +123,8 @@ class Table:
         writer = rows.select(*self.schema.names).to(self.schema).write
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(folder, partitionBy=self.partition_by)
+        with writing_on_all_cores(rows.sparkSession) if self.partition_by else nullcontext():
+            writer.parquet(folder, partitionBy=self.partition_by)
         return Load(name, self._partitions_in(folder))
 
     def read_staged(self, load: Load) -> DataFrame:
@@ -145,6 +148,18 @@ class Table:
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
         self.version = version
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither this version nor a later one reads, for storage to reclaim."""
+        entries = Folder(self.spark, f"{self.path}/data").names()
+        loads = (entry.removeprefix("load=") for entry in entries if entry.startswith("load="))
+        return [
+            self._folder(load, partition)
+            for load in loads
+            if int(load.partition("-")[0].removeprefix("v")) <= self.version.number
+            for partition in self._partitions_in(self._folder(load, _WHOLE_TABLE))
+            if load not in self.version.loads.get(partition, [])
+        ]
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows for writing. Rebalancing splits a hot partition over tasks."""
         partition = [self.partition_by] if self.partition_by else []
@@ -166,7 +181,8 @@ class Table:
             nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        with listing_per_core(self.spark):
+            return reader.parquet(*folders).select(*self.schema.names)
 
 
 def partition_name(value: Column) -> Column:

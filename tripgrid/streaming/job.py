@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripgrid.scaling.settings import listing_per_core
 from tripgrid.sources.table import Batch
 
 MAX_BATCH_BYTES = 64 << 30
@@ -52,7 +53,8 @@ class StreamJob(ABC):
         writer = self.read(reader, landing).writeStream.foreachBatch(
             lambda rows, number: self.apply(rows, Batch("stream", number))
         )
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.target}/checkpoint")
+        with listing_per_core(self.spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.target}/checkpoint")
 
     def catch_up(self, landing: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> None:
         """Process the files that are new since the last run, then stop. A failed batch raises."""

@@ -83,8 +83,8 @@ class LiveRegionBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        combine = regions.combine_region_activity
-        self.table = TotalsTable(spark, self.target, REGION_ACTIVITY_SCHEMA, region_bucket(), combine)
+        bucket, combine = region_bucket(), regions.combine_region_activity
+        self.table = TotalsTable(spark, self.target, REGION_ACTIVITY_SCHEMA, bucket, combine)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.table.upsert(regions.region_activity(rows.where(known("region"))), batch)
