@@ -48,7 +48,8 @@ def test_reports_are_printed(spark, run, tmp_path):
 def test_a_table_is_maintained(spark, run, tmp_path):
     table, source = tmp_path / "trips", write_csv(tmp_path / "in" / "a.csv", Trip(), "short")
     run("watch", source, table)
-    run("ingest", source, table, "--append")
+    for _ in range(2):
+        run("ingest", source, table, "--append", "--delivery", "monday")
     assert "|3|short|malformed|" in run("screen", source, table, tmp_path / "held")
     assert "|1|3|0|3|" in run("insert-unseen", source, table)
     assert "|2024-05-06|3|3|1|" in run("compact", table)

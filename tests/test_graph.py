@@ -93,6 +93,14 @@ def test_communities_are_merged_corrected_and_split(spark, any_scale):
     assert brute_force.partition(rows_of(found)) == set(map(frozenset, cliques))
 
 
+def test_communities_grow_from_single_nodes_over_many_passes(spark):
+    random, size = Random(7), 256
+    ring = {(node, (node + 1) % size): random.randint(1, 5) for node in range(size)}
+    alone = spark.range(size).selectExpr("id AS node", "id AS community")
+    found = refine_communities(edges_frame(spark, ring, "weight long"), alone, min_gain=1e-6)
+    assert brute_force.modularity(ring, dict(rows_of(found))) > 0.9
+
+
 def test_cell_flow_rank(spark, data_dir):
     found = {row[:2]: row[2] for row in rows_of(geography.cell_flow_rank(spark, data_dir))}
     flows = brute_force.flows(trips_of(raw_trips(spark, data_dir)))

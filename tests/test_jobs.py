@@ -92,7 +92,11 @@ def test_an_audit_stores_what_it_counted_and_logs_the_duration(spark, odd_dir, t
 def test_a_line_is_either_stored_or_quarantined(spark, tmp_path):
     source = write_csv(tmp_path / "in" / "a.csv", Trip(), "", BAD_TIME_LINE, "short", ",,,,")
     rows = CsvFiles.open(spark, source).rows()
-    held = screening.load_with_quarantine(rows, tmp_path / "trips", tmp_path / "held")
+    load = rows, tmp_path / "trips", tmp_path / "held", Batch("monday")
+    with stop_at_publish(2), pytest.raises(Stopped):
+        screening.load_with_quarantine(*load)
+    held = screening.load_with_quarantine(*load)
+    assert_same_rows(Table(spark, tmp_path / "held", held.schema).read(), rows_of(held))
     expected = [(4, BAD_TIME_LINE, "invalid_destination,invalid_time"), (5, "short", "malformed")]
     assert_same_rows(held.drop("file_path"), expected)
     assert stored(spark, tmp_path / "trips") == in_order([Trip(), Trip(*[None] * 5)])

@@ -19,6 +19,7 @@ from tripgrid.operators.filters import LOCATION_FILTERS
 from tripgrid.plans.catalog import all_queries
 from tripgrid.session import build_session
 from tripgrid.sources.csv_files import CsvFiles, accepted_records
+from tripgrid.sources.table import Batch
 from tripgrid.sources.trip_table import TripTable
 from tripgrid.streaming import totals
 from tripgrid.streaming.first_records import FirstRecords
@@ -63,14 +64,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def ingest(spark: SparkSession, options: Namespace) -> Results:
     """Create or replace the trip table from CSV files, or append to it."""
-    ingest_csv(spark, options.source, options.table, strict=options.strict, append=options.append)
+    mode = {"strict": options.strict, "append": options.append, "delivery": options.delivery}
+    ingest_csv(spark, options.source, options.table, **mode)
     return {}
 
 
 def screen(spark: SparkSession, options: Namespace) -> Results:
     """Append the faultless lines of CSV files, and quarantine the others with their reasons."""
     rows = CsvFiles.open(spark, options.source).rows()
-    return {"quarantined": screening.load_with_quarantine(rows, options.table, options.quarantine)}
+    held = screening.load_with_quarantine(rows, options.table, options.quarantine, options.delivery)
+    return {"quarantined": held}
 
 
 def insert_unseen(spark: SparkSession, options: Namespace) -> Results:
@@ -209,10 +212,10 @@ def _parser() -> ArgumentParser:
 
 
 def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
-    command = _with_lenient(add(ingest, "source", "table"))
+    command = _with_delivery(_with_lenient(add(ingest, "source", "table")))
     command.add_argument("--append", action="store_true", help="keep the stored trips")
 
-    command = add(screen, "source", "table")
+    command = _with_delivery(add(screen, "source", "table"))
     command.add_argument("quarantine", help="the folder of the table of faulty lines")
 
     _with_lenient(add(insert_unseen, "source", "table"))
@@ -259,6 +262,12 @@ def _with_lenient(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _with_delivery(command: ArgumentParser) -> ArgumentParser:
+    meaning = "a name for this delivery, so that running it again doesn't add it twice"
+    command.add_argument("--delivery", type=Batch, help=meaning)
+    return command
+
+
 def _with_interval(command: ArgumentParser) -> ArgumentParser:
     meaning = "keep running at an interval like '5 minutes'; without it, stop once up to date"
     command.add_argument("--every", help=meaning)

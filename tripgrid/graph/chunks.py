@@ -25,7 +25,9 @@ def map_edge_chunks(edges: DataFrame, solve: Callable[[Arrays], Arrays], schema:
             columns = {name: chunk[name].to_numpy() for name in chunk.column_names}
             yield pa.RecordBatch.from_pydict(solve(columns))
 
-    return edges.repartitionByRange("source", "target").mapInArrow(solve_partition, schema)
+    # A task that runs again after a lost executor must cut the same chunks, hence the full sort.
+    ranged = edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
+    return ranged.mapInArrow(solve_partition, schema)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

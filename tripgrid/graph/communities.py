@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from tripgrid.graph.chunks import both_ways
 from tripgrid.graph.components import with_component
-from tripgrid.scaling.workspace import checkpoint
+from tripgrid.scaling.workspace import checkpoint, written_copy
 
 
 class _Division(NamedTuple):
     """``ties`` holds the weight from each ``node`` of a ``community`` to each ``other`` one."""
 
+    members: DataFrame
     ties: DataFrame
     volumes: DataFrame
     total: float
     modularity: float
 
-    def members(self) -> DataFrame:
-        return self.ties.select("node", "community").distinct()
-
 
 def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Improve ``start``, a ``community`` for each ``node`` of the undirected ``edges``.
@@ -34,16 +32,16 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.0
     )
     if links.isEmpty():
         return start
-    best, gain = _evaluate(links, checkpoint(start)), min_gain
+    best, gain = _evaluate(links, written_copy(start)), min_gain
     while gain >= min_gain:
         before = best.modularity
         for step in (_merge_communities, _move_nodes):
-            candidate = _evaluate(links, checkpoint(step(best)))
+            candidate = _evaluate(links, written_copy(step(best)))
             best = max(best, candidate, key=lambda division: division.modularity)
         gain = best.modularity - before
-    members = checkpoint(best.members())
-    inside = _with_communities(links, members).where(F.col("community") == F.col("other"))
-    return with_component(members, inside).select("node", F.col("component").alias("community"))
+    inside = _with_communities(links, best.members).where(F.col("community") == F.col("other"))
+    connected = with_component(best.members, inside)
+    return connected.select("node", F.col("component").alias("community"))
 
 
 def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -63,7 +61,8 @@ def _evaluate(links: DataFrame, members: DataFrame) -> _Division:
     )
     sums = sizes.agg(F.sum("volume"), F.sum("inside"), F.sum(F.pow("volume", 2)))
     total, inside, squares = sums.first()
-    return _Division(ties, sizes.drop("inside"), total, inside / total - squares / total**2)
+    modularity = inside / total - squares / total**2
+    return _Division(members, ties, sizes.drop("inside"), total, modularity)
 
 
 def _with_volumes(rows: DataFrame, division: _Division) -> DataFrame:
@@ -91,7 +90,7 @@ def _merge_communities(division: _Division) -> DataFrame:
         .count()
         .where(F.col("count") == 2)
     )
-    merged = division.members().join(mergers, "community", "left")
+    merged = division.members.join(mergers, "community", "left")
     return merged.select("node", F.coalesce("merged", "community").alias("community"))
 
 

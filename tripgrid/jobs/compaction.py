@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.errors import VerificationError
-from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import join_matching_nulls
 from tripgrid.scaling.ordering import with_row_number
+from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.workspace import checkpoint
 from tripgrid.sources.table import partition_name, partition_names
 from tripgrid.sources.trip_table import TripTable

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tripgrid.operators.cleaning import clean_records
 from tripgrid.sources.csv_files import CsvFiles, accepted_records
-from tripgrid.sources.table import Load
+from tripgrid.sources.table import Batch, Load
 from tripgrid.sources.trip_table import TripTable
 
 logger = logging.getLogger(__name__)
@@ -18,27 +18,37 @@ logger = logging.getLogger(__name__)
 class LoadReport:
     """What a load did. Each row read is either blank, rejected or loaded."""
 
-    files: int
-    rows_read: int
-    rows_blank: int
-    rows_rejected: int
-    rows_loaded: int
-    seconds: float
+    files: int = 0
+    rows_read: int = 0
+    rows_blank: int = 0
+    rows_rejected: int = 0
+    rows_loaded: int = 0
+    seconds: float = 0.0
 
 
 def ingest_csv(
-    spark: SparkSession, source: str, target: str, *, strict: bool = True, append: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    strict: bool = True,
+    append: bool = False,
+    delivery: Batch | None = None,
 ) -> LoadReport:
     """Create or replace the trip table at ``target`` from the CSV files at ``source``.
 
     Malformed lines and files with a bad header are rejected, and invalid points become null. An
     invalid time fails the load unless ``strict`` is off. With ``append`` the stored trips stay.
-    Any failure is raised and leaves the table as it was.
+    Any failure is raised and leaves the table as it was. A named ``delivery`` that the table has
+    taken before is not read again.
     """
     started = time.monotonic()
     table = TripTable(spark, target)
+    if table.has_batch(delivery):
+        logger.info("%s already holds the delivery %s", target, delivery.writer)
+        return LoadReport()
     load, report = stage_files(CsvFiles.open(spark, source), table, strict, started)
-    table.publish(load, replacing=() if append else None)
+    table.publish(load, replacing=() if append else None, batch=delivery)
     logger.info("Loaded %s into %s: %s", source, target, report)
     return report
 

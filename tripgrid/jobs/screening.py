@@ -1,4 +1,8 @@
-"""Loads that account for every delivered row: audits, quarantine and all-or-nothing batches."""
+"""Loads that account for every delivered row: audits, quarantine and all-or-nothing batches.
+
+Each load appends to two tables. If it names its ``delivery``, it can be repeated after a stop, and
+each table still takes the rows only once.
+"""
 
 import time
 
@@ -12,13 +16,15 @@ from tripgrid.scaling.workspace import checkpoint
 from tripgrid.schema import FEED_SCHEMA, TRIP_FIELDS
 from tripgrid.sources.archive import archived_rows
 from tripgrid.sources.csv_files import ACCEPTED, BAD_HEADER, BLANK, MALFORMED
-from tripgrid.sources.table import Table
+from tripgrid.sources.table import Batch, Table
 from tripgrid.sources.trip_table import TripTable
 
 ROWS_PER_CHUNK = 100_000
 
 
-def load_with_audit(files: DataFrame, lines: DataFrame, target: str, audit_log: str) -> DataFrame:
+def load_with_audit(
+    files: DataFrame, lines: DataFrame, target: str, audit_log: str, delivery: Batch | None = None
+) -> DataFrame:
     """Append the archived ``lines`` of the listed ``files`` and summarise the load per file.
 
     The trips are published only if as many were written as the summary says. The summary is
@@ -37,12 +43,12 @@ def load_with_audit(files: DataFrame, lines: DataFrame, target: str, audit_log:
     (accepted,) = summary.agg(F.zeroifnull(F.sum("loaded_rows"))).first()
     if stored != accepted:
         raise VerificationError(f"{accepted} rows were accepted, but {stored} were written")
-    table.publish(load, replacing=())
+    table.publish(load, replacing=(), batch=delivery)
 
     entries = summary.withColumns(
         {"load_name": F.lit(load.name), "load_seconds": F.lit(time.monotonic() - started)}
     )
-    Table(spark, audit_log, entries.schema).append(entries)
+    Table(spark, audit_log, entries.schema).append(entries, delivery)
     return summary
 
 
@@ -63,7 +69,9 @@ def _summarise_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     return named.fillna(0, list(counts))
 
 
-def load_with_quarantine(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
+def load_with_quarantine(
+    rows: DataFrame, target: str, quarantine: str, delivery: Batch | None = None
+) -> DataFrame:
     """Append the faultless CSV ``rows`` as trips, and the others to the table at ``quarantine``.
 
     ``rows`` come from ``CsvFiles.rows`` or ``archived_rows``. Returns the lines that this load set
@@ -83,12 +91,14 @@ def load_with_quarantine(rows: DataFrame, target: str, quarantine: str) -> DataF
 
     trips, held = TripTable(spark, target), Table(spark, quarantine, faulty.schema)
     trip_load, held_load = trips.stage(judged.where(faultless)), held.stage(faulty)
-    held.publish(held_load, replacing=())
-    trips.publish(trip_load, replacing=())
+    held.publish(held_load, replacing=(), batch=delivery)
+    trips.publish(trip_load, replacing=(), batch=delivery)
     return held.read_staged(held_load)
 
 
-def load_whole_batches(feed: DataFrame, target: str, quarantine: str) -> DataFrame:
+def load_whole_batches(
+    feed: DataFrame, target: str, quarantine: str, delivery: Batch | None = None
+) -> DataFrame:
     """Append the batches without an invalid time, and keep the others unchanged at ``quarantine``.
 
     Returns each batch's verdict with ``stored_rows``, counted in what this load wrote.
@@ -110,8 +120,8 @@ def load_whole_batches(feed: DataFrame, target: str, quarantine: str) -> DataFra
     trips = TripTable(spark, target, lineage=[FEED_SCHEMA["batch_id"]])
     held = Table(spark, quarantine, FEED_SCHEMA, cluster_by=("batch_id", "row_no"))
     trip_load = trips.stage(clean_records(feed.join(refused, "batch_id", "anti")))
-    held.append(feed.join(refused, "batch_id", "semi"))
-    trips.publish(trip_load, replacing=())
+    held.append(feed.join(refused, "batch_id", "semi"), delivery)
+    trips.publish(trip_load, replacing=(), batch=delivery)
 
     stored = trips.read_staged(trip_load).groupBy("batch_id").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, "batch_id", "left").fillna(0, ["stored_rows"])

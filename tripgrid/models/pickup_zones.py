@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import EARTH_RADIUS_KM, distance_km, point
 from tripgrid.operators.extents import REGION_RADIUS_KM, with_region_centre
-from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.workspace import checkpoint
 
 RESTARTS = 4

@@ -5,7 +5,6 @@ Squares have about the same size everywhere: bands of latitude hold fewer of the
 and wrap at longitude 180.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +18,6 @@ from tripgrid.schema import ENDS
 _MIN_SQUARES_PER_BAND = 16
 _CURVATURE_ALLOWANCE = 1.01
 
-# Gives rows an `_index` along one axis, from their position, their reach and the rule of indexes.
-_Indexer = Callable[[DataFrame, Column, Column | float, Callable[[Column], Column]], DataFrame]
-
 
 @dataclass(frozen=True)
 class SearchGrid:
@@ -37,46 +33,40 @@ class SearchGrid:
 
     def homes(self, trips: DataFrame) -> DataFrame:
         """Add the ``tile`` that each trip lies in."""
-        return self._with_tile(trips, _own_index).select(*trips.columns, "tile")
+        return self._with_tiles(trips, reaching=False).drop("is_home")
 
     def visits(self, trips: DataFrame) -> DataFrame:
         """A copy of each trip for every ``tile`` within its reach, with ``is_home`` on its own."""
-        copies = self._with_tile(trips.withColumn("is_home", F.lit(True)), _indexes_in_reach)
-        return copies.select(*trips.columns, "tile", "is_home")
+        return self._with_tiles(trips, reaching=True)
+
+    def _with_tiles(self, trips: DataFrame, reaching: bool) -> DataFrame:
+        """Place trips on one axis after another, hashing each ``_index`` into the tile."""
+
+        def placed(rows: DataFrame, at: Column, reach: Column | float, cut=F.floor) -> DataFrame:
+            if not reaching:
+                return rows.withColumn("_index", cut(at))
+            indexes = F.explode(F.sequence(cut(at - reach), cut(at + reach)))
+            is_home = F.col("is_home") & (F.col("_index") == cut(at))
+            return rows.withColumn("_index", indexes).withColumn("is_home", is_home)
 
-    def _with_tile(self, rows: DataFrame, with_index: _Indexer) -> DataFrame:
         side = self.scale * self.reach_km / KM_PER_DEGREE
-        reach = _CURVATURE_ALLOWANCE / self.scale
-        farthest_lat = F.least((F.abs(F.col("_index") + 0.5) + (0.5 + reach)) * side, F.lit(90.0))
+        margin = _CURVATURE_ALLOWANCE / self.scale
+        farthest_lat = F.least((F.abs(F.col("_index") + 0.5) + (0.5 + margin)) * side, F.lit(90.0))
         fitting = F.floor(F.cos(F.radians(farthest_lat)) * (360 / side))
-        band = {
-            "tile": F.xxhash64("tile", "_index"),
-            "_squares": F.when(fitting >= _MIN_SQUARES_PER_BAND, fitting).otherwise(1),
-        }
-        squares = F.col("_squares")
-        reach_in_band = F.when(squares > 1, reach).otherwise(0)
-        square = F.xxhash64("tile", F.pmod("_index", "_squares"))
-
-        rows = rows.withColumn("tile", F.lit(0))
+        band_squares = F.when(fitting >= _MIN_SQUARES_PER_BAND, fitting).otherwise(1)
+        squares, with_index = F.col("_squares"), F.xxhash64("tile", "_index")
+
+        rows = trips.withColumns({"tile": F.lit(0), "is_home": F.lit(True)})
         for end in ENDS:
             lat, lon = F.col(f"{end}_coord.lat"), F.col(f"{end}_coord.lon")
-            rows = with_index(rows, lat / side, reach, F.floor).withColumns(band)
-            rows = with_index(rows, lon / 360 * squares, reach_in_band, F.floor)
-            rows = rows.withColumn("tile", square)
-        if self.reach_micros is None:
-            return rows
-        rows = with_index(rows, F.unix_micros("datetime"), self.reach_micros, self._slot)
-        return rows.withColumn("tile", band["tile"])
+            rows = placed(rows, lat / side, margin)
+            rows = rows.withColumns({"tile": with_index, "_squares": band_squares})
+            rows = placed(rows, lon / 360 * squares, F.when(squares > 1, margin).otherwise(0))
+            rows = rows.withColumn("tile", F.xxhash64("tile", F.pmod("_index", squares)))
+        if self.reach_micros is not None:
+            rows = placed(rows, F.unix_micros("datetime"), self.reach_micros, self._slot)
+            rows = rows.withColumn("tile", with_index)
+        return rows.select(*trips.columns, "tile", "is_home")
 
     def _slot(self, micros: Column) -> Column:
         return F.call_function("div", micros, F.lit(max(self.scale * self.reach_micros, 1)))
-
-
-def _own_index(rows: DataFrame, position: Column, _reach, index_of: Callable) -> DataFrame:
-    return rows.withColumn("_index", index_of(position))
-
-
-def _indexes_in_reach(rows: DataFrame, position: Column, reach, index_of: Callable) -> DataFrame:
-    indexes = F.sequence(index_of(position - reach), index_of(position + reach))
-    is_home = F.col("is_home") & (F.col("_index") == index_of(position))
-    return rows.withColumn("_index", F.explode(indexes)).withColumn("is_home", is_home)

@@ -26,7 +26,7 @@ def pool_pairs(trips: DataFrame, keys: Sequence[str], nearness: Nearness = SIMIL
     ``keys`` identify a trip, and their order settles ties. A row has the keys of the smaller trip,
     those of the greater as ``partner_<key>``, and ``gap_seconds``.
     """
-    riders = with_position(placeable(trips).select(*keys, *WHEREABOUTS), "id", keys)
+    riders = with_position(checkpoint(placeable(trips).select(*keys, *WHEREABOUTS)), "id", keys)
     pairs = _pair_off(riders.withColumn("weight", F.lit(1)), nearness)
     partner_keys = [f"partner_{key}" for key in keys]
     named = riders.select("id", *keys)

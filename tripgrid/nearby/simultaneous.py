@@ -20,9 +20,9 @@ from tripgrid.functions.geo import cartesian_km
 from tripgrid.nearby.grid import SearchGrid
 from tripgrid.nearby.similarity import clustered_trips
 from tripgrid.nearby.spots import WHEREABOUTS, Nearness, distinct_trips, place
-from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import broadcast_if_small
 from tripgrid.scaling.ordering import with_position
+from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.sweeps import sweep_partitions
 from tripgrid.scaling.workspace import checkpoint
 from tripgrid.schema import ENDS

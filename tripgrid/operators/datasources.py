@@ -8,8 +8,8 @@ from tripgrid.functions.predicates import known
 from tripgrid.operators.features import with_week
 from tripgrid.operators.filters import from_datasource, located
 from tripgrid.operators.grouping import group_totals
-from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import join_matching_nulls
+from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.workspace import checkpoint
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.predicates import known
 from tripgrid.operators.features import with_coordinates
+from tripgrid.scaling.joins import broadcast_if_small, join_matching_nulls
 from tripgrid.scaling.ordering import with_row_number
 from tripgrid.schema import COORDINATES
 
@@ -27,10 +28,12 @@ def trips_of_top_regions(trips: DataFrame, count: int) -> DataFrame:
 
 def latest_trips(trips: DataFrame) -> DataFrame:
     """The newest trip of every region. Ties go to the smallest datasource, then coordinates."""
+    newest = broadcast_if_small(trips.groupBy("region").agg(F.max("datetime").alias("datetime")))
+    tied = with_coordinates(join_matching_nulls(trips, newest, newest.columns))
     tie_breaks = (F.asc_nulls_last(name) for name in ("datasource", *COORDINATES))
-    newest_first = Window.partitionBy("region").orderBy(F.desc_nulls_last("datetime"), *tie_breaks)
     # Filtering directly on the rank lets each task send one row per region into the shuffle.
-    ranked = with_coordinates(trips).withColumn("_rank", F.row_number().over(newest_first))
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(*tie_breaks))
+    ranked = tied.withColumn("_rank", rank)
     return ranked.where(F.col("_rank") == 1).select(*trips.columns)
 
 

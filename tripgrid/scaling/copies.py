@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.scaling.partitioning import spread
+
 COPIES_PER_PIECE = 50_000
 
 
@@ -21,16 +23,3 @@ def repeat_rows(rows: DataFrame, copies: str, piece_size: int = COPIES_PER_PIECE
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop(copies, "_done", "_copy")
     )
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition small rows that each stand for much work over all shuffle partitions.
-
-    Adaptive execution goes by bytes and would merge them into few tasks; a stated count stops it.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks after a shuffle in the session of ``rows``."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripgrid.functions.predicates import all_of
-from tripgrid.scaling.copies import shuffle_partitions, spread
+from tripgrid.scaling.partitioning import shuffle_partitions, spread
 from tripgrid.scaling.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.tripgrid.broadcastBytes"

@@ -33,6 +33,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, so that Spark knows their size.
+
+    A checkpoint keeps the estimate that it was planned with. A loop that joins a result to itself
+    squares that estimate in every pass, until the planner does nothing but multiply.
+    """
+    folder = new_work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take the named aggregates over them in the same pass."""
     observation = Observation()

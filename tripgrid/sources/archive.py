@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.csv_fields import header_layout
-from tripgrid.scaling.copies import spread
 from tripgrid.scaling.joins import Lookup, broadcast_if_small
+from tripgrid.scaling.partitioning import spread
 from tripgrid.sources.csv_files import bind_fields
 
 LINES_PER_PART = 100_000

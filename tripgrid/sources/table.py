@@ -136,8 +136,11 @@ class Table:
     ) -> None:
         """Show a load in place of the ``replacing`` partitions; ``None`` starts the table afresh.
 
-        Raises ``FileExistsError`` if another writer has published since this object last looked.
+        A batch that has been published before is ignored. Raises ``FileExistsError`` if another
+        writer has published since this object last looked.
         """
+        if self.has_batch(batch):
+            return
         base = Version() if replacing is None else self.version
         emptied = set(replacing or ())
         loads = {name: held for name, held in base.loads.items() if name not in emptied}
