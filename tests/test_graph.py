@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.builders import frame, trips_of
 from tests.comparing import assert_same_rows, rows_of
 from tripgrid.graph.chunks import both_ways
-from tripgrid.graph.communities import refine_communities
+from tripgrid.graph.communities import find_communities
 from tripgrid.graph.components import with_component
 from tripgrid.graph.matching import greedy_matching
 from tripgrid.graph.pagerank import pagerank
@@ -81,12 +81,12 @@ def test_matching_equals_the_sequential_one_also_on_a_chain_of_ties(spark, any_s
     assert_same_rows(found, expected)
 
 
-def test_communities_are_merged_corrected_and_split(spark, any_scale):
+def test_communities_follow_the_edges_and_not_a_poor_known_division(spark, any_scale):
     cliques = [range(start, start + 6) for start in (0, 10, 20, 30)]
     weights = {(a, b): 5 for nodes in cliques for a in nodes for b in nodes if a < b} | {(5, 10): 1}
     start = dict.fromkeys(range(3), 1) | dict.fromkeys([3, 4, 5, 10], 2)
     start |= dict.fromkeys(range(11, 16), 3) | dict.fromkeys([*cliques[2], *cliques[3]], 4)
-    found = refine_communities(
+    found = find_communities(
         edges_frame(spark, weights, "weight long"),
         frame(spark, list(start.items()), "node long, community long"),
     )
@@ -97,10 +97,22 @@ def test_communities_grow_from_single_nodes_over_many_passes(spark):
     random, size = Random(7), 256
     ring = {(node, (node + 1) % size): random.randint(1, 5) for node in range(size)}
     alone = spark.range(size).selectExpr("id AS node", "id AS community")
-    found = refine_communities(edges_frame(spark, ring, "weight long"), alone, min_gain=1e-6)
+    found = find_communities(edges_frame(spark, ring, "weight long"), alone, min_gain=1e-6)
     assert brute_force.modularity(ring, dict(rows_of(found))) > 0.9
 
 
+def test_a_better_known_division_is_kept_and_split_into_connected_parts(spark):
+    rings = {(start + n, start + (n + 1) % 200): 1 for start in (0, 200) for n in range(200)}
+    known = {node: node % 200 // 20 for node in range(400)}
+    found = find_communities(
+        edges_frame(spark, rings, "weight long"),
+        frame(spark, list(known.items()), "node long, community long"),
+        min_gain=1,
+    )
+    arcs = brute_force.partition((node, node // 20) for node in known)
+    assert brute_force.partition(rows_of(found)) == arcs
+
+
 def test_cell_flow_rank(spark, data_dir):
     found = {row[:2]: row[2] for row in rows_of(geography.cell_flow_rank(spark, data_dir))}
     flows = brute_force.flows(trips_of(raw_trips(spark, data_dir)))

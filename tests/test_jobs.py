@@ -204,6 +204,16 @@ def test_a_compaction_that_alters_trips_or_stops_is_not_published(spark, tmp_pat
     assert stored(spark, tmp_path) == [Trip(), Trip()]
 
 
+def test_a_compaction_cannot_lose_the_columns_that_say_where_trips_came_from(spark, tmp_path):
+    table = TripTable(spark, tmp_path, lineage=[FILE_SCHEMA["file_name"]])
+    for name in "ab":
+        table.append(trips_frame(spark, [Trip()]).withColumn("file_name", F.lit(name)))
+    with pytest.raises(ValueError, match="file_name"):
+        compact(TripTable(spark, tmp_path))
+    compact(table)
+    assert_same_rows(table.read().select("file_name"), [("a",), ("b",)])
+
+
 def test_the_standard_reports_follow_their_settings_and_store_all_groups(spark, tmp_path):
     trips = [*[Trip("A", origin=(1.0, 2.0), datasource="x")] * 3, Trip("A", time=later(weeks=2))]
     box = BoundingBox(2, 2, 1, 1)

@@ -1,5 +1,6 @@
 """Dividing a weighted graph into connected communities of high modularity."""
 
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,36 +21,44 @@ class _Division(NamedTuple):
     modularity: float
 
 
-def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """Improve ``start``, a ``community`` for each ``node`` of the undirected ``edges``.
+def find_communities(edges: DataFrame, to_beat: DataFrame, min_gain: float = 0.01) -> DataFrame:
+    """A connected ``community`` for each ``node`` of the undirected, weighted ``edges``.
 
-    Communities are merged and single nodes moved, many at once, until a pass gains less than
-    ``min_gain``. A step is kept only if it raises modularity, and splitting communities into their
-    connected parts at the end cannot lower it, so the result is never worse than ``start``.
+    Communities grow from single nodes. Should that fall short of ``to_beat``, a known division of
+    the same nodes, that one is improved instead. Splitting communities into their connected parts
+    at the end cannot lower modularity.
     """
     links = checkpoint(
         both_ways(edges).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     )
     if links.isEmpty():
-        return start
-    best, gain = _evaluate(links, written_copy(start)), min_gain
-    while gain >= min_gain:
-        before = best.modularity
-        for step in (_merge_communities, _move_nodes):
-            candidate = _evaluate(links, written_copy(step(best)))
-            best = max(best, candidate, key=lambda division: division.modularity)
-        gain = best.modularity - before
+        return to_beat
+    alone = links.select("source", "source").toDF("node", "community").distinct()
+    best, known = _improve(links, _evaluate(links, alone), min_gain), _evaluate(links, to_beat)
+    if known.modularity > best.modularity:
+        best = _improve(links, known, min_gain)
     inside = _with_communities(links, best.members).where(F.col("community") == F.col("other"))
     connected = with_component(best.members, inside)
     return connected.select("node", F.col("component").alias("community"))
 
 
+def _improve(links: DataFrame, best: _Division, min_gain: float) -> _Division:
+    """Merge communities and move nodes, many at once, until a pass gains less than ``min_gain``."""
+    while True:
+        before = best.modularity
+        for step in (_merge_communities, _move_nodes):
+            best = max(best, _evaluate(links, step(best)), key=attrgetter("modularity"))
+        if best.modularity - before < min_gain:
+            return best
+
+
 def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     of_source = members.select(F.col("node").alias("source"), "community")
     return links.join(of_source.toDF("target", "other"), "target").join(of_source, "source")
 
 
 def _evaluate(links: DataFrame, members: DataFrame) -> _Division:
+    members = written_copy(members)
     ties = checkpoint(
         _with_communities(links, members)
         .groupBy(F.col("source").alias("node"), "community", "other")

@@ -14,6 +14,8 @@ from tripgrid.nearby.spots import END_AXES, SIMILAR, WHEREABOUTS, Nearness, as_s
 from tripgrid.scaling.ordering import with_position
 from tripgrid.scaling.workspace import checkpoint
 
+# Copies are matched like other candidates only while the average rider has no more than this many.
+_MAX_MEAN_COPIES = 4
 # In a crowd, gaps up to this many times shorter than the limit are paired off first.
 _GAP_RATIO = 32
 # Trips that start within the same block of this width are matched in the same task where possible.
@@ -38,19 +40,25 @@ def pool_pairs(trips: DataFrame, keys: Sequence[str], nearness: Nearness = SIMIL
 
 
 def _pair_off(riders: DataFrame, nearness: Nearness) -> DataFrame:
-    """Match the candidates directly, unless a crowd has too many to list.
+    """Match the candidates directly, unless copies or a crowd make them too many to list.
 
     Shorter gaps come first anyway, so they can be settled on their own. The riders left over are
     not near each other within the shorter gap, which bounds their candidates for the longer one.
     """
-    found = search(as_spots(riders), nearness)
-    if found.crowd is None:
-        return _match(found, nearness)
+    if not _abound_in_copies(riders):
+        found = search(as_spots(riders), nearness)
+        if found.crowd is None:
+            return _match(found, nearness)
     simultaneous = checkpoint(pair_simultaneous(riders, nearness))
     waiting = checkpoint(without_matched(riders, simultaneous, "id"))
     return simultaneous.unionByName(_pair_by_gap(waiting, nearness))
 
 
+def _abound_in_copies(riders: DataFrame) -> bool:
+    sizes = riders.groupBy(*WHEREABOUTS).count()
+    return bool(sizes.agg(F.sum(F.pow("count", 2)) > _MAX_MEAN_COPIES * F.sum("count")).first()[0])
+
+
 def _pair_by_gap(riders: DataFrame, nearness: Nearness) -> DataFrame:
     found = search(as_spots(riders), nearness)
     if found.crowd is None or nearness.micros < _GAP_RATIO:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import distance_km
 from tripgrid.functions.grid import cell_centre, cell_columns
-from tripgrid.graph.communities import refine_communities
+from tripgrid.graph.communities import find_communities
 from tripgrid.graph.pagerank import pagerank
 from tripgrid.graph.paths import shortest_paths
 from tripgrid.operators.flows import cell_flows
@@ -41,8 +41,8 @@ def reach_of_busiest_cell(trips: DataFrame) -> DataFrame:
 def cell_zones(trips: DataFrame) -> DataFrame:
     """Connected zones of cells that keep most trips inside, each named by its smallest cell.
 
-    The search starts from each cell's commonest region and redraws the borders by the traffic, so
-    the zones are never a worse division than the region names.
+    Zones are drawn by the traffic between cells. They are never a worse division, by modularity,
+    than grouping cells by their commonest region.
     """
     flows = checkpoint(cell_flows(trips, "region").where(F.col("source") != F.col("target")))
     commonest_first = F.struct(-F.col("ends"), F.isnull("region"), "region")
@@ -53,7 +53,7 @@ def cell_zones(trips: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by(F.xxhash64("region"), commonest_first).alias("community"))
     )
-    members = checkpoint(refine_communities(flows.drop("region"), by_region))
+    members = checkpoint(find_communities(flows.drop("region"), to_beat=by_region))
     names = members.groupBy("community").agg(F.min("node").alias("zone"))
     zoned = members.join(names, "community")
     return zoned.select(*cell_columns("node"), *cell_columns("zone", "zone_"))

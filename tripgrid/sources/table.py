@@ -45,9 +45,10 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The loads that make up each partition, and the last batch taken from each writer."""
+    """The table's columns, the loads of each partition, and the last batch of each writer."""
 
     number: int = 0
+    columns: list[str] = field(default_factory=list)
     loads: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -94,8 +95,8 @@ class Table:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. No other partition is even listed."""
         chosen = self.partitions if partitions is None else sorted(set(partitions))
-        loads = self.version.loads
-        return self._scan([self._folder(x, name) for name in chosen for x in loads.get(name, [])])
+        held = ((load, name) for name in chosen for load in self.version.loads.get(name, []))
+        return self._scan([self._folder(load, name) for load, name in held])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows and leave the stored ones untouched."""
@@ -137,17 +138,21 @@ class Table:
         """Show a load in place of the ``replacing`` partitions; ``None`` starts the table afresh.
 
         A batch that has been published before is ignored. Raises ``FileExistsError`` if another
-        writer has published since this object last looked.
+        writer has published since this object last looked, and ``ValueError`` if this object lacks
+        a column that the table was created with, as rewriting rows would then lose it.
         """
         if self.has_batch(batch):
             return
         base = Version() if replacing is None else self.version
+        columns = base.columns or self.schema.names
+        if lacking := [name for name in columns if name not in self.schema.names]:
+            raise ValueError(f"The table at {self.path} also has the columns {', '.join(lacking)}")
         emptied = set(replacing or ())
         loads = {name: held for name, held in base.loads.items() if name not in emptied}
         for name in load.partitions:
             loads[name] = [*loads.get(name, []), load.name]
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        version = Version(self.version.number + 1, loads, batches)
+        version = Version(self.version.number + 1, columns, loads, batches)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
         self.version = version
 
