@@ -17,11 +17,21 @@ from pyspark.sql.types import StructType
 from tests.comparing import rows_of
 from tripgrid import schema
 from tripgrid.functions.geo import KM_PER_DEGREE
+from tripgrid.nearby.search import CROWD_SIZE_SETTING
+from tripgrid.scaling.joins import BROADCAST_LIMIT_SETTING
 from tripgrid.sources.table import Table
 
 HEADER = "region,origin_coord,destination_coord,datetime,datasource"
 MONDAY_NOON = datetime(2024, 5, 6, 12)
 
+# Settings under which small inputs get many tasks, no broadcasts and crowded tiles.
+AT_SCALE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
+    CROWD_SIZE_SETTING: "6",
+}
+
 DATASET_SCHEMAS = {
     "raw_trips": schema.TRIP_SCHEMA,
     "trip_feed": schema.FEED_SCHEMA,

@@ -14,10 +14,9 @@ DATASETS = ("raw_trips", "trip_feed", "trip_files", "trip_file_lines", "report_r
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in their own order, with times as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in _arrow(result).columns
     ]
     return list(zip(*(column.to_pylist() for column in columns)))
 
@@ -46,13 +45,17 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
             assert got == tuple(map(_roughly, wanted))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """A result has the column names, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _arrow(result), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

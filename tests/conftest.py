@@ -7,11 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import write_datasets
+from tests.builders import AT_SCALE, write_datasets
 from tests.odd_data import odd_datasets
 from tripgrid import build_session
-from tripgrid.nearby.search import CROWD_SIZE_SETTING
-from tripgrid.scaling.joins import BROADCAST_LIMIT_SETTING
 from tripgrid.scaling.settings import overriding
 
 
@@ -34,14 +32,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: many tasks, no broadcasts, crowded tiles."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "-1",
-        CROWD_SIZE_SETTING: "6",
-    }
-    with overriding(spark, large):
+    """Make small inputs take the paths of large ones."""
+    with overriding(spark, AT_SCALE):
         yield
 
 

@@ -1,9 +1,15 @@
 """Every ready-made query against its SQL statement, and on datasets without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
-from tests.comparing import assert_matches_sql, rows_of
+from tests.builders import AT_SCALE
+from tests.comparing import assert_matches_sql
 from tripgrid.plans.catalog import all_queries, sql_of
+from tripgrid.scaling.settings import overriding
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
@@ -25,6 +31,7 @@ SIZE_DEPENDENT = [
     "dense_pickup_areas",
     "feed_quality_by_datasource",
     "frequency_report",
+    "latest_trip_per_region",
     "misplaced_trips",
     "peak_hour_per_region",
     "similar_trip_clusters",
@@ -34,34 +41,53 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+class Run(NamedTuple):
+    """One query on one of the datasets."""
+
+    query: str
+    dataset: str
+    at_scale: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.query}-{self.dataset}" + ("-at_scale" if self.at_scale else "")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def folders(odd_dir, small_dir, empty_dir) -> dict[str, str]:
+    return {"odd": odd_dir, "sample": small_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STANDARD_RUNS)
-def test_matches_sql_on_the_sample(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[Run, Future]]:
+    """The runs of the selected tests, made side by side because each leaves most cores idle."""
 
+    def compute(run: Run):
+        session = spark.newSession()
+        with overriding(session, AT_SCALE if run.at_scale else {}):
+            return QUERIES[run.query](session, folders[run.dataset]).toArrow()
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_matches_sql_on_the_paths_for_large_inputs(spark, at_scale, odd_dir, name):
-    check(spark, name, odd_dir)
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {run: pool.submit(compute, run) for run in (x.callspec.params["run"] for x in tests)}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_without_rows(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(
+    "run",
+    [
+        *(Run(name, dataset) for dataset in ("odd", "empty") for name in WITH_SQL),
+        *(Run(name, "sample") for name in STANDARD_RUNS),
+        *(Run(name, "odd", at_scale=True) for name in SIZE_DEPENDENT),
+    ],
+    ids=str,
+)
+def test_matches_its_sql(results, folders, run):
+    assert_matches_sql(results[run].result(), folders[run.dataset], sql_of(QUERIES[run.query]))
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_gives_nothing_without_rows(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == []
+@pytest.mark.parametrize("run", [Run(name, "empty") for name in WITHOUT_SQL], ids=str)
+def test_gives_nothing_without_rows(results, run):
+    assert results[run].result().num_rows == 0
 
 
 def test_every_query_says_what_it_does():
