@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import Trip, later, north_of, trips_frame, trips_of
+from tests.builders import Trip, frame, later, north_of, trips_frame, trips_of
 from tests.comparing import assert_same_rows, rows_of
 from tripgrid.models.anomalies import NormalTrips
 from tripgrid.models.datasource import DatasourceModel
 from tripgrid.models.destination import DestinationModel
-from tripgrid.models.forecast import backtest
+from tripgrid.models.forecast import backtest, forecast_weeks
 from tripgrid.models.gravity import fit_gravity
 from tripgrid.models.pickup_zones import pickup_zones
 from tripgrid.models.region import RegionModel
@@ -137,6 +137,19 @@ def test_the_forecast_ignores_a_festival_and_the_future(spark):
     assert [row[2] for row in found] == pytest.approx([0] * 4 + [100] * 4, rel=0.1)
 
 
+def test_the_forecast_follows_a_clear_trend_but_not_a_noisy_one(spark):
+    cut_off = date(2024, 5, 6)
+    series = {"City": range(20_000, 23_000, 300), "Town": [2, 3, 4], "New": [7]}
+    counts = [
+        (region, cut_off - timedelta(weeks=age), trips)
+        for region, values in series.items()
+        for age, trips in enumerate(reversed(values), start=1)
+    ]
+    history = frame(spark, counts, "region string, week date, weekly_trips long")
+    found = dict(rows_of(forecast_weeks(history, cut_off, weeks=1).drop("week")))
+    assert found == pytest.approx({"City": 23_000, "Town": 3, "New": 7}, rel=0.04)
+
+
 def test_the_cut_off_must_be_a_monday(spark):
     with pytest.raises(ValueError, match="Monday"):
         backtest(trips_frame(spark, [Trip()]), date(2024, 5, 7))

@@ -12,44 +12,70 @@ from tripgrid.scaling.workspace import checkpoint
 HISTORY_WEEKS = 10
 # Each week counts this much less than the one after it.
 WEEKLY_DECAY = 0.85
-# A week counts as at most this many standard deviations of a Poisson count from the usual week.
+# A week is ordinary if drift and this many standard deviations of a Poisson count explain it.
 MAX_DEVIATIONS = 2.0
+# Demand seldom changes by more than this share per week, so a trend must stand out from the noise.
+USUAL_WEEKLY_CHANGE = 0.015
 
 
 def forecast_weeks(region_weeks: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
     """``forecast_trips`` for the ``weeks`` from the Monday ``cut_off``, from earlier weeks only.
 
-    ``region_weeks`` are ``weekly_counts`` by region. The forecast is a mean of the recent weeks
-    that favours the latest, after pulling festivals and outages towards the median week.
+    ``region_weeks`` are ``weekly_counts`` by region. A line is fitted to the recent weeks, with
+    festivals and outages replaced by the median week. The forecast is the median count for the rate
+    on that line, which makes the expected absolute error least.
     """
     if cut_off.weekday() != 0:
         raise ValueError(f"The cut-off must be a Monday, not {cut_off:%A} {cut_off}")
+    lines = _fit_lines(_tamed_history(region_weeks, cut_off))
+    rate = F.col("level") + F.col("trend") * (F.col("mean_age") + F.col("ahead"))
+    poisson_median = F.greatest(F.floor(rate + 1 / 3), F.lit(0.0))
+    return lines.withColumn("ahead", F.explode(F.lit(list(range(weeks))))).select(
+        "region",
+        F.date_add(F.lit(cut_off), 7 * F.col("ahead")).alias("week"),
+        poisson_median.alias("forecast_trips"),
+    )
+
+
+def backtest(trips: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
+    """The ``forecast_weeks`` made at ``cut_off``, next to the ``actual_trips`` that followed."""
+    counts = checkpoint(weekly_counts(trips.where(known("region", "datetime")), "region"))
+    compared = forecast_weeks(counts, cut_off, weeks).join(counts, ["region", "week"], "left")
+    actual = F.zeroifnull("weekly_trips").alias("actual_trips")
+    return compared.select("region", "week", actual, "forecast_trips")
+
+
+def _tamed_history(region_weeks: DataFrame, cut_off: date) -> DataFrame:
+    """A region's ``trips`` in each recent week since its first, by the week's ``age``."""
     past = region_weeks.where(F.col("week") < cut_off).withColumn(
         "age", (F.datediff(F.lit(cut_off), "week") / 7).cast("int")
     )
-    # Every week since a region's first counts, also one without trips.
     ages = F.sequence(F.lit(1), F.least(F.max("age"), F.lit(HISTORY_WEEKS)))
-    history = (
+    usual = F.median("weekly_trips").over(Window.partitionBy("region"))
+    drift = USUAL_WEEKLY_CHANGE * HISTORY_WEEKS * usual
+    is_ordinary = F.abs(F.col("weekly_trips") - usual) <= drift + MAX_DEVIATIONS * F.sqrt(usual + 1)
+    return (
         past.groupBy("region")
         .agg(F.explode(ages).alias("age"))
         .join(past, ["region", "age"], "left")
         .fillna(0, ["weekly_trips"])
-        .withColumn("usual", F.median("weekly_trips").over(Window.partitionBy("region")))
-    )
-    usual = F.col("usual")
-    leeway = MAX_DEVIATIONS * F.sqrt(usual + 1)
-    tamed = F.greatest(F.least("weekly_trips", usual + leeway), usual - leeway)
-    weight = F.pow(WEEKLY_DECAY, "age")
-    levels = history.groupBy("region").agg(
-        (F.sum(weight * tamed) / F.sum(weight)).alias("forecast_trips")
+        .withColumn("trips", F.when(is_ordinary, F.col("weekly_trips")).otherwise(usual))
     )
-    mondays = F.array(*(F.date_add(F.lit(cut_off), 7 * ahead) for ahead in range(weeks)))
-    return levels.select("region", F.explode(mondays).alias("week"), "forecast_trips")
 
 
-def backtest(trips: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
-    """The ``forecast_weeks`` made at ``cut_off``, next to the ``actual_trips`` that followed."""
-    counts = checkpoint(weekly_counts(trips.where(known("region", "datetime")), "region"))
-    compared = forecast_weeks(counts, cut_off, weeks).join(counts, ["region", "week"], "left")
-    actual = F.zeroifnull("weekly_trips").alias("actual_trips")
-    return compared.select("region", "week", actual, "forecast_trips")
+def _fit_lines(history: DataFrame) -> DataFrame:
+    """Each region's ``level`` at ``mean_age``, and its weekly ``trend``, shrunk if noisy."""
+    region = Window.partitionBy("region")
+    decayed = F.pow(WEEKLY_DECAY, "age")
+    weight, recency = F.col("weight"), F.col("mean_age") - F.col("age")
+    level, spread = F.sum(weight * F.col("trips")), F.sum(weight * recency**2)
+    slope = F.try_divide(F.sum(weight * recency * F.col("trips")), spread)
+    noise = F.try_divide(level * F.sum((weight * recency) ** 2), spread**2)
+    plausible = (USUAL_WEEKLY_CHANGE * level) ** 2
+    trend = F.zeroifnull(slope * F.try_divide(plausible, plausible + noise))
+    return (
+        history.withColumn("weight", decayed / F.sum(decayed).over(region))
+        .withColumn("mean_age", F.sum(weight * F.col("age")).over(region))
+        .groupBy("region", "mean_age")
+        .agg(level.alias("level"), trend.alias("trend"))
+    )
