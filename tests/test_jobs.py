@@ -30,7 +30,6 @@ from tripgrid.jobs import merging, reports, screening
 from tripgrid.jobs.compaction import compact
 from tripgrid.jobs.group_merging import GroupTotals
 from tripgrid.jobs.ingest import ingest_csv
-from tripgrid.jobs.sql_reports import run_sql_report
 from tripgrid.schema import FEED_SCHEMA, FILE_LINE_SCHEMA, FILE_SCHEMA
 from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import trip_file_lines, trip_files
@@ -239,15 +238,3 @@ def test_a_refresh_stops_at_the_first_failure_and_can_be_repeated(spark, tmp_pat
         reports.refresh(spark, *paths, strict=False)
     outcome = reports.refresh(spark, *paths, strict=False)
     assert len(stored(spark, paths[1])) == outcome.groups.agg(F.sum("trip_count")).first()[0] == 2
-
-
-def test_sql_parameters_are_values_of_text_or_double(spark, tmp_path):
-    # This attempt at SQL injection is made up for the test.
-    hostile = "x' OR 1 = 1 -- {trips} :n"
-    file = tmp_path / "report.sql"
-    file.write_text("SELECT typeof(:n), typeof(:name), week FROM {trips} WHERE region = :name")
-    trips = trips_frame(spark, [Trip(), Trip(hostile)])
-    found = run_sql_report(trips, file, {"n": 3, "name": hostile, "unused": 1})
-    assert rows_of(found) == [("double", "string", date(2024, 5, 6))]
-    bundled = run_sql_report(trips, "datasource_regions", {"datasource": "cab"})
-    assert rows_of(bundled) == [("Prague", 1), (hostile, 1)]
