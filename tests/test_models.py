@@ -21,6 +21,7 @@ from tripgrid.models.gravity import fit_gravity
 from tripgrid.models.pickup_zones import pickup_zones
 from tripgrid.models.region import RegionModel
 from tripgrid.plans import learning
+from tripgrid.scaling.workspace import checkpoint
 from tripgrid.sources.datasets import raw_trips
 
 
@@ -234,7 +235,7 @@ def test_planted_oddities_score_high_for_the_right_reason(spark, medium_dir):
     history = raw_trips(spark, medium_dir)
     model = NormalTrips.fit(history)
     usual = model.score(history).where("place_score + length_score + time_score < 1")
-    usual = usual.select(*history.columns).checkpoint()
+    usual = checkpoint(usual.select(*history.columns))
 
     def moved(end: str):
         return F.col(end).withField("lon", -F.col(end)["lon"] / 2 + 77)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tests.builders import HEADER, Trip, in_order, later, trips_frame, trips_of, write_csv
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tripgrid.scaling.settings import overriding
+from tripgrid.scaling.workspace import checkpoint
 from tripgrid.schema import TRIP_FIELDS
 from tripgrid.sources import archive
 from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import raw_trips, trip_file_lines
-from tripgrid.sources.table import Batch
+from tripgrid.sources.table import NULL_PARTITION, Batch
 from tripgrid.sources.trip_table import TripTable
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -93,6 +94,15 @@ def test_a_trip_table_gives_back_every_trip_from_clustered_files(spark, odd_dir,
         assert keys == keys.sort_by(order, null_placement="at_start")
 
 
+def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    copies = trips_frame(spark, [Trip()] * 20_000 + [Trip(time=None)] * 8).repartition(8)
+    table = TripTable(spark, tmp_path)
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        table.replace(checkpoint(copies))
+    assert len(table.read(["2024-05-06"]).inputFiles()) > 1
+    assert len(table.read([NULL_PARTITION]).inputFiles()) == 1
+
+
 def test_a_scan_lists_only_the_days_in_its_range(spark, tmp_path):
     times = [datetime(2024, 5, 5, 23, 59, 59), datetime(2024, 5, 6), later(days=1), later(days=2)]
     table = TripTable(spark, tmp_path)

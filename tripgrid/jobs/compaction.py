@@ -1,14 +1,17 @@
 """Rewriting the days that many small appends have fragmented."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.errors import VerificationError
+from tripgrid.operators.features import with_coordinates
 from tripgrid.scaling.joins import join_matching_nulls
 from tripgrid.scaling.ordering import with_row_number
 from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.workspace import checkpoint
-from tripgrid.sources.table import partition_name, partition_names
+from tripgrid.sources.table import partition_names
 from tripgrid.sources.trip_table import TripTable
 
 ROWS_PER_FILE = 1_000_000
@@ -23,47 +26,46 @@ def compact(table: TripTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """
     before = checkpoint(_inventory(table.read()))
     fragmented = F.col("files") != F.ceil(F.col("trip_count") / rows_per_file)
-    days = partition_names(before.where(fragmented), F.col("trip_date"))
-    after = before
-    if days:
-        load = table.stage_as_is(_cut_into_files(table, days, rows_per_file), rows_per_file)
-        untouched = before.where(~partition_name(F.col("trip_date")).isin(days))
-        after = checkpoint(untouched.unionByName(_inventory(table.read_staged(load))))
-        _check_same_rows(before, after)
+    after = before.where(~fragmented)
+    if days := partition_names(before.where(fragmented), F.col("trip_date")):
+        old_rows = table.read(days)
+        arranged = _cut_into_files(old_rows, table.cluster_by, rows_per_file)
+        load = table.stage_as_is(arranged, rows_per_file)
+        new_rows = table.read_staged(load)
+        _check_same_rows(old_rows, new_rows)
         table.publish(load, replacing=days)
+        after = after.unionByName(_inventory(new_rows))
     files_before = before.select("trip_date", F.col("files").alias("files_before"))
     return join_matching_nulls(after, files_before, ["trip_date"]).select(
         "trip_date", "trip_count", "files_before", F.col("files").alias("files_after")
     )
 
 
-def _cut_into_files(table: TripTable, days: list[str], rows_per_file: int) -> DataFrame:
+def _cut_into_files(trips: DataFrame, cluster_by: Sequence[str], rows_per_file: int) -> DataFrame:
     """Number each day's rows in cluster order, and give every file's worth of them to one task."""
     # The input partition tells identical rows apart, so that the sort can split a flood of copies.
-    trips = table.read(days).withColumn("_input", F.spark_partition_id())
-    order = [*table.cluster_by, "datetime", "_input"]
-    numbered = with_row_number(trips, "_row", order, within=["trip_date"])
+    tagged = trips.withColumn("_input", F.spark_partition_id())
+    order = [*cluster_by, "datetime", "_input"]
+    numbered = with_row_number(tagged, "_row", order, within=["trip_date"])
     filed = numbered.withColumn("_file", F.ceil(F.col("_row") / rows_per_file))
     return spread(filed, "trip_date", "_file").sortWithinPartitions("trip_date", "_row")
 
 
 def _inventory(trips: DataFrame) -> DataFrame:
-    """Each day's rows, files, and a checksum that doesn't depend on the order of rows."""
-    content = F.to_json(F.struct(*trips.drop("datetime").columns))
-    checksum = F.xxhash64(content, "datetime").cast("decimal(38, 0)")
+    """Each day's rows and files. No column has to be read for this."""
     return (
         trips.withColumn("_file", F.input_file_name())
         .groupBy("trip_date")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.sum(checksum).alias("checksum"),
-            F.count_distinct("_file").alias("files"),
-        )
+        .agg(F.count("*").alias("trip_count"), F.count_distinct("_file").alias("files"))
     )
 
 
-def _check_same_rows(before: DataFrame, after: DataFrame) -> None:
-    sightings = before.unionByName(after).groupBy("trip_date", "trip_count", "checksum").count()
-    changed = partition_names(sightings.where(F.col("count") != 2), F.col("trip_date"))
-    if changed:
+def _check_same_rows(old_rows: DataFrame, new_rows: DataFrame) -> None:
+    """Compare each day's number of rows and the sum of their hashes, which ignores their order."""
+    signed = old_rows.withColumn("_sign", F.lit(-1)).union(new_rows.withColumn("_sign", F.lit(1)))
+    values = with_coordinates(old_rows).drop("origin_coord", "destination_coord").columns
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20, 0)")
+    differs = (F.sum("_sign") != 0) | (F.sum(F.col("_sign") * row_hash) != 0)
+    days = with_coordinates(signed).groupBy("trip_date").agg(differs.alias("differs"))
+    if changed := partition_names(days.where("differs"), F.col("trip_date")):
         raise VerificationError(f"Compaction would change the trips of {', '.join(changed)}")

@@ -18,7 +18,7 @@ from tripgrid.scaling.workspace import checkpoint
 from tripgrid.schema import ENDS, FILE_SCHEMA, TRIP_VALUES
 from tripgrid.sources.archive import archived_rows
 from tripgrid.sources.csv_files import accepted_records
-from tripgrid.sources.table import Table
+from tripgrid.sources.table import Table, partition_names
 from tripgrid.sources.trip_table import TripTable
 
 
@@ -41,23 +41,27 @@ def insert_unseen(table: TripTable, trips: DataFrame) -> DataFrame:
     Only the delivery's days are read. Returns each distinct delivered trip with ``feed_copies``,
     ``stored_before``, ``inserted`` and ``stored_after``.
     """
-    delivered = checkpoint(_count_copies(trips, "feed_copies"))
-    days = table.days_of(delivered)
+    delivered = Lookup.of(_count_copies(flatten(trips), "feed_copies"))
+    days = table.days_of(delivered.rows)
+
+    def with_stored_copies(rows: DataFrame, name: str) -> DataFrame:
+        stored = flatten(table.read(days))
+        if delivered.is_small:
+            # This keeps the days' other trips out of the shuffle.
+            stored = join_matching_nulls(stored, delivered.join_side, TRIP_VALUES, "semi")
+        joined = join_matching_nulls(rows, _count_copies(stored, name), TRIP_VALUES, "left")
+        return joined.fillna(0, [name])
+
     shortfall = F.greatest(F.col("feed_copies") - F.col("stored_before"), F.lit(0))
-    compared = _with_stored_copies(delivered, table.read(days), "stored_before")
+    compared = with_stored_copies(delivered.rows, "stored_before")
     changes = checkpoint(compared.withColumn("inserted", shortfall))
     missing = repeat_rows(changes.select(*TRIP_VALUES, "inserted"), "inserted")
     table.append(missing.withColumns({f"{end}_coord": _point_at(end) for end in ENDS}))
-    return _with_stored_copies(changes, table.read(days), "stored_after")
-
-
-def _count_copies(trips: DataFrame, name: str) -> DataFrame:
-    return flatten(trips).groupBy(*TRIP_VALUES).agg(F.count("*").alias(name))
+    return with_stored_copies(changes, "stored_after")
 
 
-def _with_stored_copies(delivered: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-    joined = join_matching_nulls(delivered, _count_copies(stored, name), TRIP_VALUES, "left")
-    return joined.fillna(0, [name])
+def _count_copies(flat_trips: DataFrame, name: str) -> DataFrame:
+    return flat_trips.groupBy(*TRIP_VALUES).agg(F.count("*").alias(name))
 
 
 def _point_at(end: str) -> Column:
@@ -93,7 +97,8 @@ class FileVersions:
             return
         rows = archived_rows(lines.join(changed.join_side, "file_id"))
         # Trips are dropped by name, so those of a run that stopped before the ledger go as well.
-        days = self.trips.days_of(self.trips.read().join(changed.join_side, "file_name", "semi"))
+        superseded = self.trips.read().join(changed.join_side, "file_name", "semi")
+        days = partition_names(superseded, F.col("trip_date"))
         kept = self.trips.read(days).join(changed.join_side, "file_name", "anti").drop("trip_date")
         added = clean_records(accepted_records(rows)).select(*kept.columns)
         self.trips.replace_partitions(kept.unionByName(added), days)

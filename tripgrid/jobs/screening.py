@@ -13,9 +13,9 @@ from tripgrid.errors import VerificationError
 from tripgrid.operators.cleaning import FAULTS, clean_and_flag, clean_records, with_time_status
 from tripgrid.scaling.joins import broadcast_if_small
 from tripgrid.scaling.workspace import checkpoint
-from tripgrid.schema import FEED_SCHEMA, TRIP_FIELDS
+from tripgrid.schema import FEED_SCHEMA, FILE_SCHEMA, TRIP_FIELDS
 from tripgrid.sources.archive import archived_rows
-from tripgrid.sources.csv_files import ACCEPTED, BAD_HEADER, BLANK, MALFORMED
+from tripgrid.sources.csv_files import ACCEPTED, BAD_HEADER, BLANK, MALFORMED, accepted_records
 from tripgrid.sources.table import Batch, Table
 from tripgrid.sources.trip_table import TripTable
 
@@ -27,24 +27,20 @@ def load_with_audit(
 ) -> DataFrame:
     """Append the archived ``lines`` of the listed ``files`` and summarise the load per file.
 
-    The trips are published only if as many were written as the summary says. The summary is
-    returned, and added to the table at ``audit_log`` with the load's name and duration.
+    The trips are published only if as many of each file were written as it has well-formed lines.
+    The summary is returned, and added to the table at ``audit_log`` with the load's duration.
     """
     started = time.monotonic()
     spark = files.sparkSession
-    listed = lines.join(broadcast_if_small(files.select("file_id")), "file_id", "semi")
-    # The rows are both counted and written, and storing them is cheaper than parsing them twice.
-    rows = checkpoint(clean_records(archived_rows(listed)).drop("line_no", "line_text"))
-    summary = checkpoint(_summarise_files(files, rows))
-
-    table = TripTable(spark, target)
-    load = table.stage(rows.where(F.col("status") == ACCEPTED))
-    stored = table.read_staged(load).count()
-    (accepted,) = summary.agg(F.zeroifnull(F.sum("loaded_rows"))).first()
-    if stored != accepted:
-        raise VerificationError(f"{accepted} rows were accepted, but {stored} were written")
+    rows = archived_rows(lines.join(broadcast_if_small(files.select("file_id")), "file_id", "semi"))
+    table = TripTable(spark, target, lineage=[FILE_SCHEMA["file_id"]])
+    load = table.stage(clean_records(accepted_records(rows)))
+    counted = checkpoint(_count_per_file(files, rows, table.read_staged(load)))
+    if faulty := counted.where(F.col("stored_rows") != F.col("loaded_rows")).first():
+        raise VerificationError(f"Other rows were written than were accepted: {faulty}")
     table.publish(load, replacing=(), batch=delivery)
 
+    summary = counted.drop("stored_rows")
     entries = summary.withColumns(
         {"load_name": F.lit(load.name), "load_seconds": F.lit(time.monotonic() - started)}
     )
@@ -52,21 +48,27 @@ def load_with_audit(
     return summary
 
 
-def _summarise_files(files: DataFrame, rows: DataFrame) -> DataFrame:
+def _count_per_file(files: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
     status = F.col("status")
-    counts = {
-        "source_rows": F.count("*"),
-        "blank_rows": F.count_if(status == BLANK),
-        "rejected_rows": F.count_if(status.isin(BAD_HEADER, MALFORMED)),
-        "loaded_rows": F.count_if(status == ACCEPTED),
-        "null_origins": F.count_if((status == ACCEPTED) & F.isnull("origin_coord")),
-        "null_destinations": F.count_if((status == ACCEPTED) & F.isnull("destination_coord")),
-        "null_times": F.count_if((status == ACCEPTED) & F.isnull("datetime")),
-        "chunks": F.ceil(F.count("*") / ROWS_PER_CHUNK),
-    }
-    per_file = rows.groupBy("file_id").agg(*(count.alias(name) for name, count in counts.items()))
-    named = files.select("file_id", "file_name").join(per_file, "file_id", "left")
-    return named.fillna(0, list(counts))
+    read = rows.groupBy("file_id").agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(status == BLANK).alias("blank_rows"),
+        F.count_if(status.isin(BAD_HEADER, MALFORMED)).alias("rejected_rows"),
+        F.count_if(status == ACCEPTED).alias("loaded_rows"),
+    )
+    written = stored.groupBy("file_id").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(F.isnull("origin_coord")).alias("null_origins"),
+        F.count_if(F.isnull("destination_coord")).alias("null_destinations"),
+        F.count_if(F.isnull("datetime")).alias("null_times"),
+    )
+    return (
+        files.select("file_id", "file_name")
+        .join(read, "file_id", "left")
+        .join(written, "file_id", "left")
+        .fillna(0)
+        .withColumn("chunks", F.ceil(F.col("source_rows") / ROWS_PER_CHUNK))
+    )
 
 
 def load_with_quarantine(

@@ -35,9 +35,16 @@ class Lookup:
         )
         return cls(stored, measured["row_count"], measured["size_bytes"] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table fits the broadcast limit."""
+        settings = self.rows.sparkSession.conf
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.size_bytes <= limit
+
     @property
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they fit the limit.
+        """The rows, marked for broadcast if the table is small.
 
         A larger table is joined by shuffle, where adaptive execution splits the hot keys.
         """
@@ -45,9 +52,7 @@ class Lookup:
 
     def hinted(self, rows: DataFrame) -> DataFrame:
         """Mark other rows, which must be no larger than this table, as ``join_side`` does."""
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return F.broadcast(rows) if self.size_bytes <= limit else rows.hint("merge")
+        return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or anti equi-join on ``keys`` in which null equals null."""
+    """An inner, left, semi or anti equi-join on ``keys`` in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

@@ -138,14 +138,15 @@ class Table:
         """Show a load in place of the ``replacing`` partitions; ``None`` starts the table afresh.
 
         A batch that has been published before is ignored. Raises ``FileExistsError`` if another
-        writer has published since this object last looked, and ``ValueError`` if this object lacks
-        a column that the table was created with, as rewriting rows would then lose it.
+        writer has published since this object last looked, and ``ValueError`` if replacing
+        partitions would lose a column that the table was created with.
         """
         if self.has_batch(batch):
             return
         base = Version() if replacing is None else self.version
         columns = base.columns or self.schema.names
-        if lacking := [name for name in columns if name not in self.schema.names]:
+        lacking = [name for name in columns if name not in self.schema.names]
+        if replacing and lacking:
             raise ValueError(f"The table at {self.path} also has the columns {', '.join(lacking)}")
         emptied = set(replacing or ())
         loads = {name: held for name, held in base.loads.items() if name not in emptied}
