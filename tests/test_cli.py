@@ -63,6 +63,8 @@ def test_streams_and_ready_made_queries_run(spark, run, odd_dir, tmp_path):
     trips_frame(spark, [Trip()]).write.parquet(str(tmp_path / "landing"))
     paths = tmp_path / "landing", tmp_path / "weeks"
     assert "|Prague|1|1|1.0|" in run("stream", *paths, "--job", "weekly-averages")
+    boxes = f"{odd_dir}/trip_feed*", tmp_path / "demand", odd_dir
+    assert "onlyshowingtop1row" in run("stream-boxes", *boxes, "--rows", 1)
     assert "|Prague|" in run("query", odd_dir, "top_regions")
 
 

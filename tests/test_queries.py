@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.builders import AT_SCALE
-from tests.comparing import assert_matches_sql
+from tests.comparing import DATASETS, assert_matches_sql
 from tripgrid.plans.catalog import all_queries, sql_of
 from tripgrid.scaling.settings import overriding
 
@@ -92,3 +92,7 @@ def test_gives_nothing_without_rows(results, run):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_readers_of_the_datasets_are_not_taken_for_queries():
+    assert set(QUERIES).isdisjoint(DATASETS)

@@ -89,6 +89,20 @@ def test_each_file_is_loaded_once_and_each_batch_is_logged(spark, tmp_path):
     assert_same_rows(log, [(0, 1, 3, 0, 1, 2), (1, 1, 3, 0, 1, 2), (2, 1, 2, 1, 0, 1)])
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    landing = write_csv(tmp_path / "landing" / "a.csv", Trip("a"))
+    job = CsvIngest(spark, tmp_path / "trips")
+    query = job.start(landing, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_csv(tmp_path / "b.csv", Trip("b"))
+        (tmp_path / "b.csv").rename(f"{landing}/b.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert trips_of(job.result()) == in_order(map(Trip, "ab"))
+
+
 def test_a_failed_batch_fails_the_job_and_is_not_skipped(spark, tmp_path):
     # The corrupted time is made up for the test.
     landing = write_csv(tmp_path / "landing" / "a.csv", "Prague,,,yesterday,cab")

@@ -19,6 +19,7 @@ from tripgrid.operators.filters import LOCATION_FILTERS
 from tripgrid.plans.catalog import all_queries
 from tripgrid.session import build_session
 from tripgrid.sources.csv_files import CsvFiles, accepted_records
+from tripgrid.sources.datasets import report_requests
 from tripgrid.sources.table import Batch
 from tripgrid.sources.trip_table import TripTable
 from tripgrid.streaming import totals
@@ -116,6 +117,13 @@ def stream(spark: SparkSession, options: Namespace) -> Results:
     return {options.job: job.result()}
 
 
+def stream_boxes(spark: SparkSession, options: Namespace) -> Results:
+    """Keep the rolling demand in every saved box current from arriving Parquet files of records."""
+    job = totals.LiveBoxDemand(spark, options.table, report_requests(spark, options.data_dir))
+    job.start(options.landing, options.every).awaitTermination()
+    return {"demand": job.result()}
+
+
 def scan(spark: SparkSession, options: Namespace) -> Results:
     """Read the trips of given days, region and datasource."""
     filters = options.first_day, options.last_day, options.region, options.datasource
@@ -228,6 +236,7 @@ def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
     _with_interval(_with_lenient(add(watch, "landing", "table")))
     command = _with_interval(add(stream, "landing", "table"))
     command.add_argument("--job", choices=STREAM_JOBS, required=True)
+    _with_interval(add(stream_boxes, "landing", "table", "data_dir"))
 
 
 def _add_reporting_commands(add: Callable[..., ArgumentParser]) -> None:

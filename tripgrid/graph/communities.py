@@ -43,12 +43,12 @@ def find_communities(edges: DataFrame, to_beat: DataFrame, min_gain: float = 0.0
 
 
 def _improve(links: DataFrame, best: _Division, min_gain: float) -> _Division:
-    """Merge communities and move nodes, many at once, until a pass gains less than ``min_gain``."""
+    """Merge communities and move nodes, many at once, until a pass gains at most ``min_gain``."""
     while True:
         before = best.modularity
         for step in (_merge_communities, _move_nodes):
             best = max(best, _evaluate(links, step(best)), key=attrgetter("modularity"))
-        if best.modularity - before < min_gain:
+        if best.modularity - before <= min_gain:
             return best
 
 

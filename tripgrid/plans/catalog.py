@@ -21,7 +21,7 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if function.__annotations__ == _QUERY_SIGNATURE
+        if function.__module__ == module.name and function.__annotations__ == _QUERY_SIGNATURE
     }
 
 

@@ -16,6 +16,7 @@ from tripgrid.functions.csv_fields import field_value, header_layout, split_fiel
 from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.projection import with_columns_once
 from tripgrid.scaling.settings import listing_per_core
+from tripgrid.scaling.workspace import is_local
 from tripgrid.schema import RECORD_SCHEMA
 
 # What can become of a line after the header.
@@ -72,7 +73,7 @@ class CsvFiles:
     def open(cls, spark: SparkSession, path: str) -> "CsvFiles":
         """The file at ``path``, or all files under it."""
         # Both passes must cut the files alike, so the cuts may not follow the cluster's live size.
-        if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        if not is_local(spark) and spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
             spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
         with listing_per_core(spark):
             return cls(scan_lines(spark.read, path))
