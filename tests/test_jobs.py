@@ -1,6 +1,6 @@
 """What the batch jobs leave in their tables, also when they are stopped and run again."""
 
-from dataclasses import astuple
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import pairwise
 from unittest.mock import patch
@@ -29,7 +29,7 @@ from tripgrid.errors import VerificationError
 from tripgrid.jobs import merging, reports, screening
 from tripgrid.jobs.compaction import compact
 from tripgrid.jobs.group_merging import GroupTotals
-from tripgrid.jobs.ingest import ingest_csv
+from tripgrid.jobs.ingest import LoadReport, ingest_csv
 from tripgrid.schema import FEED_SCHEMA, FILE_LINE_SCHEMA, FILE_SCHEMA
 from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import trip_file_lines, trip_files
@@ -60,9 +60,12 @@ def with_faulty_writes(fault):
 
 def test_a_load_reports_its_rows_and_replaces_unless_told_to_append(spark, tmp_path):
     source = write_csv(tmp_path / "in" / "a.csv", Trip(), Trip(), "", "short", Trip(time=None))
+    write_csv(tmp_path / "in" / "b.csv", Trip(), header=HEADER.upper())
     for append in (False, False, True):
         report = ingest_csv(spark, source, tmp_path / "trips", append=append)
-    assert astuple(report)[:5] == (1, 5, 1, 1, 3)
+    assert replace(report, seconds=0) == LoadReport(
+        files=2, bad_headers=1, rows_read=6, rows_blank=1, rows_rejected=2, rows_loaded=3
+    )
     assert report.seconds > 0
     assert stored(spark, tmp_path / "trips") == in_order([Trip(), Trip(), Trip(time=None)] * 2)
 

@@ -16,7 +16,7 @@ from tripgrid.scaling.settings import overriding
 from tripgrid.scaling.workspace import checkpoint
 from tripgrid.schema import TRIP_FIELDS
 from tripgrid.sources import archive
-from tripgrid.sources.csv_files import CsvFiles
+from tripgrid.sources.csv_files import CsvFiles, LineCounts
 from tripgrid.sources.datasets import raw_trips, trip_file_lines
 from tripgrid.sources.table import NULL_PARTITION, Batch
 from tripgrid.sources.trip_table import TripTable
@@ -48,7 +48,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         (2, "accepted", "r", "o", "d", "t", "s"),
     ]
     assert_same_rows(files.rows().select("line_no", "status", *TRIP_FIELDS), expected)
-    assert files.line_counts() == (5, 9, 1)
+    assert files.line_counts() == LineCounts(files=5, bad_headers=2, rows=9, blank_rows=1)
 
 
 def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):

@@ -86,7 +86,7 @@ def test_each_file_is_loaded_once_and_each_batch_is_logged(spark, tmp_path):
         new_job().catch_up(landing, max_batch_bytes=1)
     assert trips_of(new_job().result()) == in_order(map(Trip, "aabbc"))
     log = new_job().batch_log.read().where("seconds > 0").drop("seconds")
-    assert_same_rows(log, [(0, 1, 3, 0, 1, 2), (1, 1, 3, 0, 1, 2), (2, 1, 2, 1, 0, 1)])
+    assert_same_rows(log, [(0, 1, 0, 3, 0, 1, 2), (1, 1, 0, 3, 0, 1, 2), (2, 1, 0, 2, 1, 0, 1)])
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):

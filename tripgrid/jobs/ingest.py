@@ -19,6 +19,7 @@ class LoadReport:
     """What a load did. Each row read is either blank, rejected or loaded."""
 
     files: int = 0
+    bad_headers: int = 0
     rows_read: int = 0
     rows_blank: int = 0
     rows_rejected: int = 0
@@ -61,6 +62,13 @@ def stage_files(
     # Parquet footers give the exact count even if lost executors made tasks run twice.
     loaded = table.read_staged(load).count()
     read = files.line_counts()
-    rejected = read.rows - read.blank_rows - loaded
-    seconds = time.monotonic() - started
-    return load, LoadReport(read.files, read.rows, read.blank_rows, rejected, loaded, seconds)
+    report = LoadReport(
+        files=read.files,
+        bad_headers=read.bad_headers,
+        rows_read=read.rows,
+        rows_blank=read.blank_rows,
+        rows_rejected=read.rows - read.blank_rows - loaded,
+        rows_loaded=loaded,
+        seconds=round(time.monotonic() - started, 3),
+    )
+    return load, report

@@ -1,6 +1,6 @@
 """Summaries that shuffle a fixed amount per group, for when exact answers cost too much."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import trip_km
@@ -10,6 +10,7 @@ from tripgrid.operators.features import with_coordinates, with_week
 from tripgrid.operators.filters import located
 from tripgrid.operators.frequency import frequencies
 from tripgrid.operators.grouping import with_complete_group_keys
+from tripgrid.scaling.workspace import checkpoint_and_measure
 from tripgrid.schema import COORDINATES, GROUP_KEYS
 
 LENGTH_QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
@@ -51,18 +52,15 @@ def heavy_groups(trips: DataFrame, one_in: int = 1000) -> DataFrame:
     keyed = with_complete_group_keys(trips).withColumn(
         "counter", F.pmod(F.xxhash64(*GROUP_KEYS), HEAVY_GROUP_COUNTERS)
     )
-    is_heavy = F.col("count") * one_in >= F.col("all_trips")
-    # The window and the broadcast each hold at most one row per counter.
-    heavy_counters = (
-        keyed.groupBy("counter")
-        .count()
-        .withColumn("all_trips", F.sum("count").over(Window.partitionBy()))
-        .where(is_heavy)
-        .drop("count")
+    counters, measured = checkpoint_and_measure(
+        keyed.groupBy("counter").count(), all_trips=F.zeroifnull(F.sum("count"))
     )
+    is_heavy = F.col("count") * one_in >= measured["all_trips"]
+    # At most `one_in` counters can be heavy.
+    heavy_counters = F.broadcast(counters.where(is_heavy))
     return (
-        keyed.join(F.broadcast(heavy_counters), "counter")
-        .groupBy(*GROUP_KEYS, "all_trips")
+        keyed.join(heavy_counters, "counter", "semi")
+        .groupBy(*GROUP_KEYS)
         .count()
         .where(is_heavy)
         .select(*GROUP_KEYS, F.col("count").alias("estimated_trips"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgrid.scaling.joins import broadcast_if_small, join_matching_nulls
+from tripgrid.scaling.joins import Lookup, join_matching_nulls
 from tripgrid.scaling.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -70,6 +70,7 @@ def with_running_total(
 
 
 def _size_of_earlier_ranges(within: Sequence[str]) -> Column:
+    """A window over one row per range, so at most one per shuffle partition."""
     return F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")
 
 
@@ -82,7 +83,7 @@ def aggregate_with_median(
     memory. Here one pass brackets the median with a sketch, and a second counts the values below
     the bracket and ranks those inside it, which are less than one in a hundred.
     """
-    summary = broadcast_if_small(
+    summary = Lookup.of(
         rows.groupBy(*keys).agg(
             *aggregates,
             F.ceil(F.count(value) / 2).alias("_rank"),
@@ -91,7 +92,7 @@ def aggregate_with_median(
     )
     number, bracket = F.col(value), F.col("_bracket")
     tallies = (
-        join_matching_nulls(rows.select(*keys, value), summary, keys)
+        join_matching_nulls(rows.select(*keys, value), summary.join_side, keys)
         .where(number <= bracket[1])
         .groupBy(*keys, "_rank", F.when(number >= bracket[0], number).alias("median"))
         .agg(F.count("*").alias("_copies"))
@@ -99,7 +100,12 @@ def aggregate_with_median(
     ranked = with_running_total(tallies, "_last", "_copies", [F.asc_nulls_first("median")], keys)
     holds_rank = F.col("_rank").between(F.col("_last") - F.col("_copies") + 1, F.col("_last"))
     medians = ranked.where(holds_rank).select(*keys, "median")
-    return join_matching_nulls(summary.drop("_rank", "_bracket"), medians, keys, "left")
+    missed = F.when(F.col("_rank") > 0, F.raise_error("A median lies outside its sketch's bracket"))
+    return (
+        join_matching_nulls(summary.rows, medians, keys, "left")
+        .withColumn("median", F.coalesce("median", missed))
+        .drop("_rank", "_bracket")
+    )
 
 
 def quantile_bucket(rows: DataFrame, value: Column, buckets: int) -> Column:

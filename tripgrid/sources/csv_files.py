@@ -30,9 +30,10 @@ _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class LineCounts(NamedTuple):
-    """The files that have a header, the lines after their headers, and the blank ones of those."""
+    """Files with any line and those with a bad header; lines after a header and the blank ones."""
 
     files: int
+    bad_headers: int
     rows: int
     blank_rows: int
 
@@ -85,6 +86,7 @@ class CsvFiles:
         blank_headers = F.count_if(has_header & F.col("blank_header"))
         totals = self._blocks.rows.agg(
             headers,
+            F.count_if(has_header & F.isnull("layout")),
             F.zeroifnull(F.sum("lines")) - headers,
             F.zeroifnull(F.sum("blank_lines")) - blank_headers,
         )

@@ -18,7 +18,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tripgrid.scaling.settings import listing_per_core, writing_on_all_cores
 from tripgrid.sources.folder import Folder
@@ -187,8 +187,8 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            no_rows = F.lit(None).cast(ArrayType(self.schema))
+            return self.spark.range(1).select(F.inline(no_rows)).where(F.lit(False))
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         with listing_per_core(self.spark):
             return reader.parquet(*folders).select(*self.schema.names)

@@ -18,6 +18,7 @@ BATCH_LOG_SCHEMA = (
     StructType()
     .add("batch", LongType())
     .add("files", LongType())
+    .add("bad_headers", LongType())
     .add("rows_read", LongType())
     .add("rows_blank", LongType())
     .add("rows_rejected", LongType())
