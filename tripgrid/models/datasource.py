@@ -9,6 +9,7 @@ from tripgrid.functions.clock import utc_hour
 from tripgrid.functions.predicates import known
 from tripgrid.models.traits import clock_step, coordinate_decimals, length_band
 from tripgrid.scaling.joins import Lookup, broadcast_if_small, join_matching_nulls
+from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.workspace import checkpoint
 
 TRAITS = ("hour", "length_band", "decimals", "clock_step")
@@ -43,7 +44,8 @@ class DatasourceModel:
         Each distinct region and set of traits is scored once, however many trips share it.
         """
         described = _with_traits(trips)
-        answers = broadcast_if_small(self._answer(described.select(*_CASE).distinct()))
+        cases = spread(described.select(*_CASE).distinct(), *_CASE)
+        answers = broadcast_if_small(self._answer(cases))
         return join_matching_nulls(described, answers, _CASE, "left").drop(*TRAITS)
 
     def _answer(self, cases: DataFrame) -> DataFrame:
