@@ -59,11 +59,17 @@ def _contract_chunk(chunk: Arrays, seed: int) -> Arrays:
     mixer = np.random.default_rng(seed).integers(1 << 63, dtype=np.uint64) | np.uint64(1)
     by_hash = np.argsort(nodes.astype(np.uint64) * mixer)
     place = np.argsort(by_hash)
-    nodes, sources, targets = nodes[by_hash], place[sources], place[targets]
-    parent = np.arange(len(nodes))
+    nodes = nodes[by_hash]
+    roots = join_roots(np.arange(len(nodes)), place[sources], place[targets])
+    return {"member": nodes, "root": nodes[roots]}
+
+
+def join_roots(roots: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which ``roots`` names the first node of every node's tree."""
+    parent = roots.copy()
     while (apart := parent[sources] != parent[targets]).any():
         sources, targets = parent[sources[apart]], parent[targets[apart]]
         np.minimum.at(parent, np.maximum(sources, targets), np.minimum(sources, targets))
         while not np.array_equal(parent, parent[parent]):
             parent = parent[parent]
-    return {"member": nodes, "root": nodes[parent]}
+    return parent

@@ -16,6 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.tripgrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
 _ROWS_PER_SHARD = 1024
+_SHARDS_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,12 @@ class Lookup:
         """Mark other rows, which must be no larger than this table, as ``join_side`` does."""
         return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the table to many ``rows``, as ``join_matching_nulls`` does, in balanced tasks."""
+        if self.is_small:
+            return join_matching_nulls(rows, F.broadcast(self.rows), keys, how)
+        return salted_join(rows, self.rows, keys, how)
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` and mark them for broadcast if their measured size allows it."""
@@ -69,6 +76,34 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``join_matching_nulls`` by one shuffle in which no key of ``rows`` overfills a task.
+
+    The keys are counted first. One that has more than half a task's share of the rows is dealt
+    over several tasks, each with a copy of its ``lookup`` rows. So there are fewer hot keys than
+    twice the tasks, and only their hashes are broadcast.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts, measured = checkpoint_and_measure(
+        rows.groupBy(key_hash.alias("_hot")).count(), total=F.sum("count")
+    )
+    share = (measured["total"] or 1) / (2 * shuffle_partitions(rows))
+    hot_keys = counts.where(F.col("count") > share).select(
+        "_hot", F.ceil(_SHARDS_PER_SHARE * F.col("count") / share).alias("_shards")
+    )
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_shards")
+
+    # Unlike a random salt, this one is the same when a lost task runs again.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    dealt = salted(rows, F.pmod(row_hash, shards))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), shards - 1))).hint("merge")
+    return join_matching_nulls(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def sharded_join(left: DataFrame, right: DataFrame, key: str, size: str, salt: str) -> DataFrame:
     """An inner join that spreads a key with many rows on both sides over tasks.
 
