@@ -6,26 +6,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripgrid.scaling.partitioning import spread
+from tripgrid.scaling.partitioning import shuffle_partitions, spread
 
 _GROUPS_PER_BATCH = 1_000
 _ROWS_PER_BATCH = 10_000
 
+Kernel = Callable[[pa.Table], dict[str, np.ndarray]]
+
 
 def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    solve: Callable[[pa.Table], dict[str, np.ndarray]],
-    schema: str,
-    min_rows: int = 1,
+    rows: DataFrame, keys: Sequence[str], solve: Kernel, schema: str, min_rows: int = 1
 ) -> DataFrame:
     """Apply ``solve`` to every group of at least ``min_rows`` rows with equal, non-null ``keys``.
 
     The caller bounds the size of a group. Unlike ``applyInArrow``, this sends many small groups to
     Python in one batch.
     """
+    return _solve_groups(spread(rows, *keys), keys, solve, schema, min_rows)
+
 
+def map_numbered_groups(rows: DataFrame, number: str, solve: Kernel, schema: str) -> DataFrame:
+    """``map_groups`` for equally large groups that are numbered from 0.
+
+    They go to the tasks in turn, where a hash would give some tasks several and others none.
+    """
+    tasks = shuffle_partitions(rows)
+    dealt = rows.repartitionById(tasks, F.pmod(number, tasks).cast("int"))
+    return _solve_groups(dealt, [number], solve, schema, min_rows=1)
+
+
+def _solve_groups(
+    rows: DataFrame, keys: Sequence[str], solve: Kernel, schema: str, min_rows: int
+) -> DataFrame:
     def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_rows = [], 0
         for group in _groups(batches, keys):
@@ -38,7 +52,7 @@ def map_groups(
         if held:
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(solve_partition, schema)
+    return rows.sortWithinPartitions(*keys).mapInArrow(solve_partition, schema)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

@@ -49,7 +49,7 @@ def written_copy(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take the named aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
