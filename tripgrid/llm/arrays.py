@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tripgrid.scaling.ragged import group_sums, offsets_of, ranges
+
 CODE_POINTS = 0x110000
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -22,36 +24,6 @@ _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{FEFF}]"
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
-def offsets_of(counts: np.ndarray) -> np.ndarray:
-    """The offsets of consecutive groups with these sizes."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def owners(offsets: np.ndarray) -> np.ndarray:
-    """For every item, the number of its group."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
-def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """``counts[i]`` consecutive numbers from ``starts[i]``, for one ``i`` after the other."""
-    offsets = offsets_of(counts)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
-
-
-def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each group's integers or flags, which is zero for an empty group."""
-    totals = np.zeros(len(values) + 1, np.uint64 if values.dtype == np.uint64 else np.int64)
-    np.cumsum(values, out=totals[1:])
-    return np.diff(totals[offsets])
-
-
-def run_offsets(values: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal neighbours."""
-    opens = np.ones(len(values) + 1, bool)
-    opens[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(opens)
-
-
 def positions_in(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``hashes`` are among the sorted ``known`` ones, and their places there.
 

@@ -19,6 +19,7 @@ from tripgrid.llm import arrays
 from tripgrid.llm.batches import map_text_batches, named, spare_name, whole_text, with_text_columns
 from tripgrid.llm.wand import BlockMaxIndex
 from tripgrid.scaling.joins import Lookup
+from tripgrid.scaling.ragged import offsets_of, owners, ranges
 from tripgrid.scaling.workspace import checkpoint_and_measure, written_copy
 
 MAX_INDEX_BYTES = 8 << 20
@@ -147,7 +148,7 @@ def _segment_terms(items: pa.RecordBatch) -> dict:
     terms, offsets = _terms(items["text"])
     lengths = np.diff(offsets)
     counts = -(-lengths // _SEGMENT_TERMS)
-    item, number = arrays.owners(arrays.offsets_of(counts)), arrays.ranges(0, counts)
+    item, number = owners(offsets_of(counts)), ranges(0, counts)
     cuts = np.append(offsets[item] + number * lengths[item] // counts[item], len(terms))
     terms, uses, bounds = arrays.distinct_per_text(terms, cuts)
     about = {"item": items["item"].to_numpy()[item], "segment": number, "length": np.diff(cuts)}
@@ -172,7 +173,7 @@ class _ItemIndex:
     def leaks(self, texts: pa.Array) -> list[list[Leak]]:
         """Query all passages of the texts, and verify what they retrieve."""
         terms, offsets = _terms(texts)
-        first_passages = arrays.offsets_of(np.diff(offsets) // _SEGMENT_TERMS + 1)
+        first_passages = offsets_of(np.diff(offsets) // _SEGMENT_TERMS + 1)
         places, known = arrays.positions_in(self._index.terms, terms)
         rows = np.searchsorted(offsets, places, "right") - 1
         strides = (places - offsets[rows]) // _SEGMENT_TERMS

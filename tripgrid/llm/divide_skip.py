@@ -15,7 +15,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 
-from tripgrid.llm import arrays
+from tripgrid.scaling.ragged import group_sums, offsets_of, owners, run_offsets
 
 # The cost of a binary probe against a heap step, as the paper measured it.
 _MU = 0.0085
@@ -115,14 +115,14 @@ class _TileIndex:
         lists = tile["lists"].combine_chunks()
         names = lists.flatten().to_numpy()
         self._weights = tile["weights"].combine_chunks().flatten().to_numpy()
-        self._offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
-        rows, order = arrays.owners(self._offsets), np.argsort(names, kind="stable")
-        self._members, bounds = memoryview(rows[order]), arrays.run_offsets(names[order])
+        self._offsets = offsets_of(lists.value_lengths().to_numpy())
+        rows, order = owners(self._offsets), np.argsort(names, kind="stable")
+        self._members, bounds = memoryview(rows[order]), run_offsets(names[order])
         self._starts, self._ends = np.empty((2, len(names)), np.int64)
         self._starts[order] = np.repeat(bounds[:-1], np.diff(bounds))
         self._ends[order] = np.repeat(bounds[1:], np.diff(bounds))
         self._shared = self._ends - self._starts > 1
-        self._totals = arrays.group_sums(self._weights * self._shared, self._offsets)
+        self._totals = group_sums(self._weights * self._shared, self._offsets)
         self._signatures = np.zeros((len(lists), _SIGNATURE_BITS // 64), np.uint64)
         words, bits = np.divmod(names[self._shared].view(np.uint64) % _SIGNATURE_BITS, 64)
         np.bitwise_xor.at(self._signatures, (rows[self._shared], words), 1 << bits)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import map_text_batches
+from tripgrid.scaling.ragged import owners
 
 Lexicon = Mapping[str, tuple[str, float]]
 
@@ -99,13 +100,13 @@ def _candidates(sample: DataFrame) -> pa.Array:
 def _entries(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """For whole words and each stem length: the entries, and the uses of each entry per text."""
     words = arrays.plain_words(texts)
-    coded, owners = words.strings().dictionary_encode(), arrays.owners(words.offsets)
+    coded, text_of = words.strings().dictionary_encode(), owners(words.offsets)
     codes, spellings = coded.indices.to_numpy(), coded.dictionary
     lengths = pc.utf8_length(spellings).to_numpy()[codes]
     for length in (0, *STEM_LENGTHS):
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
         entries, fits = (stems if length else spellings).dictionary_encode(), lengths > length
-        keys = entries.indices.to_numpy()[codes[fits]].astype(np.int64) * len(texts) + owners[fits]
+        keys = entries.indices.to_numpy()[codes[fits]].astype(np.int64) * len(texts) + text_of[fits]
         keys, uses = np.unique(keys, return_counts=True)
         yield entries.dictionary, *np.divmod(keys, len(texts)), np.minimum(uses, _MOST_USES)
 

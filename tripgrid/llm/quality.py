@@ -15,6 +15,7 @@ from tripgrid.llm import arrays
 from tripgrid.llm.additive import AdditiveModel, fit_additive_model
 from tripgrid.llm.batches import with_text_columns
 from tripgrid.llm.training import MAX_TRAINING_ROWS, labelled_sample, sigmoid
+from tripgrid.scaling.ragged import group_sums, owners
 
 CHARACTER_KINDS = ("symbol", "letter", "capital", "digit", "space", "full_stop", "punctuation")
 FEATURES = (
@@ -94,7 +95,7 @@ def _character_kinds() -> np.ndarray:
 def _measure(kinds: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
     points, offsets = arrays.code_points(texts)
     width = len(CHARACTER_KINDS)
-    tally = np.bincount(arrays.owners(offsets) * width + kinds[points], None, len(texts) * width)
+    tally = np.bincount(owners(offsets) * width + kinds[points], None, len(texts) * width)
     shares = {
         f"{kind}_share": _per(tally[place::width], offsets)
         for place, kind in enumerate(CHARACTER_KINDS)
@@ -110,7 +111,7 @@ def _measure_words(words: arrays.Runs) -> dict[str, np.ndarray]:
     _, _, distinct_trigrams = arrays.distinct_per_text(trigrams, trigram_offsets)
     stutters = np.append(hashes == np.roll(hashes, 1), False)
     stutters[offsets] = False
-    equal_pairs = arrays.group_sums(repeats * (repeats - 1), distinct)
+    equal_pairs = group_sums(repeats * (repeats - 1), distinct)
     return {
         "log_words": np.log1p(np.diff(offsets)),
         "mean_word_bytes": _mean(sizes, offsets),
@@ -136,7 +137,7 @@ def _measure_lines(texts: pa.Array, word_counts: np.ndarray) -> dict[str, np.nda
 
 
 def _mean(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return _per(arrays.group_sums(values, offsets), offsets)
+    return _per(group_sums(values, offsets), offsets)
 
 
 def _per(totals: np.ndarray, offsets: np.ndarray) -> np.ndarray:

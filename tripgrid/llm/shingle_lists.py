@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import PerWorker, map_text_batches, with_text_columns
 from tripgrid.scaling.groups import map_groups
+from tripgrid.scaling.ragged import group_sums, offsets_of, owners, ranges, run_offsets
 
 POSTINGS_PER_BUCKET = 1_500_000
 MAX_HOT_SHINGLES = 1_000_000
@@ -76,7 +77,7 @@ def _hot_shingles(docs: DataFrame, size: int) -> dict[str, np.ndarray]:
 
     def sightings(batch: pa.RecordBatch) -> dict:
         shingles, offsets = shingle_sets(batch["text"], size)
-        nodes = batch["node"].take(arrays.owners(offsets))
+        nodes = batch["node"].take(owners(offsets))
         return {"shingle": shingles.view(np.int64), "node": nodes}
 
     scouts = docs.where(F.pmod(F.xxhash64("node"), _SCOUT_EVERY) == 0)
@@ -101,7 +102,7 @@ def _deal_postings(size: int, buckets: int, hot: np.ndarray, batch: pa.RecordBat
     route[is_hot] = arrays.mix(nodes[is_hot].view(np.uint64))
     bucket = (route % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    cuts = arrays.run_offsets(bucket[order])
+    cuts = run_offsets(bucket[order])
     return {
         "bucket": bucket[order[cuts[:-1]]],
         "shingles": arrays.binary_column(shingles[order], cuts),
@@ -128,13 +129,13 @@ def _invert(bucket: pa.Table, hot: dict[str, np.ndarray]) -> dict[str, np.ndarra
 
 def _weighted_lists(shingles: np.ndarray, nodes: np.ndarray) -> dict[str, np.ndarray]:
     order = np.argsort(shingles)
-    sizes = np.diff(arrays.run_offsets(shingles[order]))
+    sizes = np.diff(run_offsets(shingles[order]))
     nodes = nodes[order[np.repeat(sizes > 1, sizes)]]
-    offsets = arrays.offsets_of(sizes[sizes > 1])
-    members = arrays.group_sums(arrays.mix(nodes.view(np.uint64)), offsets).view(np.int64)
+    offsets = offsets_of(sizes[sizes > 1])
+    members = group_sums(arrays.mix(nodes.view(np.uint64)), offsets).view(np.int64)
     names, first, weights = np.unique(members, return_index=True, return_counts=True)
     sizes = np.diff(offsets)[first]
     leaders = np.minimum.reduceat(nodes, offsets[:-1])[first]
     about = {"list": names, "weight": weights, "frequency": sizes, "leader": leaders}
     repeated = {name: np.repeat(values, sizes) for name, values in about.items()}
-    return {"node": nodes[arrays.ranges(offsets[first], sizes)], **repeated}
+    return {"node": nodes[ranges(offsets[first], sizes)], **repeated}

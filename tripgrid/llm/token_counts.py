@@ -18,6 +18,7 @@ from tokenizers import Regex, normalizers
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import with_text_columns
 from tripgrid.llm.bpe_transducer import END, OPENS_PIECE, START, CountingTransducer, MergeRules
+from tripgrid.scaling.ragged import group_sums, offsets_of, ranges
 
 CHUNK_BYTES = 64
 MAX_STATES = 150_000
@@ -62,7 +63,7 @@ class TokenCounter:
             self._machine = CountingTransducer(self._machine.rules)
         parts = pc.split_pattern_regex(texts, self._special)
         offsets = parts.offsets.to_numpy()
-        return arrays.group_sums(self._count(parts.values), offsets) + np.diff(offsets) - 1
+        return group_sums(self._count(parts.values), offsets) + np.diff(offsets) - 1
 
     def _count(self, texts: pa.Array) -> np.ndarray:
         data, offsets = arrays.utf8(texts)
@@ -70,9 +71,9 @@ class TokenCounter:
         opens = np.zeros(len(data), bool)
         opens[data >> 6 != 0b10] = _piece_starts(points, self._classify(points), point_offsets)
         lengths = np.diff(offsets)
-        first_chunks = arrays.offsets_of(lengths // self._chunk_bytes + 1)
+        first_chunks = offsets_of(lengths // self._chunk_bytes + 1)
         symbols = np.full((first_chunks[-1], self._chunk_bytes), END, np.int16)
-        places = arrays.ranges(first_chunks[:-1] * self._chunk_bytes, lengths)
+        places = ranges(first_chunks[:-1] * self._chunk_bytes, lengths)
         symbols.ravel()[places] = data + opens * np.int16(OPENS_PIECE)
         totals = _prefix_totals(*_state_maps(self._machine, symbols))
         return np.diff(np.append(0, totals)[first_chunks])

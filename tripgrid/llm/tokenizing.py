@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import named, with_text_columns
+from tripgrid.scaling.ragged import offsets_of, ranges
 
 TOKEN_BYTES = 4
 MAX_CACHED_WORDS = 1_500_000
@@ -43,9 +44,9 @@ def token_pieces(
         ids = np.insert(ids, offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
         counts = (np.diff(offsets) - 1) // max_length + 1
-        starts = np.repeat(offsets[:-1], counts) + arrays.ranges(0, counts) * max_length
+        starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * max_length
         pieces = arrays.binary_column(ids, np.append(starts, len(ids)))
-        return {"pieces": pa.ListArray.from_arrays(arrays.offsets_of(counts), pieces)}
+        return {"pieces": pa.ListArray.from_arrays(offsets_of(counts), pieces)}
 
     texts = docs.select(named(key).alias("key"), named(text).alias("text"))
     whole = with_text_columns(texts, "text", cut, "pieces array<binary>", _BATCH_BYTES)
@@ -77,7 +78,7 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
             encoded = [np.array(self._ids_of(text), "<u4") for text in texts.to_pylist()]
-            return np.concatenate(encoded), arrays.offsets_of([len(ids) for ids in encoded])
+            return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
         data, offsets = arrays.utf8(self._look_up(coded.dictionary).take(coded.indices))

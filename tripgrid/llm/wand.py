@@ -8,7 +8,7 @@ highest impacts of the blocks around it agree; otherwise the cursors jump past t
 
 import numpy as np
 
-from tripgrid.llm import arrays
+from tripgrid.scaling.ragged import group_sums, offsets_of, owners, ranges, run_offsets
 
 POSTINGS_PER_BLOCK = 32
 
@@ -32,8 +32,8 @@ class BlockMaxIndex:
         keys = np.concatenate([numbers << _ENTRY_BITS | entries, ends])
         order = np.argsort(keys)
         self._keys, self._impacts = keys[order], np.append(impacts, np.zeros_like(ends))[order]
-        lists = arrays.run_offsets(self._keys >> _ENTRY_BITS)
-        blocks = np.flatnonzero(arrays.ranges(0, np.diff(lists)) % postings_per_block == 0)
+        lists = run_offsets(self._keys >> _ENTRY_BITS)
+        blocks = np.flatnonzero(ranges(0, np.diff(lists)) % postings_per_block == 0)
         self._first = lists[:-1]
         self._list_max = np.maximum.reduceat(self._impacts, self._first)
         self._block_max = np.maximum.reduceat(self._impacts, blocks)
@@ -60,8 +60,8 @@ class BlockMaxIndex:
         self, query: np.ndarray, term: np.ndarray, entry: np.ndarray, threshold: int
     ) -> np.ndarray:
         """For every cursor, the pivot of its query."""
-        offsets = arrays.run_offsets(query)
-        totals, owner = arrays.offsets_of(self._list_max[term]), arrays.owners(offsets)
+        offsets = run_offsets(query)
+        totals, owner = offsets_of(self._list_max[term]), owners(offsets)
         enough = totals[1:] - totals[offsets[owner]] >= threshold
         return np.minimum.reduceat(np.where(enough, entry, _EXHAUSTED), offsets[:-1])[owner]
 
@@ -69,15 +69,15 @@ class BlockMaxIndex:
         self, query: np.ndarray, term: np.ndarray, entry: np.ndarray, pivot: np.ndarray, bar: int
     ) -> np.ndarray:
         """Score or skip each pivot, and move the cursors in ``entry`` beyond it."""
-        offsets = arrays.run_offsets(query)
-        firsts, owner = offsets[:-1], arrays.owners(offsets)
+        offsets = run_offsets(query)
+        firsts, owner = offsets[:-1], owners(offsets)
         involved, at_pivot = entry <= pivot, term << _ENTRY_BITS | pivot
         block = np.searchsorted(self._block_last, at_pivot)
-        promising = (arrays.group_sums(self._block_max[block] * involved, offsets) >= bar)[owner]
+        promising = (group_sums(self._block_max[block] * involved, offsets) >= bar)[owner]
         read = np.flatnonzero(promising & involved)
         posting, impacts = np.searchsorted(self._keys, at_pivot[read]), np.zeros_like(entry)
         impacts[read] = self._impacts[posting] * (self._keys[posting] == at_pivot[read])
-        scores = arrays.group_sums(impacts, offsets)
+        scores = group_sums(impacts, offsets)
 
         next_change = np.where(involved, (self._block_last[block] & _EXHAUSTED) + 1, entry)
         beyond_blocks = np.minimum(np.minimum.reduceat(next_change, firsts)[owner], _EXHAUSTED)
