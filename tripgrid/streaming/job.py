@@ -1,9 +1,9 @@
 """What all streaming jobs share: a file stream, a checkpoint, and batches applied exactly once.
 
 No trip is ever too late to count, so there is no watermark that could bound Spark's state store.
-The jobs keep their state in their output tables instead, where a batch reads and rewrites only the
-partitions that it touches. A table publishes its new rows together with the batch's number, so a
-batch that Spark repeats after a stop is recognised and skipped.
+The jobs keep their state in their output tables instead, to which a batch adds only what it
+changes. A table publishes its new rows together with the batch's number, so a batch that Spark
+repeats after a stop is recognised and skipped.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +17,9 @@ from tripgrid.sources.table import Batch
 
 MAX_BATCH_BYTES = 64 << 30
 
+# By default Spark ignores files that are a week older than the newest, and a move keeps that age.
+_ANY_FILE_AGE = f"{1 << 62}ms"
+
 
 class StreamJob(ABC):
     """Keeps the table at ``target`` current. The stream's checkpoint is kept in the same folder."""
@@ -46,7 +49,7 @@ class StreamJob(ABC):
 
         A batch holds whole files up to ``max_batch_bytes``, and at least one file.
         """
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
