@@ -13,6 +13,7 @@ from tests.brute_force import lower_median
 from tests.builders import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tripgrid.scaling import copies, joins, ordering, workspace
+from tripgrid.scaling.groups import map_groups
 from tripgrid.scaling.settings import overriding
 
 
@@ -83,3 +84,27 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_hot_keys_of_a_large_lookup_are_split_without_adaptive_execution(spark, at_scale, how):
+    names = [*["hot"] * 3000, *[None] * 2000, *["absent"] * 2000, *map(str, range(2000))]
+    rows = frame(spark, list(enumerate(names)), "number long, region string")
+    known = [("hot", 1), ("hot", 2), (None, 3), *((str(n), n) for n in range(1000, 3000))]
+    lookup = joins.Lookup.of(frame(spark, known, "region string, value long"))
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = rows_of(lookup.join_to(rows, ["region"], how).select("*", F.spark_partition_id()))
+    expected = joins.join_matching_nulls(rows, lookup.rows, ["region"], how)
+    assert_same_rows(expected, [row[:-1] for row in found])
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 4
+
+
+def test_groups_stay_whole_across_batches(spark):
+    rows = frame(spark, [(n % 3, n.bit_length()) for n in range(200)], "a long, b long")
+
+    def measure(group):
+        return {"a": group["a"].unique(), "b": group["b"].unique(), "count": [group.num_rows]}
+
+    with overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "100"}):
+        found = rows_of(map_groups(rows, ["a", "b"], measure, "a long, b long, count long", 2))
+    assert_same_rows(rows.groupBy("a", "b").count().where("count >= 2"), found)

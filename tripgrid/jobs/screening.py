@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.errors import VerificationError
 from tripgrid.operators.cleaning import FAULTS, clean_and_flag, clean_records, with_time_status
-from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.workspace import checkpoint
 from tripgrid.schema import FEED_SCHEMA, FILE_SCHEMA, TRIP_FIELDS
 from tripgrid.sources.archive import archived_rows
@@ -32,7 +32,7 @@ def load_with_audit(
     """
     started = time.monotonic()
     spark = files.sparkSession
-    rows = archived_rows(lines.join(broadcast_if_small(files.select("file_id")), "file_id", "semi"))
+    rows = archived_rows(Lookup.of(files.select("file_id")).join_to(lines, ["file_id"], "semi"))
     table = TripTable(spark, target, lineage=[FILE_SCHEMA["file_id"]])
     load = table.stage(clean_records(accepted_records(rows)))
     counted = checkpoint(_count_per_file(files, rows, table.read_staged(load)))
@@ -117,12 +117,12 @@ def load_whole_batches(
             F.min(F.when(invalid, F.col("row_no"))).alias("first_invalid_row"),
         )
     )
-    refused = broadcast_if_small(verdicts.where(F.col("status") == "refused").select("batch_id"))
+    refused = Lookup.of(verdicts.where(F.col("status") == "refused").select("batch_id"))
 
     trips = TripTable(spark, target, lineage=[FEED_SCHEMA["batch_id"]])
     held = Table(spark, quarantine, FEED_SCHEMA, cluster_by=("batch_id", "row_no"))
-    trip_load = trips.stage(clean_records(feed.join(refused, "batch_id", "anti")))
-    held.append(feed.join(refused, "batch_id", "semi"), delivery)
+    trip_load = trips.stage(clean_records(refused.join_to(feed, ["batch_id"], "anti")))
+    held.append(refused.join_to(feed, ["batch_id"], "semi"), delivery)
     trips.publish(trip_load, replacing=(), batch=delivery)
 
     stored = trips.read_staged(trip_load).groupBy("batch_id").agg(F.count("*").alias("stored_rows"))

@@ -11,7 +11,7 @@ from tripgrid.functions.geo import point
 from tripgrid.functions.grid import cell_id
 from tripgrid.functions.predicates import known
 from tripgrid.models.traits import length_band
-from tripgrid.scaling.joins import broadcast_if_small, join_matching_nulls
+from tripgrid.scaling.joins import Lookup, join_matching_nulls
 from tripgrid.scaling.workspace import checkpoint
 
 # The traits that are counted, each with the number of values that it can take.
@@ -43,12 +43,14 @@ class NormalTrips:
         An aspect's score says how many times, in powers of two, the trip's value is rarer than the
         commonest one among its peers. It is null if the trip has no such value.
         """
-        rarity = broadcast_if_small(self._rarity(_trait_values(trips).distinct()))
-        scored = trips
-        for trait, value in _traits().items():
-            keyed = scored.withColumns({"trait": F.lit(trait), "value": value})
-            joined = join_matching_nulls(keyed, rarity, _KEYS, "left")
-            scored = joined.withColumnRenamed("bits", f"{trait}_bits")
+        rarity = Lookup.of(self._rarity(_trait_values(trips).distinct()))
+        described, case = trips.withColumns(_traits()), ["region", "datasource", *TRAITS]
+        if rarity.is_small:
+            scored = _with_bits(described, rarity)
+        else:
+            # Only the different cases take a shuffle per trait. The trips take one in all.
+            cases = _with_bits(checkpoint(described.select(*case).distinct()), rarity)
+            scored = Lookup.of(cases).join_to(described, case)
         scores = [
             (sum(F.col(f"{trait}_bits") for trait in traits) / len(traits)).alias(f"{aspect}_score")
             for aspect, traits in ASPECTS.items()
@@ -84,6 +86,13 @@ class NormalTrips:
         return join_matching_nulls(counted, totals, group, "left").select(*_KEYS, *blended)
 
 
+def _with_bits(rows: DataFrame, rarity: Lookup) -> DataFrame:
+    for trait in TRAITS:
+        keyed = rows.withColumns({"trait": F.lit(trait), "value": F.col(trait)})
+        rows = rarity.join_to(keyed, _KEYS, "left").withColumnRenamed("bits", f"{trait}_bits")
+    return rows.drop("trait", "value")
+
+
 def _traits() -> dict[str, Column]:
     origin = F.col("origin_coord")
     corner = point(*(F.floor(origin[x] / AREA_DEGREES) * AREA_DEGREES for x in ("lon", "lat")))

@@ -11,7 +11,7 @@ from tripgrid.functions import clock
 from tripgrid.functions.predicates import known
 from tripgrid.operators.features import with_time_of_day
 from tripgrid.operators.weekly import weekly_counts
-from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.ordering import with_running_total
 
 # The cube's dimensions, each with the flag that marks its subtotal rows.
@@ -102,7 +102,8 @@ def peak_spans(trips: DataFrame, minutes: int = 60) -> DataFrame:
     # As a span slides through its first minute, trips of that minute leave it and trips of the
     # minute after its last one enter it, each at the same offset within the minute.
     changes = (
-        timed.join(broadcast_if_small(_edge_minutes(timed, minutes)), ["region", "minute"])
+        Lookup.of(_edge_minutes(timed, minutes))
+        .join_to(timed, ["region", "minute"])
         .withColumn("offset", F.pmod("micros", _MICROS_PER_MINUTE))
         .groupBy("region", "first_minute", "at_least", "offset")
         .agg(F.sum("change").alias("change"), (F.min("change") < 0).alias("is_start"))
@@ -116,7 +117,8 @@ def peak_spans(trips: DataFrame, minutes: int = 60) -> DataFrame:
         .agg(F.min_by(start, F.struct(-size, start)).alias("start"))
     )
     return (
-        timed.join(broadcast_if_small(peaks), "region")
+        Lookup.of(peaks)
+        .join_to(timed, ["region"])
         .where((F.col("micros") - F.col("start")).between(0, minutes * _MICROS_PER_MINUTE - 1))
         .groupBy("region", F.timestamp_micros("start").alias("peak_start"))
         .agg(

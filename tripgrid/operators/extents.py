@@ -8,7 +8,7 @@ from tripgrid.functions.grid import cell
 from tripgrid.functions.predicates import all_of, known
 from tripgrid.operators.features import with_time_of_day
 from tripgrid.operators.filters import located
-from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.ordering import aggregate_with_median
 from tripgrid.scaling.workspace import checkpoint
 
@@ -28,7 +28,7 @@ def region_centres(trips: DataFrame) -> DataFrame:
 
 def with_region_centre(trips: DataFrame) -> DataFrame:
     """The trips with region and origin, plus the region's ``centre`` and its ``distance_km``."""
-    centred = located(trips, "origin").join(broadcast_if_small(region_centres(trips)), "region")
+    centred = Lookup.of(region_centres(trips)).join_to(located(trips, "origin"), ["region"])
     return centred.withColumn("distance_km", distance_km(F.col("origin_coord"), F.col("centre")))
 
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -39,15 +39,13 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table fits the broadcast limit."""
-        settings = self.rows.sparkSession.conf
-        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return self.size_bytes <= limit
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if the table is small.
 
-        A larger table is joined by shuffle, where adaptive execution splits the hot keys.
+        A larger table is joined by a plain shuffle. Where a key can be hot, use ``join_to``.
         """
         return self.hinted(self.rows)
 
@@ -62,6 +60,11 @@ class Lookup:
         return salted_join(rows, self.rows, keys, how)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast table may have."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` and mark them for broadcast if their measured size allows it."""
     return Lookup.of(rows).join_side

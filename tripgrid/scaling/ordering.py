@@ -92,7 +92,7 @@ def aggregate_with_median(
     )
     number, bracket = F.col(value), F.col("_bracket")
     tallies = (
-        join_matching_nulls(rows.select(*keys, value), summary.join_side, keys)
+        summary.join_to(rows.select(*keys, value), keys)
         .where(number <= bracket[1])
         .groupBy(*keys, "_rank", F.when(number >= bracket[0], number).alias("median"))
         .agg(F.count("*").alias("_copies"))
