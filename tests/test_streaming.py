@@ -1,8 +1,10 @@
 """Streaming jobs under disorder, failed batches and restarts."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from random import Random
+from time import time as now
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +105,26 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert trips_of(job.result()) == in_order(map(Trip, "ab"))
 
 
+@pytest.mark.parametrize("every", [None, "100 milliseconds"])
+@pytest.mark.parametrize("kind", [CsvIngest, totals.LiveWeeklyAverages], ids=["csv", "parquet"])
+def test_a_year_old_file_that_arrives_after_a_new_one_counts_once(spark, tmp_path, kind, every):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, days_old in [("new", 0), ("old", 365), (None, None)]:
+        if name:
+            if kind is CsvIngest:
+                write_csv(landing / name, Trip(name))
+            else:
+                pq.write_table(arrow_table([Trip(name)], kind.input_schema), landing / name)
+            os.utime(landing / name, (now() - days_old * 86_400,) * 2)
+        job = kind(spark, tmp_path / "table")
+        query = job.start(landing, every)
+        query.processAllAvailable()
+        query.stop()
+    stored = job.trips if kind is CsvIngest else job.table
+    assert_same_rows(stored.read().select("region"), [("new",), ("old",)])
+
+
 def test_a_failed_batch_fails_the_job_and_is_not_skipped(spark, tmp_path):
     # The corrupted time is made up for the test.
     landing = write_csv(tmp_path / "landing" / "a.csv", "Prague,,,yesterday,cab")
@@ -124,12 +146,13 @@ def test_late_trips_join_sessions_across_stored_periods(spark, tmp_path):
     assert_same_rows(job.result(), expected)
 
 
-def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def test_a_batch_adds_only_the_totals_that_it_changes(spark, tmp_path):
     job = totals.LiveWeeklyAverages(spark, tmp_path)
     job.apply(trips_frame(spark, [Trip(), Trip(time=later(weeks=30))]), Batch("test", 0))
     before = set(job.table.read().inputFiles())
     job.apply(trips_frame(spark, [Trip()]), Batch("test", 1))
-    assert len(before & set(job.table.read().inputFiles())) == 1
+    assert before < set(job.table.read().inputFiles())
+    assert job.table.read().count() == 3
     assert rows_of(job.result()) == [("Prague", 3, 2, 1.5)]
 
 

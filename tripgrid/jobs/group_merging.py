@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from tripgrid.operators.grouping import group_totals, with_joined_datasources
 from tripgrid.schema import GROUP_KEY_SCHEMA, GROUP_KEYS
 from tripgrid.sources.table import Batch
-from tripgrid.sources.totals_table import TotalsTable, region_bucket
+from tripgrid.sources.totals_table import TotalsTable
 
 # Datasources are stored as an array, because a name may itself contain the separator of the joined
 # text. The versions are those of the table in which a group appeared and last changed.
@@ -24,7 +24,7 @@ class GroupTotals(TotalsTable):
     """A stored table of similar-trip groups that deliveries are merged into."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, GROUP_TOTALS_SCHEMA, region_bucket(), _combine_groups)
+        super().__init__(spark, path, GROUP_TOTALS_SCHEMA, _combine_groups)
 
     def rebuild(self, trips: DataFrame) -> None:
         """Start afresh from the groups of ``trips``."""
@@ -32,7 +32,9 @@ class GroupTotals(TotalsTable):
 
     def merge(self, trips: DataFrame, delivery: Batch) -> None:
         """Add a delivery's trips to their groups, unless that delivery has been merged before."""
-        self.upsert(self._next_version_of(trips), delivery)
+        if not self.has_batch(delivery):
+            self.fold_loads()
+            self.append(self._next_version_of(trips), delivery)
 
     def groups(self) -> DataFrame:
         """All groups, with the latest merge's ``outcome``: inserted, updated or unchanged."""

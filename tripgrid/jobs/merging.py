@@ -95,11 +95,11 @@ class FileVersions:
         changed = Lookup.of(winners.join(in_force, "file_id", "anti").drop("received_at"))
         if changed.row_count == 0:
             return
-        rows = archived_rows(lines.join(changed.join_side, "file_id"))
+        rows = archived_rows(changed.join_to(lines, ["file_id"]))
         # Trips are dropped by name, so those of a run that stopped before the ledger go as well.
         superseded = self.trips.read().join(changed.join_side, "file_name", "semi")
         days = partition_names(superseded, F.col("trip_date"))
         kept = self.trips.read(days).join(changed.join_side, "file_name", "anti").drop("trip_date")
-        added = clean_records(accepted_records(rows)).select(*kept.columns)
-        self.trips.replace_partitions(kept.unionByName(added), days)
+        added = clean_records(accepted_records(rows))
+        self.trips.replace_partitions(kept.unionByName(added, allowMissingColumns=True), days)
         self.ledger.replace(winners)

@@ -35,7 +35,7 @@ STREAM_GROUPED_TRIPS_SQL = f"WITH {sql.FEED}, trips AS (FROM feed) {groups.GROUP
 def stream_weekly_avg_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's weekly average, kept current batch by batch."""
     job = totals.LiveWeeklyAverages(spark, new_work_folder(spark, "region-weeks"))
-    return replay_rows(job, raw_trips(spark, data_dir), "datetime")
+    return replay_rows(job, raw_trips(spark, data_dir))
 
 
 STREAM_WEEKLY_AVG_REGIONS_SQL = f"""
@@ -45,7 +45,7 @@ SELECT region, trip_count, weeks, weekly_avg_trips FROM ({weeks.WEEKLY_AVG_ALL_R
 def stream_latest_datasource(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of regions by size, each with the datasource of its newest trip."""
     job = totals.LiveRegionBoard(spark, new_work_folder(spark, "region-board"))
-    return replay_rows(job, raw_trips(spark, data_dir), "datetime")
+    return replay_rows(job, raw_trips(spark, data_dir))
 
 
 STREAM_LATEST_DATASOURCE_SQL = f"""
@@ -84,7 +84,7 @@ FROM dated GROUP BY ALL"""
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each datasource's spells of activity in a region, with at most 30 minutes between trips."""
     job = LiveSessions(spark, new_work_folder(spark, "sessions"))
-    return replay_rows(job, raw_trips(spark, data_dir), "datetime")
+    return replay_rows(job, raw_trips(spark, data_dir))
 
 
 STREAM_ACTIVITY_SESSIONS_SQL = f"""

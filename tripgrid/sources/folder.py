@@ -21,6 +21,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def holds(self, name: str) -> bool:
+        """Whether it has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self.path, name))
+
+    def size_bytes(self) -> int:
+        """The size of all files below it."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self.path, name))

@@ -4,16 +4,17 @@ Overwriting Parquet in place loses rows when a job stops midway, and repeating a
 them. So Spark writes every load to a new folder, and a small version file then publishes it::
 
     <table>/data/load=<id>/<partition column>=<value>/part-*.parquet
-    <table>/versions/0000000007.json      the folders that now make up each partition
+    <table>/versions/0000000007.json      the schema, and the folders of each partition
 
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from tripgrid.sources.folder import Folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The name under which a table without a partition column lists its loads.
 _WHOLE_TABLE = ""
+# Frequent writers fold the loads of a partition once it has this many.
+MAX_LOADS = 8
 
 
 class Batch(NamedTuple):
@@ -45,10 +48,11 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The table's columns, the loads of each partition, and the last batch of each writer."""
+    """The table's layout, the loads of each partition, and the last batch of each writer."""
 
     number: int = 0
-    columns: list[str] = field(default_factory=list)
+    schema: dict = field(default_factory=StructType().jsonValue)
+    partition_by: str | None = None
     loads: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -56,7 +60,8 @@ class Version:
 class Table:
     """A stored table, as of the version that this object opened or last published.
 
-    Partitions are named by their value as text.
+    Partitions are named by their value as text. Columns that other writers have added to the
+    declared ``schema`` are read and kept too, and are null in rows that were written without them.
     """
 
     def __init__(
@@ -69,13 +74,25 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.schema = schema
+        self._declared = schema
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
         self._versions = Folder(spark, f"{self.path}/versions")
-        newest = max(self._versions.names(), default=None)
-        stored = json.loads(self._versions.read_text(newest)) if newest else {}
-        self.version = Version(**stored)
+        self.version = _newest_version(self._versions)
+
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "Table":
+        """An existing table of any kind, in the layout that it was stored with."""
+        table = Table(spark, path, StructType()).require()
+        table.partition_by = table.version.partition_by
+        return table
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, followed by the other stored ones."""
+        stored = StructType.fromJson(self.version.schema)
+        others = (column for column in stored if column.name not in self._declared.names)
+        return StructType([*self._declared, *others])
 
     def require(self) -> Self:
         """This table, which must exist, so that a wrong path can't pass for an empty table."""
@@ -102,6 +119,30 @@ class Table:
         """Add rows and leave the stored ones untouched."""
         self.replace_partitions(rows, (), batch)
 
+    def append_and_fold(self, rows: DataFrame, batch: Batch) -> None:
+        """Add one of an endless series of batches, after ``fold_loads`` has made room for it."""
+        if not self.has_batch(batch):
+            self.fold_loads()
+            self.append(rows, batch)
+
+    def fold_loads(self) -> None:
+        """Rewrite the small, recent loads of each partition that has ``MAX_LOADS`` as one.
+
+        A load is left alone while it outweighs all later ones, so a row is seldom rewritten.
+        """
+        kept, folded = dict(self.version.loads), []
+        for name, loads in self.version.loads.items():
+            if len(loads) >= MAX_LOADS:
+                folders = [self._folder(load, name) for load in loads]
+                sizes = [Folder(self.spark, folder).size_bytes() for folder in folders]
+                outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+                first = next(outweighed, len(loads) - 2)
+                kept[name] = loads[:first]
+                folded += folders[first:]
+        if folded:
+            load = self.stage(self._folded(self._scan(folded)))
+            self._commit(replace(self.version, loads=kept), load, self.schema)
+
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all of its rows."""
         self.publish(self.stage(rows), replacing=None)
@@ -115,7 +156,9 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Load:
         """Write rows in the table's layout without publishing them."""
-        return self.stage_as_is(self._arrange(rows))
+        given = {*rows.columns, *self._declared.names}
+        absent = {x.name: F.lit(None).cast(x.dataType) for x in self.schema if x.name not in given}
+        return self.stage_as_is(self._arrange(rows.withColumns(absent)))
 
     def stage_as_is(self, rows: DataFrame, rows_per_file: int | None = None) -> Load:
         """Write rows that the caller has distributed and sorted, without publishing them."""
@@ -138,24 +181,24 @@ class Table:
         """Show a load in place of the ``replacing`` partitions; ``None`` starts the table afresh.
 
         A batch that has been published before is ignored. Raises ``FileExistsError`` if another
-        writer has published since this object last looked, and ``ValueError`` if replacing
-        partitions would lose a column that the table was created with.
+        writer has published since this object last looked, and ``ValueError`` if the load does not
+        have the stored partition column or types.
         """
         if self.has_batch(batch):
             return
-        base = Version() if replacing is None else self.version
-        columns = base.columns or self.schema.names
-        lacking = [name for name in columns if name not in self.schema.names]
-        if replacing and lacking:
-            raise ValueError(f"The table at {self.path} also has the columns {', '.join(lacking)}")
+        if replacing is None or self.version.number == 0:
+            base, schema = Version(partition_by=self.partition_by), self._declared
+        else:
+            base, schema = self.version, self.schema
+        if base.partition_by != self.partition_by or any(
+            schema[column.name].simpleString() != column.simpleString()
+            for column in StructType.fromJson(base.schema)
+        ):
+            raise ValueError(f"The table at {self.path} is stored in another layout")
         emptied = set(replacing or ())
         loads = {name: held for name, held in base.loads.items() if name not in emptied}
-        for name in load.partitions:
-            loads[name] = [*loads.get(name, []), load.name]
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        version = Version(self.version.number + 1, columns, loads, batches)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        self.version = version
+        self._commit(replace(base, loads=loads, batches=batches), load, schema)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither this version nor a later one reads, for storage to reclaim."""
@@ -169,6 +212,17 @@ class Table:
             if load not in self.version.loads.get(partition, [])
         ]
 
+    def _commit(self, base: Version, load: Load, schema: StructType) -> None:
+        added = {name: [*base.loads.get(name, []), load.name] for name in load.partitions}
+        number = self.version.number + 1
+        version = replace(base, number=number, schema=schema.jsonValue(), loads=base.loads | added)
+        self._versions.create_text(_version_file(number), json.dumps(asdict(version)))
+        self.version = version
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """What takes the place of the rows of several loads."""
+        return rows
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows for writing. Rebalancing splits a hot partition over tasks."""
         partition = [self.partition_by] if self.partition_by else []
@@ -194,6 +248,23 @@ class Table:
             return reader.parquet(*folders).select(*self.schema.names)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _newest_version(versions: Folder) -> Version:
+    """Numbers have no gaps, so a few probes find the newest without listing them all."""
+
+    def is_missing(number: int) -> bool:
+        return not versions.holds(_version_file(number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    newest = bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
+    return Version(**json.loads(versions.read_text(_version_file(newest)))) if newest else Version()
+
+
 def partition_name(value: Column) -> Column:
     """The name of the partition that holds a value."""
     return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))

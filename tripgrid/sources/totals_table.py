@@ -2,21 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from tripgrid.scaling.workspace import checkpoint_and_measure
-from tripgrid.sources.table import Batch, Table, partition_name
-
-REGION_BUCKETS = 16
+from tripgrid.sources.table import Table
 
 
 class TotalsTable(Table):
-    """Totals that are upserted one partition at a time.
+    """Totals to which each batch adds one row for every key that it changes.
 
-    ``combine`` reduces rows of the table's schema to one per key. ``slice_by`` derives a row's
-    partition from its key and must have few values, like a day or a bucket number.
+    ``combine`` reduces rows of the table's schema to one per key. It is applied on reading and when
+    small loads are folded together, so a batch costs in proportion to its own size.
     """
 
     def __init__(
@@ -24,30 +21,17 @@ class TotalsTable(Table):
         spark: SparkSession,
         path: str,
         schema: StructType,
-        slice_by: Column,
         combine: Callable[[DataFrame], DataFrame],
     ):
-        stored_schema = StructType([*schema]).add("slice", StringType())
-        super().__init__(spark, path, stored_schema, "slice", cluster_by=schema.names[:1])
-        self._columns = schema.names
-        self._slice = partition_name(slice_by)
+        super().__init__(spark, path, schema, cluster_by=schema.names[:1])
         self._combine = combine
 
     def totals(self) -> DataFrame:
         """The current totals."""
-        return self.read().select(*self._columns)
-
-    def upsert(self, increments: DataFrame, batch: Batch) -> None:
-        """Add the increments once, rewriting only the partitions that they touch."""
-        if self.has_batch(batch):
-            return
-        increments, measured = checkpoint_and_measure(increments, slices=F.collect_set(self._slice))
-        stored = self.read(measured["slices"]).select(*self._columns)
-        merged = self._combine(stored.unionByName(increments))
-        self.replace_partitions(merged, measured["slices"], batch)
+        return self._combine(self.read())
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return super()._arrange(rows.withColumn("slice", self._slice))
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
 
 
 def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -58,8 +42,3 @@ def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
         return parts.groupBy(*keys).agg(*sums)
 
     return combine
-
-
-def region_bucket() -> Column:
-    """A ``slice_by`` for totals without a date. A large bucket is written by many tasks."""
-    return F.pmod(F.xxhash64("region"), REGION_BUCKETS)

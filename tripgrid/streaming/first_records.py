@@ -37,6 +37,7 @@ class FirstRecords(StreamJob):
             .withColumn("trip_date", utc_date(parse_time(F.col("datetime")))),
             days=F.collect_set(partition_name(F.col("trip_date"))),
         )
+        self.table.fold_loads()
         seen = self.table.read(measured["days"]).select(*TRIP_FIELDS)
         self.table.append(join_matching_nulls(firsts, seen, TRIP_FIELDS, "anti"), batch)
 

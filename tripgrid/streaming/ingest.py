@@ -45,6 +45,7 @@ class CsvIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.trips.has_batch(batch):
             return
+        self.trips.fold_loads()
         started = time.monotonic()
         load, report = stage_files(CsvFiles(rows), self.trips, self.strict, started)
         facts = {"batch": batch.number, **asdict(report)}
@@ -52,7 +53,7 @@ class CsvIngest(StreamJob):
             *(F.lit(value).alias(name) for name, value in facts.items())
         )
         # The trips go last, because they decide whether the batch is done.
-        self.batch_log.append(entry, batch)
+        self.batch_log.append_and_fold(entry, batch)
         self.trips.publish(load, replacing=(), batch=batch)
 
     def result(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Backfilling a streaming job from stored history.
 
-The history lands in waves, oldest first. The job is started for each wave and stops after it, so a
-long backfill proceeds in bounded steps that each resume from the checkpoint.
+The history lands in waves. The job is started for each wave and stops after it, so a long
+backfill proceeds in bounded steps that each resume from the checkpoint.
 """
 
 import math
@@ -14,23 +14,30 @@ from tripgrid.scaling.workspace import new_work_folder
 from tripgrid.sources.archive import restore_files
 from tripgrid.sources.folder import Folder
 from tripgrid.streaming.ingest import CsvIngest
-from tripgrid.streaming.job import StreamJob
+from tripgrid.streaming.job import MAX_BATCH_BYTES, StreamJob
 
 MIN_WAVES = 3
 ROWS_PER_WAVE = 10_000_000_000
 
 
-def replay_rows(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
-    """Feed ``rows`` to a new job in the order of their ``time`` column, and return its result."""
+def replay_rows(job: StreamJob, rows: DataFrame, arrival: str | None = None) -> DataFrame:
+    """Feed ``rows`` to a new job, and return its result.
+
+    They come in the order of their ``arrival`` time. Without one every wave is a random part of
+    them, so most are late.
+    """
     work = new_work_folder(job.spark, "replay")
     waves = max(MIN_WAVES, math.ceil(rows.count() / ROWS_PER_WAVE))
-    wave = quantile_bucket(rows, F.unix_seconds(time), waves)
+    if arrival:
+        wave = quantile_bucket(rows, F.unix_seconds(arrival), waves)
+    else:
+        wave = F.pmod(F.xxhash64(*rows.columns), waves)
     waiting, landing = Folder(job.spark, f"{work}/waiting"), Folder(job.spark, f"{work}/landing")
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("wave="))):
         landing.move_in(f"{waiting.path}/{name}", name)
-        # The files of a wave are in no order among themselves, so they must form one batch.
-        job.catch_up(landing.path, max_batch_bytes=None)
+        # The files of a wave are in no order, so they must form one batch where order matters.
+        job.catch_up(landing.path, max_batch_bytes=None if arrival else MAX_BATCH_BYTES)
     return job.result()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
 
-from tripgrid.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, period_start, utc_week
+from tripgrid.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, period_start
 from tripgrid.functions.parsing import parse_time
 from tripgrid.functions.predicates import known
 from tripgrid.jobs.group_merging import GroupTotals
@@ -13,7 +13,7 @@ from tripgrid.operators.cleaning import clean_records
 from tripgrid.scaling.joins import broadcast_if_small
 from tripgrid.schema import FEED_SCHEMA, TRIP_SCHEMA
 from tripgrid.sources.table import Batch, Table
-from tripgrid.sources.totals_table import TotalsTable, region_bucket, summed_by
+from tripgrid.sources.totals_table import TotalsTable, summed_by
 from tripgrid.streaming.job import StreamJob
 
 REGION_WEEK_SCHEMA = (
@@ -65,11 +65,12 @@ class LiveWeeklyAverages(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        quarter, combine = F.trunc("week", "quarter"), summed_by(["region", "week"])
-        self.table = TotalsTable(spark, self.target, REGION_WEEK_SCHEMA, quarter, combine)
+        combine = summed_by(["region", "week"])
+        self.table = TotalsTable(spark, self.target, REGION_WEEK_SCHEMA, combine)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(weekly.weekly_counts(rows.where(known("region")), "region"), batch)
+        counts = weekly.weekly_counts(rows.where(known("region")), "region")
+        self.table.append_and_fold(counts, batch)
 
     def result(self) -> DataFrame:
         averages = weekly.averages_per_region(self.table.totals())
@@ -83,11 +84,11 @@ class LiveRegionBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        bucket, combine = region_bucket(), regions.combine_region_activity
-        self.table = TotalsTable(spark, self.target, REGION_ACTIVITY_SCHEMA, bucket, combine)
+        combine = regions.combine_region_activity
+        self.table = TotalsTable(spark, self.target, REGION_ACTIVITY_SCHEMA, combine)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(regions.region_activity(rows.where(known("region"))), batch)
+        self.table.append_and_fold(regions.region_activity(rows.where(known("region"))), batch)
 
     def result(self) -> DataFrame:
         return regions.region_board(self.table.totals())
@@ -106,8 +107,8 @@ class LiveHourlyCounts(StreamJob):
     def __init__(self, spark: SparkSession, target: str, grace_hours: float = 24):
         super().__init__(spark, target)
         self.grace_hours = grace_hours
-        week, combine = utc_week("hour_start"), summed_by(["region", "hour_start"])
-        self.table = TotalsTable(spark, self.target, REGION_HOUR_SCHEMA, week, combine)
+        combine = summed_by(["region", "hour_start"])
+        self.table = TotalsTable(spark, self.target, REGION_HOUR_SCHEMA, combine)
         self.set_aside = Table(spark, f"{self.target}/set_aside", SET_ASIDE_SCHEMA)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -118,9 +119,10 @@ class LiveHourlyCounts(StreamJob):
         counts = timed.groupBy("region", "hour_start").agg(
             F.count_if(~is_late).alias("on_time_trips"), F.count_if(is_late).alias("late_trips")
         )
-        self.table.upsert(counts.where(known("hour_start")), batch)
+        self.table.append_and_fold(counts.where(known("hour_start")), batch)
         reason = F.when(F.isnull("hour_start"), "undated").when(is_late, "late")
-        self.set_aside.append(timed.withColumn("reason", reason).where(known("reason")), batch)
+        apart = timed.withColumn("reason", reason).where(known("reason"))
+        self.set_aside.append_and_fold(apart, batch)
 
     def result(self) -> DataFrame:
         return self.table.totals()
@@ -135,11 +137,12 @@ class LiveBoxDemand(StreamJob):
         super().__init__(spark, target)
         boxes = requests.select("request_id", *saved_requests.BOUNDS)
         self.index = broadcast_if_small(saved_requests.box_index(boxes))
-        week, combine = utc_week("window_start"), summed_by(["request_id", "window_start"])
-        self.table = TotalsTable(spark, self.target, BOX_WINDOW_SCHEMA, week, combine)
+        combine = summed_by(["request_id", "window_start"])
+        self.table = TotalsTable(spark, self.target, BOX_WINDOW_SCHEMA, combine)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(saved_requests.box_demand(clean_records(rows), self.index), batch)
+        demand = saved_requests.box_demand(clean_records(rows), self.index)
+        self.table.append_and_fold(demand, batch)
 
     def result(self) -> DataFrame:
         return self.table.totals()
