@@ -1,8 +1,10 @@
 """CSV files, the archive of lines, and stored tables."""
 
 import gzip
+import re
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -14,11 +16,11 @@ from tests.builders import HEADER, Trip, in_order, later, trips_frame, trips_of,
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tripgrid.scaling.settings import overriding
 from tripgrid.scaling.workspace import checkpoint
-from tripgrid.schema import TRIP_FIELDS
-from tripgrid.sources import archive
+from tripgrid.schema import FILE_SCHEMA, TRIP_FIELDS
+from tripgrid.sources import archive, csv_files
 from tripgrid.sources.csv_files import CsvFiles, LineCounts
 from tripgrid.sources.datasets import raw_trips, trip_file_lines
-from tripgrid.sources.table import NULL_PARTITION, Batch
+from tripgrid.sources.table import MAX_LOADS, NULL_PARTITION, Batch, Table
 from tripgrid.sources.trip_table import TripTable
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -65,11 +67,38 @@ def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
     assert len({row[2] for row in found}) > 10
 
 
+def test_no_line_is_sorted_or_shuffled_even_beyond_the_broadcast_limit(spark, at_scale, tmp_path):
+    for number in range(20):
+        write_csv(tmp_path / f"{number}.csv", f"{number},,,,")
+    write_csv(tmp_path / "large.csv", *(f"{number},,,," for number in range(20, 1000)))
+    measuring = patch.object(
+        csv_files, "checkpoint_and_measure", wraps=csv_files.checkpoint_and_measure
+    )
+    with overriding(spark, SMALL_BLOCKS), measuring as first_pass:
+        files = CsvFiles.open(spark, tmp_path)
+        reads = [files.records(), files.rows()]
+        for rows in reads:
+            found = rows_of(rows.select(rows.region.cast("long"), F.spark_partition_id()))
+            assert sorted(number for number, _ in found) == list(range(1000))
+            assert len({task for number, task in found if number >= 20}) > 10
+            assert plan_of(rows).count(") BroadcastExchange") > 1
+        for plan in map(plan_of, [*reads, first_pass.call_args.args[0]]):
+            assert not re.search(r"\) (Sort|Exchange)\b.*\nInput .*line_text", plan)
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    write_csv(tmp_path / "joined.csv", "a,,,,", HEADER, HEADER)
+    write_csv(tmp_path / "late.csv", HEADER, "b,,,,", header="exported today")
+    write_csv(tmp_path / "bad.csv", f"{HEADER},region", header=f"{HEADER},region")
+    records = CsvFiles.open(spark, tmp_path).records().select(*TRIP_FIELDS)
+    assert_same_rows(records, [("a", None, None, None, None), TRIP_FIELDS, TRIP_FIELDS])
+
+
 def test_lines_are_never_numbered_from_outdated_blocks(spark, tmp_path):
     write_csv(tmp_path / "a.csv", *[Trip()] * 50)
-    files = CsvFiles.open(spark, tmp_path)
+    rows = CsvFiles.open(spark, tmp_path).rows()
     with overriding(spark, SMALL_BLOCKS), pytest.raises(PySparkException, match="changed while"):
-        files.rows().count()
+        rows.count()
 
 
 def test_restored_files_read_like_the_archive_also_in_parts(spark, odd_dir, tmp_path):
@@ -151,6 +180,29 @@ def test_superseded_folders_leave_out_live_and_staged_rows(spark, tmp_path):
     assert table.superseded_folders() == [str(Path(urlparse(old_file).path).parent)]
 
 
+def test_frequent_batches_keep_few_loads_and_leave_a_large_one_alone(spark, tmp_path):
+    history = [Trip(origin=(step / 997, step / 991)) for step in range(9000)]
+    table = TripTable(spark, tmp_path)
+    table.replace(trips_frame(spark, history))
+    large_files, batches = set(table.read().inputFiles()), range(MAX_LOADS + 3)
+    for number in batches:
+        table.append_and_fold(trips_frame(spark, [Trip(str(number))]), Batch("stream", number))
+        assert Table.open(spark, tmp_path).version == table.version
+        assert len(table.version.loads["2024-05-06"]) <= MAX_LOADS
+    assert large_files < set(table.read().inputFiles())
+    assert trips_of(table.read()) == in_order([*history, *(Trip(str(n)) for n in batches)])
+
+
+def test_a_load_in_another_layout_is_refused(spark, tmp_path):
+    trips = trips_frame(spark, [Trip()]).withColumn("file_id", F.lit(1))
+    TripTable(spark, tmp_path, [FILE_SCHEMA["file_id"]]).append(trips)
+    as_text = trips.withColumn("file_id", F.lit("one"))
+    with pytest.raises(ValueError, match="another layout"):
+        TripTable(spark, tmp_path, [as_text.schema["file_id"]]).append(as_text)
+    with pytest.raises(ValueError, match="another layout"):
+        Table(spark, tmp_path, trips.drop("file_id").schema).append(trips)
+
+
 def test_a_writer_that_has_fallen_behind_is_refused(spark, tmp_path):
     first, second = TripTable(spark, tmp_path), TripTable(spark, tmp_path)
     first.append(trips_frame(spark, [Trip("first")]))

@@ -32,6 +32,11 @@ def field_value(field: Column) -> Column:
     )
 
 
+def possible_header(line: Column) -> Column:
+    """The line if it could be a good header, and else null. Hardly any data line passes."""
+    return F.when(line.contains(max(RECORD_SCHEMA.names, key=len)), line)
+
+
 def header_layout(header: Column) -> Column:
     """A header's ``width`` and the position of each declared column, counted from 1.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tripgrid.operators.cleaning import clean_records
-from tripgrid.sources.csv_files import CsvFiles, accepted_records
+from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.table import Batch, Load
 from tripgrid.sources.trip_table import TripTable
 
@@ -58,7 +58,7 @@ def stage_files(
     files: CsvFiles, table: TripTable, strict: bool, started: float
 ) -> tuple[Load, LoadReport]:
     """Write the files' trips without publishing them. The load began at monotonic ``started``."""
-    load = table.stage(clean_records(accepted_records(files.rows()), strict))
+    load = table.stage(clean_records(files.records(), strict))
     # Parquet footers give the exact count even if lost executors made tasks run twice.
     loaded = table.read_staged(load).count()
     read = files.line_counts()

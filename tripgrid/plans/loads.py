@@ -12,7 +12,7 @@ from tripgrid.scaling.ordering import split_by_quantile
 from tripgrid.scaling.workspace import new_work_folder
 from tripgrid.schema import TRIP_FIELDS, TRIP_VALUES
 from tripgrid.sources import archive
-from tripgrid.sources.csv_files import CsvFiles, accepted_records
+from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import trip_feed, trip_file_lines, trip_files
 from tripgrid.sources.trip_table import TripTable
 
@@ -26,7 +26,7 @@ def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five text fields of every well-formed line of the delivered files."""
-    records = accepted_records(CsvFiles.open(spark, restore_deliveries(spark, data_dir)).rows())
+    records = CsvFiles.open(spark, restore_deliveries(spark, data_dir)).records()
     return records.select(archive.restored_file_id("file_path").alias("file_id"), *TRIP_FIELDS)
 
 

@@ -31,3 +31,10 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a small partitioned write parallel: its time goes into opening files, not into rows."""
     return overriding(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut files alike in every pass, where Spark would follow the live size of the cluster."""
+    name = "spark.sql.files.minPartitionNum"
+    splits = spark.conf.get(name, None) or spark.sparkContext.defaultParallelism
+    return overriding(spark, {name: splits})

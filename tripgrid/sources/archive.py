@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.csv_fields import header_layout
-from tripgrid.scaling.joins import Lookup, broadcast_if_small
+from tripgrid.functions.csv_fields import header_layout, possible_header
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.partitioning import spread
 from tripgrid.sources.csv_files import bind_fields
 
@@ -17,7 +17,7 @@ def archived_rows(lines: DataFrame) -> DataFrame:
     layouts = _files(lines).select(
         "file_id", "first_line", header_layout(F.col("header")).alias("layout")
     )
-    data_lines = lines.join(broadcast_if_small(layouts), "file_id").where(_follows_header())
+    data_lines = Lookup.of(layouts).join_to(lines, ["file_id"]).where(_follows_header())
     return bind_fields(data_lines.drop("first_line"))
 
 
@@ -28,20 +28,24 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     """
     files = Lookup.of(_files(lines).withColumn("parts", F.ceil(F.col("lines") / lines_per_part)))
     part = F.width_bucket("line_no", "first_line", "last_line", "parts")
-    bodies = (
-        lines.join(files.join_side, "file_id")
-        .where(_follows_header())
-        .select("file_id", F.least(part, "parts").alias("part"), "line_no", "line_text")
+    originals = files.join_to(lines, ["file_id"]).select(
+        "file_id", F.least(part, "parts").alias("part"), "line_no", "first_line", "line_text"
     )
-    # Readers drop a byte order mark at the start of a file, so a header that has one gets two.
-    header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
-    headers = files.rows.select(
+    # An empty line stands for a header that can't be good.
+    headers = files.rows.where(F.col("parts") > 1).select(
         "file_id",
-        F.explode(F.sequence(F.lit(1), "parts")).alias("part"),
+        F.explode(F.sequence(F.lit(2), "parts")).alias("part"),
         F.col("first_line").alias("line_no"),
-        header.alias("line_text"),
+        "first_line",
+        F.coalesce("header", F.lit("")).alias("line_text"),
+    )
+    # Readers drop a byte order mark at the start of a file, so a header that has one gets two.
+    marked = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
+    named = originals.unionByName(headers).select(
+        F.concat_ws("_", "file_id", "part").alias("delivery"),
+        "line_no",
+        F.when(_follows_header(), F.col("line_text")).otherwise(marked).alias("line_text"),
     )
-    named = headers.unionByName(bodies).withColumn("delivery", F.concat_ws("_", "file_id", "part"))
     ordered = spread(named, "delivery").sortWithinPartitions("delivery", "line_no")
     ordered.select("delivery", "line_text").write.partitionBy("delivery").text(str(folder))
 
@@ -52,11 +56,15 @@ def restored_file_id(file_path: Column | str) -> Column:
 
 
 def _files(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id").agg(
-        F.min_by("line_text", "line_no").alias("header"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.count("*").alias("lines"),
+    """Each file's extent, and its ``header`` if that can be good. No other text is aggregated."""
+    kinds = lines.groupBy("file_id", possible_header(F.col("line_text")).alias("header")).agg(
+        F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count("*").alias("lines")
+    )
+    return kinds.groupBy("file_id").agg(
+        F.min_by("header", "first").alias("header"),
+        F.min("first").alias("first_line"),
+        F.max("last").alias("last_line"),
+        F.sum("lines").alias("lines"),
     )
 
 

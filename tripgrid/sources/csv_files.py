@@ -6,17 +6,20 @@ the files are scanned as lines, which Spark splits over tasks however large a fi
 line is bound to the declared all-text ``RECORD_SCHEMA`` by the names in its file's header.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tripgrid.functions.csv_fields import field_value, header_layout, split_fields
-from tripgrid.scaling.joins import Lookup
+from tripgrid.functions.csv_fields import field_value, header_layout, possible_header, split_fields
+from tripgrid.scaling.copies import repeat_rows
+from tripgrid.scaling.joins import broadcast_limit
 from tripgrid.scaling.projection import with_columns_once
 from tripgrid.scaling.settings import listing_per_core
-from tripgrid.scaling.workspace import is_local
+from tripgrid.scaling.workspace import checkpoint, checkpoint_and_measure
 from tripgrid.schema import RECORD_SCHEMA
 
 # What can become of a line after the header.
@@ -26,7 +29,9 @@ BAD_HEADER = "bad_header"
 MALFORMED = "malformed"
 
 _BLOCK = ["file_path", "block_start"]
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# What a file or block takes in a lookup besides its path and header.
+_ENTRY_BYTES = 128
+_LEAST_GROUP_BYTES = 4 << 10
 
 
 class LineCounts(NamedTuple):
@@ -48,60 +53,112 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 class CsvFiles:
     """A set of CSV files whose headers have been read and checked.
 
-    A first pass notes the first line and the number of lines of every block. That gives each line
-    its header and its number without moving it through a shuffle.
+    A first pass counts the lines and notes each file's header. The headers are then broadcast, for
+    one group of files after another if they are many, so no line is ever sorted or shuffled.
     """
 
     def __init__(self, lines: DataFrame):
-        self._lines = lines.withColumn("scan_id", F.monotonically_increasing_id())
-        in_file = Window.partitionBy("file_path").orderBy("block_start")
-        self._blocks = Lookup.of(
-            self._lines.groupBy(*_BLOCK)
-            .agg(
-                F.min("scan_id").alias("first_id"),
-                F.min_by("line_text", "scan_id").alias("first_line"),
-                F.count("*").alias("lines"),
-                F.count_if(F.col("line_text") == "").alias("blank_lines"),
-            )
-            .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
-            .withColumn("header", F.first("first_line").over(in_file))
-            .withColumn("layout", header_layout(F.col("header")))
-            .withColumn("blank_header", F.col("header") == "")
-            .drop("first_line", "header")
+        self._lines = lines
+        entry_bytes = F.octet_length("file_path") + F.zeroifnull(F.octet_length("header"))
+        self._files, self._totals = checkpoint_and_measure(
+            _describe_files(lines),
+            files=F.count("*"),
+            bad_headers=F.count_if(F.isnull("layout")),
+            rows=F.sum(F.col("lines") - 1),
+            blank_rows=F.sum("blank_rows"),
+            repeated_headers=F.sum("repeated_headers"),
+            lookup_bytes=F.sum(F.col("blocks") * (entry_bytes + _ENTRY_BYTES)),
         )
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CsvFiles":
         """The file at ``path``, or all files under it."""
-        # Both passes must cut the files alike, so the cuts may not follow the cluster's live size.
-        if not is_local(spark) and spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-            spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
         with listing_per_core(spark):
             return cls(scan_lines(spark.read, path))
 
     def line_counts(self) -> LineCounts:
         """Totals over all files."""
-        has_header = F.col("lines_before") == 0
-        headers = F.count_if(has_header)
-        blank_headers = F.count_if(has_header & F.col("blank_header"))
-        totals = self._blocks.rows.agg(
-            headers,
-            F.count_if(has_header & F.isnull("layout")),
-            F.zeroifnull(F.sum("lines")) - headers,
-            F.zeroifnull(F.sum("blank_lines")) - blank_headers,
-        )
-        return LineCounts(*totals.first())
+        return LineCounts(*(self._totals[name] or 0 for name in LineCounts._fields))
+
+    def records(self) -> DataFrame:
+        """The five text fields and the ``file_path`` of every well-formed line."""
+        headers = self._files.where(F.isnotnull("layout")).select("file_path", "header", "layout")
+        parts = [
+            self._lines.where(group)
+            .join(F.broadcast(headers.where(group)), "file_path")
+            .where(F.col("line_text") != F.col("header"))
+            .select("file_path", "line_text", "layout")
+            for group in self._groups()
+        ]
+        if self._totals["repeated_headers"]:
+            # A later line that equals the header is data, and has just been dropped with it.
+            repeats = self._files.select(*headers.columns, "repeated_headers")
+            parts.append(repeat_rows(repeats, "repeated_headers"))
+        return accepted_records(bind_fields(reduce(DataFrame.union, parts)))
 
     def rows(self) -> DataFrame:
-        """The lines after the headers, with ``file_path`` and ``line_no``; see ``bind_fields``."""
+        """The lines after the headers, with ``file_path`` and ``line_no``; see ``bind_fields``.
+
+        Numbering takes one more pass. The rows fail to read if the files are cut differently by
+        then, which ``steady_splits`` prevents.
+        """
+        return bind_fields(reduce(DataFrame.union, map(self._numbered, self._groups())))
+
+    def _groups(self) -> Iterator[Column]:
+        """Filters that Spark applies to the listing, each for files whose lookup it can send."""
+        limit = max(broadcast_limit(self._lines.sparkSession), _LEAST_GROUP_BYTES)
+        count = (self._totals["lookup_bytes"] or 0) // limit + 1
+        for group in range(count):
+            yield F.pmod(F.xxhash64("file_path"), count) == group if count > 1 else F.lit(True)
+
+    def _numbered(self, group: Column) -> DataFrame:
+        lines = self._lines.where(group).withColumn("scan_id", F.monotonically_increasing_id())
+        in_file = Window.partitionBy("file_path").orderBy("block_start")
+        blocks = checkpoint(
+            lines.groupBy(*_BLOCK)
+            .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
+            .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+            .join(self._files.select("file_path", "layout"), "file_path")
+        )
         index = F.col("scan_id") - F.col("first_id")
         line_no = F.when(
             index.between(0, F.col("lines") - 1), F.col("lines_before") + index + 1
         ).otherwise(F.raise_error(F.concat("file_path", F.lit(" changed while it was being read"))))
-        numbered = self._lines.join(self._blocks.join_side, _BLOCK, "left").select(
+        numbered = lines.join(F.broadcast(blocks), _BLOCK, "left").select(
             "file_path", line_no.alias("line_no"), "line_text", "layout"
         )
-        return bind_fields(numbered.where(F.col("line_no") > 1))
+        return numbered.where(F.col("line_no") > 1)
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's counts, and its ``header`` and ``layout`` if the first line is a good header.
+
+    An aggregate over text would sort all lines. So they are grouped into blank ones, possible
+    headers and the rest, and only numbers are aggregated.
+    """
+    text, kind = F.col("line_text"), F.col("kind")
+    kinds = (
+        lines.withColumn("scan_id", F.monotonically_increasing_id())
+        .groupBy(*_BLOCK, F.when(text == "", text).otherwise(possible_header(text)).alias("kind"))
+        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block_start", "first_id")
+
+    def later_lines(like: Column) -> Column:
+        return F.sum(F.when(kind == like, F.col("lines") - F.col("is_first").cast("long")))
+
+    return (
+        kinds.withColumn("header", F.first("kind").over(in_file))
+        .withColumn("is_first", F.row_number().over(in_file) == 1)
+        .groupBy("file_path", "header")
+        .agg(
+            F.count_distinct("block_start").alias("blocks"),
+            F.sum("lines").alias("lines"),
+            later_lines(F.lit("")).alias("blank_rows"),
+            later_lines(possible_header(F.col("header"))).alias("repeated_headers"),
+        )
+        .withColumn("layout", header_layout(F.col("header")))
+    )
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:
