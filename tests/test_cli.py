@@ -1,10 +1,13 @@
 """The command line, from CSV files to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import Trip, in_order, later, trips_frame, trips_of, write_csv
 from tests.comparing import rows_of
 from tripgrid.cli import main
+from tripgrid.jobs.reports import rebuild_groups
 from tripgrid.sources.trip_table import TripTable
 
 
@@ -37,6 +40,10 @@ def test_reports_are_printed(spark, run, tmp_path):
     table = tmp_path / "trips"
     TripTable(spark, table).replace(trips_frame(spark, [Trip(), Trip(), Trip("7")]))
     assert "|Prague|cab|" in run("report", table, tmp_path / "groups")
+    stored = run("groups", tmp_path / "groups", "--region", "7", "--datasource", "cab")
+    assert "|7|Afternoon|" in stored and "Prague" not in stored
+    both = ("--grouped-table", tmp_path / "groups", "--number", "min_trips=2")
+    assert "|Prague|cab|2|2|2|" in run("sql", table, "similar_trips_by_datasource", *both)
     assert "|Monday|3|" in run("frequencies", table)
     assert "|region|7|1.0|" in run("analyst-report", table, "--regions", "7")
     assert "Prague" not in run("scan", table, "--first-day", "2024-05-06", "--region", "7")
@@ -59,6 +66,15 @@ def test_a_table_is_maintained(spark, run, tmp_path):
     assert trips_of(TripTable(spark, table).scan()) == in_order([Trip()])
 
 
+def test_a_table_is_standardised_and_a_datasource_withdrawn(spark, run, tmp_path):
+    raw, trusted, groups = (tmp_path / name for name in ("raw", "trusted", "groups"))
+    TripTable(spark, raw).replace(trips_frame(spark, [Trip(), Trip(), Trip(datasource="CAB")]))
+    assert "|datasource|1|" in run("standardise", raw, trusted)
+    rebuild_groups(TripTable(spark, trusted).scan(), groups)
+    assert "|3|0|NULL|NULL|" in run("withdraw", trusted, groups, "cab")
+    assert Path(run("superseded", groups).strip()).is_dir()
+
+
 def test_streams_and_ready_made_queries_run(spark, run, odd_dir, tmp_path):
     trips_frame(spark, [Trip()]).write.parquet(str(tmp_path / "landing"))
     paths = tmp_path / "landing", tmp_path / "weeks"

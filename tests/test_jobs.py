@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import pairwise
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -30,11 +31,13 @@ from tripgrid.jobs import merging, reports, screening
 from tripgrid.jobs.compaction import compact
 from tripgrid.jobs.group_merging import GroupTotals
 from tripgrid.jobs.ingest import LoadReport, ingest_csv
+from tripgrid.jobs.standardising import standardise
+from tripgrid.jobs.withdrawal import withdraw
 from tripgrid.schema import FEED_SCHEMA, FILE_LINE_SCHEMA, FILE_SCHEMA
 from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import trip_file_lines, trip_files
 from tripgrid.sources.grouped_table import GroupedTable
-from tripgrid.sources.table import Batch, Table
+from tripgrid.sources.table import MAX_LOADS, Batch, Table
 from tripgrid.sources.trip_table import TripTable
 
 # A corrupted line that is made up for the tests.
@@ -207,13 +210,66 @@ def test_a_compaction_that_alters_trips_or_stops_is_not_published(spark, tmp_pat
 
 
 def test_a_compaction_cannot_lose_the_columns_that_say_where_trips_came_from(spark, tmp_path):
-    table = TripTable(spark, tmp_path, lineage=[FILE_SCHEMA["file_name"]])
-    for name in "ab":
-        table.append(trips_frame(spark, [Trip()]).withColumn("file_name", F.lit(name)))
-    with pytest.raises(ValueError, match="file_name"):
-        compact(TripTable(spark, tmp_path))
-    compact(table)
-    assert_same_rows(table.read().select("file_name"), [("a",), ("b",)])
+    table_of(spark, tmp_path, [Trip()])
+    for column in (FILE_SCHEMA["file_id"], FEED_SCHEMA["batch_id"]):
+        marked = trips_frame(spark, [Trip()]).withColumn(column.name, F.lit(7))
+        TripTable(spark, tmp_path, lineage=[column]).append(marked)
+    assert rows_of(compact(table_of(spark, tmp_path, [Trip()]))) == [(date(2024, 5, 6), 4, 4, 1)]
+    lineage = TripTable(spark, tmp_path).read().select("file_id", "batch_id")
+    assert_same_rows(lineage, [(7, None), (None, 7), (None, None), (None, None)])
+
+
+def test_a_merge_writes_only_the_groups_that_it_changes(spark, tmp_path):
+    table = GroupTotals(spark, tmp_path)
+    table.rebuild(trips_frame(spark, [Trip(f"{n**7:x}") for n in range(5000)]))
+    history = set(table.read().inputFiles())
+    for number in range(MAX_LOADS + 1):
+        table.merge(trips_frame(spark, [Trip("1"), Trip("new")]), Batch("stream", number))
+        newest = spark.read.parquet(f"{tmp_path}/data/load=v{table.version.number}-*")
+        assert newest.count() == 2
+    groups = table.groups().select("region", "trip_count", "outcome")
+    changed = groups.where("outcome != 'unchanged'")
+    assert_same_rows(changed, [("1", MAX_LOADS + 2, "updated"), ("new", MAX_LOADS + 1, "updated")])
+    assert history < set(table.read().inputFiles())
+    folded = Table.open(spark, tmp_path).superseded_folders()
+    assert len(folded) == MAX_LOADS - 1
+    assert all(Path(folder).is_dir() for folder in folded)
+
+
+def test_a_withdrawal_that_stopped_between_the_tables_is_finished_by_a_rerun(spark, tmp_path):
+    staying = [Trip(datasource="a, b"), Trip(datasource=None), Trip("Turin", time=later(days=1))]
+    leaving = [Trip(datasource="b"), Trip(datasource="b"), Trip("Lima", time=None, datasource="b")]
+    table = table_of(spark, tmp_path / "trips", staying + leaving)
+    reports.rebuild_groups(table.read(), tmp_path / "groups")
+
+    def run() -> tuple:
+        tables = TripTable(spark, table.path), GroupedTable(spark, tmp_path / "groups")
+        withdraw(*tables, "b")
+        return tables
+
+    with stop_at_publish(2), pytest.raises(Stopped):
+        run()
+    trips, groups = run()
+    assert trips_of(trips.read()) == in_order(staying)
+    assert trips.version.loads["2024-05-07"] == table.version.loads["2024-05-07"]
+    found = groups.read().select("region", "trip_count", "datasources")
+    assert_same_rows(found, [("Prague", 2, "a, b"), ("Turin", 1, "cab")])
+    assert [again.version for again in run()] == [trips.version, groups.version]
+
+
+def test_each_repair_is_made_and_recorded(spark, tmp_path):
+    far = Trip(origin=(120.0, 14.4))
+    cases = [
+        *[(Trip(), Trip(), None)] * 3,
+        (Trip(" PRAGUE", datasource="Cab"), Trip(), "region,datasource"),
+        (Trip("prague", origin=(50.1, 14.4)), Trip(), "region,origin"),
+        (Trip(None, (0.0, -0.0), (None, 3.0)), Trip(None, None, None), "origin,destination"),
+        (Trip(origin=None, destination=(50.0, 14.5)), Trip(origin=None), "destination"),
+        (far, far, None),
+    ]
+    trusted = standardise(trips_frame(spark, [raw for raw, _, _ in cases]), tmp_path)
+    assert trips_of(trusted) == in_order(trip for _, trip, _ in cases)
+    assert_same_rows(trusted.select("repairs"), [case[2:] for case in cases])
 
 
 def test_the_standard_reports_follow_their_settings_and_store_all_groups(spark, tmp_path):

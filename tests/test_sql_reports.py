@@ -8,6 +8,7 @@ from tests.builders import Trip, trips_frame
 from tests.comparing import assert_same_rows, rows_of
 from tripgrid.jobs.reports import DEFAULTS
 from tripgrid.jobs.sql_reports import bundled_reports, run_sql_report
+from tripgrid.operators.grouping import similar_trip_groups
 from tripgrid.plans import coverage, groups, weeks
 from tripgrid.sources.datasets import raw_trips
 
@@ -20,7 +21,7 @@ EQUIVALENT_QUERIES = {
 }
 
 
-@pytest.mark.parametrize("report", bundled_reports())
+@pytest.mark.parametrize("report", EQUIVALENT_QUERIES)
 def test_a_bundled_report_agrees_with_the_standard_one(spark, odd_dir, report):
     parameters = {"region": "Prague", "datasource": "cheap_mobile", "top_regions": 2}
     found = run_sql_report(raw_trips(spark, odd_dir), report, parameters | DEFAULTS.box._asdict())
@@ -28,11 +29,29 @@ def test_a_bundled_report_agrees_with_the_standard_one(spark, odd_dir, report):
     assert_same_rows(found.select(*expected.columns), rows_of(expected))
 
 
+def test_every_bundled_report_is_compared_here_or_is_a_query_of_its_own():
+    assert set(bundled_reports()) == {*EQUIVALENT_QUERIES, "similar_trips_by_datasource"}
+
+
+def test_a_report_names_both_tables_holds_braces_and_leaves_no_view_behind(spark, tmp_path):
+    session, file = spark.newSession(), tmp_path / "report.sql"
+    file.write_text(
+        "-- {unclosed\nSELECT region, datasource, trip_count, '{}' "
+        "FROM raw_trips JOIN grouped_trips USING (region) WHERE region RLIKE '^.{6}$'"
+    )
+    session.range(5).createTempView("raw_trips")
+    trips = trips_frame(session, [Trip(), Trip("Turin")])
+    found = run_sql_report(trips, file, groups=similar_trip_groups(trips))
+    assert rows_of(found) == [("Prague", "cab", 1, "{}")]
+    assert [table.name for table in session.catalog.listTables()] == ["raw_trips"]
+    assert session.table("raw_trips").count() == 5
+
+
 def test_parameters_are_values_of_text_or_double(spark, tmp_path):
     # This attempt at SQL injection is made up for the test.
     hostile = "x' OR 1 = 1 -- {trips} :n"
     file = tmp_path / "report.sql"
-    file.write_text("SELECT typeof(:n), typeof(:name), week FROM {trips} WHERE region = :name")
+    file.write_text("SELECT typeof(:n), typeof(:name), week FROM trips WHERE region = :name")
     trips = trips_frame(spark, [Trip(), Trip(hostile)])
     found = run_sql_report(trips, file, {"n": 3, "name": hostile, "unused": 1})
     assert rows_of(found) == [("double", "string", date(2024, 5, 6))]

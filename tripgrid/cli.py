@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.errors import VerificationError
 from tripgrid.functions.grid import BoundingBox
-from tripgrid.jobs import compaction, merging, reports, screening
+from tripgrid.jobs import compaction, merging, reports, screening, standardising, withdrawal
 from tripgrid.jobs.ingest import ingest_csv
 from tripgrid.jobs.sql_reports import bundled_reports, run_sql_report
 from tripgrid.operators import frequency, weekly
 from tripgrid.operators.cleaning import clean_records
 from tripgrid.operators.filters import LOCATION_FILTERS
 from tripgrid.plans.catalog import all_queries
+from tripgrid.scaling.settings import steady_splits
 from tripgrid.session import build_session
-from tripgrid.sources.csv_files import CsvFiles, accepted_records
+from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import report_requests
-from tripgrid.sources.table import Batch
+from tripgrid.sources.grouped_table import GroupedTable
+from tripgrid.sources.table import Batch, Table
 from tripgrid.sources.trip_table import TripTable
 from tripgrid.streaming import totals
 from tripgrid.streaming.first_records import FirstRecords
@@ -45,6 +47,7 @@ _PATHS = {
     "landing": "the folder in which new files arrive",
     "table": "the folder of the table",
     "grouped_table": "the folder of the table of similar-trip groups",
+    "trusted_table": "the folder of the table of repaired trips",
     "data_dir": "the folder of the input datasets",
 }
 
@@ -72,9 +75,10 @@ def ingest(spark: SparkSession, options: Namespace) -> Results:
 
 def screen(spark: SparkSession, options: Namespace) -> Results:
     """Append the faultless lines of CSV files, and quarantine the others with their reasons."""
-    rows = CsvFiles.open(spark, options.source).rows()
-    held = screening.load_with_quarantine(rows, options.table, options.quarantine, options.delivery)
-    return {"quarantined": held}
+    targets = options.table, options.quarantine
+    with steady_splits(spark):
+        rows = CsvFiles.open(spark, options.source).rows()
+        return {"quarantined": screening.load_with_quarantine(rows, *targets, options.delivery)}
 
 
 def insert_unseen(spark: SparkSession, options: Namespace) -> Results:
@@ -90,6 +94,20 @@ def replace_days(spark: SparkSession, options: Namespace) -> Results:
     return {}
 
 
+def withdraw(spark: SparkSession, options: Namespace) -> Results:
+    """Delete a datasource's trips from the trip table, and correct the grouped table."""
+    tables = TripTable(spark, options.table), GroupedTable(spark, options.grouped_table)
+    changes = withdrawal.withdraw(*tables, options.datasource)
+    return {"changed_groups": changes.where(changes.removed_trips > 0)}
+
+
+def standardise(spark: SparkSession, options: Namespace) -> Results:
+    """Build a trusted trip table with standard spellings and repaired points."""
+    trips = TripTable(spark, options.table).scan()
+    trusted = standardising.standardise(trips, options.trusted_table)
+    return {"repairs": trusted.groupBy("repairs").count()}
+
+
 def compact(spark: SparkSession, options: Namespace) -> Results:
     """Rewrite the fragmented days of the trip table into few files."""
     table = TripTable(spark, options.table).require()
@@ -97,8 +115,8 @@ def compact(spark: SparkSession, options: Namespace) -> Results:
 
 
 def superseded(spark: SparkSession, options: Namespace) -> Results:
-    """Print the folders that the trip table no longer needs. Nothing is deleted."""
-    for folder in TripTable(spark, options.table).require().superseded_folders():
+    """Print the folders that a table of any kind no longer needs. Nothing is deleted."""
+    for folder in Table.open(spark, options.table).superseded_folders():
         print(folder)
     return {}
 
@@ -130,6 +148,12 @@ def scan(spark: SparkSession, options: Namespace) -> Results:
     return {"trips": TripTable(spark, options.table).scan(*filters)}
 
 
+def groups(spark: SparkSession, options: Namespace) -> Results:
+    """Read the stored groups of a given region, time of day and datasource."""
+    filters = options.region, options.time_of_day, options.datasource
+    return {"groups": GroupedTable(spark, options.grouped_table).scan(*filters)}
+
+
 def report(spark: SparkSession, options: Namespace) -> Results:
     """Rebuild the grouped table and deliver the five standard reports."""
     trips = TripTable(spark, options.table).scan()
@@ -162,10 +186,11 @@ def weekly_average(spark: SparkSession, options: Namespace) -> Results:
 
 
 def sql(spark: SparkSession, options: Namespace) -> Results:
-    """Run a stored SQL report with named parameters."""
+    """Run a SQL file with named parameters over the stored tables."""
     trips = TripTable(spark, options.table).scan()
     parameters = dict(options.text) | {name: float(value) for name, value in options.number}
-    return {"report": run_sql_report(trips, options.report, parameters)}
+    grouped = GroupedTable(spark, options.grouped_table).scan() if options.grouped_table else None
+    return {"report": run_sql_report(trips, options.report, parameters, grouped)}
 
 
 def query(spark: SparkSession, options: Namespace) -> Results:
@@ -174,8 +199,7 @@ def query(spark: SparkSession, options: Namespace) -> Results:
 
 
 def _delivered_trips(spark: SparkSession, options: Namespace) -> DataFrame:
-    records = accepted_records(CsvFiles.open(spark, options.source).rows())
-    return clean_records(records, options.strict)
+    return clean_records(CsvFiles.open(spark, options.source).records(), options.strict)
 
 
 def _settings(options: Namespace) -> reports.ReportSettings:
@@ -229,6 +253,9 @@ def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
     _with_lenient(add(insert_unseen, "source", "table"))
     _with_days(_with_lenient(add(replace_days, "source", "table")), required=True)
 
+    add(withdraw, "table", "grouped_table").add_argument("datasource")
+    add(standardise, "table", "trusted_table")
+
     command = add(compact, "table")
     command.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     add(superseded, "table")
@@ -244,6 +271,10 @@ def _add_reporting_commands(add: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--region")
     command.add_argument("--datasource")
 
+    command = add(groups, "grouped_table")
+    for name in ("--region", "--time-of-day", "--datasource"):
+        command.add_argument(name)
+
     _with_settings(add(report, "table", "grouped_table"))
     add(frequencies, "table")
     _with_settings(_with_lenient(add(refresh, "source", "table", "grouped_table")))
@@ -257,6 +288,7 @@ def _add_reporting_commands(add: Callable[..., ArgumentParser]) -> None:
 
     command = add(sql, "table")
     command.add_argument("report", help=f"a SQL file, or one of {', '.join(bundled_reports())}")
+    command.add_argument("--grouped-table", help=_PATHS["grouped_table"])
     for kind in ("--text", "--number"):
         command.add_argument(kind, type=_named, action="append", default=[], metavar="NAME=VALUE")
 

@@ -9,3 +9,10 @@ NAME_SEPARATOR = ", "
 def joined_names(names: Column) -> Column:
     """An array of distinct names as one text in code point order; null if the array is empty."""
     return F.when(F.array_size(names) > 0, F.array_join(F.sort_array(names), NAME_SEPARATOR))
+
+
+def lists_name(joined: Column, name: str) -> Column:
+    """Whether ``name`` stands in ``joined_names`` between separators or ends; false for null."""
+    separator = F.lit(NAME_SEPARATOR)
+    padded = F.concat(separator, joined, separator)
+    return joined.isNotNull() & padded.contains(f"{NAME_SEPARATOR}{name}{NAME_SEPARATOR}")

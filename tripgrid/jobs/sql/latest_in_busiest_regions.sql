@@ -1,5 +1,5 @@
 -- The datasource that reported last in each of the :top_regions busiest regions, newest first.
-FROM {trips}
+FROM trips
 |> AGGREGATE count(*) AS trips, max(datetime) AS seen GROUP BY region, datasource
 |> EXTEND (seen IS NULL, -unix_micros(seen), datasource IS NULL, datasource) AS newest_first
 |> AGGREGATE sum(trips) AS trips, min_by(datasource, newest_first) AS datasource,

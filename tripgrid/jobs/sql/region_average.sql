@@ -1,5 +1,5 @@
 -- Trips per week in :region, over the weeks in which it has any.
-FROM {trips}
+FROM trips
 |> WHERE region = :region
 |> AGGREGATE count(*) AS trips GROUP BY week
 |> AGGREGATE round(avg(trips), 1) AS weekly_avg_trips

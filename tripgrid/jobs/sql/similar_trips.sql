@@ -1,5 +1,5 @@
 -- The groups of trips that share region, time of day and both cells, largest first.
-FROM {trips}
+FROM trips
 |> AGGREGATE count(*) AS trip_count, sort_array(collect_set(datasource)) AS names
    GROUP BY region, time_of_day,
             origin_latitude, origin_longitude, destination_latitude, destination_longitude

@@ -1,14 +1,15 @@
-"""Reports kept as Spark SQL files with named parameters.
+"""Reports kept as Spark SQL files with named parameters, which are written ``:name``.
 
-A report reads ``{trips}``: the trips with their cells, ``time_of_day``, calendar names and
-``week``. Parameters are written ``:name``. Any other brace in the file must be doubled.
+A report may read ``raw_trips``, the stored trips; ``grouped_trips``, the stored groups; and
+``trips``, the stored trips with their cells, ``time_of_day``, calendar names and ``week``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.operators.features import with_features
 
@@ -21,9 +22,12 @@ def bundled_reports() -> list[str]:
 
 
 def run_sql_report(
-    trips: DataFrame, report: str | Path, parameters: Mapping[str, str | float] | None = None
+    trips: DataFrame,
+    report: str | Path,
+    parameters: Mapping[str, str | float] | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a bundled report by its name, or any report by the path of its file.
+    """Run a bundled report by its name, or any report by the path of its file, as it is written.
 
     Text parameters are bound as strings and all others as doubles. They are never pasted into the
     SQL, so quotes in them are harmless. Parameters that the report doesn't use are ignored.
@@ -33,5 +37,25 @@ def run_sql_report(
         name: value if isinstance(value, str) else float(value)
         for name, value in (parameters or {}).items()
     }
-    text = file.read_text(encoding="utf-8")
-    return trips.sparkSession.sql(text, args=values, trips=with_features(trips))
+    tables = {"raw_trips": trips, "trips": with_features(trips)}
+    if groups is not None:
+        tables["grouped_trips"] = groups
+    with _views(trips.sparkSession, tables):
+        return trips.sparkSession.sql(file.read_text(encoding="utf-8"), args=values)
+
+
+@contextmanager
+def _views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Name tables while a statement is analysed, then give the session its own views back."""
+    catalog = spark.catalog
+    taken = [name for name in tables if catalog.tableExists(name)]
+    hidden = {name: spark.table(name) for name in taken if catalog.getTable(name).isTemporary}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name in tables:
+            catalog.dropTempView(name)
+        for name, rows in hidden.items():
+            rows.createTempView(name)

@@ -49,31 +49,39 @@ def misplaced(trips: DataFrame, radius_km: float = REGION_RADIUS_KM) -> DataFram
 
     ``axes_swapped`` marks those that exchanging latitude and longitude would bring home.
     """
-    origin = F.col("origin_coord")
-    swapped = point(origin["lat"], origin["lon"])
-    comes_home = swapped["lat"].between(-90, 90) & (
-        distance_km(swapped, F.col("centre")) <= radius_km
-    )
+    swapped = has_swapped_axes(F.col("origin_coord"), F.col("centre"), radius_km)
     return (
         with_region_centre(trips)
         .where(F.col("distance_km") > radius_km)
-        .select(*trips.columns, "distance_km", comes_home.alias("axes_swapped"))
+        .select(*trips.columns, "distance_km", swapped.alias("axes_swapped"))
     )
 
 
-def spelling_variants(trips: DataFrame) -> DataFrame:
-    """Every spelling of a region with the commonest spelling of its name, ``standard_region``.
+def swap_axes(location: Column) -> Column:
+    """A point with latitude and longitude exchanged."""
+    return point(location["lat"], location["lon"])
+
+
+def has_swapped_axes(location: Column, centre: Column, radius_km: float) -> Column:
+    """Whether a point is within ``radius_km`` of the centre only once its axes are exchanged."""
+    comes_home = distance_km(swap_axes(location), centre) <= radius_km
+    is_away = distance_km(location, centre) > radius_km
+    return is_away & location["lon"].between(-90, 90) & comes_home
+
+
+def spelling_variants(trips: DataFrame, column: str = "region") -> DataFrame:
+    """Every spelling in a column with the commonest one of its name, ``standard_<column>``.
 
     Spellings of one name differ only in case, Unicode form or spare spaces.
     """
     spellings = checkpoint(
-        trips.where(known("region"))
-        .groupBy("region")
+        trips.where(known(column))
+        .groupBy(column)
         .agg(F.count("*").alias("trip_count"))
-        .withColumn("name", _plain_name(F.col("region")))
+        .withColumn("name", _plain_name(F.col(column)))
     )
     names = spellings.groupBy("name").agg(
-        F.min_by("region", F.struct(-F.col("trip_count"), "region")).alias("standard_region"),
+        F.min_by(column, F.struct(-F.col("trip_count"), column)).alias(f"standard_{column}"),
         F.sum("trip_count").alias("name_trips"),
     )
     return spellings.join(names, "name").drop("name")

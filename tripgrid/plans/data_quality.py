@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgrid.jobs.standardising import standardise
 from tripgrid.operators import quality
-from tripgrid.operators.features import with_coordinates
+from tripgrid.operators.features import flatten, with_coordinates
 from tripgrid.plans import shared_sql as sql
+from tripgrid.scaling.workspace import new_work_folder
 from tripgrid.sources.datasets import raw_trips, trip_feed
 
 
@@ -70,3 +72,48 @@ SELECT region, origin_lon, origin_lat, datetime, datasource,
     abs(origin_lon) <= 90 AND {sql.km("origin_lat", "origin_lon", "lon", "lat")} <= 100
         AS axes_swapped
 FROM trips JOIN centres USING (region) WHERE {sql.HAS_ORIGIN} AND distance_km > 100"""
+
+
+def standardize_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every trip with standard spellings and repaired points, and read it back."""
+    trusted = standardise(raw_trips(spark, data_dir), new_work_folder(spark, "trusted"))
+    return flatten(trusted, "trip_date", "repairs")
+
+
+def _standard_spellings_sql(column: str) -> str:
+    variants = REGION_SPELLING_VARIANTS_SQL.replace("region", column)
+    return f"LEFT JOIN (SELECT {column}, standard_{column} FROM ({variants})) USING ({column})"
+
+
+def _real_point_sql(end: str) -> str:
+    return f"if(abs({end}_lon) + abs({end}_lat) > 0, [{end}_lon, {end}_lat], NULL) AS real_{end}"
+
+
+def _upright_point_sql(end: str) -> str:
+    x, y = f"real_{end}[1]", f"real_{end}[2]"
+    away, home = sql.km(x, y, "lon", "lat") + " > 100", sql.km(y, x, "lon", "lat") + " <= 100"
+    return f"if({away} AND abs({x}) <= 90 AND {home}, [{y}, {x}], [{x}, {y}]) AS {end}"
+
+
+STANDARDIZE_TRIP_TABLE_SQL = f"""
+WITH {sql.TRIPS},
+spelt AS (
+    SELECT *, {_real_point_sql("origin")}, {_real_point_sql("destination")}
+    FROM trips {_standard_spellings_sql("region")} {_standard_spellings_sql("datasource")}),
+centres AS (
+    SELECT standard_region, {sql.lower_median("real_origin[1]")} AS lon,
+        {sql.lower_median("real_origin[2]")} AS lat
+    FROM spelt WHERE real_origin IS NOT NULL GROUP BY ALL),
+upright AS (
+    SELECT *, {_upright_point_sql("origin")}, {_upright_point_sql("destination")}
+    FROM spelt LEFT JOIN centres USING (standard_region))
+SELECT standard_region AS region, origin[1] AS origin_lon, origin[2] AS origin_lat,
+    destination[1] AS destination_lon, destination[2] AS destination_lat, datetime,
+    standard_datasource AS datasource, trip_date,
+    nullif(concat_ws(',',
+        if(t.region <> standard_region, 'region', NULL),
+        if([t.origin_lon, t.origin_lat] IS DISTINCT FROM origin, 'origin', NULL),
+        if([t.destination_lon, t.destination_lat] IS DISTINCT FROM destination,
+            'destination', NULL),
+        if(t.datasource <> standard_datasource, 'datasource', NULL)), '') AS repairs
+FROM upright t"""

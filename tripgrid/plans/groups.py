@@ -4,13 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.jobs.group_merging import GroupTotals
 from tripgrid.jobs.reports import DEFAULTS, rebuild_groups
+from tripgrid.jobs.withdrawal import withdraw
 from tripgrid.operators import grouping
 from tripgrid.operators.cleaning import clean_records
 from tripgrid.plans import shared_sql as sql
 from tripgrid.scaling.workspace import new_work_folder
 from tripgrid.schema import GROUP_KEYS
 from tripgrid.sources.datasets import raw_trips, trip_feed
+from tripgrid.sources.grouped_table import GroupedTable
 from tripgrid.sources.table import Batch
+from tripgrid.sources.trip_table import TripTable
+
+
+def store_history(spark: SparkSession, data_dir: str) -> tuple[TripTable, GroupedTable]:
+    """Write the history and its groups to new tables."""
+    history = raw_trips(spark, data_dir)
+    trips = TripTable(spark, new_work_folder(spark, "trips"))
+    trips.replace(history)
+    rebuild_groups(history, grouped_target := new_work_folder(spark, "groups"))
+    return trips, GroupedTable(spark, grouped_target)
 
 
 def grouped_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +45,18 @@ def group_similar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 GROUP_SIMILAR_TRIPS_SQL = f"{GROUPED_TABLE_REPLACE_SQL} ORDER BY trip_count DESC, {sql.GROUP_KEYS}"
 
 
+def grouped_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all groups, and look up those of one region and datasource in the morning."""
+    rebuild_groups(raw_trips(spark, data_dir), target := new_work_folder(spark, "groups"))
+    return GroupedTable(spark, target).scan(DEFAULTS.region, "Morning", DEFAULTS.datasource)
+
+
+GROUPED_TABLE_SCAN_SQL = f"""
+SELECT * FROM ({GROUPED_TABLE_REPLACE_SQL})
+WHERE region = 'Prague' AND time_of_day = 'Morning'
+    AND 'cheap_mobile' IN split(datasources, ', ')"""
+
+
 def top_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest groups."""
     groups = grouping.similar_trip_groups(raw_trips(spark, data_dir))
@@ -93,3 +117,17 @@ SELECT {sql.GROUP_KEYS}, count(*) AS trip_count, {sql.DATASOURCES} AS datasource
     CASE count(batch_id) WHEN 0 THEN 'unchanged' WHEN count(*) THEN 'inserted'
          ELSE 'updated' END AS outcome
 FROM (FROM trips UNION ALL BY NAME FROM feed) GROUP BY ALL"""
+
+
+def withdraw_datasource(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history and its groups, delete one datasource, and say what each group lost."""
+    return withdraw(*store_history(spark, data_dir), DEFAULTS.datasource)
+
+
+WITHDRAW_DATASOURCE_SQL = f"""
+WITH {sql.TRIPS},
+judged AS (SELECT *, datasource IS DISTINCT FROM 'cheap_mobile' AS stays FROM trips)
+SELECT {sql.GROUP_KEYS}, count(*) FILTER (NOT stays) AS removed_trips,
+    count(*) FILTER (stays) AS stored_trips, nullif(count(*) FILTER (stays), 0) AS trip_count,
+    {sql.DATASOURCES} FILTER (stays) AS datasources
+FROM judged GROUP BY ALL"""

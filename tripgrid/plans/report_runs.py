@@ -104,3 +104,18 @@ WITH {sql.TRIPS}
 SELECT 'bbox' AS report, NULL AS region, * FROM ({weeks.cell_average_sql(reports.ANALYST_BOX)})
 UNION ALL SELECT 'region', 'Prague', * FROM ({_DEFAULT_REGION_AVERAGE})
 UNION ALL SELECT 'region', {_QUOTED_REGION}, * FROM ({weeks.region_average_sql(_QUOTED_REGION)})"""
+
+
+def stored_tables_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both tables, and count each datasource's trips that have similar ones by a SQL file."""
+    trips, grouped = groups.store_history(spark, data_dir)
+    parameters = {"min_trips": 2}
+    return run_sql_report(trips.scan(), "similar_trips_by_datasource", parameters, grouped.scan())
+
+
+STORED_TABLES_SQL_REPORT_SQL = f"""
+WITH {sql.TRIPS},
+sized AS (SELECT *, count(*) OVER (PARTITION BY {sql.GROUP_KEYS}) AS group_size FROM trips)
+SELECT region, datasource, count(*) AS trip_count,
+    count(*) FILTER (group_size >= 2) AS similar_trips, max(group_size) AS largest_group
+FROM sized GROUP BY ALL"""

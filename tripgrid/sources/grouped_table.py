@@ -1,7 +1,9 @@
 """The stored table of similar-trip groups that the reporting run rebuilds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripgrid.functions.names import lists_name
 from tripgrid.schema import CELLS, GROUPED_SCHEMA
 from tripgrid.sources.table import Table
 
@@ -13,6 +15,22 @@ class GroupedTable(Table):
         cluster_by = ("region", "time_of_day", "datasources")
         super().__init__(spark, path, GROUPED_SCHEMA, cluster_by=cluster_by)
 
+    def scan(
+        self,
+        region: str | None = None,
+        time_of_day: str | None = None,
+        datasource: str | None = None,
+    ) -> DataFrame:
+        """The stored groups that pass all given filters. A null value passes no filter."""
+        groups = self.require().read()
+        if region is not None:
+            groups = groups.where(F.col("region") == region)
+        if time_of_day is not None:
+            groups = groups.where(F.col("time_of_day") == time_of_day)
+        if datasource is not None:
+            groups = groups.where(lists_name(F.col("datasources"), datasource))
+        return groups
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # The cells make the sort key unique, so that a hot region is cut into several ranges.
         order = [*self.cluster_by, *CELLS]
