@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tests import brute_force
 from tests.builders import frame, trips_of
 from tests.comparing import assert_same_rows, rows_of
+from tripgrid.graph import chunks
 from tripgrid.graph.chunks import both_ways
 from tripgrid.graph.communities import find_communities
 from tripgrid.graph.components import with_component
@@ -16,6 +18,7 @@ from tripgrid.graph.matching import greedy_matching
 from tripgrid.graph.pagerank import pagerank
 from tripgrid.graph.paths import shortest_paths
 from tripgrid.plans import geography
+from tripgrid.scaling.settings import overriding
 from tripgrid.sources.datasets import raw_trips
 
 
@@ -76,11 +79,21 @@ def test_matching_equals_the_sequential_one_also_on_a_chain_of_ties(spark, any_s
     edges = (tuple(sorted(edge)) for edge in random_edges(random, range(300), 900))
     costs = {edge: random.randrange(5) for edge in edges}
     costs |= dict.fromkeys(pairwise(range(299, 700)), 9)
-    found = greedy_matching(both_ways(edges_frame(spark, costs, "cost long")))
+    with patch.object(chunks, "EDGES_PER_CHUNK", 300):
+        found = greedy_matching(both_ways(edges_frame(spark, costs, "cost long")))
     expected = brute_force.greedy_matching((cost, *edge) for edge, cost in costs.items())
     assert_same_rows(found, expected)
 
 
+def test_matching_cuts_its_chunks_between_nodes(spark):
+    random = Random(7)
+    costs = {tuple(sorted(edge)): 0 for edge in random_edges(random, range(60), 300)}
+    small_batches = overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"})
+    with small_batches, patch.object(chunks, "EDGES_PER_CHUNK", 150):
+        found = greedy_matching(both_ways(edges_frame(spark, costs, "cost long")))
+    assert_same_rows(found, brute_force.greedy_matching((0, *edge) for edge in costs))
+
+
 def test_communities_follow_the_edges_and_not_a_poor_known_division(spark, any_scale):
     cliques = [range(start, start + 6) for start in (0, 10, 20, 30)]
     weights = {(a, b): 5 for nodes in cliques for a in nodes for b in nodes if a < b} | {(5, 10): 1}

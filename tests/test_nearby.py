@@ -3,7 +3,9 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,8 +16,9 @@ from tests import brute_force
 from tests.builders import MONDAY_NOON, Trip, frame, later, north_of, trips_frame, trips_of
 from tests.comparing import assert_same_rows, rows_of
 from tripgrid.functions.geo import KM_PER_DEGREE
-from tripgrid.nearby import similarity
-from tripgrid.nearby.crowds import bundled_pairs
+from tripgrid.nearby import nearest, similarity, simultaneous
+from tripgrid.nearby.boxes import Spots, near_blocks
+from tripgrid.nearby.crowds import Crowd
 from tripgrid.nearby.nearest import with_nearest_route
 from tripgrid.nearby.pooling import pool_pairs
 from tripgrid.nearby.search import search
@@ -98,6 +101,18 @@ def test_shared_trips(spark, any_scale, awkward_trips):
     assert_same_rows(similarity.shared_trips(trips_frame(spark, awkward_trips)), expected)
 
 
+def test_halving_covers_each_near_pair_exactly_once():
+    random = np.random.default_rng(3)
+    spread = np.repeat([0.002, 0.6], 450)
+    spots = Spots(random.normal(size=(6, 900)) * spread, random.integers(2_000_000_000, size=900))
+    covered = np.zeros((900, 900), int)
+    for some, others, near in near_blocks(spots, spots, SIMILAR):
+        covered[np.ix_(some, others)] += 1 if near is None else near
+    steps = (spots.places[:, :, None] - spots.places[:, None]).reshape(2, 3, 900, 900)
+    in_time = np.abs(spots.micros[:, None] - spots.micros) <= SIMILAR.micros
+    assert (covered == (np.linalg.norm(steps, axis=1).max(axis=0) <= 0.5) & in_time).all()
+
+
 def test_the_limits_are_inclusive(spark):
     home = Trip().origin
     trips = [
@@ -111,12 +126,24 @@ def test_the_limits_are_inclusive(spark):
     assert counts == {"centre": 1, "in": 1, "late": 0, "far": 0}
 
 
+def rows_listed(trips) -> np.ndarray:
+    """The rows that it takes to count the neighbours of a crowd, and to connect it."""
+    pairs, crowd = search(as_spots(distinct_trips(trips)), SIMILAR)
+    bundled = Crowd(crowd, SIMILAR)
+    return pairs.count() + np.array([bundled.partial_counts().count(), bundled.links().count()])
+
+
+def test_doubling_a_wide_crowd_does_not_quadruple_its_rows(spark):
+    crowds = (cloud(Random(9), size, PLACES[0], 500, 1800) for size in (10_000, 20_000))
+    small, large = (rows_listed(trips_frame(spark, crowd)) for crowd in crowds)
+    assert (large < 3 * small).all()
+    assert (large < 100 * 20_000).all()
+
+
 def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     size = 20_000
     trips = trips_frame(spark, cloud(Random(9), size, PLACES[0], 5, 600))
-    found = search(as_spots(distinct_trips(trips)), SIMILAR)
-    listed = found.pairs.count() + bundled_pairs(found.crowd, SIMILAR).pairs.count()
-    assert listed < 20 * size
+    assert (rows_listed(trips) < 20 * size).all()
     counts = similarity.with_neighbour_count(trips).groupBy("neighbour_count").count()
     assert rows_of(counts) == [(size - 1, size)]
 
@@ -145,6 +172,28 @@ def test_pool_pairs(spark, any_scale, awkward_trips):
     assert_same_rows(pool_pairs(numbered_frame(spark, trips), ["number"]), pooled(trips))
 
 
+def test_a_partly_near_crowd_of_one_instant_is_served_by_many_tasks(spark, at_scale):
+    trips = cloud(Random(14), 1500, PLACES[0], 500, 0)
+    with patch.object(simultaneous, "written_copy", wraps=simultaneous.written_copy) as passes:
+        pairs = pool_pairs(numbered_frame(spark, trips), ["number"])
+    assert_same_rows(pairs, pooled(trips))
+    served = passes.call_args_list[0].args[0].groupBy(F.spark_partition_id()).count()
+    per_task = [count for _, count in rows_of(served)]
+    assert len(per_task) >= 4
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_runs_of_any_length_are_paired_off_at_once(spark):
+    home, trips = Trip().origin, []
+    for hour, (waiting, copies) in enumerate(product([0, 1], range(52, 60))):
+        trip = Trip(time=later(hours=hour))
+        beyond = trip._replace(origin=north_of(home, 800))
+        trips += [trip._replace(origin=north_of(home, 400))] * waiting + [trip] * copies + [beyond]
+    riders = numbered_frame(spark, trips).withColumnRenamed("number", "id")
+    found = simultaneous.pair_simultaneous(riders, SIMILAR)
+    assert_same_rows(found.select("smaller", "greater", "cost"), pooled(trips))
+
+
 def test_a_flood_of_copies_serves_waiting_riders_and_then_pairs_in_twos(spark):
     home, size = Trip().origin, 150_001
     waiting = [Trip(origin=north_of(home, metres)) for metres in (400, -400)]
@@ -168,19 +217,38 @@ def test_ride_pool_pairs_of_the_feed(spark, request, dataset):
 
 
 def check_matches(found: list[tuple], stored: list[Trip]) -> None:
-    """Check rows of a route's four coordinates, those of its match, and the gap."""
+    """Every route within reach of a stored one has the nearest as its match, with the true gap."""
     known = {(*trip.origin, *trip.destination) for trip in brute_force.located(stored)}
     routes = np.array(list(known)).reshape(-1, 2, 2)
     for row in found:
         route, match, gap = np.reshape(row[:4], (2, 2)), row[4:8], row[8]
         best = brute_force.km(routes, route).sum(axis=1).min()
         if gap is None:
-            assert best > 0.94
+            assert best > 1
             assert set(match) == {None}
         else:
             assert match in known
             assert gap == pytest.approx(brute_force.km(np.reshape(match, (2, 2)), route).sum())
-            assert gap <= min(1, 1.2 * best + 0.02)
+            assert gap == pytest.approx(best, abs=1e-8)
+            assert gap <= 1
+
+
+def matches_of(spark, new: list[Trip], stored: list[Trip]) -> list[tuple]:
+    matched = with_nearest_route(trips_frame(spark, new), trips_frame(spark, stored))
+    ends = ("origin_coord.*", "destination_coord.*")
+    return rows_of(matched.select(*ends, *(f"match.{end}" for end in ends), "gap_km"))
+
+
+def test_a_distant_crowd_changes_no_match_and_is_searched_exactly_itself(spark):
+    random, home = Random(15), Trip().origin
+    stored = [Trip(origin=north_of(home, -metres)) for metres in range(999, 1030)]
+    (alone,) = matches_of(spark, [Trip()], stored)
+    assert alone[-1] == pytest.approx(0.999)
+    stored += cloud(random, 5000, (-70.0, -30.0), 400, 0)
+    with patch.object(nearest, "_CROWDS_PER_SHARD", 1):
+        found = matches_of(spark, [Trip(), *cloud(random, 1500, (-70.0, -30.0), 900, 0)], stored)
+    assert alone in found
+    check_matches(found, stored)
 
 
 def test_nearest_routes_in_sparse_and_dense_places(spark, any_scale, awkward_trips):
@@ -188,9 +256,7 @@ def test_nearest_routes_in_sparse_and_dense_places(spark, any_scale, awkward_tri
     stored = [*awkward_trips, *cloud(random, 3000, PLACES[0], 25, 0)]
     clouds = (cloud(random, 30, place, metres, 0) for place in PLACES for metres in (30, 1500))
     new = [trip for trips in clouds for trip in trips]
-    matched = with_nearest_route(trips_frame(spark, new * 2), trips_frame(spark, stored))
-    ends = ("origin_coord.*", "destination_coord.*")
-    found = rows_of(matched.select(*ends, *(f"match.{end}" for end in ends), "gap_km"))
+    found = matches_of(spark, new * 2, stored)
     assert len(found) == 2 * len(new)
     check_matches(found, stored)
 

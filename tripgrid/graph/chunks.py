@@ -5,13 +5,15 @@ edges. Letting each task follow the chains within its own chunk first leaves onl
 chunk to chunk to be paid for with a shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.scaling.partitioning import shuffle_partitions
+
 EDGES_PER_CHUNK = 2_000_000
 
 Arrays = dict[str, np.ndarray]
@@ -19,25 +21,47 @@ Arrays = dict[str, np.ndarray]
 
 def map_edge_chunks(edges: DataFrame, solve: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
     """Apply ``solve`` to chunks of edges with similar ``source`` ids. Any cut must be valid."""
+    # A task that runs again after a lost executor must cut the same chunks, hence the full sort.
+    ranged = edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
+    return _map_chunks(ranged, solve, schema, whole_nodes=False)
+
 
+def map_node_chunks(
+    edges: DataFrame,
+    edge_count: int,
+    locality: Sequence[str],
+    solve: Callable[[Arrays], Arrays],
+    schema: str,
+) -> DataFrame:
+    """Apply ``solve`` to few, full chunks with all edges of sources of a similar ``locality``."""
+    order = [*locality, "source"]
+    tasks = min(shuffle_partitions(edges), edge_count // EDGES_PER_CHUNK + 1)
+    ranged = edges.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop(*locality)
+    return _map_chunks(ranged, solve, schema, whole_nodes=True)
+
+
+def _map_chunks(
+    edges: DataFrame, solve: Callable[[Arrays], Arrays], schema: str, whole_nodes: bool
+) -> DataFrame:
     def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in filter(len, _chunks(batches, whole_nodes)):
             columns = {name: chunk[name].to_numpy() for name in chunk.column_names}
             yield pa.RecordBatch.from_pydict(solve(columns))
 
-    # A task that runs again after a lost executor must cut the same chunks, hence the full sort.
-    ranged = edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
-    return ranged.mapInArrow(solve_partition, schema)
+    return edges.mapInArrow(solve_partition, schema)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _chunks(batches: Iterator[pa.RecordBatch], whole_nodes: bool) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
         if rows >= EDGES_PER_CHUNK:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
+            chunk = pa.Table.from_batches(held)
+            sources = chunk["source"].to_numpy()
+            cut = int((sources == sources[-1]).argmax()) if whole_nodes else rows
+            yield chunk[:cut]
+            held, rows = chunk[cut:].to_batches(), rows - cut
     if rows:
         yield pa.Table.from_batches(held)
 

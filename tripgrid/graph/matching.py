@@ -1,16 +1,21 @@
-"""Greedy matching in parallel, with the result of taking all edges one after another."""
+"""Greedy matching in parallel, with the result of taking all edges one after another.
 
-from collections.abc import Iterable, Iterator, Sequence
+An edge that is the first choice of both its ends is certainly taken. Taking such edges again and
+again, in any order, ends in the same matching as going through the edges by rank.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
-from itertools import groupby
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.scaling.sweeps import sweep_partitions
+from tripgrid.graph.chunks import Arrays, map_node_chunks, number_nodes
+from tripgrid.scaling.ragged import ranges, run_offsets
 from tripgrid.scaling.workspace import checkpoint, checkpoint_and_count
 
-_EDGE = ("cost", "smaller", "greater")
+_PAIR_SCHEMA = "cost long, smaller long, greater long"
 
 
 def greedy_matching(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
@@ -19,22 +24,17 @@ def greedy_matching(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame
     ``edges`` lists each edge in both directions, with an integer cost. The ``locality`` columns
     describe the ``source`` node; the better they keep neighbours together, the fewer passes.
 
-    Each task goes through the edges of its own nodes in order. A node votes for the first edge
-    that is not certainly lost, and an edge with both votes is certainly taken. Edges between nodes
-    that are still free go into the next pass.
+    An aggregate finds the mutual first choices, which settles most nodes. Tasks then follow the
+    chains that remain among their own nodes, and the two steps alternate until no edge is left.
     """
-    ends = {"smaller": F.least("source", "target"), "greater": F.greatest("source", "target")}
     edges, remaining = checkpoint_and_count(edges)
-    taken = [edges.withColumns(ends).select(*_EDGE).limit(0)]
-    while remaining:
-        in_turn = (
-            edges.repartitionByRange(*locality, "source")
-            .withColumns(ends)
-            .select(*_EDGE, "source")
-            .sortWithinPartitions(*_EDGE)
-        )
-        votes = sweep_partitions(in_turn, _vote, _EDGE).groupBy(*_EDGE).count()
-        taken.append(checkpoint(votes.where(F.col("count") == 2).drop("count")))
+    taken = []
+    while remaining or not taken:
+        if len(taken) % 2:
+            pairs = map_node_chunks(edges, remaining, locality, _match_chunk, _PAIR_SCHEMA)
+        else:
+            pairs = _mutual_first_choices(edges)
+        taken.append(checkpoint(pairs))
         edges, remaining = checkpoint_and_count(
             without_matched(without_matched(edges, taken[-1], "source"), taken[-1], "target")
         )
@@ -47,11 +47,43 @@ def without_matched(rows: DataFrame, pairs: DataFrame, node: str) -> DataFrame:
     return rows.join(matched, node, "anti")
 
 
-def _vote(half_edges: Iterable[tuple]) -> Iterator[tuple]:
-    matched, undecided = set(), set()
-    for edge, halves in groupby(half_edges, key=lambda half: half[:3]):
-        ends = edge[1:]
-        if matched.isdisjoint(ends):
-            votes = [edge for *_, node in halves if node not in undecided]
-            (matched if len(votes) == 2 else undecided).update(ends)
-            yield from votes
+def certain_edges(sources: np.ndarray, targets: np.ndarray, node_count: int) -> np.ndarray:
+    """Which edges are certainly taken, of edges that are sorted by source and then by its liking.
+
+    A node that is a source must have all its edges there. Each pair is given from its smaller end.
+    """
+    offsets = np.searchsorted(sources, np.arange(node_count + 1))
+    free, choice = np.ones(node_count, bool), np.full(node_count, -1)
+
+    def open_edges(nodes: np.ndarray) -> np.ndarray:
+        edges = ranges(offsets[nodes], offsets[nodes + 1] - offsets[nodes])
+        return edges[free[targets[edges]]]
+
+    choosing = np.arange(node_count)
+    while len(choosing):
+        edges = open_edges(choosing)
+        firsts = edges[run_offsets(sources[edges])[:-1]]
+        choice[sources[firsts]] = targets[firsts]
+        mutual = firsts[choice[targets[firsts]] == sources[firsts]]
+        matched = np.union1d(sources[mutual], targets[mutual])
+        free[matched] = False
+        lost = open_edges(matched)
+        choosing = targets[lost[choice[targets[lost]] == sources[lost]]]
+    return ~free[sources] & (choice[sources] == targets) & (sources < targets)
+
+
+def _mutual_first_choices(edges: DataFrame) -> DataFrame:
+    choices = edges.groupBy("source").agg(F.min(F.struct("cost", "target")).alias("first"))
+    ends = "source", "first.target"
+    votes = choices.groupBy(
+        "first.cost", F.least(*ends).alias("smaller"), F.greatest(*ends).alias("greater")
+    ).count()
+    return votes.where(F.col("count") == 2).drop("count")
+
+
+def _match_chunk(chunk: Arrays) -> Arrays:
+    nodes, sources, targets = number_nodes(chunk)
+    order = np.lexsort((targets, chunk["cost"], sources))
+    taken = order[certain_edges(sources[order], targets[order], len(nodes))]
+    columns = {"cost": "cost", "smaller": "source", "greater": "target"}
+    return {name: chunk[column][taken] for name, column in columns.items()}

@@ -1,85 +1,134 @@
-"""Near pairs within a crowd, without listing them one by one.
+"""Counting and connecting the near trips of a crowd, without listing their pairs.
 
-A crowd is cut into bundles of trips that are all near each other. The boxes around two bundles
-mostly show that all of their pairs are near, or none. Trips are compared one by one only where the
-boxes leave it open, so results are exact.
+A crowd is cut into bundles of neighbouring spots. The boxes around two bundles often show that all
+of their pairs are near, or none. Otherwise a task compares the two, and returns at most one sum or
+one link per spot. Results are exact.
 """
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.nearby.spots import AXES, OTHER, PAIR, SPACE_AXES, SPOT, Nearness
+from tripgrid.graph.components import join_roots
+from tripgrid.nearby.boxes import Spots, near_blocks
+from tripgrid.nearby.spots import AXES, SPACE_AXES, Nearness
 from tripgrid.scaling.joins import sharded_join
 from tripgrid.scaling.ordering import with_position
 from tripgrid.scaling.workspace import checkpoint
 
 MAX_BUNDLE_SIZE = 4096
 
+# A tile of n spots has bundles of this many times sqrt(n), so fewer than n pairs of bundles.
+_BUNDLE_FACTOR = 8
 
-class BundledPairs(NamedTuple):
-    """Near pairs in which either side may stand in for a whole bundle.
-
-    A stand-in has its bundle's total ``weight``, and the bundle's negative number as its ``id``.
-    ``members`` has the ``id`` of each spot of each ``bundle``.
-    """
-
-    pairs: DataFrame
-    members: DataFrame
-
-
-def bundled_pairs(crowd: DataFrame, nearness: Nearness) -> BundledPairs:
-    """Cover each near pair of a ``Search.crowd`` exactly once."""
-    bundles = checkpoint(_bundles(crowd, nearness))
-    visitors = bundles.withColumn("salt", F.col("bundle"))
-    renamed = {name: f"other_{name}" for name in bundles.drop("tile", "tile_size").columns}
-    at_home = visitors.where("is_home").withColumnsRenamed(renamed)
-    above = {axis: F.col(f"low_{axis}") - F.col(f"other_high_{axis}") for axis in AXES}
-    below = {axis: F.col(f"other_low_{axis}") - F.col(f"high_{axis}") for axis in AXES}
-    some_near = nearness.allows({x: F.greatest(above[x], below[x], F.lit(0)) for x in AXES})
-    all_near = nearness.allows({x: F.least(above[x], below[x]) for x in AXES})
-
-    def spots(side: str) -> Column:
-        stand_in, members = F.col(f"{side}stand_in"), F.col(f"{side}members")
-        return F.inline(F.when(F.col("all_near"), stand_in).otherwise(members))
-
-    pairs = (
-        sharded_join(visitors, at_home, key="tile", size="tile_size", salt="salt")
-        .where(some_near)
-        .withColumn("all_near", all_near)
-        .select("all_near", "other_stand_in", "other_members", spots(""))
-        .select(*SPOT, spots("other_").alias(*OTHER))
-        .where(nearness.holds())
-        .select(*PAIR)
-    )
-    return BundledPairs(pairs, bundles.select(F.inline("members")).select("bundle", "id"))
+
+class Crowd:
+    """The bundles of a ``Search.crowd``. Each has one ``label`` and a negative number as its id."""
+
+    def __init__(self, crowd: DataFrame, nearness: Nearness):
+        self._nearness = nearness
+        self._bundles = checkpoint(_bundles(crowd, nearness))
+
+    def partial_counts(self, only: Column | bool = True) -> DataFrame:
+        """Rows of a spot's ``id``, a ``label`` and ``trips_nearby``, which have yet to be added up.
+
+        ``only`` restricts the pairs by their ``label`` and ``other_label``.
+        """
+        whole, partly = self._meetings(only)
+        totals = whole.groupBy("bundle", "other_label").agg(F.sum("other_weight").alias("trips"))
+        shared = self._to_members(totals).select("id", "other_label", "trips")
+        label_type = self._bundles.schema["label"].dataType.simpleString()
+        own = self._compare(partly, _count_near, f"id long, label {label_type}, trips_nearby long")
+        return own.union(shared)
+
+    def links(self) -> DataFrame:
+        """Edges between spots and bundles that connect exactly the spots that near pairs do."""
+        whole, partly = self._meetings()
+        joined = checkpoint(whole.select("bundle", "other_bundle"))
+        tied = joined.select(F.explode(F.array(*joined.columns)).alias("bundle")).distinct()
+        own = self._compare(partly, _connect_near, "source long, target long")
+        return own.union(joined).union(self._to_members(tied))
+
+    def _meetings(self, only: Column | bool = True) -> tuple[DataFrame, DataFrame]:
+        """The pairs of bundles in which all spots are near, and those in which some may be."""
+        visitors = self._bundles.withColumn("salt", F.col("bundle"))
+        names = self._bundles.drop("tile", "tile_size").columns
+        at_home = visitors.where("is_home").withColumnsRenamed({x: f"other_{x}" for x in names})
+        above = {axis: F.col(f"low_{axis}") - F.col(f"other_high_{axis}") for axis in AXES}
+        below = {axis: F.col(f"other_low_{axis}") - F.col(f"high_{axis}") for axis in AXES}
+        allows = self._nearness.allows
+        some_near = allows({axis: F.greatest(above[axis], below[axis], F.lit(0)) for axis in AXES})
+        all_near = allows({axis: F.least(above[axis], below[axis]) for axis in AXES})
+        met = sharded_join(visitors, at_home, key="tile", size="tile_size", salt="salt")
+        return met.where(all_near & only), met.where(some_near & ~all_near & only)
+
+    def _to_members(self, rows: DataFrame) -> DataFrame:
+        members = self._bundles.select("bundle", F.col("members.id").alias("ids"))
+        return rows.join(members, "bundle").withColumn("id", F.explode("ids")).drop("ids")
+
+    def _compare(self, meetings: DataFrame, compare: Callable[..., dict], schema: str) -> DataFrame:
+        with_limits = partial(compare, self._nearness)
+
+        def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for visitors, hosts, label in zip(*batch.columns):
+                    yield pa.record_batch(with_limits(visitors.values, hosts.values, label))
+
+        sides = meetings.select("members", "other_members", "other_label")
+        return sides.mapInArrow(compare_batches, schema)
 
 
 def _bundles(crowd: DataFrame, nearness: Nearness) -> DataFrame:
-    """Cut each patch of mutually near spots, in order of time, into bundles of bounded size."""
+    """Order each tile's spots by patch and time, and cut them into bundles of bounded size."""
     patch = F.struct(
-        *(F.floor(F.col(axis) / (nearness.chord_km / 2)) for axis in SPACE_AXES),
         F.col("micros") - F.pmod("micros", nearness.micros + 1),
+        *(F.floor(F.col(axis) / (nearness.chord_km / 2)) for axis in SPACE_AXES),
     )
-    kind = ["tile", "is_home", "patch", "label"]
-    ordered = with_position(crowd.withColumn("patch", patch), "position", [*kind, "micros", "id"])
-    # With sqrt(n) spots per bundle, a tile of n spots in one place has only n pairs of bundles.
-    size = F.least(F.ceil(F.sqrt("tile_size")), F.lit(MAX_BUNDLE_SIZE))
+    kind = ["tile", "is_home", "label"]
+    ordered = with_position(crowd, "position", [*kind, patch, "micros", "id"])
+    size = F.least(F.ceil(_BUNDLE_FACTOR * F.sqrt("tile_size")), F.lit(MAX_BUNDLE_SIZE))
     piece = F.floor(F.col("position") / size).alias("piece")
     grouped = ordered.groupBy(*kind, "tile_size", piece).agg(
         (-1 - F.min("position")).alias("bundle"),
-        F.collect_list(F.struct(*SPOT)).alias("members"),
+        F.collect_list(F.struct("id", "weight", *AXES)).alias("members"),
         F.sum("weight").alias("weight"),
         *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
-    members = F.transform("members", lambda member: member.withField("bundle", F.col("bundle")))
-    stand_in = (
-        F.col("members")[0].withField("id", F.col("bundle")).withField("weight", F.col("weight"))
-    )
-    return (
-        grouped.withColumn("members", members)
-        .withColumn("stand_in", F.array(stand_in))
-        .drop("patch", "label", "piece", "weight")
-    )
+    return grouped.drop("piece")
+
+
+def _spots(members: pa.StructArray) -> Spots:
+    places = np.stack([members.field(axis).to_numpy() for axis in SPACE_AXES])
+    return Spots(places, members.field("micros").to_numpy())
+
+
+def _count_near(
+    nearness: Nearness, visitors: pa.StructArray, hosts: pa.StructArray, label: pa.Scalar
+) -> dict:
+    weights, totals = hosts.field("weight").to_numpy(), np.zeros(len(visitors), np.int64)
+    for some, others, near in near_blocks(_spots(visitors), _spots(hosts), nearness):
+        totals[some] += weights[others].sum() if near is None else near @ weights[others]
+    ids = visitors.field("id").filter(totals > 0)
+    return {"id": ids, "label": pa.repeat(label, len(ids)), "trips_nearby": totals[totals > 0]}
+
+
+def _connect_near(
+    nearness: Nearness, visitors: pa.StructArray, hosts: pa.StructArray, _: pa.Scalar
+) -> dict:
+    ids = np.concatenate([visitors.field("id"), hosts.field("id")])
+    roots = np.arange(len(ids))
+    for some, others, near in near_blocks(_spots(visitors), _spots(hosts), nearness):
+        others = others + len(visitors)
+        if near is None:
+            everyone = np.concatenate([some, others])
+            roots = join_roots(roots, everyone[1:], everyone[:-1])
+        else:
+            rows, columns = np.nonzero(near & (roots[some, None] != roots[others]))
+            roots = join_roots(roots, some[rows], others[columns])
+    linked = ids != ids[roots]
+    return {"source": ids[linked], "target": ids[roots[linked]]}

@@ -1,127 +1,145 @@
-"""The most similar stored route for each new trip.
+"""The most similar stored route for each new trip, exactly.
 
 The gap between two routes is the distance between their origins plus that between their
-destinations. Time plays no part, so a long history is dense. Where it is, trips first look within a
-shorter gap, and only those that find nothing go on to the longer one.
+destinations. Quiet tiles are settled by a join, and crowded ones are cut into shards that tasks
+search by their bounding boxes. Where a tile would need many shards on both sides, its trips first
+look within a shorter gap, and only those that find nothing go on to the longer one.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.geo import KM_PER_DEGREE, distance_km, point
+from tripgrid.functions.geo import distance_km, point
 from tripgrid.functions.predicates import all_of
+from tripgrid.nearby.boxes import nearest_places
 from tripgrid.nearby.grid import SearchGrid
 from tripgrid.nearby.search import crowd_size
 from tripgrid.nearby.spots import END_AXES, SPACE_AXES, place_in_space
+from tripgrid.operators.features import with_coordinates
 from tripgrid.operators.filters import located
-from tripgrid.scaling.joins import Lookup, broadcast_if_small, sharded_join
+from tripgrid.scaling.groups import map_groups
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.workspace import checkpoint
+from tripgrid.schema import COORDINATES, ENDS
 
+MAX_GAP_KM = 1.0
 
-class _Step(NamedTuple):
-    max_gap_km: float
-    square_km: float
-
-
-# After the shorter steps have failed, one route per pair of squares is enough for a step. That
-# lengthens a gap by at most 2 * sqrt(2) squares, which is less than 20 metres plus a fifth of the
-# smallest gap that is still possible.
-_FINEST_SQUARE_KM = 0.005
-_STEPS = (
-    _Step(1.0, 0.020),
-    _Step(0.4, 0.015),
-    _Step(0.16, 0.010),
-    _Step(0.064, _FINEST_SQUARE_KM),
-    _Step(0.025, _FINEST_SQUARE_KM),
-)
-# Only the best candidate is kept, so a tile can take this many times the usual crowd size.
-_CROWDS_PER_TILE = 16
+_GAP_RATIO, _SHORTEST_GAP_KM = 4, 1e-6
+# In crowd sizes: the most routes of a tile that are joined, and those of a shard.
+_CROWDS_PER_TILE, _CROWDS_PER_SHARD = 4, 128
 _ROUTE = ["origin_coord", "destination_coord"]
+_OFFER = [*_ROUTE, *COORDINATES, "gap"]
 
 
-def with_nearest_route(trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trips with both endpoints, plus a stored route as ``match`` and its true ``gap_km``.
+def with_nearest_route(
+    trips: DataFrame, stored: DataFrame, max_gap_km: float = MAX_GAP_KM
+) -> DataFrame:
+    """The trips with both endpoints, plus the nearest stored route as ``match`` and its ``gap_km``.
 
-    The gap is at most 1 km, and at most 1.2 times the smallest one plus 20 metres. Both columns
-    are null if no route is that close; one within 60 metres of the limit may be passed over.
+    Both are null only if no route is within ``max_gap_km``. Ties go to any of the routes.
     """
     trips, space = checkpoint(located(trips)), place_in_space()
-    wanted = checkpoint(trips.select(*_ROUTE).distinct().withColumns(space))
-    routes = checkpoint(_thin_out(located(stored), _FINEST_SQUARE_KM).withColumns(space))
+    wanted, routes = (
+        checkpoint(rows.select(*_ROUTE).distinct().withColumns(space))
+        for rows in (trips, located(stored))
+    )
     gap = sum(distance_km(F.col(end), F.col("match")[end]) for end in _ROUTE)
-    matches = _search(wanted, routes, _STEPS).withColumn("gap_km", gap)
-    close_enough = matches.where(F.col("gap_km") <= _STEPS[0].max_gap_km)
-    return trips.join(broadcast_if_small(close_enough), _ROUTE, "left")
+    matches = _search(wanted, routes, max_gap_km).withColumn("gap_km", gap)
+    return Lookup.of(matches.where(F.col("gap_km") <= max_gap_km)).join_to(trips, _ROUTE, "left")
 
 
-def _search(wanted: DataFrame, routes: DataFrame, steps: Sequence[_Step]) -> DataFrame:
-    """The ``match`` of each wanted route that has one within the gap of the first step."""
-    if not steps:
-        return _in_same_squares(wanted, routes)
-    step, *shorter_steps = steps
-    grid = SearchGrid(step.max_gap_km, scale=4)
+def _search(wanted: DataFrame, routes: DataFrame, max_gap: float) -> DataFrame:
+    """The ``match`` of each wanted route that has one within the gap."""
+    grid = SearchGrid(max_gap, scale=4)
     visits, offers = grid.visits(wanted), grid.homes(routes)
     crowded = _crowded_tiles(visits, offers)
-    if crowded.row_count == 0:
-        return _best_offers(visits, offers, crowded, step.max_gap_km)
-    in_crowd = visits.join(crowded.join_side, "tile", "semi").select(*wanted.columns).distinct()
-    closer = checkpoint(_search(checkpoint(in_crowd), routes, shorter_steps))
+    packed = crowded.rows.where(F.least("visitor_shards", "offer_shards") > 1)
+    if max_gap < _SHORTEST_GAP_KM or not crowded.row_count or packed.isEmpty():
+        return _best_offers(visits, offers, crowded, max_gap)
+    in_crowd = visits.join(crowded.hinted(packed), "tile", "semi").select(*wanted.columns)
+    closer = checkpoint(_search(checkpoint(in_crowd.distinct()), routes, max_gap / _GAP_RATIO))
     visits = grid.visits(checkpoint(wanted.join(closer, _ROUTE, "anti")))
-    offers = grid.homes(_thin_out(routes, step.square_km).withColumns(place_in_space()))
-    return closer.union(_best_offers(visits, offers, crowded, step.max_gap_km))
-
-
-def _squares(width_km: float) -> Column:
-    coordinates = (F.col(f"{end}.{axis}") for end in _ROUTE for axis in ("lon", "lat"))
-    return F.array(*(F.floor(x * (KM_PER_DEGREE / width_km)) for x in coordinates)).alias("squares")
-
-
-def _thin_out(routes: DataFrame, square_km: float) -> DataFrame:
-    kept = F.min(F.struct(*_ROUTE)).alias("kept")
-    return routes.groupBy(_squares(square_km)).agg(kept).select("kept.*")
+    return closer.union(_best_offers(visits, offers, _crowded_tiles(visits, offers), max_gap))
 
 
-def _in_same_squares(wanted: DataFrame, routes: DataFrame) -> DataFrame:
-    squares = _squares(_FINEST_SQUARE_KM)
-    offers = routes.select(squares, F.struct(*_ROUTE).alias("match"))
-    return wanted.select(squares, *_ROUTE).join(offers, "squares").drop("squares")
+def _crowded_tiles(visits: DataFrame, offers: DataFrame) -> Lookup:
+    crowd = crowd_size(visits.sparkSession)
 
+    def shards(side: Column) -> Column:
+        return F.ceil(F.count_if(side) / (_CROWDS_PER_SHARD * crowd))
 
-def _crowded_tiles(visits: DataFrame, offers: DataFrame) -> Lookup:
-    size, limit = F.col("tile_size"), _CROWDS_PER_TILE * crowd_size(visits.sparkSession)
     return Lookup.of(
-        visits.select("tile", F.lit(True).alias("visiting"))
-        .union(offers.select("tile", F.lit(False)))
+        _both_sides(visits, offers)
         .groupBy("tile")
-        .agg(F.count("*").alias("tile_size"), F.count_if("visiting").alias("visitors"))
-        .where((size > limit) & F.col("visitors").between(1, size - 1))
-        .drop("visitors")
+        .agg(
+            F.count("*").alias("tile_size"),
+            shards(F.col("visiting")).alias("visitor_shards"),
+            shards(~F.col("visiting")).alias("offer_shards"),
+        )
+        .where(F.col("tile_size") > _CROWDS_PER_TILE * crowd)
     )
 
 
+def _both_sides(visits: DataFrame, offers: DataFrame) -> DataFrame:
+    visitors = visits.select(*offers.columns, F.lit(True).alias("visiting"))
+    return visitors.union(offers.withColumn("visiting", F.lit(False)))
+
+
 def _best_offers(
     visits: DataFrame, offers: DataFrame, crowded: Lookup, max_gap: float
 ) -> DataFrame:
-    coordinates = {f"{end}_{x}": F.col(f"{end}.{x}") for end in _ROUTE for x in ("lon", "lat")}
-    offered = coordinates | {f"other_{axis}": F.col(axis) for axis in SPACE_AXES}
-    salt = {"salt": F.xxhash64(*_ROUTE)}
-    sides = visits.withColumns(salt), offers.withColumns(offered | salt).drop(*_ROUTE, *SPACE_AXES)
-    sized = (side.join(crowded.join_side, "tile", "left") for side in sides)
-    apart = {axis: F.col(axis) - F.col(f"other_{axis}") for axis in SPACE_AXES}
-    # Up to a kilometre, a straight line is within micrometres of the distance along the ground.
-    gap = sum(F.sqrt(sum(apart[x] * apart[x] for x in axes)) for axes in END_AXES.values())
+    quiet = (crowded.join_to(side, ["tile"], "anti") for side in (visits, offers))
+    found = _join_tiles(*quiet, max_gap)
+    if crowded.row_count:
+        busy = crowded.join_to(_both_sides(visits, offers), ["tile"])
+        found = found.union(_search_shards(busy, max_gap, found.schema.toDDL()))
     # Unlike one over a struct, aggregates over numbers need no sort. All four pick the same row.
     ends = [
-        point(F.min_by(f"{end}_lon", "gap"), F.min_by(f"{end}_lat", "gap")).alias(end)
-        for end in _ROUTE
+        point(F.min_by(f"{end}_lon", "gap"), F.min_by(f"{end}_lat", "gap")).alias(f"{end}_coord")
+        for end in ENDS
     ]
+    return found.groupBy(*_ROUTE).agg(F.struct(*ends).alias("match"))
+
+
+def _join_tiles(visits: DataFrame, offers: DataFrame, max_gap: float) -> DataFrame:
+    others = (F.col(axis).alias(f"other_{axis}") for axis in SPACE_AXES)
+    apart = {axis: F.col(axis) - F.col(f"other_{axis}") for axis in SPACE_AXES}
+    # Up to a kilometre, a straight line is within micrometres of the distance along the ground.
+    gap = sum(F.sqrt(sum(apart[x] * apart[x] for x in axes)) for axes in END_AXES.values())
     return (
-        sharded_join(*sized, key="tile", size="tile_size", salt="salt")
+        visits.join(with_coordinates(offers).select("tile", *COORDINATES, *others), "tile")
         .where(all_of(F.abs(step) <= max_gap for step in apart.values()) & (gap <= max_gap))
         .withColumn("gap", gap)
-        .groupBy(*_ROUTE)
-        .agg(F.struct(*ends).alias("match"))
+        .select(*_OFFER)
+    )
+
+
+def _search_shards(routes: DataFrame, max_gap: float, schema: str) -> DataFrame:
+    """Let each shard of a tile's visitors meet each shard of its offers."""
+
+    def shard_numbers(count: str, is_own_side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64(*_ROUTE), count))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    meetings = (
+        routes.where(F.least("visitor_shards", "offer_shards") > 0)
+        .withColumn("visitor_shard", shard_numbers("visitor_shards", F.col("visiting")))
+        .withColumn("offer_shard", shard_numbers("offer_shards", ~F.col("visiting")))
     )
+    keys = ["tile", "visitor_shard", "offer_shard"]
+    meetings = meetings.select(*keys, "visiting", *_ROUTE, *SPACE_AXES)
+    return map_groups(meetings, keys, partial(_search_meeting, max_gap), schema)
+
+
+def _search_meeting(max_gap: float, routes: pa.Table) -> dict:
+    visiting = routes["visiting"].to_numpy()
+    places = np.stack([routes[axis].to_numpy() for axis in SPACE_AXES])
+    best, gaps = nearest_places(places[:, visiting], places[:, ~visiting], max_gap)
+    served = routes.take(np.flatnonzero(visiting)[best >= 0])
+    matches = routes.select(_ROUTE).take(np.flatnonzero(~visiting)[best[best >= 0]]).flatten()
+    columns = (column.combine_chunks() for column in (*served.select(_ROUTE), *matches))
+    return dict(zip(_OFFER, (*columns, gaps[best >= 0])))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.names import joined_names
 from tripgrid.functions.predicates import known
 from tripgrid.graph.components import with_component
-from tripgrid.nearby.crowds import bundled_pairs
+from tripgrid.nearby.crowds import Crowd
 from tripgrid.nearby.search import search
 from tripgrid.nearby.spots import SAME_TRIP, SIMILAR, Nearness, as_spots, distinct_trips
 from tripgrid.scaling.copies import repeat_rows
@@ -67,36 +67,22 @@ def shared_trips(trips: DataFrame, nearness: Nearness = SAME_TRIP) -> DataFrame:
 def clustered_trips(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     """The ``distinct_trips`` with their cluster as ``component``, less those known to be alone."""
     pairs, crowd = search(as_spots(distinct), nearness)
-    links = _links(pairs)
+    links = pairs.where(F.col("id") < F.col("other_id")).select("id", "other_id")
+    links = links.toDF("source", "target")
     if crowd is not None:
-        bundled = bundled_pairs(crowd, nearness)
-        links = links.union(_links(bundled.pairs).distinct()).union(bundled.members)
+        links = links.union(Crowd(crowd, nearness).links())
     labelled = with_component(distinct, links, node="id")
     return labelled.where(F.col("linked") | (F.col("weight") > 1))
 
 
-def _links(pairs: DataFrame) -> DataFrame:
-    links = pairs.select("bundle", "other_bundle").toDF("source", "target")
-    return links.where(F.col("source") != F.col("target"))
-
-
 def _trips_nearby(spots: DataFrame, nearness: Nearness, only: Column | bool = True) -> DataFrame:
     """For each spot ``id`` and ``label``, the trips of that label near it, its own included.
 
     ``only`` restricts the pairs by their labels.
     """
-
-    def totals(pairs: DataFrame) -> DataFrame:
-        grouped = pairs.where(F.lit(only)).groupBy("id", F.col("other_label").alias("label"))
-        return grouped.agg(F.sum("other_weight").alias("trips_nearby"))
-
     pairs, crowd = search(spots, nearness)
-    if crowd is None:
-        return totals(pairs)
-    bundled = bundled_pairs(crowd, nearness)
-    return (
-        totals(pairs.union(bundled.pairs))
-        .join(bundled.members.toDF("id", "member"), "id", "left")
-        .groupBy(F.coalesce("member", "id").alias("id"), "label")
-        .agg(F.sum("trips_nearby").alias("trips_nearby"))
-    )
+    counts = pairs.where(F.lit(only)).select("id", "other_label", "other_weight")
+    counts = counts.toDF("id", "label", "trips_nearby")
+    if crowd is not None:
+        counts = counts.union(Crowd(crowd, nearness).partial_counts(only))
+    return counts.groupBy("id", "label").agg(F.sum("trips_nearby").alias("trips_nearby"))

@@ -1,43 +1,50 @@
-"""Pairing off near trips of the very same instant, however many copies there are.
+"""Pairing off near trips of the very same instant, however many there are.
 
 Among equal gaps, greedy matching comes down to a queue: riders come up in the order of their ids,
 and each takes the earliest near rider who is still waiting. A run of interchangeable riders first
 serves those waiting and then pairs up in twos, so a run is settled by its length alone.
+
+A long queue is cut into chunks that tasks serve side by side, each from a guess of who is waiting
+at its start. A chunk is served again until that is who the chunk before it leaves. The first chunk
+is right at once and each pass mends at least one more, but a wrong guess mostly dies out sooner.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgrid.functions.geo import cartesian_km
+from tripgrid.graph.matching import certain_edges
+from tripgrid.nearby.boxes import ends_are_near
 from tripgrid.nearby.grid import SearchGrid
+from tripgrid.nearby.search import crowd_size
 from tripgrid.nearby.similarity import clustered_trips
-from tripgrid.nearby.spots import WHEREABOUTS, Nearness, distinct_trips, place
-from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.nearby.spots import SPACE_AXES, WHEREABOUTS, Nearness, distinct_trips, place
+from tripgrid.scaling.groups import map_groups
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.ordering import with_position
-from tripgrid.scaling.partitioning import spread
-from tripgrid.scaling.sweeps import sweep_partitions
-from tripgrid.scaling.workspace import checkpoint
-from tripgrid.schema import ENDS
+from tripgrid.scaling.partitioning import shuffle_partitions, spread
+from tripgrid.scaling.ragged import offsets_of, owners, ranges
+from tripgrid.scaling.workspace import checkpoint, written_copy
+
+# The bounds on the riders of a chunk; the lower one is in crowd sizes.
+MIN_CHUNK_CROWDS, MAX_CHUNK_RIDERS = 8, 1 << 18
 
-# Runs are cut at this length, which bounds each window and each expansion.
-MAX_RUN_LENGTH = 1 << 16
+# Seven patches of mutually near points cover the reach of each end, so at most 49 riders can be
+# waiting near a run. From this rider on, a run only pairs with itself.
+_SELF_PAIRING_FROM = 52
+_RIDERS_PER_STEP = 256
 
 
 def pair_simultaneous(riders: DataFrame, nearness: Nearness) -> DataFrame:
     """The ``smaller`` and ``greater`` id of each pair that greedy matching takes at ``cost`` 0."""
-    queues = broadcast_if_small(_queues(riders, replace(nearness, seconds=0)))
-    queued = with_position(riders.join(queues, list(WHEREABOUTS)), "position", ["queue", "id"])
-    runs = _runs(queued, nearness).repartition("queue").sortWithinPartitions("queue", "position")
-    serve = partial(_serve_queues, chord_km=nearness.chord_km)
-    series = sweep_partitions(runs, serve, ["first", "second", "pairs"])
+    same_instant = replace(nearness, seconds=0)
+    members = Lookup.of(_queues(riders, same_instant)).join_to(riders, WHEREABOUTS)
+    queued = with_position(members, "position", ["queue", "id"])
+    series = _serve(checkpoint(_runs(queued, same_instant)), same_instant)
     ids = queued.select("position", "id")
     return (
         spread(series, "first")
@@ -58,52 +65,112 @@ def _queues(riders: DataFrame, same_instant: Nearness) -> DataFrame:
     clustered = checkpoint(clustered_trips(distinct_trips(riders), same_instant))
     extents = {axis: F.max(value) - F.min(value) for axis, value in place().items()}
     shared = clustered.groupBy("component").agg(same_instant.allows(extents).alias("all_near"))
-    return clustered.join(shared, "component").select(
+    judged = Lookup.of(shared).join_to(clustered, ["component"])
+    return judged.select(
         *WHEREABOUTS,
         F.col("component").alias("queue"),
         F.when(~F.col("all_near"), F.col("id")).alias("kind"),
     )
 
 
-def _runs(queued: DataFrame, nearness: Nearness) -> DataFrame:
-    """One row for each run of consecutive riders of one kind, with the tiles that it reaches."""
-    block = Window.partitionBy(F.floor(F.col("position") / MAX_RUN_LENGTH))
-    in_order = block.orderBy("position")
-    kind = F.struct("queue", "kind")
-    next_start = F.coalesce(F.lead("position").over(in_order), F.col("block_end"))
+def _runs(queued: DataFrame, same_instant: Nearness) -> DataFrame:
+    """Each run of consecutive riders of one kind in a ``chunk``, with the tiles that it reaches."""
+    share = queued.count() // shuffle_partitions(queued)
+    size = min(max(share, MIN_CHUNK_CROWDS * crowd_size(queued.sparkSession)), MAX_CHUNK_RIDERS)
+    chunk = Window.partitionBy("chunk")
+    in_order, kind = chunk.orderBy("position"), F.struct("queue", "kind")
+    last = F.coalesce(F.lead("position").over(in_order) - 1, F.col("chunk_last"))
     runs = (
-        queued.withColumn("block_end", F.max("position").over(block) + 1)
+        queued.withColumn("chunk", F.floor(F.col("position") / size))
+        .withColumn("chunk_last", F.max("position").over(chunk))
         .withColumn("starts_run", ~kind.eqNullSafe(F.lag(kind).over(in_order)))
         .where("starts_run")
-        .withColumn("length", next_start - F.col("position"))
+        .withColumns({"last": last, "length": last - F.col("position") + 1, **place()})
     )
-    ends = F.array(*(F.array(*cartesian_km(F.col(f"{end}_coord"))) for end in ENDS))
     return (
-        SearchGrid(nearness.km, scale=8)
+        SearchGrid(same_instant.km, scale=8, reach_micros=0)
         .visits(runs)
-        .groupBy("queue", "position", "length", ends.alias("ends"))
-        .agg(F.max_by("tile", "is_home").alias("home"), F.collect_list("tile").alias("tiles"))
+        .groupBy("chunk", "queue", "last", "length", *SPACE_AXES)
+        .agg(F.max_by("tile", "is_home").alias("home"), F.collect_set("tile").alias("tiles"))
+    )
+
+
+def _serve(runs: DataFrame, nearness: Nearness) -> DataFrame:
+    """Series of pairs: the positions of the first pair, and how many ``pairs`` go on in twos."""
+    in_queue = Window.partitionBy("queue").orderBy("chunk")
+    cuts = Lookup.of(
+        runs.groupBy("queue", "chunk")
+        .agg(F.sum("length").alias("riders"), F.max("last").alias("last"))
+        .withColumn("riders", F.sum("riders").over(in_queue))
+        .withColumn("next_chunk", F.lead("chunk").over(in_queue))
+        .where(F.isnotnull("next_chunk"))
     )
 
+    def served(chunks: DataFrame, waiting: DataFrame) -> DataFrame:
+        carried = runs.drop("chunk").join(waiting, "last").withColumn("length", F.lit(1))
+        schema = "chunk long, queue long, first long, second long, pairs long"
+        kernel = partial(_serve_chunk, nearness)
+        return map_groups(chunks.unionByName(carried), ["chunk"], kernel, schema)
+
+    # After an odd number of riders somebody waits. Guessing otherwise would never die out.
+    odd_cuts = cuts.rows.where(F.col("riders") % 2 == 1)
+    waiting = odd_cuts.select(F.col("next_chunk").alias("chunk"), "last")
+    outcome = written_copy(served(runs, cuts.hinted(waiting)))
+    while cuts.row_count:
+        left_over = outcome.where(F.col("pairs") == 0).join(cuts.join_side, ["queue", "chunk"])
+        guessed, waiting = waiting, left_over.select("next_chunk", "first").toDF("chunk", "last")
+        differences = guessed.union(waiting).groupBy("chunk", "last").count().where("count = 1")
+        wrong = Lookup.of(differences.select("chunk").distinct())
+        if not wrong.row_count:
+            break
+        mended = served(runs.join(wrong.join_side, "chunk"), waiting.join(wrong.join_side, "chunk"))
+        outcome = written_copy(outcome.join(wrong.join_side, "chunk", "anti").union(mended))
+    return outcome.where(F.col("pairs") > 0)
+
+
+def _serve_chunk(nearness: Nearness, runs: pa.Table) -> dict[str, np.ndarray]:
+    """A chunk's series, and its riders who are left waiting as series without a pair."""
+    runs = runs.sort_by("last")
+    lasts, lengths = runs["last"].to_numpy(), runs["length"].to_numpy()
+    # An even number of riders is cut out of a long run, and the pair at the cut stands for them.
+    cut_pairs = np.maximum(lengths - _SELF_PAIRING_FROM - 2, 0) // 2
+    kept = lengths - 2 * cut_pairs
+    run, rank = owners(offsets_of(kept)), ranges(0, kept)
+    positions = (lasts - lengths + 1)[run] + rank + 2 * cut_pairs[run] * (rank > _SELF_PAIRING_FROM)
+    more = cut_pairs[run] * (rank == _SELF_PAIRING_FROM)
+    partners = _partners(runs, run, nearness)
+    first = np.flatnonzero(partners >= np.arange(len(run)))
+    second = partners[first]
+    return {
+        **{name: runs[name].to_numpy()[run[first]] for name in ("chunk", "queue")},
+        "first": positions[first],
+        "second": positions[second] - 2 * more[first],
+        "pairs": (first != second) + more[first] + more[second],
+    }
+
 
-def _serve_queues(runs: Iterable[tuple], chord_km: float) -> Iterator[tuple[int, int, int]]:
-    """Yield series of pairs: the positions of the first pair, and how many follow in twos."""
-    for _, queue in groupby(runs, key=itemgetter(0)):
-        waiting = defaultdict(dict)
-        for _, position, length, ends, home, tiles in queue:
-            near = sorted(
-                (other, tile)
-                for tile in tiles
-                for other, other_ends in waiting.get(tile, {}).items()
-                if max(map(math.dist, ends, other_ends)) <= chord_km
-            )
-            stop = position + length
-            for other, tile in near[:length]:
-                del waiting[tile][other]
-                yield other, position, 1
-                position += 1
-            pairs, left_over = divmod(stop - position, 2)
-            if pairs:
-                yield position, position + 1, pairs
-            if left_over:
-                waiting[home][stop - 1] = ends
+def _partners(runs: pa.Table, run: np.ndarray, nearness: Nearness) -> np.ndarray:
+    """Match riders a few hundred at a time with those still waiting. The rest keep themselves."""
+    places = np.stack([runs[axis].to_numpy()[run] for axis in SPACE_AXES])
+    homes, tiles = runs["home"].to_numpy()[run], runs["tiles"].combine_chunks().take(run)
+    partners, waiting = np.arange(len(run)), np.arange(0)
+    for start in range(0, len(run), _RIDERS_PER_STEP):
+        visits = tiles[start : start + _RIDERS_PER_STEP]
+        present = np.append(waiting, np.arange(start, start + len(visits)))
+        by_home = np.argsort(homes[present])
+        low, high = (
+            np.searchsorted(homes[present[by_home]], visits.flatten(), side)
+            for side in ("left", "right")
+        )
+        later = np.repeat(len(waiting) + owners(offsets_of(visits.value_lengths())), high - low)
+        earlier = by_home[ranges(low, high - low)]
+        later, earlier = later[earlier < later], earlier[earlier < later]
+        near = ends_are_near(places[:, present[later]] - places[:, present[earlier]], nearness)
+        later, earlier = later[near], earlier[near]
+        both_ways = np.append(later * len(present) + earlier, earlier * len(present) + later)
+        sources, targets = np.divmod(np.sort(both_ways), len(present))
+        taken = certain_edges(sources, targets, len(present))
+        one, other = present[sources[taken]], present[targets[taken]]
+        partners[one], partners[other] = other, one
+        waiting = present[partners[present] == present]
+    return partners

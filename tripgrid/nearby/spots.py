@@ -17,10 +17,10 @@ SPACE_AXES = (*END_AXES["origin"], *END_AXES["destination"])
 AXES = (*SPACE_AXES, "micros")
 
 # The columns of a spot, and their names for the second spot of a pair.
-SPOT = ("id", "bundle", "weight", "label", *AXES)
+SPOT = ("id", "weight", "label", *AXES)
 OTHER = tuple(f"other_{name}" for name in SPOT)
 # What is kept of a pair once it is known to be near.
-PAIR = (*SPOT, "other_id", "other_bundle", "other_weight", "other_label", "other_micros")
+PAIR = (*SPOT, "other_id", "other_weight", "other_label", "other_micros")
 
 # The columns of a trip that a spot is made from.
 WHEREABOUTS = ("origin_coord", "destination_coord", "datetime")
@@ -98,8 +98,7 @@ def place() -> dict[str, Column]:
 def as_spots(trips: DataFrame, label: str | None = None) -> DataFrame:
     """The ``WHEREABOUTS`` of trips that have ``id`` and ``weight``, with the ``SPOT`` columns.
 
-    ``label`` names a column by which neighbours are to be told apart. A spot is its own ``bundle``
-    until it is found to be part of a crowd.
+    ``label`` names a column by which neighbours are to be told apart.
     """
-    tags = {"bundle": F.col("id"), "label": F.col(label) if label else F.lit(0)}
+    tags = {"label": F.col(label) if label else F.lit(0)}
     return trips.withColumns(tags | place()).select(*WHEREABOUTS, *SPOT)

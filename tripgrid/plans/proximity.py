@@ -78,7 +78,7 @@ def ride_pool_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_stored_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed record with two valid points, about the most similar route in the history."""
+    """For each feed record with two valid points, the most similar route in the history."""
     records = clean_records(trip_feed(spark, data_dir))
     routes = records.select(*_RECORD_KEYS, "origin_coord", "destination_coord")
     coordinates = [
