@@ -1,6 +1,7 @@
 """The models, by their accuracy on trips that they didn't learn from."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from random import Random
@@ -11,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import Trip, frame, later, north_of, trips_frame, trips_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.builders import AT_SCALE, Trip, frame, later, north_of, trips_frame, trips_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tripgrid.models.anomalies import NormalTrips
 from tripgrid.models.datasource import DatasourceModel
 from tripgrid.models.destination import DestinationModel
@@ -21,6 +22,7 @@ from tripgrid.models.gravity import fit_gravity
 from tripgrid.models.pickup_zones import pickup_zones
 from tripgrid.models.region import RegionModel
 from tripgrid.plans import learning
+from tripgrid.scaling.settings import overriding
 from tripgrid.scaling.workspace import checkpoint
 from tripgrid.sources.datasets import raw_trips
 
@@ -151,6 +153,19 @@ def test_the_forecast_follows_a_clear_trend_but_not_a_noisy_one(spark):
     assert found == pytest.approx({"City": 23_000, "Town": 3, "New": 7}, rel=0.04)
 
 
+@pytest.mark.parametrize("age", [11, 30])
+def test_every_earlier_week_moves_the_forecast(spark, age):
+    cut_off = date(2024, 5, 6)
+    counts = [
+        (region, cut_off - timedelta(weeks=back), 1_000_000 + change * (back == age))
+        for region, change in {"same": 0, "changed": 100_000}.items()
+        for back in range(1, 53)
+    ]
+    history = frame(spark, counts, "region string, week date, weekly_trips long")
+    found = dict(rows_of(forecast_weeks(history, cut_off, weeks=1).drop("week")))
+    assert found["same"] == 1_000_000 != found["changed"]
+
+
 def test_the_cut_off_must_be_a_monday(spark):
     with pytest.raises(ValueError, match="Monday"):
         backtest(trips_frame(spark, [Trip()]), date(2024, 5, 7))
@@ -225,6 +240,23 @@ def test_pickup_zones_of_tiny_tight_and_wrapping_regions(spark, any_scale):
     check_zones(rows_of(pickup_zones(trips_frame(spark, trips))), trips)
 
 
+def test_a_pickup_centre_is_the_mean_of_all_its_origins(spark):
+    home = Trip().origin
+    suburb = [*[20_000] * 3, *range(20_001, 20_100)]
+    origins = [*[home] * 200, *(north_of(home, metres) for metres in suburb)]
+    zones = pickup_zones(trips_frame(spark, [Trip(origin=at) for at in origins]), zones=2)
+    expected = [(1, *home, 200), (2, *north_of(home, fmean(suburb)), len(suburb))]
+    assert_same_rows(zones.drop("region"), expected)
+
+
+def test_beyond_the_broadcast_limit_trips_take_one_shuffle_for_the_same_scores(spark, odd_dir):
+    expected = rows_of(learning.unusual_trip_scores(spark, odd_dir))
+    with overriding(spark, AT_SCALE):
+        scores = learning.unusual_trip_scores(spark, odd_dir)
+        assert len(re.findall(r"\) Exchange\nInput .*datetime", plan_of(scores))) == 1
+        assert_same_rows(scores, expected)
+
+
 def test_every_trip_gets_an_unusual_score(spark, data_dir, trips):
     scores = rows_of(learning.unusual_trip_scores(spark, data_dir).select("unusual_score"))
     assert len(scores) == len(trips)

@@ -9,7 +9,6 @@ from tripgrid.functions.predicates import known
 from tripgrid.operators.weekly import weekly_counts
 from tripgrid.scaling.workspace import checkpoint
 
-HISTORY_WEEKS = 10
 # Each week counts this much less than the one after it.
 WEEKLY_DECAY = 0.85
 # A week is ordinary if drift and this many standard deviations of a Poisson count explain it.
@@ -21,9 +20,9 @@ USUAL_WEEKLY_CHANGE = 0.015
 def forecast_weeks(region_weeks: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
     """``forecast_trips`` for the ``weeks`` from the Monday ``cut_off``, from earlier weeks only.
 
-    ``region_weeks`` are ``weekly_counts`` by region. A line is fitted to the recent weeks, with
-    festivals and outages replaced by the median week. The forecast is the median count for the rate
-    on that line, which makes the expected absolute error least.
+    ``region_weeks`` are ``weekly_counts`` by region. A line is fitted to all earlier weeks, with
+    more weight on recent ones and with festivals and outages replaced by the usual week. The
+    forecast is the median count for the rate on that line, which has the least absolute error.
     """
     if cut_off.weekday() != 0:
         raise ValueError(f"The cut-off must be a Monday, not {cut_off:%A} {cut_off}")
@@ -46,19 +45,22 @@ def backtest(trips: DataFrame, cut_off: date, weeks: int = 4) -> DataFrame:
 
 
 def _tamed_history(region_weeks: DataFrame, cut_off: date) -> DataFrame:
-    """A region's ``trips`` in each recent week since its first, by the week's ``age``."""
+    """A region's ``trips`` in each week since its first, with the week's ``age`` and ``weight``."""
     past = region_weeks.where(F.col("week") < cut_off).withColumn(
         "age", (F.datediff(F.lit(cut_off), "week") / 7).cast("int")
     )
-    ages = F.sequence(F.lit(1), F.least(F.max("age"), F.lit(HISTORY_WEEKS)))
-    usual = F.median("weekly_trips").over(Window.partitionBy("region"))
-    drift = USUAL_WEEKLY_CHANGE * HISTORY_WEEKS * usual
+    region, decayed = Window.partitionBy("region"), F.pow(WEEKLY_DECAY, "age")
+    weight_up_to = F.sum("weight").over(region.orderBy("weekly_trips"))
+    usual = F.min(F.when(F.col("weight_up_to") >= 0.5, F.col("weekly_trips"))).over(region)
+    drift = USUAL_WEEKLY_CHANGE * (F.col("age") + 1 / (1 - WEEKLY_DECAY)) * usual
     is_ordinary = F.abs(F.col("weekly_trips") - usual) <= drift + MAX_DEVIATIONS * F.sqrt(usual + 1)
     return (
         past.groupBy("region")
-        .agg(F.explode(ages).alias("age"))
+        .agg(F.explode(F.sequence(F.lit(1), F.max("age"))).alias("age"))
         .join(past, ["region", "age"], "left")
         .fillna(0, ["weekly_trips"])
+        .withColumn("weight", decayed / F.sum(decayed).over(region))
+        .withColumn("weight_up_to", weight_up_to)
         .withColumn("trips", F.when(is_ordinary, F.col("weekly_trips")).otherwise(usual))
     )
 
@@ -66,7 +68,6 @@ def _tamed_history(region_weeks: DataFrame, cut_off: date) -> DataFrame:
 def _fit_lines(history: DataFrame) -> DataFrame:
     """Each region's ``level`` at ``mean_age``, and its weekly ``trend``, shrunk if noisy."""
     region = Window.partitionBy("region")
-    decayed = F.pow(WEEKLY_DECAY, "age")
     weight, recency = F.col("weight"), F.col("mean_age") - F.col("age")
     level, spread = F.sum(weight * F.col("trips")), F.sum(weight * recency**2)
     slope = F.try_divide(F.sum(weight * recency * F.col("trips")), spread)
@@ -74,8 +75,7 @@ def _fit_lines(history: DataFrame) -> DataFrame:
     plausible = (USUAL_WEEKLY_CHANGE * level) ** 2
     trend = F.zeroifnull(slope * F.try_divide(plausible, plausible + noise))
     return (
-        history.withColumn("weight", decayed / F.sum(decayed).over(region))
-        .withColumn("mean_age", F.sum(weight * F.col("age")).over(region))
+        history.withColumn("mean_age", F.sum(weight * F.col("age")).over(region))
         .groupBy("region", "mean_age")
         .agg(level.alias("level"), trend.alias("trend"))
     )

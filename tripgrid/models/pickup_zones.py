@@ -1,22 +1,26 @@
 """Pick-up points for each region, by k-means on where its trips start.
 
-Spark reduces each region's origins to a weighted summary of bounded size, all regions are fitted in
-parallel, and every origin is then assigned to its nearest centre.
+Each region is first fitted on a weighted summary of bounded size. From those seeds Spark moves the
+centres to the mean of all their origins, pass by pass, until every region has settled.
 """
 
+from dataclasses import replace
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgrid.functions.geo import EARTH_RADIUS_KM, distance_km, point
+from tripgrid.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km, point
 from tripgrid.operators.extents import REGION_RADIUS_KM, with_region_centre
-from tripgrid.scaling.joins import broadcast_if_small
+from tripgrid.scaling.joins import Lookup
 from tripgrid.scaling.partitioning import spread
 from tripgrid.scaling.workspace import checkpoint
 
 RESTARTS = 4
-MAX_ITERATIONS = 40
+# A region has settled once a pass lowers its squared distances by less than this share.
+SETTLED_GAIN = 1e-3
 
 # A summary square is a twelfth as wide as it is far from the region's centre, down to a centimetre
 # from it. That suits a village as well as a metropolis, and 100 km hold at most 165,000 squares.
@@ -37,24 +41,55 @@ def pickup_zones(trips: DataFrame, zones: int = 8) -> DataFrame:
         .groupBy("region", "origin_coord.lon", "origin_coord.lat", _square().alias("square"))
         .agg(F.count("*").alias("weight"))
     )
-    centres = broadcast_if_small(
+    seeds = (
         spread(_summary(origins, zones), "region")
         .groupBy("region")
         .applyInArrow(lambda summary: _fit_region(summary, zones), _CENTRE_SCHEMA)
         .groupBy("region")
         .agg(F.sort_array(F.collect_list(F.struct("lat", "lon"))).alias("centres"))
     )
+    moving, settled = Lookup.of(_assign(origins, Lookup.of(seeds), zones)), []
+    while moving.row_count or not settled:
+        tried = checkpoint(_assign(origins, moving, zones))
+        # A move that would leave a zone empty is not made.
+        is_whole = F.array_size("fit.zones") == F.array_size("before.zones")
+        goes_on = is_whole & (F.col("fit.cost") < (1 - SETTLED_GAIN) * F.col("before.cost"))
+        final = F.when(is_whole, F.col("fit.zones")).otherwise(F.col("before.zones"))
+        settled.append(tried.where(~goes_on).select("region", F.inline(final)))
+        moving = Lookup.of(tried.where(goes_on).drop("before"))
+    return reduce(DataFrame.union, settled)
+
+
+def _assign(origins: DataFrame, regions: Lookup, most_zones: int) -> DataFrame:
+    """Give each origin of the ``regions`` to the nearest of their ``centres``.
+
+    Returns that ``fit``, the means of its zones as the next ``centres``, and any fit ``before``.
+    """
     origin = point(F.col("lon"), F.col("lat"))
-    distances = F.array(*(distance_km(origin, F.get("centres", zone)) for zone in range(zones)))
+    x, y, z = (F.sum(F.col("weight") * axis) for axis in cartesian_km(origin))
+    mean_lat, mean_lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    distances = (distance_km(origin, F.get("centres", zone)) for zone in range(most_zones))
     centre = F.element_at("centres", F.col("zone"))
-    return (
-        origins.join(centres, "region")
-        .withColumn("distances", distances)
+    zones = F.collect_list(F.struct("zone", "centre_lon", "centre_lat", "trip_count"))
+    fits = (
+        replace(regions, rows=regions.rows.select("region", "centres"))
+        .join_to(origins, ["region"])
+        .withColumn("distances", F.array(*distances))
         .withColumn("zone", F.array_position("distances", F.array_min("distances")).cast("int"))
         .withColumns({"centre_lon": centre["lon"], "centre_lat": centre["lat"]})
         .groupBy("region", "zone", "centre_lon", "centre_lat")
-        .agg(F.sum("weight").alias("trip_count"))
+        .agg(
+            F.sum("weight").alias("trip_count"),
+            F.sum(F.col("weight") * F.array_min("distances") ** 2).alias("cost"),
+            F.struct(mean_lat.alias("lat"), mean_lon.alias("lon")).alias("mean"),
+        )
+        .groupBy("region")
+        .agg(
+            F.struct(zones.alias("zones"), F.sum("cost").alias("cost")).alias("fit"),
+            F.sort_array(F.collect_list("mean")).alias("centres"),
+        )
     )
+    return fits.join(regions.rows.drop("centres").withColumnRenamed("fit", "before"), "region")
 
 
 def _square() -> Column:
@@ -111,14 +146,13 @@ def _k_means(
     while len(centres) < k and odds.any():
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         odds = weights * squared_distances(centres).min(axis=1)
-    nearest = squared_distances(centres).argmin(axis=1)
-    for _ in range(MAX_ITERATIONS):
+    apart = squared_distances(centres)
+    while True:
+        cost, nearest = weights @ apart.min(axis=1), apart.argmin(axis=1)
         sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in points.T])
         moved = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        previous, nearest = nearest, squared_distances(moved).argmin(axis=1)
-        if len(np.unique(nearest)) < len(centres):
-            break
+        apart = squared_distances(moved)
+        is_whole = len(np.unique(apart.argmin(axis=1))) == len(centres)
+        if not (is_whole and weights @ apart.min(axis=1) < cost):
+            return cost, centres
         centres = moved
-        if np.array_equal(previous, nearest):
-            break
-    return weights @ squared_distances(centres).min(axis=1), centres
