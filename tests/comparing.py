@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -31,8 +32,8 @@ def plan_of(result: DataFrame) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the datasets of a folder."""
     with duckdb.connect() as connection:
-        for name in DATASETS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -37,6 +37,7 @@ def test_filters_reach_the_scan(plan, pushed):
     ("name", "columns"),
     [
         ("top_regions", ["region"]),
+        ("clean_points", ["batch_id", "row_no", "origin_coord", "destination_coord"]),
         ("weekly_avg_region", ["region", "datetime"]),
         ("latest_datasource_top_regions", ["region", "datetime", "datasource"]),
         ("trip_count_cube", ["region", "datetime", "datasource"]),

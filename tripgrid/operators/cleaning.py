@@ -1,5 +1,7 @@
 """Turning delivered text records into trips."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ FAULTS = {
     "destination_coord": "invalid_destination",
     "datetime": "invalid_time",
 }
+_PARSERS = {"origin_coord": parse_point, "destination_coord": parse_point, "datetime": parse_time}
 
 
 def clean_records(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -21,7 +24,7 @@ def clean_records(records: DataFrame, strict: bool = False) -> DataFrame:
     An invalid value becomes null and its record stays. With ``strict``, an invalid time fails the
     job instead, because the trip would silently be filed under no day.
     """
-    parsed = _with_parsed_fields(records)
+    parsed = _with_parsed_fields(records, FAULTS)
     values = {name: F.col(f"_{name}") for name in FAULTS}
     if strict:
         complaint = F.raise_error(F.format_string("Invalid trip time '%s'", "datetime"))
@@ -35,16 +38,18 @@ def clean_and_flag(records: DataFrame) -> DataFrame:
     """Clean leniently and add the ``FAULTS`` flags, which tell invalid values from missing ones."""
     flags = {flag: F.col(name).isNotNull() & F.isnull(f"_{name}") for name, flag in FAULTS.items()}
     values = {name: F.col(f"_{name}") for name in FAULTS}
-    return _with_parsed_fields(records).withColumns(flags | values).select(*records.columns, *flags)
+    parsed = _with_parsed_fields(records, FAULTS)
+    return parsed.withColumns(flags | values).select(*records.columns, *flags)
+
+
+def clean_endpoints(records: DataFrame) -> DataFrame:
+    """Parse only the two points of every record, so that its time need not even be read."""
+    values = {f"{end}_coord": F.col(f"_{end}_coord") for end in ENDS}
+    return _with_parsed_fields(records, values).withColumns(values).select(*records.columns)
 
 
-def _with_parsed_fields(records: DataFrame) -> DataFrame:
-    parsed = {
-        "_origin_coord": parse_point(F.col("origin_coord")),
-        "_destination_coord": parse_point(F.col("destination_coord")),
-        "_datetime": parse_time(F.col("datetime")),
-    }
-    return with_columns_once(records, parsed)
+def _with_parsed_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    return with_columns_once(records, {f"_{name}": _PARSERS[name](F.col(name)) for name in names})
 
 
 def with_time_status(records: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ def group_overlap(trips: DataFrame) -> DataFrame:
     each distinct line-up, however many groups and trips share it.
     """
     groups = group_totals(located(trips).where(known("region", "datasource")))
-    line_ups = checkpoint(groups.groupBy(F.sort_array("datasource_names").alias("names")).count())
+    counted = groups.groupBy(F.sort_array("datasource_names").alias("names")).count()
+    line_ups = checkpoint(spread(counted, "names"))
     members = line_ups.select("*", F.posexplode("names").alias("index", "datasource_a"))
     served = members.groupBy("datasource_a").agg(F.sum("count").alias("groups_a"))
     later_names = F.slice("names", F.col("index") + 2, F.array_size("names"))
     shared = (
-        spread(members, "names", "index")
-        .withColumn("datasource_b", F.explode(later_names))
+        members.withColumn("datasource_b", F.explode(later_names))
         .groupBy("datasource_a", "datasource_b")
         .agg(F.sum("count").alias("shared_groups"))
     )

@@ -27,7 +27,7 @@ FROM feed"""
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both endpoints of every feed record as numbers and normalised text; null where invalid."""
-    trips = cleaning.with_point_texts(cleaning.clean_records(trip_feed(spark, data_dir)))
+    trips = cleaning.with_point_texts(cleaning.clean_endpoints(trip_feed(spark, data_dir)))
     points = [f"{end}_{part}" for end in ENDS for part in ("lon", "lat", "wkt")]
     return features.with_coordinates(trips).select("batch_id", "row_no", *points)
 
