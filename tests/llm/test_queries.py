@@ -4,14 +4,14 @@ import hashlib
 import zlib
 from random import Random
 
-import duckdb
 import pytest
 
 import corpus_pipeline
 from tests.builders import frame
-from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import SCHEMAS, edited, odd_frame, odd_rows, prose, write_corpus
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.llm.corpus import edited, odd_frame, odd_rows, prose, write_corpus
 from tripgrid.llm import queries
+from tripgrid.llm.__main__ import main
 from tripgrid.scaling.workspace import written_copy
 
 CLEAN = 60
@@ -89,6 +89,11 @@ def test_spans_are_counted_listed_and_digested(spark, corpus_dir, query, counts,
     assert set(rows.values()) == {(*[0] * len(counts), hashlib.sha256().hexdigest(), "")}
 
 
+def test_the_command_line_writes_a_whole_result(spark, corpus_dir, tmp_path):
+    main(["token_counts", corpus_dir, str(tmp_path / "counts")], spark)
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == NULL + 1
+
+
 def test_only_the_planted_document_leaks(spark, corpus_dir):
     leaks = queries.benchmark_leaks(spark, corpus_dir).where("contaminated")
     assert rows_of(leaks.drop("score")) == [(LEAK, True, "7", 1, 1)]
@@ -103,14 +108,7 @@ def test_only_the_planted_document_leaks(spark, corpus_dir):
     ids=["texts", "embeddings"],
 )
 def test_duplicates_match_their_sql(spark, corpus_dir, query, statement):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(statement).to_arrow_table()
-    result = query(spark, corpus_dir).toArrow()
-    assert result.column_names == expected.column_names
-    assert result.schema.types == expected.schema.types
-    assert_same_rows(rows_of(result), rows_of(expected))
+    assert_matches_sql(query(spark, corpus_dir), corpus_dir, statement)
 
 
 def test_each_stage_acts_on_its_planted_documents_and_passes_odd_rows(spark, corpus_dir):

@@ -81,7 +81,8 @@ def values_of(spark, find, texts) -> dict[str, list[tuple]]:
 
 
 def test_secrets_by_form_equal_the_regular_expressions(spark):
-    parts = [*"=:\"' é😀\n", "Token", "API_key", "ſecret", "passwd=", "AKIA", "Q7" * 5, "0a1b2c3d" * 2]
+    parts = [*"=:\"' é😀\n", "Token", "API_key", "ſecret", "passwd="]
+    parts += ["AKIA", "Q7" * 5, "0a1b2c3d" * 2]
     texts = [*jumbles(parts), f"{LONG_TEXT} token=abcdef"]
     expected = [sorted(by_rules(text, SECRET_RULES), key=lambda span: span[1]) for text in texts]
     found = spans_of(spark, secrets, texts)

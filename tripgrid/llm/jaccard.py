@@ -105,7 +105,9 @@ def _search(
     classes, measured = checkpoint_and_measure(
         rows.where(F.col("n_shingles") > 0)
         .groupBy(*_DIGEST, "n_shingles")
-        .agg(F.min("node").alias("node"), F.min("id").alias("first_id"), F.count("*").alias("rows")),
+        .agg(
+            F.min("node").alias("node"), F.min("id").alias("first_id"), F.count("*").alias("rows")
+        ),
         postings=F.sum(F.col("n_shingles") * F.col("rows")),
     )
     nodes = _one_row_per_node(texts, shared_ids).select("node", "text")
