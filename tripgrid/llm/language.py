@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import bounded_slices, named, whole_text, with_text_columns
 from tripgrid.llm.training import MAX_TRAINING_ROWS
-from tripgrid.scaling.groups import map_groups
-from tripgrid.scaling.partitioning import spread
-from tripgrid.scaling.workspace import checkpoint_and_measure
+from tripgrid.scaling.groups import map_numbered_groups
+from tripgrid.scaling.workspace import checkpoint_and_measure, written_copy
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -172,26 +171,26 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
 def _sample(known: DataFrame, sizes: dict[str, int], max_rows: int) -> tuple[DataFrame, int]:
     """Different texts with a ``label`` and a random ``rank`` in their language, and their bytes.
 
-    A draw thins each language to a little over its quota, so the ranking sorts few rows.
+    A draw thins each language to a little over its quota, and only the draws are ranked.
     """
     quota, names = max(1, max_rows // len(sizes)), sorted(sizes)
     label = (F.array_position(F.lit(names), F.col("language")) - 1).alias("label")
     chances = F.lit([(quota + 4 * math.sqrt(quota) + 16) / sizes[name] for name in names])
     draw = (F.pmod(F.xxhash64("text"), 1 << 53) / (1 << 53)).alias("draw")
     drawn = known.select("text", label, draw).where(F.col("draw") < F.get(chances, "label"))
-    ranked = drawn.distinct().withColumn(
-        "rank", F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    texts = written_copy(drawn.distinct())
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw")).alias("rank")
+    ranks = texts.select("label", "draw", F.octet_length("text").alias("bytes"), rank)
+    chosen, measured = checkpoint_and_measure(
+        ranks.where(F.col("rank") <= quota), size=F.sum("bytes")
     )
-    sample, measured = checkpoint_and_measure(
-        spread(ranked.where(F.col("rank") <= quota), "draw"), size=F.sum(F.octet_length("text"))
-    )
-    return sample, measured["size"] or 1
+    return texts.join(F.broadcast(chosen), ["label", "draw"]), measured["size"] or 1
 
 
 def _train(sample: DataFrame, shards: int, idf: np.ndarray, width: int, ftrl: Ftrl) -> np.ndarray:
-    states = map_groups(
+    states = map_numbered_groups(
         sample.withColumn("shard", F.pmod(F.xxhash64("draw"), shards)),
-        ["shard"],
+        "shard",
         partial(_train_shard, idf, width, ftrl),
         "cell long, linear float, squared float",
     )
