@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.scaling.partitioning import shuffle_partitions
+from tripgrid.scaling.workspace import checkpoint
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -26,6 +27,18 @@ def map_edge_chunks(edges: DataFrame, solve: Callable[[Arrays], Arrays], schema:
     return _map_chunks(ranged, solve, schema, whole_nodes=False)
 
 
+def with_range(edges: DataFrame) -> DataFrame:
+    """Store edges with the number of their ``range`` of sources, of which there is one per task."""
+    ranged = edges.repartitionByRange("source", "target")
+    return checkpoint(ranged.withColumn("range", F.spark_partition_id()))
+
+
+def map_ranges(edges: DataFrame, solve: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
+    """``map_edge_chunks`` for some of the ranges that ``with_range`` has cut."""
+    ranged = edges.repartition("range").sortWithinPartitions("source", "target")
+    return _map_chunks(ranged, solve, schema, whole_nodes=False)
+
+
 def map_node_chunks(
     edges: DataFrame,
     edge_count: int,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.predicates import any_of
-from tripgrid.graph.chunks import Arrays, map_edge_chunks, number_nodes
-from tripgrid.scaling.workspace import checkpoint_and_measure
+from tripgrid.graph.chunks import Arrays, map_ranges, number_nodes, with_range
+from tripgrid.scaling.workspace import checkpoint, checkpoint_and_measure
 
 _MEASURES = ("hops", "distance")
 
@@ -16,14 +16,19 @@ _MEASURES = ("hops", "distance")
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` and, separately, its least ``distance``.
 
-    ``edges`` are directed and have a ``length`` that is not negative. They are read in every
-    pass, so they should be checkpointed. ``starts`` has a column ``node``.
+    ``edges`` are directed and have a ``length`` that is not negative. ``starts`` has a column
+    ``node``. A pass works only on the ranges of edges in which some source has just improved.
     """
-    best = starts.select("node", *(F.lit(0.0).alias(name) for name in _MEASURES))
-    improved = True
-    while improved:
-        known = edges.join(best.withColumnRenamed("node", "source"), "source", "left")
-        offers = map_edge_chunks(
+    edges = with_range(edges)
+    homes = checkpoint(edges.select(F.col("source").alias("node"), "range").distinct())
+    best = improved = starts.select("node", *(F.lit(0.0).alias(name) for name in _MEASURES))
+    while improved is not None:
+        # There is at most one range per shuffle partition.
+        active = F.broadcast(homes.join(improved, "node", "semi").select("range").distinct())
+        known = edges.join(active, "range").join(
+            best.withColumnRenamed("node", "source"), "source", "left"
+        )
+        offers = map_ranges(
             known.fillna(math.inf, list(_MEASURES)),
             _relax_chunk,
             "node long, hops double, distance double",
@@ -32,7 +37,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return best.withColumn("hops", F.col("hops").cast("int"))
 
 
-def _keep_best(best: DataFrame, offers: DataFrame) -> tuple[DataFrame, bool]:
+def _keep_best(best: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The best values now, and the nodes that the offers improved, if any."""
     remembered = best.withColumns({f"old_{name}": F.col(name) for name in _MEASURES})
     merged = (
         remembered.unionByName(offers, allowMissingColumns=True)
@@ -41,7 +47,7 @@ def _keep_best(best: DataFrame, offers: DataFrame) -> tuple[DataFrame, bool]:
     )
     changed = any_of(~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in _MEASURES)
     merged, measured = checkpoint_and_measure(merged, changes=F.count_if(changed))
-    return merged.select(*best.columns), measured["changes"] > 0
+    return merged.select(*best.columns), merged.where(changed) if measured["changes"] else None
 
 
 def _relax_chunk(chunk: Arrays) -> Arrays:
