@@ -43,7 +43,7 @@ def test_the_search_keeps_every_item_and_ends_where_no_exchange_helps(lengths):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_cached_words_give_the_ids_of_the_whole_text(name):
     library, random = Tokenizer.from_file(tokenizer_file(name)), Random(8)
-    encoder = Encoder(tokenizer_file(name), max_cached_words=300)
+    encoder = Encoder(tokenizer_file(name), max_cache_bytes=8_000)
     parts = [*"  \n\x0b\x1c ́İΣ1.é😀", "'s", "The", "word", "<|endoftext|>"]
     for _ in range(30):
         texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(20)]

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from itertools import count
 from typing import Any
 
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripgrid.scaling.settings import overriding
+
 BATCH_BYTES = 1 << 20
 
+_TRANSFER_BYTES = 8_000_000
+
 TextKernel = Callable[[pa.Array], Mapping[str, Any]]
 
 
@@ -49,6 +54,11 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send rows to Python a few megabytes at a time. Spark's 64 are held on both sides at once."""
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _TRANSFER_BYTES})
+
+
 def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut rows into runs of at most ``max_bytes`` of text. A longer text stands alone, uncut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

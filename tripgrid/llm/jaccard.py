@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.graph.components import with_component
-from tripgrid.llm.batches import named, whole_text
+from tripgrid.llm.batches import named, small_transfers, whole_text
 from tripgrid.llm.clusters import smallest_ids, with_shard
 from tripgrid.llm.divide_skip import link_tile
 from tripgrid.llm.shingle_lists import shared_lists, with_set_digest
@@ -112,7 +112,9 @@ def _search(
     )
     nodes = _one_row_per_node(texts, shared_ids).select("node", "text")
     lists = shared_lists(nodes, size, measured["postings"] or 0)
-    links = _link_blocks(written_copy(_blocks(lists, classes, exactly)), exactly, rows_per_tile)
+    with small_transfers(docs.sparkSession):
+        blocks = written_copy(_blocks(lists, classes, exactly))
+    links = _link_blocks(blocks, exactly, rows_per_tile)
     copied = classes.where(F.col("rows") > 1).select("node", "node")
     return _Found(rows, smallest_ids(classes, links.union(copied)), shared_ids)
 

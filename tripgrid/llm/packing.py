@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.batches import spare_name
+from tripgrid.llm.batches import small_transfers, spare_name
 from tripgrid.llm.bin_search import pack_lengths
 from tripgrid.scaling.groups import map_groups
 from tripgrid.scaling.joins import broadcast_if_small
@@ -30,9 +30,9 @@ def pack_pieces(
     gets nulls. Which pieces share a sequence depends on how the input is partitioned.
     """
     row = spare_name(pieces)
-    stored = written_copy(
-        pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-    )
+    named = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    with small_transfers(pieces.sparkSession):
+        stored = written_copy(named)
     lengths = stored.select(F.col(row).alias("row"), F.col("length").cast("long"))
     lengths = lengths.where(F.col("length").between(0, max_length))
     groups = max(1, math.ceil(lengths.count() / pieces_per_group))

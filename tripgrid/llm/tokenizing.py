@@ -1,5 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,14 +10,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripgrid.llm import arrays
-from tripgrid.llm.batches import named, with_text_columns
-from tripgrid.scaling.ragged import offsets_of, ranges
+from tripgrid.llm.batches import map_text_batches, named, whole_text
+from tripgrid.scaling.ragged import offsets_of, owners, ranges
 
 TOKEN_BYTES = 4
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHE_BYTES = 64 << 20
 
-_BATCH_BYTES = 3 << 20
-_SLOTS_PER_WORD = 4
+_CACHE_BYTES_PER_SLOT = 12
 _WORDS_PER_CALL = 256
 _PROBE = "One  two,\nthree's\t4 5 <x> é. "
 
@@ -39,18 +40,18 @@ def token_pieces(
         raise ValueError("max_length must be positive")
     encoder = Encoder(tokenizer_file)
 
-    def cut(texts: pa.Array) -> dict[str, pa.Array]:
-        ids, offsets = encoder(texts)
+    def cut(batch: pa.RecordBatch) -> dict:
+        ids, offsets = encoder(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
         counts = (np.diff(offsets) - 1) // max_length + 1
-        starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * max_length
-        pieces = arrays.binary_column(ids, np.append(starts, len(ids)))
-        return {"pieces": pa.ListArray.from_arrays(offsets_of(counts), pieces)}
+        row, piece = owners(offsets_of(counts)), ranges(0, counts)
+        pieces = arrays.binary_column(ids, np.append(offsets[row] + piece * max_length, len(ids)))
+        return {"key": batch["key"].take(row), "piece": piece, "token_ids": pieces}
 
-    texts = docs.select(named(key).alias("key"), named(text).alias("text"))
-    whole = with_text_columns(texts, "text", cut, "pieces array<binary>", _BATCH_BYTES)
-    return whole.select("key", F.posexplode_outer("pieces").alias("piece", "token_ids")).select(
+    texts = docs.select(named(key).alias("key"), whole_text(text).alias("text"))
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, piece int, token_ids binary"
+    return map_text_batches(texts, cut, schema).select(
         F.col("key").alias(key),
         "piece",
         (F.col("piece").cast("long") * max_length).alias("start"),
@@ -63,16 +64,16 @@ class Encoder:
     """Gives the token ids of a batch of texts, and their offsets.
 
     A tokenizer that drops white space encodes each word by itself. Then only new words are put to
-    the library, and their ids are kept until there are more than ``max_cached_words``.
+    the library, and their ids are kept until they fill ``max_cache_bytes``.
     """
 
-    def __init__(self, tokenizer_file: str, max_cached_words: int = MAX_CACHED_WORDS) -> None:
+    def __init__(self, tokenizer_file: str, max_cache_bytes: int = MAX_CACHE_BYTES) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_word = [token for word in _PROBE.split() for token in self._ids_of(word)]
         self._by_word = by_word == self._ids_of(_PROBE)
-        self._max_cached_words = max_cached_words
+        self._max_cache_bytes = max_cache_bytes
         self._words = self._ids = self._slots = None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,17 +90,17 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of different words. A hash suggests a cached word, which is then compared."""
-        if self._words is None or len(self._words) > self._max_cached_words:
-            self._words, self._ids = pa.array([""]), pa.array([b""])
-            self._slots = np.zeros(_SLOTS_PER_WORD * self._max_cached_words, np.int32)
+        if self._slots is None or self._words.nbytes + self._ids.nbytes > self._max_cache_bytes:
+            self._words, self._ids = _GrowingColumn(pa.string()), _GrowingColumn(pa.binary())
+            self._slots = np.zeros(self._max_cache_bytes // _CACHE_BYTES_PER_SLOT + 1, np.int32)
         slots = arrays.text_hashes(words) % len(self._slots)
         places = self._slots[slots]
         is_new = np.asarray(pc.not_equal(self._words.take(places), words), bool)
         new = words.filter(is_new)
         self._slots[slots[is_new]] = places[is_new] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._words.extend(new)
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._ids.extend(self._encode_words(new[start : start + _WORDS_PER_CALL]))
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -108,3 +109,26 @@ class Encoder:
         )
         offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
         return arrays.binary_column(np.array(encoded.ids, "<u4"), offsets)
+
+
+class _GrowingColumn:
+    """Texts or binary values, at first one empty one, that are not copied when more are added."""
+
+    def __init__(self, kind: pa.DataType) -> None:
+        self._kind, self._data, self._offsets = kind, bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = arrays.utf8(values)
+        self._offsets.extend((len(self._data) + offsets[1:]).tolist())
+        self._data += data.data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(self._kind, len(self), buffers).take(places)
