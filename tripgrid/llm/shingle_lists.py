@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import PerWorker, map_text_batches, with_text_columns
-from tripgrid.scaling.groups import map_groups
+from tripgrid.scaling.groups import map_numbered_groups
 from tripgrid.scaling.ragged import group_sums, offsets_of, owners, ranges, run_offsets
 
 POSTINGS_PER_BUCKET = 1_500_000
@@ -66,7 +66,9 @@ def shared_lists(docs: DataFrame, size: int, postings: int) -> DataFrame:
         _BATCH_BYTES,
     )
     shared = PerWorker(docs.sparkSession, hot)
-    return map_groups(dealt, ["bucket"], lambda bucket: _invert(bucket, shared.get()), LIST_SCHEMA)
+    return map_numbered_groups(
+        dealt, "bucket", lambda bucket: _invert(bucket, shared.get()), LIST_SCHEMA
+    )
 
 
 def _hot_shingles(docs: DataFrame, size: int) -> dict[str, np.ndarray]:
