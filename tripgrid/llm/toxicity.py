@@ -24,10 +24,12 @@ from tripgrid.llm.training import MAX_TRAINING_ROWS, labelled_sample, sigmoid
 from tripgrid.scaling.workspace import checkpoint
 
 # What each summary of a text's clauses adds to its log-odds before any labels are seen.
-PRIOR = {"constant": -4.0, "total": 3.0, "strongest": 3.0, "density": 1.0, "excused": 0.0}
+PRIOR = {"constant": -4.0, "total": 3.0, "unambiguous": 3.0, "density": 1.0, "excused": 0.0}
 
 _PRIOR_STRENGTH = 0.05
 _NEWTON_STEPS = 50
+# A word of less strength also has harmless uses.
+_UNAMBIGUOUS_STRENGTH = 0.95
 _DENSE_CHARACTERS = 1_000
 _QUOTES = '"“”„«»'
 _TOKEN = re.compile(rf"[^\W_]+|[{_QUOTES}]")
@@ -36,11 +38,16 @@ _QUOTATION = re.compile(rf"[{_QUOTES}][^{_QUOTES}\n]*[{_QUOTES}]")
 
 
 class Clause(NamedTuple):
-    """A matched clause in code points, its weight, and what negation or reporting took off it."""
+    """A matched clause, in code points.
+
+    ``unambiguous`` is the part of its weight from words that have no harmless use, and ``excused``
+    is what negation or reported speech took off it.
+    """
 
     start: int
     end: int
     weight: float
+    unambiguous: float
     excused: float
 
 
@@ -95,7 +102,7 @@ def with_toxicity(
         scores = sigmoid((summaries * model.coefficients).sum(axis=1))
         return {output: list(zip(scores.tolist(), clauses))}
 
-    clause = "struct<start: int, end: int, weight: double, excused: double>"
+    clause = "struct<start: int, end: int, weight: double, unambiguous: double, excused: double>"
     schema = f"{output} struct<score: double, clauses: array<{clause}>>"
     return with_text_columns(docs, text, score, schema)
 
@@ -128,10 +135,10 @@ class _ClauseReader:
             # The dotted capital I is the only letter whose lower case would shift positions.
             clauses = list(self._clauses(text.replace("İ", "i").lower()))
             total = sum(clause.weight for clause in clauses)
-            strongest = max((clause.weight for clause in clauses), default=0.0)
+            unambiguous = sum(clause.unambiguous for clause in clauses)
             density = total / (1 + len(text) / _DENSE_CHARACTERS)
             excused = sum(clause.excused for clause in clauses)
-            summary[:] = 1, np.log1p(total), min(strongest, 1), min(density, 1), min(excused, 1)
+            summary[:] = 1, np.log1p(total), *(min(x, 1) for x in (unambiguous, density, excused))
             matched.append(clauses)
         return matched, summaries
 
@@ -148,7 +155,9 @@ class _ClauseReader:
             if bisect_left(quote_marks, start) % 2:
                 words.insert(0, ("quote", 1.0))
             if weight := self._grammar.weigh(words):
-                yield Clause(start, end, weight, self._without_excuses.weigh(words) - weight)
+                sure = [(kind, x if x >= _UNAMBIGUOUS_STRENGTH else 0.0) for kind, x in words]
+                excused = self._without_excuses.weigh(words) - weight
+                yield Clause(start, end, weight, self._grammar.weigh(sure), excused)
 
 
 def _calibrate(summaries: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
