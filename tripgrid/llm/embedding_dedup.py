@@ -7,6 +7,7 @@ are computed again in double precision. A tile returns link counts and a spannin
 pairs, so a dense cluster costs no more rows than a sparse one.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -19,13 +20,15 @@ from tripgrid.llm.batches import named
 from tripgrid.llm.clusters import smallest_ids, with_shard
 from tripgrid.scaling.groups import map_groups
 from tripgrid.scaling.joins import Lookup
+from tripgrid.scaling.partitioning import shuffle_partitions
 from tripgrid.scaling.workspace import written_copy
 
 VECTORS_PER_SHARD = 4_096
+MAX_SHARD_VALUES = 1 << 21
 
 _DIGEST = ["high", "low"]
 _LARGEST_CODE = 127
-_STRIP_ROWS = 256
+_PAIRS_PER_STRIP, _LEAST_STRIP_ROWS = 1 << 18, 64
 _VALUES_PER_RECHECK = 1 << 21
 # Far more than the single-precision rounding of one bound can add up to.
 _ROUNDING_SLACK = 1e-5
@@ -81,8 +84,14 @@ def _digest(seed: str) -> Column:
 
 
 def _search_tiles(classes: DataFrame, threshold: float, vectors_per_shard: int) -> DataFrame:
-    group = ["label", "width"]
-    sizes = classes.groupBy(*group).agg(F.ceil(F.count("*") / vectors_per_shard).alias("shards"))
+    """Each shard adds a copy of its label, so there are only as many as tasks or memory need."""
+    group, count = ["label", "width"], F.count("*")
+    filling_all_tasks = F.lit(math.ceil(math.sqrt(2 * shuffle_partitions(classes))))
+    shards = F.greatest(
+        F.least(F.ceil(count / vectors_per_shard), filling_all_tasks),
+        F.ceil(count * F.col("width") / MAX_SHARD_VALUES),
+    )
+    sizes = classes.groupBy(*group).agg(shards.alias("shards"))
     dealt = with_shard(classes, Lookup.of(sizes.where(F.col("shards") > 1)), group)
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).select(
         *group,
@@ -104,8 +113,9 @@ def _search_tile(threshold: float, tile: pa.Table) -> dict[str, np.ndarray]:
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
     lefts, rights = np.flatnonzero(shards == first), np.flatnonzero(shards == second)
     links, roots = (copies - 1) * (first == second), np.arange(len(nodes))
-    for start in range(0, len(lefts), _STRIP_ROWS):
-        left, right = lefts[start : start + _STRIP_ROWS], rights[start * (first == second) :]
+    strip = max(_PAIRS_PER_STRIP // len(nodes), _LEAST_STRIP_ROWS)
+    for start in range(0, len(lefts), strip):
+        left, right = lefts[start : start + strip], rights[start * (first == second) :]
         near = vectors.near(left, right, threshold)
         if first == second:
             near[:, : len(left)] &= left[:, None] < left
