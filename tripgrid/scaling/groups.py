@@ -1,5 +1,6 @@
 """Running an array kernel on each of many groups of bounded size."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -27,12 +28,14 @@ def map_groups(
     return _solve_groups(spread(rows, *keys), keys, solve, schema, min_rows)
 
 
-def map_numbered_groups(rows: DataFrame, number: str, solve: Kernel, schema: str) -> DataFrame:
-    """``map_groups`` for equally large groups that are numbered from 0.
+def map_numbered_groups(
+    rows: DataFrame, number: str, solve: Kernel, schema: str, groups: float = math.inf
+) -> DataFrame:
+    """``map_groups`` for at most so many equally large ``groups``, which are numbered from 0.
 
     They go to the tasks in turn, where a hash would give some tasks several and others none.
     """
-    tasks = shuffle_partitions(rows)
+    tasks = min(shuffle_partitions(rows), groups)
     dealt = rows.repartitionById(tasks, F.pmod(number, tasks).cast("int"))
     return _solve_groups(dealt, [number], solve, schema, min_rows=1)
 
