@@ -21,10 +21,13 @@ def archived_rows(lines: DataFrame) -> DataFrame:
     return bind_fields(data_lines.drop("first_line"))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART, **subfolders: Column
+) -> None:
     """Write archived deliveries back out as CSV files in a new ``folder``.
 
     One task writes one file, so a long delivery is cut into parts that each repeat its header.
+    The files are sorted into ``subfolders`` by values that follow from their ``file_id``.
     """
     files = Lookup.of(_files(lines).withColumn("parts", F.ceil(F.col("lines") / lines_per_part)))
     part = F.width_bucket("line_no", "first_line", "last_line", "parts")
@@ -42,12 +45,14 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER
     # Readers drop a byte order mark at the start of a file, so a header that has one gets two.
     marked = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
     named = originals.unionByName(headers).select(
+        *(value.alias(name) for name, value in subfolders.items()),
         F.concat_ws("_", "file_id", "part").alias("delivery"),
         "line_no",
         F.when(_follows_header(), F.col("line_text")).otherwise(marked).alias("line_text"),
     )
-    ordered = spread(named, "delivery").sortWithinPartitions("delivery", "line_no")
-    ordered.select("delivery", "line_text").write.partitionBy("delivery").text(str(folder))
+    path = [*subfolders, "delivery"]
+    ordered = spread(named, "delivery").sortWithinPartitions(*path, "line_no")
+    ordered.drop("line_no").write.partitionBy(*path).text(str(folder))
 
 
 def restored_file_id(file_path: Column | str) -> Column:

@@ -67,7 +67,7 @@ class CsvFiles:
             rows=F.sum(F.col("lines") - 1),
             blank_rows=F.sum("blank_rows"),
             repeated_headers=F.sum("repeated_headers"),
-            lookup_bytes=F.sum(F.col("blocks") * (entry_bytes + _ENTRY_BYTES)),
+            lookup_bytes=F.sum(F.col("most_blocks") * (entry_bytes + _ENTRY_BYTES)),
         )
 
     @classmethod
@@ -152,7 +152,7 @@ def _describe_files(lines: DataFrame) -> DataFrame:
         .withColumn("is_first", F.row_number().over(in_file) == 1)
         .groupBy("file_path", "header")
         .agg(
-            F.count_distinct("block_start").alias("blocks"),
+            F.count("*").alias("most_blocks"),
             F.sum("lines").alias("lines"),
             later_lines(F.lit("")).alias("blank_rows"),
             later_lines(possible_header(F.col("header"))).alias("repeated_headers"),

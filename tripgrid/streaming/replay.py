@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.scaling.ordering import quantile_bucket, split_by_quantile
+from tripgrid.scaling.ordering import quantile_bucket
 from tripgrid.scaling.workspace import new_work_folder
 from tripgrid.sources.archive import restore_files
 from tripgrid.sources.folder import Folder
@@ -26,25 +26,28 @@ def replay_rows(job: StreamJob, rows: DataFrame, arrival: str | None = None) ->
     They come in the order of their ``arrival`` time. Without one every wave is a random part of
     them, so most are late.
     """
-    work = new_work_folder(job.spark, "replay")
     waves = max(MIN_WAVES, math.ceil(rows.count() / ROWS_PER_WAVE))
     if arrival:
         wave = quantile_bucket(rows, F.unix_seconds(arrival), waves)
     else:
         wave = F.pmod(F.xxhash64(*rows.columns), waves)
-    waiting, landing = Folder(job.spark, f"{work}/waiting"), Folder(job.spark, f"{work}/landing")
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
-    for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("wave="))):
-        landing.move_in(f"{waiting.path}/{name}", name)
-        # The files of a wave are in no order, so they must form one batch where order matters.
-        job.catch_up(landing.path, max_batch_bytes=None if arrival else MAX_BATCH_BYTES)
-    return job.result()
+    waiting = new_work_folder(job.spark, "waiting")
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+    # The files of a wave are in no order, so they must form one batch where order matters.
+    return _land_waves(job, waiting, None if arrival else MAX_BATCH_BYTES)
 
 
 def replay_files(job: CsvIngest, lines: DataFrame, waves: int = 2) -> DataFrame:
     """Deliver archived files to a new ingest job again, and return the trips that it stored."""
-    landing = new_work_folder(job.spark, "landing")
-    for number, wave in enumerate(split_by_quantile(lines, F.col("file_id"), waves)):
-        restore_files(wave, f"{landing}/wave-{number}")
-        job.catch_up(landing)
+    waiting = new_work_folder(job.spark, "waiting")
+    restore_files(lines, waiting, wave=quantile_bucket(lines, F.col("file_id"), waves))
+    return _land_waves(job, waiting, MAX_BATCH_BYTES)
+
+
+def _land_waves(job: StreamJob, waiting: str, max_batch_bytes: int | None) -> DataFrame:
+    landing = Folder(job.spark, new_work_folder(job.spark, "landing"))
+    names = Folder(job.spark, waiting).names()
+    for name in sorted(names, key=lambda name: int(name.removeprefix("wave="))):
+        landing.move_in(f"{waiting}/{name}", name)
+        job.catch_up(landing.path, max_batch_bytes)
     return job.result()
