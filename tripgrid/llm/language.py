@@ -193,6 +193,7 @@ def _train(sample: DataFrame, shards: int, idf: np.ndarray, width: int, ftrl: Ft
         "shard",
         partial(_train_shard, idf, width, ftrl),
         "cell long, linear float, squared float",
+        shards,
     )
     totals = states.groupBy("cell").sum("linear", "squared").toArrow()
     cells, linear, squared = (column.to_numpy() for column in totals.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm.batches import small_transfers, spare_name
 from tripgrid.llm.bin_search import pack_lengths
-from tripgrid.scaling.groups import map_groups
+from tripgrid.scaling.groups import map_numbered_groups
 from tripgrid.scaling.joins import broadcast_if_small
 from tripgrid.scaling.workspace import written_copy
 
@@ -36,11 +36,12 @@ def pack_pieces(
     lengths = stored.select(F.col(row).alias("row"), F.col("length").cast("long"))
     lengths = lengths.where(F.col("length").between(0, max_length))
     groups = max(1, math.ceil(lengths.count() / pieces_per_group))
-    places = map_groups(
+    places = map_numbered_groups(
         lengths.withColumn("group", F.pmod(F.xxhash64("row"), groups)),
-        ["group"],
+        "group",
         partial(_pack_group, max_length),
         "row long, sequence_id long, offset long",
+        groups,
     ).withColumnRenamed("row", row)
     return stored.join(broadcast_if_small(places), row, "left").drop(row)
 

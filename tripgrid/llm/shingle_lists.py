@@ -67,7 +67,7 @@ def shared_lists(docs: DataFrame, size: int, postings: int) -> DataFrame:
     )
     shared = PerWorker(docs.sparkSession, hot)
     return map_numbered_groups(
-        dealt, "bucket", lambda bucket: _invert(bucket, shared.get()), LIST_SCHEMA
+        dealt, "bucket", lambda bucket: _invert(bucket, shared.get()), LIST_SCHEMA, buckets
     )
 
 

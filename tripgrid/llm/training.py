@@ -5,10 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.batches import named, whole_text
-from tripgrid.scaling.partitioning import spread
+from tripgrid.scaling.partitioning import shuffle_partitions
 
 MAX_TRAINING_ROWS = 20_000
 
+_SAMPLE_ROWS_PER_TASK = 1_000
+
 
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id's text leaves that remainder. A null id is in no fold."""
@@ -34,7 +36,8 @@ def labelled_sample(
     )
     texts = docs.select(named(key).alias("key"), whole_text(text).alias("text"))
     votes = texts.join(F.broadcast(chosen), "key").groupBy("text")
-    return spread(votes.agg(F.round(F.avg("label")).cast("int").alias("label")), "text")
+    tasks = min(shuffle_partitions(docs), max_rows // _SAMPLE_ROWS_PER_TASK + 1)
+    return votes.agg(F.round(F.avg("label")).cast("int").alias("label")).repartition(tasks, "text")
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
