@@ -1,6 +1,7 @@
 """CSV files, the archive of lines, and stored tables."""
 
 import gzip
+import json
 import re
 from datetime import date, datetime
 from pathlib import Path
@@ -201,6 +202,43 @@ def test_a_load_in_another_layout_is_refused(spark, tmp_path):
         TripTable(spark, tmp_path, [as_text.schema["file_id"]]).append(as_text)
     with pytest.raises(ValueError, match="another layout"):
         Table(spark, tmp_path, trips.drop("file_id").schema).append(trips)
+    with pytest.raises(ValueError, match="another layout"):
+        Table(spark, tmp_path, trips.schema).read()
+
+
+def publish_without_layout(table: Table) -> None:
+    """Repeat the current version in the older format, which lists only column names."""
+    number, loads, batches = table.version.number + 1, table.version.loads, table.version.batches
+    older = {"number": number, "columns": list(TRIP_FIELDS), "loads": loads, "batches": batches}
+    Path(table.path, "versions", f"{number:010d}.json").write_text(json.dumps(older))
+
+
+def test_a_table_with_an_older_version_file_keeps_its_rows_columns_and_batches(spark, tmp_path):
+    trips = [Trip("first", time=None), Trip("second"), Trip("third")]
+    first, second, third = (trips_frame(spark, [trip]) for trip in trips)
+    TripTable(spark, tmp_path).append(first, Batch("feed", 4))
+    wider = TripTable(spark, tmp_path, [FILE_SCHEMA["file_id"]])
+    wider.append(second.withColumn("file_id", F.lit(7)))
+    publish_without_layout(wider)
+    assert Table.open(spark, tmp_path).superseded_folders() == []
+    table = TripTable(spark, tmp_path)
+    table.append(first, Batch("feed", 4))
+    table.append(third, Batch("feed", 5))
+    assert trips_of(TripTable(spark, tmp_path).scan()) == in_order(trips)
+    lineage = Table.open(spark, tmp_path).read().select("region", "file_id")
+    assert_same_rows(lineage, [("first", None), ("second", 7), ("third", None)])
+
+
+@pytest.mark.parametrize("stored", [[], [Trip("first")]])
+@pytest.mark.parametrize("partition_by", [None, "region"])
+def test_empty_and_unpartitioned_older_tables_take_rows(spark, tmp_path, stored, partition_by):
+    rows = trips_frame(spark, stored)
+    table = Table(spark, tmp_path, rows.schema, partition_by)
+    table.replace(rows)
+    publish_without_layout(table)
+    reopened = Table(spark, tmp_path, rows.schema, partition_by)
+    reopened.append(trips_frame(spark, [Trip("second")]))
+    assert trips_of(reopened.read()) == in_order([*stored, Trip("second")])
 
 
 def test_a_writer_that_has_fallen_behind_is_refused(spark, tmp_path):

@@ -19,7 +19,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tripgrid.scaling.settings import listing_per_core, writing_on_all_cores
 from tripgrid.sources.folder import Folder
@@ -78,7 +78,7 @@ class Table:
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
         self._versions = Folder(spark, f"{self.path}/versions")
-        self.version = _newest_version(self._versions)
+        self.version = self._newest_version()
 
     @staticmethod
     def open(spark: SparkSession, path: str) -> "Table":
@@ -111,6 +111,8 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. No other partition is even listed."""
+        if self.version.loads and self.version.partition_by != self.partition_by:
+            raise ValueError(f"The table at {self.path} is stored in another layout")
         chosen = self.partitions if partitions is None else sorted(set(partitions))
         held = ((load, name) for name in chosen for load in self.version.loads.get(name, []))
         return self._scan([self._folder(load, name) for load, name in held])
@@ -212,6 +214,33 @@ class Table:
             if load not in self.version.loads.get(partition, [])
         ]
 
+    def _newest_version(self) -> Version:
+        number = _newest_number(self._versions)
+        if number == 0:
+            return Version()
+        stored = json.loads(self._versions.read_text(_version_file(number)))
+        if "schema" in stored:
+            return Version(**stored)
+        schema, partition_by = self._layout_of_files(stored["loads"])
+        return Version(number, schema.jsonValue(), partition_by, stored["loads"], stored["batches"])
+
+    def _layout_of_files(self, loads: dict[str, list[str]]) -> tuple[StructType, str | None]:
+        """The schema and partition column for an older version file, which names neither.
+
+        Spark reads the footers of all live files for this, until the next write records the layout.
+        """
+        held = [(self._folder(load, _WHOLE_TABLE), name) for name in loads for load in loads[name]]
+        if not held:
+            return self._declared, self.partition_by
+        reader = self.spark.read.option("mergeSchema", True)
+        if _WHOLE_TABLE in loads:
+            return reader.parquet(*(root for root, _ in held)).schema, None
+        column = Folder(self.spark, held[0][0]).names()[0].partition("=")[0]
+        with listing_per_core(self.spark):
+            stored = reader.parquet(*(f"{root}/{column}={name}" for root, name in held)).schema
+        kind = self._declared[column].dataType if column in self._declared.names else StringType()
+        return StructType([*stored]).add(column, kind), column
+
     def _commit(self, base: Version, load: Load, schema: StructType) -> None:
         added = {name: [*base.loads.get(name, []), load.name] for name in load.partitions}
         number = self.version.number + 1
@@ -252,7 +281,7 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _newest_version(versions: Folder) -> Version:
+def _newest_number(versions: Folder) -> int:
     """Numbers have no gaps, so a few probes find the newest without listing them all."""
 
     def is_missing(number: int) -> bool:
@@ -261,8 +290,7 @@ def _newest_version(versions: Folder) -> Version:
     beyond = 1
     while not is_missing(beyond):
         beyond *= 2
-    newest = bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
-    return Version(**json.loads(versions.read_text(_version_file(newest)))) if newest else Version()
+    return bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
 
 
 def partition_name(value: Column) -> Column:
