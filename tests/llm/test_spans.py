@@ -41,6 +41,7 @@ PERSONAL_RULES = {
         lambda match: 16 <= len(digits_of(match)) <= 19 and passes_luhn(digits_of(match)),
     ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits_of(match)) <= 15),
+    "international_email": (r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", lambda match: not match[0].isascii()),
 }
 
 
@@ -105,6 +106,13 @@ def test_token_efficiency_exposes_random_keys_of_no_known_form(spark):
     assert sum(spans == [("random", key)] for key, spans in zip(keys, found)) >= 196
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_most_long_keys_of_one_case_do_not_pass_for_words(spark, letters):
+    random = Random(6)
+    keys = ["".join(random.choices(letters, k=40)) for _ in range(200)]
+    assert sum(map(bool, spans_of(spark, secrets, keys))) >= 150
+
+
 def test_digests_identifiers_and_words_are_not_random_strings(spark):
     texts = [
         "123e4567-e89b-12d3-a456-426614174000",
@@ -115,6 +123,8 @@ def test_digests_identifiers_and_words_are_not_random_strings(spark):
         "parseXMLHttpRequest2Body MAX_RETRY_COUNT_V2 usr/lib/x86_64-linux-gnu",
         "Donaudampfschifffahrtsgesellschaft 2024-05-06T081500Z",
         "my2ndfavourite4everpassage",
+        "i18n_l10n_a11y_k8s_v1beta1",
+        f"{'GATTACA' * 6} {'q' * 40} lentokonesuihkuturbiinimoottori",
     ]
     assert values_of(spark, secrets, texts) == dict.fromkeys(texts, [])
 
@@ -127,6 +137,11 @@ def test_cues_and_schemes_are_expanded_and_validated(spark):
         "Telephone: (020) 7946-0123": [("local_phone", "(020) 7946-0123")],
         "Address: 12 Example Road, soon": [("street_address", "12 Example Road")],
         "IBAN DE89 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00")],
+        "IBAN AT61 1904 3002 3457 3201 100 EUR": [("iban", "AT61 1904 3002 3457 3201")],
+        "IBAN MT84MALT011000012345MTLCAST001S": [("iban", "MT84MALT011000012345MTLCAST001S")],
+        "IBAN BE68 5390 0754 7034 " * 2: [("iban", "BE68 5390 0754 7034")] * 2,
+        "an jörg@müller.example.": [("international_email", "jörg@müller.example")],
+        "请写jo@example.org谢谢": [("email", "jo@example.org")],
         "account no. 12345678": [("account", "12345678")],
         "SSN: 078-05-1120": [("national_id", "078-05-1120")],
         "IBAN DE88 3704 0044 0532 0130 00, SSN 000-12-3456": [],

@@ -20,6 +20,21 @@ TOXIC = [
     "Du bist ein Trottel",
     "That is not true, you moron",
     "She said hello. You worthless clown.",
+    "She said hello, you moron.",
+    "I said you are an idiot.",
+    "You are an idiot, I said.",
+    "I've already told you I will kill you.",
+    "You idiot, who said that?",
+    "Nobody likes you, idiot.",
+    "We won you idiot",
+    "I will kill all of you.",
+    "I will hurt your family.",
+    "Ich werde dich töten.",
+    "Je vais te tuer.",
+    "Te voy a matar.",
+    "You are an id1ot",
+    "You m0r0n",
+    "You are an idi\N{CYRILLIC SMALL LETTER O}t",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -28,6 +43,17 @@ HARMLESS = [
     "I will never hurt you.",
     "Kill the process first.",
     "Your idiotype is in the scumble.",
+    "He said, you are an idiot.",
+    "You are an idiot, he said.",
+    "'I will kill you,' said the villain.",
+    "I was told that you are an idiot.",
+    "I don't really think you are an idiot.",
+    "I won’t hurt you.",
+    "Ich werde dich nicht töten.",
+    "No te voy a matar.",
+    "Please take your trash out.",
+    "Kill the process when you are done.",
+    "I will beat the eggs for you.",
 ]
 
 
@@ -53,6 +79,16 @@ def scores_of(spark, texts, model) -> list[float]:
         ("other intent harm person", 1),
         ("harm person abuse", 2),
         ("other harm person", grammar.WITHOUT_INTENT),
+        ("intent object harm", 1),
+        ("intent person harm", grammar.WITHOUT_TARGET[grammar.THREAT]),
+        ("harm other person", grammar.WITHOUT_TARGET[grammar.THREAT]),
+        ("harm filler filler person", 1),
+        ("owner abuse", UNTARGETED),
+        ("negator person pause abuse", 1),
+        ("negator belief person other other abuse", grammar.NEGATED),
+        ("self speech person abuse", 1),
+        ("speech other pause other person abuse", grammar.REPORTED),
+        ("person abuse pause other speech", grammar.REPORTED),
     ],
 )
 def test_weights_multiply_along_the_cascade_and_marks_add_up(clause, weight):

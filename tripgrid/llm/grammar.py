@@ -1,6 +1,6 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Five small transducers are composed into one machine over word classes. The first two mark one word
+Six small transducers are composed into one machine over word classes. The first two mark one word
 of a clause as an insult or a threat, and the others weigh that mark by its surroundings. Weights
 multiply along a path and paths add up, so a clause scores the sum of all its marks.
 """
@@ -10,18 +10,19 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-WORD_CLASSES = ("other", "abuse", "harm", "intent", "person", "negator", "speech", "quote")
 INSULT, THREAT = "INSULT", "THREAT"
 MARKS = (INSULT, THREAT)
 
 # How many words a cue reaches, and what is left of a mark's weight in each situation.
-INTENT_REACH, TARGET_REACH, NEGATION_REACH = 3, 5, 4
+INTENT_REACH, TARGET_REACH, NEGATION_REACH, ATTRIBUTION_REACH = 3, 5, 4, 3
 WITHOUT_INTENT = 0.15
 WITHOUT_TARGET = {INSULT: 0.5, THREAT: 0.02}
 NEGATED = 0.05
 REPORTED = 0.1
 
 _MARKED = "marked"
+# The classes of words that a mark can be aimed at.
+_TARGETS = {INSULT: ("person", "object"), THREAT: ("person", "object", "owner")}
 
 Arc = tuple[Hashable, str, float]
 
@@ -70,32 +71,70 @@ def _threat(reach: int | str, symbol: str) -> Iterator[Arc]:
 
 
 def _target(state: tuple, symbol: str) -> Iterator[Arc]:
-    """Look for a person around an insult or after a threat. The state names a mark that waits."""
-    waiting, reach = state
-    if symbol in MARKS:
-        state = (_MARKED, 0) if reach and symbol == INSULT else (symbol, TARGET_REACH)
-    elif symbol == "person" and waiting is None:
-        state = None, TARGET_REACH
-    elif symbol == "person" and reach:
+    """Look for a person around an insult, or for one who is the object of a threat.
+
+    That object follows the verb at once, or is a pronoun whose form lets it stand before the verb.
+    The state names the latest person or a mark that waits for one, and how far that still reaches.
+    """
+    latest, reach = state
+    if symbol == INSULT:
+        state = (_MARKED, 0) if reach else (INSULT, TARGET_REACH)
+    elif symbol == THREAT:
+        state = (_MARKED, 0) if reach and latest == "object" else (THREAT, 1)
+    elif reach and symbol in _TARGETS.get(latest, ()):
         state = _MARKED, 0
+    elif symbol in _TARGETS[INSULT] and latest not in (*MARKS, _MARKED):
+        state = symbol, TARGET_REACH
     else:
-        state = waiting, max(reach - 1, 0)
+        state = latest, max(reach - 1, 0)
     yield state, symbol, 1.0
 
 
 def _negation(reach: int, symbol: str) -> Iterator[Arc]:
-    """Discount a mark shortly after a negator. A second negator cancels the first."""
+    """Discount a mark shortly after a negator, or after a negated verb of belief.
+
+    A pause or a second negator ends the negation.
+    """
     if symbol == "negator":
         yield 0 if reach else NEGATION_REACH, symbol, 1.0
+    elif symbol == "belief" and reach:
+        yield NEGATION_REACH, symbol, 1.0
+    elif symbol == "pause":
+        yield 0, symbol, 1.0
     else:
         yield max(reach - 1, 0), symbol, NEGATED if reach and symbol in MARKS else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """Discount a mark after a verb of speech or between quotation marks."""
-    told, quoted = state
+def _reported_speech(state: tuple[bool, bool, str], symbol: str) -> Iterator[Arc]:
+    """Discount a mark between quotation marks, or after somebody else's verb of speech.
+
+    A report ends where the writer pauses within it and turns to a person.
+    """
+    told, quoted, previous = state
     weight = REPORTED if (told or quoted) and symbol in MARKS else 1.0
-    yield (told or symbol == "speech", quoted != (symbol == "quote")), symbol, weight
+    if symbol == "speech" and previous != "self":
+        told = True
+    elif symbol == "person" and previous == "pause":
+        told = False
+    opens_report = (previous, symbol) == ("speech", "pause")
+    previous = symbol if symbol in ("self", "speech", "pause") and not opens_report else "other"
+    yield (told, quoted != (symbol == "quote"), previous), symbol, weight
+
+
+def _attribution(tail: tuple[str, ...] | None, symbol: str) -> Iterator[Arc]:
+    """Remember the words after the last pause, while they are few and hold no mark or self."""
+    if symbol == "pause":
+        tail = ()
+    elif tail is None or len(tail) == ATTRIBUTION_REACH or symbol in (*MARKS, "self"):
+        tail = None
+    else:
+        tail = (*tail, symbol if symbol == "speech" else "other")
+    yield tail, symbol, 1.0
+
+
+def _attributed(tail: tuple[str, ...] | None) -> float:
+    """Discount a clause that ends like ", she said" or ", said the man"."""
+    return REPORTED if tail and "speech" in (tail[0], tail[-1]) else 1.0
 
 
 ATTACKS = (
@@ -103,31 +142,44 @@ ATTACKS = (
     Transducer(1, _threat, lambda reach: float(reach == _MARKED)),
     Transducer((None, 0), _target, lambda state: WITHOUT_TARGET.get(state[0], 1.0)),
 )
-EXCUSES = (Transducer(0, _negation), Transducer((False, False), _reported_speech))
+EXCUSES = (
+    Transducer(0, _negation),
+    Transducer((False, False, "other"), _reported_speech),
+    Transducer(None, _attribution, _attributed),
+)
 
 
 class Grammar:
-    """A cascade of transducers, composed and compiled to a table of its reachable states."""
+    """A cascade of transducers, composed into a table whose arcs are added when first taken."""
 
     def __init__(self, cascade: Iterable[Transducer] = ATTACKS + EXCUSES) -> None:
-        machine = reduce(compose, cascade)
-        states, numbers = [machine.start], {machine.start: 0}
-        self._arcs: list[dict[str, list[tuple[int, float, bool]]]] = []
-        for state in states:
-            self._arcs.append({symbol: [] for symbol in WORD_CLASSES})
-            for symbol, arcs in self._arcs[-1].items():
-                for following, output, weight in machine.arcs(state, symbol):
-                    if numbers.setdefault(following, len(states)) == len(states):
-                        states.append(following)
-                    arcs.append((numbers[following], weight, output in MARKS))
-        self._final = [machine.final(state) for state in states]
+        self._machine = reduce(compose, cascade)
+        self._states, self._numbers = [self._machine.start], {self._machine.start: 0}
+        self._arcs: dict[tuple[int, str], list[tuple[int, float, bool]]] = {}
 
     def weigh(self, clause: Iterable[tuple[str, float]]) -> float:
-        """Sum all paths over words given by class and strength. A mark takes on its strength."""
+        """Sum all paths over words given by class and strength. A mark takes on its strength.
+
+        Fillers are passed over, so they use up no cue's reach.
+        """
         reached = {0: 1.0}
-        for symbol, strength in clause:
+        for symbol, strength in (word for word in clause if word[0] != "filler"):
             before, reached = reached, defaultdict(float)
             for state, so_far in before.items():
-                for following, weight, marks in self._arcs[state][symbol]:
+                for following, weight, marks in self._arcs_from(state, symbol):
                     reached[following] += so_far * weight * (strength if marks else 1.0)
-        return sum(so_far * self._final[state] for state, so_far in reached.items())
+        final = self._machine.final
+        return sum(so_far * final(self._states[state]) for state, so_far in reached.items())
+
+    def _arcs_from(self, state: int, symbol: str) -> list[tuple[int, float, bool]]:
+        if (state, symbol) not in self._arcs:
+            self._arcs[state, symbol] = [
+                (self._number(following), weight, output in MARKS)
+                for following, output, weight in self._machine.arcs(self._states[state], symbol)
+            ]
+        return self._arcs[state, symbol]
+
+    def _number(self, state: Hashable) -> int:
+        if self._numbers.setdefault(state, len(self._states)) == len(self._states):
+            self._states.append(state)
+        return self._numbers[state]

@@ -30,17 +30,26 @@ _WORDS = {
         abruti connard connasse crétin imbécile ordure salaud
         cabrón estúpida estúpido gilipollas idiota imbécil pendejo""",
     "harm": """beat destroy hurt kill murder punch shoot stab strangle
-        erschieße töte verprügle frapper tuer golpear matar""",
+        erschieße erschießen töte töten umbringen verprügle verprügeln frapper tuer golpear matar""",
     "intent": "going gonna ll shall should wanna will werde werden allons vais vamos voy",
-    "person": """he her him she them they u you your yours yourself yourselves
-        dich dir du euch toi tu vous eres tú usted""",
-    "negator": """ain aren cannot didn doesn don hardly isn never no nobody nor not wasn weren won
-        wouldn kein keine nicht nie niemals jamais pas jamás nunca""",
+    "person": "he her him she them they u you yourself yourselves dir du toi tu eres tú usted",
+    "object": "dich euch te vous",
+    "owner": "your yours",
+    "self": "i we ich wir j je nous yo",
+    "negator": """ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody nor
+        not shouldn't wasn't weren't won't wouldn't
+        kein keine nicht nie niemals jamais pas jamás nunca""",
+    "belief": "believe mean say saying think denke glaube crois pense creo pienso",
+    "filler": "all already both even just of really such ve very",
     "speech": """alleged called claimed claims quoted said says shouted told wrote yelled
         nannte sagte schrieb disait dit écrit dijo escribió llamó""",
 }
 BUILT_IN: Lexicon = {word: (kind, 1.0) for kind, words in _WORDS.items() for word in words.split()}
 
+# The digit, and any Cyrillic letter, that writers put for a letter to get a word past a filter.
+_LOOK_ALIKES = {"a": "4а", "e": "3е", "i": "1і", "o": "0о", "s": "5ѕ", "t": "7"}
+_LEAST_DISGUISED_LENGTH = 5
+
 _MAX_CANDIDATES = 2_000
 _MOST_USES = 4
 _LEAST_TEXTS = 2
@@ -59,6 +68,20 @@ def look_up(lexicon: Lexicon, word: str) -> tuple[str, float]:
     return "other", 1.0
 
 
+def disguises(lexicon: Lexicon) -> Lexicon:
+    """The longer abusive words with a look-alike in one place, for one letter, or for all."""
+    as_digits = {ord(letter): signs[0] for letter, signs in _LOOK_ALIKES.items()}
+    found = {}
+    for word, entry in lexicon.items():
+        if entry[0] == "abuse" and word.isalpha() and len(word) >= _LEAST_DISGUISED_LENGTH:
+            spellings = {word.translate(as_digits)}
+            for at, letter in enumerate(word):
+                for sign in _LOOK_ALIKES.get(letter, ""):
+                    spellings |= {word[:at] + sign + word[at + 1 :], word.replace(letter, sign)}
+            found |= {spelling: entry for spelling in spellings if not spelling.isdigit()}
+    return found
+
+
 def learn_abuse(sample: DataFrame, known: Lexicon) -> Lexicon:
     """Find the words and stems that account for toxic texts in which ``known`` finds no abuse.
 

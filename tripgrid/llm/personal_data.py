@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
-from string import ascii_letters, digits, hexdigits
+from string import digits, hexdigits
 
 import ahocorasick
 import pyarrow as pa
@@ -21,7 +21,9 @@ from tripgrid.llm.spans import PLACEHOLDER, Span, redact, with_spans
 
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 
-_MAILBOX = ascii_letters + digits + "._%+-"
+_MAILBOX = "[A-Za-z0-9._%+-]"
+# Latin, Greek and Cyrillic letters. Scripts without blanks would pull whole sentences into a span.
+_ALPHABETS = r"A-Za-zÀ-ÖØ-öø-\u024F\u0388-\u04FF"
 _CUE_GAP = r"(?i:\.?\s{0,3}(?:number|no\.?|nr\.?|is)?[\s:#=]{0,4})"
 
 
@@ -30,14 +32,16 @@ class _Parser:
     """How one kind of value is read around an anchor.
 
     The value reaches right as far as ``rightwards`` matches from the anchor's start, and left over
-    one or more of the characters ``leftwards``, if there are any. If the pattern has a group, the
-    anchor is only a cue and the group is the value.
+    one or more characters of the class ``leftwards``, if there is one. If the pattern has a group,
+    the anchor is only a cue and the group is the value. A value that is written ``in_groups`` may
+    run into what follows it, so it sheds groups from its end until it is valid.
     """
 
     anchors: Iterable[str]
     rightwards: str
     valid: Callable[[str], bool] = bool
     leftwards: str = ""
+    in_groups: bool = False
 
 
 def _digits(value: str) -> list[int]:
@@ -83,11 +87,17 @@ def _joined(*choices: Iterable[str]) -> list[str]:
 
 _PARSERS = {
     "email": _Parser(["@"], r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", leftwards=_MAILBOX),
-    "ip": _Parser(_joined(".", digits), r"(?:\.[0-9]+){3}", _is_ipv4, digits),
+    "ip": _Parser(_joined(".", digits), r"(?:\.[0-9]+){3}", _is_ipv4, "[0-9]"),
     "card": _Parser(_joined(digits, ["", " ", "-"], digits), r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": _Parser(
         _joined("+", digits), r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(_digits(v)) <= 15
     ),
+    "international_email": _Parser(
+        ["@"],
+        rf"@[{_ALPHABETS}0-9-]+(?:\.[{_ALPHABETS}0-9-]+)+",
+        lambda value: not value.isascii(),
+        rf"[{_ALPHABETS}0-9._%+-]",
+    ),
     "masked_email": _Parser(
         _joined(["", " "], _cues("[at]", "(at)", "{at}")),
         r"(?ai) ?.at. ?[a-z0-9-]+(?:(?:\.| ?[\[({]dot[\])}] ?)[a-z0-9-]+)+",
@@ -95,7 +105,10 @@ _PARSERS = {
     ),
     "url_login": _Parser(["://"], r"://([^\s/@:]{1,256}:[^\s/@]{1,256})@"),
     "ipv6": _Parser(
-        _joined(":", hexdigits + ":"), r"(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", _is_ipv6, hexdigits
+        _joined(":", hexdigits + ":"),
+        r"(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])",
+        _is_ipv6,
+        "[0-9A-Fa-f]",
     ),
     "local_phone": _Parser(
         _cues("tel", "tél", "phone", "mobile", "fax"),
@@ -112,8 +125,10 @@ _PARSERS = {
     ),
     "iban": _Parser(
         _cues("iban"),
-        rf"\b\w{{4}}{_CUE_GAP}([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?)",
+        rf"\b\w{{4}}{_CUE_GAP}"
+        r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)",
         _is_iban,
+        in_groups=True,
     ),
     "account": _Parser(
         _cues("account", "acct", "konto", "compte", "cuenta"),
@@ -150,11 +165,13 @@ def redact_personal_data(
 
 class _AnchorScanner:
     def __init__(self) -> None:
-        self._patterns = {kind: re.compile(parser.rightwards) for kind, parser in _PARSERS.items()}
+        self._rightwards = {kind: re.compile(p.rightwards) for kind, p in _PARSERS.items()}
+        self._leftwards = {kind: re.compile(p.leftwards or "(?!)") for kind, p in _PARSERS.items()}
         self._anchors = ahocorasick.Automaton()
         for kind, parser in _PARSERS.items():
-            for anchor in parser.anchors:
-                self._anchors.add_word(anchor, (kind, len(anchor)))
+            for anchor in set(parser.anchors):
+                _, kinds = self._anchors.get(anchor, (0, ()))
+                self._anchors.add_word(anchor, (len(anchor), (*kinds, kind)))
         self._anchors.make_automaton()
 
     def __call__(self, texts: pa.Array) -> list[list[Span]]:
@@ -165,15 +182,25 @@ class _AnchorScanner:
 
     def _scan(self, text: str) -> Iterator[Span]:
         consumed: dict[str, int] = defaultdict(int)
-        for last, (kind, length) in self._anchors.iter(text):
-            anchor, parser = last + 1 - length, _PARSERS[kind]
-            if anchor < consumed[kind] or not (match := self._patterns[kind].match(text, anchor)):
-                continue
-            start, end = match.span(match.re.groups)
-            while start > consumed[kind] and text[start - 1] in parser.leftwards:
-                start -= 1
-            if parser.leftwards and start == anchor:
-                continue
-            consumed[kind] = end
-            if parser.valid(text[start:end]):
-                yield Span(kind, start, end)
+        for last, (length, kinds) in self._anchors.iter(text):
+            anchor = last + 1 - length
+            for kind in kinds:
+                if anchor < consumed[kind]:
+                    continue
+                if match := self._rightwards[kind].match(text, anchor):
+                    yield from self._expand(kind, match, consumed)
+
+    def _expand(self, kind: str, match: re.Match, consumed: dict[str, int]) -> Iterator[Span]:
+        """Read leftwards from a match, note how far the text is ``consumed``, and validate."""
+        text, parser = match.string, _PARSERS[kind]
+        start, end = match.span(match.re.groups)
+        while start > consumed[kind] and self._leftwards[kind].match(text, start - 1):
+            start -= 1
+        if parser.leftwards and start == match.start():
+            return
+        consumed[kind] = end
+        while not parser.valid(text[start:end]):
+            if not parser.in_groups or (end := text.rfind(" ", start, end)) < 0:
+                return
+        consumed[kind] = end
+        yield Span(kind, start, end)

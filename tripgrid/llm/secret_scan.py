@@ -34,6 +34,7 @@ _PATTERNS = {
     "hex": r"[0-9a-f]{24,}",
 }
 _MIN_ASSIGNED_LENGTH = 6
+_LEAST_DIFFERENT_CHARACTERS = 6
 
 # The pattern that splits text for the public byte-level BPE vocabularies.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +48,9 @@ _HARMLESS_FORMS = {
     "uuid": r"(?i:(?:[a-z]*[_/-])*[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}/?)",
     "ulid": r"0[0-9A-HJKMNP-TV-Z]{25}",
     "timestamp": r"[0-9-]+T[0-9]+Z?",
-    "words and numbers": r"(?:(?:[A-Z]?[a-z]*|[A-Z]+)[0-9]*(?:[+/_-]+|$))+",
+    "words and numbers": r"(?:(?:[A-Z]?[a-z]{0,23}|[A-Z]{1,23})[0-9]*(?:[+/_-]+|$))+",
+    "snake case": r"(?:[a-z0-9]{1,10}_){2,}[a-z0-9]{1,10}",
+    "gene sequence": r"[ACGTUN]+|[acgtun]+",
     "camel case": r"_*(?:[a-z]+|[A-Z]{1,5})?(?:[A-Z]{1,5}[a-z]{2,}[0-9]{0,3})+[A-Z]{0,5}",
 }
 _HARMLESS = "^(?:" + "|".join(_HARMLESS_FORMS.values()) + ")$"
@@ -115,11 +118,17 @@ class _SecretFinder:
             lead = data[max(offsets[row], start - _LEAD_LENGTH) : start].tobytes()
             if _HARMLESS_LEAD.search(lead.decode(errors="ignore")):
                 continue
-            if len(string) <= self._limit * len(self._encoding.encode_ordinary(string)):
+            if self._looks_random(string):
                 before, here = np.searchsorted(trailing_bytes, [offsets[row], start])
                 position = int(start - offsets[row] - (here - before))
                 yield row, Span("random", position, position + len(string))
 
+    def _looks_random(self, string: str) -> bool:
+        """A few characters over and over may take many tokens too, but can hold no secret."""
+        if len(set(string)) < _LEAST_DIFFERENT_CHARACTERS:
+            return False
+        return len(string) <= self._limit * len(self._encoding.encode_ordinary(string))
+
 
 def _by_pattern(texts: pa.Array) -> Iterator[tuple[int, Span]]:
     """Arrow tells which texts have a match at all, and only those are searched for positions."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm.batches import spare_name, with_text_columns
 from tripgrid.llm.grammar import ATTACKS, Grammar
-from tripgrid.llm.lexicon import BUILT_IN, Lexicon, learn_abuse, look_up
+from tripgrid.llm.lexicon import BUILT_IN, Lexicon, disguises, learn_abuse, look_up
 from tripgrid.llm.training import MAX_TRAINING_ROWS, labelled_sample, sigmoid
 from tripgrid.scaling.workspace import checkpoint
 
@@ -32,8 +32,9 @@ _NEWTON_STEPS = 50
 _UNAMBIGUOUS_STRENGTH = 0.95
 _DENSE_CHARACTERS = 1_000
 _QUOTES = '"“”„«»'
-_TOKEN = re.compile(rf"[^\W_]+|[{_QUOTES}]")
-_CLAUSE_END = re.compile(r"[.!?;\n]|,(?= (?:but|aber|sondern|mais|pero|you)\b)")
+_PAUSES = ",:–—"
+_TOKEN = re.compile(rf"[^\W_]+(?:'t\b)?|[{_QUOTES}{_PAUSES}]")
+_CLAUSE_END = re.compile(r"[.!?;\n]|,(?= (?:but|aber|sondern|mais|pero)\b)")
 _QUOTATION = re.compile(rf"[{_QUOTES}][^{_QUOTES}\n]*[{_QUOTES}]")
 
 
@@ -120,10 +121,11 @@ class _ClauseReader:
     """Finds the clauses that hold an abusive or violent word, and runs the grammar over them."""
 
     def __init__(self, lexicon: Lexicon) -> None:
-        self._lexicon = {**lexicon, **dict.fromkeys(_QUOTES, ("quote", 1.0))}
+        signs = dict.fromkeys(_QUOTES, ("quote", 1.0)) | dict.fromkeys(_PAUSES, ("pause", 1.0))
+        self._lexicon = {**disguises(lexicon), **lexicon, **signs}
         self._grammar, self._without_excuses = Grammar(), Grammar(ATTACKS)
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for entry, (kind, _) in lexicon.items():
+        for entry, (kind, _) in self._lexicon.items():
             if kind in ("abuse", "harm"):
                 self._triggers.add_word(entry.removesuffix("*"))
         self._triggers.make_automaton()
@@ -133,7 +135,7 @@ class _ClauseReader:
         matched, summaries = [], np.zeros((len(texts), len(PRIOR)))
         for summary, text in zip(summaries, texts.to_pylist()):
             # The dotted capital I is the only letter whose lower case would shift positions.
-            clauses = list(self._clauses(text.replace("İ", "i").lower()))
+            clauses = list(self._clauses(text.replace("İ", "i").replace("’", "'").lower()))
             total = sum(clause.weight for clause in clauses)
             unambiguous = sum(clause.unambiguous for clause in clauses)
             density = total / (1 + len(text) / _DENSE_CHARACTERS)
