@@ -1,6 +1,7 @@
 """The compiled transducer against the tokenizers library."""
 
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import docs_frame, odd_frame, odd_rows, with_clashes
+from tripgrid.llm.bpe_transducer import CountingTransducer
 from tripgrid.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from tripgrid.llm.token_counts import TokenCounter, with_token_count
 
@@ -49,6 +51,16 @@ def test_states_are_carried_through_pieces_that_span_many_chunks(library, counte
     assert counter(pa.array(texts)).tolist() == counts(library, texts)
 
 
+@pytest.mark.parametrize("unit", ["-", "0", "a", "=-", "█", "ÃÂ", "━"])
+def test_a_long_repeating_pattern_takes_few_passes_wherever_it_starts(library, counter, unit):
+    texts = [lead + unit * 30_000 + "." for lead in ("", "x", "word ")]
+    with patch.object(
+        CountingTransducer, "run", autospec=True, side_effect=CountingTransducer.run
+    ) as run:
+        assert counter(pa.array(texts)).tolist() == counts(library, texts)
+    assert run.call_count < 250
+
+
 def test_odd_rows_are_counted_whole(spark, library):
     file = tokenizer_file(COUNTING_TOKENIZER)
     counted = with_token_count(with_clashes(odd_frame(spark), "n_tokens"), file)

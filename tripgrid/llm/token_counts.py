@@ -18,7 +18,7 @@ from tokenizers import Regex, normalizers
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import with_text_columns
 from tripgrid.llm.bpe_transducer import END, OPENS_PIECE, START, CountingTransducer, MergeRules
-from tripgrid.scaling.ragged import group_sums, offsets_of, ranges
+from tripgrid.scaling.ragged import group_sums, offsets_of, ranges, run_offsets
 
 CHUNK_BYTES = 64
 MAX_STATES = 150_000
@@ -120,9 +120,10 @@ def _state_maps(machine: CountingTransducer, chunks: np.ndarray) -> tuple[np.nda
     """For each way into each chunk, the way into the next chunk and the tokens emitted.
 
     Way 0 is the start state. Further ways are added for the states that the chunk before can be
-    left in, until there is no new one. The machine soon forgets its past, so they stay few.
+    left in, until there is no new one. The machine soon forgets its past, so they stay few. Only
+    its place in a repeating pattern lasts, so all repeats of a chunk try a new state at once.
     """
-    entries, exits, counts = [], [], []
+    entries, exits, counts, twins = [], [], [], _twins(chunks)
     wanted = np.full(len(chunks), START, np.int32)
     while wanted.any():
         todo = np.flatnonzero(wanted)
@@ -133,11 +134,26 @@ def _state_maps(machine: CountingTransducer, chunks: np.ndarray) -> tuple[np.nda
         counts.append(emitted)
         wanted = np.roll(left_in, 1)
         wanted[(wanted == entries).any(axis=0)] = 0
+        offered = np.zeros_like(wanted)
+        np.maximum.at(offered, twins, wanted)
+        takers = (wanted == 0) & (offered[twins] != entries).all(axis=0)
+        wanted[takers] = offered[twins[takers]]
     next_entries = np.roll(entries, -1, axis=1)
     ways = [(next_entries == left_in).argmax(axis=0) for left_in in exits]
     return np.array(ways), np.array(counts, np.int64)
 
 
+def _twins(chunks: np.ndarray) -> np.ndarray:
+    """For each chunk, the first equal one in its stretch of a repeating pattern, or else itself."""
+    factors = arrays.mix(np.arange(chunks.shape[1], dtype=np.uint64))
+    hashes = np.einsum("ij,j", chunks.view(np.uint16), factors)
+    order, places = np.argsort(hashes, kind="stable"), np.arange(len(chunks))
+    periods = np.zeros_like(places)
+    periods[order[1:]] = np.diff(order) * (np.diff(hashes[order]) == 0)
+    into_stretch = ranges(0, np.diff(run_offsets(periods)))
+    return places - into_stretch // np.maximum(periods, 1) * periods
+
+
 def _prefix_totals(ways: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The tokens up to the end of each chunk. Every step doubles the chunks that a map spans."""
     span = 1
