@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import docs_frame, odd_frame, odd_rows, with_clashes
+from tripgrid.llm import tokenizing
 from tripgrid.llm.bin_search import best_fit, exchange_until_stuck
 from tripgrid.llm.packing import assemble_sequences, pack_pieces
 from tripgrid.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
@@ -52,6 +53,17 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_long_text_without_blanks_gives_the_same_ids_in_parts(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_PART_LENGTH", 70)
+    file, random = tokenizer_file(PACKING_TOKENIZER), Random(9)
+    parts = [*"İΣ12½._'é漢。😀e\N{COMBINING ACUTE ACCENT}", "'s", "'ll", "The", "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=100_000)), "a" * 1000, "two 12345 words", ""]
+    ids, offsets = Encoder(file)(pa.array(texts))
+    library = Tokenizer.from_file(file)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_the_sequences_give_back_every_document(spark):
     file, size = tokenizer_file(PACKING_TOKENIZER), 4096
     packed = pack_pieces(token_pieces(odd_frame(spark), file, size, end_id=1), size)

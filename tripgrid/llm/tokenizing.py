@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ MAX_CACHE_BYTES = 64 << 20
 
 _CACHE_BYTES_PER_SLOT = 12
 _WORDS_PER_CALL = 256
+# The library takes some 400 bytes for each token of a call, so longer words go to it in parts.
+_PART_LENGTH, _CUT_CONTEXT = 16_384, 64
+_POSSIBLE_CUT = re.compile(r"\d|[^\W\d_](?=[\W\d_])")
 _PROBE = "One  two,\nthree's\t4 5 <x> é. "
 
 
@@ -104,12 +109,33 @@ class Encoder:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        if words.nbytes > _PART_LENGTH:
+            return pa.array(map(self._encode_in_parts, words.to_pylist()), pa.binary())
         encoded = self._tokenizer.encode(
             words.to_pylist(), is_pretokenized=True, add_special_tokens=False
         )
         offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
         return arrays.binary_column(np.array(encoded.ids, "<u4"), offsets)
 
+    def _encode_in_parts(self, word: str) -> bytes:
+        return b"".join(np.array(self._ids_of(part), "<u4").data for part in self._parts(word))
+
+    def _parts(self, word: str) -> Iterator[str]:
+        """Cut a text without blanks, but only where the tokenizer cuts it too."""
+        start = cut = 0
+        while found := _POSSIBLE_CUT.search(word, cut + _PART_LENGTH):
+            cut = found.end()
+            left, right = word[cut - _CUT_CONTEXT : cut], word[cut : cut + _CUT_CONTEXT]
+            readings = self._splits_of, self._ids_of
+            if all(read(left + right) == read(left) + read(right) for read in readings):
+                yield word[start:cut]
+                start = cut
+        yield word[start:]
+
+    def _splits_of(self, text: str) -> list[str]:
+        splitter = self._tokenizer.pre_tokenizer
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
 
 class _GrowingColumn:
     """Texts or binary values, at first one empty one, that are not copied when more are added."""
