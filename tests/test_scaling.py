@@ -108,3 +108,20 @@ def test_groups_stay_whole_across_batches(spark):
     with overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "100"}):
         found = rows_of(map_groups(rows, ["a", "b"], measure, "a long, b long, count long", 2))
     assert_same_rows(rows.groupBy("a", "b").count().where("count >= 2"), found)
+
+
+def test_results_stored_together_keep_their_order_and_the_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "together")
+    try:
+        stored = workspace.checkpoint_together(*(spark.range(size) for size in (3, 0, 2)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [rows.count() for rows in stored] == [3, 0, 2]
+    assert context.statusTracker().getJobIdsForGroup("together")
+
+
+def test_one_failure_fails_the_results_that_are_stored_together(spark):
+    failing = spark.range(1).select(F.raise_error("unreadable"))
+    with pytest.raises(Exception, match="unreadable"):
+        workspace.checkpoint_together(spark.range(1), failing)

@@ -12,7 +12,7 @@ from tripgrid.functions.grid import BoundingBox
 from tripgrid.jobs.ingest import LoadReport, ingest_csv
 from tripgrid.operators import datasources, frequency, grouping, regions, weekly
 from tripgrid.scaling.ordering import with_row_number
-from tripgrid.scaling.workspace import checkpoint
+from tripgrid.scaling.workspace import checkpoint_together
 from tripgrid.schema import GROUPED_SCHEMA
 from tripgrid.sources.grouped_table import GroupedTable
 from tripgrid.sources.trip_table import TripTable
@@ -121,7 +121,7 @@ def run_standard_reports(
         regions.latest_in_top_regions(trips, settings.top_regions),
         datasources.regions_of(trips, settings.datasource),
     )
-    return StandardReports(*map(checkpoint, reports))
+    return StandardReports(*checkpoint_together(*reports))
 
 
 def refresh(

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_together(*results: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent results at once, so that the last tasks of one leave no core idle.
+
+    The jobs keep the caller's job group and pool. A failure is raised once all have ended.
+    """
+    spark = results[0].sparkSession
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(results)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(rows.checkpoint)) for rows in results]
+    return [job.result() for job in jobs]
+
+
 def written_copy(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that Spark knows their size.
 
