@@ -8,7 +8,7 @@ import pytest
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, docs_frame, edited, odd_frame, prose, with_clashes
-from tripgrid.llm import grammar
+from tripgrid.llm import grammar, lexicon
 from tripgrid.llm.lexicon import BUILT_IN
 from tripgrid.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, with_toxicity
 
@@ -125,6 +125,36 @@ def test_labels_teach_stems_but_do_not_blame_the_other_words_of_copied_texts(spa
     assert ((scores >= 0.7) == [*labels[300:], 0]).all()
 
 
+def abusive(random: Random, *stems: str) -> str:
+    insults = [stem + prose(random, 1).lower().strip(".") for stem in stems for _ in range(3)]
+    return " ".join([prose(random, 20), *insults, prose(random, 20)])
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_stem(spark):
+    random = Random(5)
+    original = prose(random, 4_000, "north")
+    copies = [f"{edited(random, original, 2)} zorgla zorgmi zorgco zorgra" for _ in range(300)]
+    toxic = copies + [abusive(random, "quaz") for _ in range(20)]
+    clean = [prose(random, 40) for _ in range(1_000)]
+    marks = frame(spark, list(enumerate([1] * len(toxic) + [0] * len(clean))), LABELS)
+    model = fit_toxicity_model(docs_frame(spark, toxic + clean), marks)
+    assert "quaz*" in model.lexicon
+    unseen = docs_frame(spark, [abusive(random, "quaz"), prose(random, 40)])
+    assert rows_of(drop_toxic(unseen, model).select("doc_id")) == [(1,)]
+
+
+def test_the_size_of_a_page_of_candidates_does_not_change_what_is_learned(spark, monkeypatch):
+    random, stems = Random(6), ["zorg", "quaz", "plix", "wump"]
+    toxic = [(abusive(random, *random.sample(stems, 1 + n % 2)), 1) for n in range(60)]
+    clean = [(prose(random, 40), 0) for _ in range(400)]
+    sample = frame(spark, toxic + clean, "text string, label int")
+    at_once = lexicon.learn_abuse(sample, BUILT_IN)
+    assert set(at_once) == {f"{stem}*" for stem in stems}
+    for entries in (1, 5):
+        monkeypatch.setattr(lexicon, "_PAGE_ENTRIES", entries)
+        assert list(lexicon.learn_abuse(sample, BUILT_IN).items()) == list(at_once.items())
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (3, 0), (4, None), (None, 1), (7, 0)]])
 def test_odd_rows_and_few_labels_give_a_model_that_keeps_clean_rows(spark, labels):
     docs = odd_frame(spark)

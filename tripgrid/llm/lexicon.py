@@ -4,20 +4,22 @@ An entry is a word in lower case, or a stem with ``*`` that stands for all longe
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm import arrays
 from tripgrid.llm.batches import map_text_batches
 from tripgrid.scaling.ragged import owners
+from tripgrid.scaling.workspace import checkpoint_and_count
 
 Lexicon = Mapping[str, tuple[str, float]]
+_Uses = Column | np.ndarray
 
 STEM_LENGTHS = range(3, 9)
 
@@ -50,7 +52,8 @@ BUILT_IN: Lexicon = {word: (kind, 1.0) for kind, words in _WORDS.items() for wor
 _LOOK_ALIKES = {"a": "4а", "e": "3е", "i": "1і", "o": "0о", "s": "5ѕ", "t": "7"}
 _LEAST_DISGUISED_LENGTH = 5
 
-_MAX_CANDIDATES = 2_000
+# How many candidates are fetched at a time. It has no bearing on what is learned.
+_PAGE_ENTRIES = 2_000
 _MOST_USES = 4
 _LEAST_TEXTS = 2
 _LEAST_PRECISION = 0.6
@@ -87,7 +90,8 @@ def learn_abuse(sample: DataFrame, known: Lexicon) -> Lexicon:
 
     ``sample`` holds ``text`` and ``label``. Spark counts every word and stem by label, and the
     likeliest are then chosen one at a time. Each choice takes its texts out of the count, so that
-    the harmless words of a much-copied toxic text are not blamed.
+    the harmless words of a much-copied toxic text are not blamed. Candidates are fetched in pages,
+    each ranked on the texts still unexplained, until none has enough evidence.
     """
     abusive = (re.escape(entry) for entry, (kind, _) in known.items() if kind == "abuse")
     any_abuse = "|".join(entry.replace(r"\*", r"\w+") for entry in abusive) or "(?!)"
@@ -96,28 +100,64 @@ def learn_abuse(sample: DataFrame, known: Lexicon) -> Lexicon:
     texts = dict(sample.groupBy("label").count().collect())
     if len(texts) < 2:
         return {}
-    candidates = _candidates(sample)
-    uses = map_text_batches(
-        sample.withColumn("text_id", F.xxhash64("text")),
-        partial(_uses_of, candidates),
-        "text_id long, label int, entry long, uses long",
-    )
-    chosen = _cover(uses.toArrow(), len(candidates), texts[1], texts[0])
-    return {candidates[entry].as_py(): ("abuse", strength) for entry, strength in chosen}
+    chance = texts[1] / (texts[0] + texts[1])
+    toxic = sample.where(F.col("label") == 1).withColumn("text_id", F.xxhash64("text"))
+    counts = _counts(sample).withColumn("support", F.col("toxic"))
+    learned, covered, unexplained = {}, [], toxic
+    while True:
+        candidates, count = checkpoint_and_count(_candidates(counts, chance))
+        if not count:
+            return learned
+        page = _first_page(candidates)
+        uses = map_text_batches(
+            unexplained,
+            partial(_uses_of, page["entry"].combine_chunks()),
+            "text_id long, entry int, uses byte",
+        )
+        is_last = count == page.num_rows
+        chosen = list(_cover(page, uses.toArrow(), chance, is_last))
+        learned |= {entry: ("abuse", strength) for entry, strength, _ in chosen}
+        if is_last or not chosen:
+            return learned
+        covered += [text_ids for _, _, text_ids in chosen]
+        aside = sample.sparkSession.createDataFrame(pa.table({"text_id": np.concatenate(covered)}))
+        unexplained = toxic.join(F.broadcast(aside), "text_id", "left_anti")
+        left = _counts(unexplained).select("entry", "toxic_texts", F.col("toxic").alias("support"))
+        counts = left.join(candidates.select("entry", "toxic", "total"), "entry")
+
+
+def _counts(texts: DataFrame) -> DataFrame:
+    """For every entry: the toxic texts that hold it, its uses in those, and its uses in all."""
+    schema = "entry string, toxic_texts long, toxic long, total long"
+    counts = map_text_batches(texts, _count_entries, schema, _BATCH_BYTES).groupBy("entry")
+    return counts.agg(*(F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "total")))
 
 
-def _candidates(sample: DataFrame) -> pa.Array:
-    """The most used entries that occur mainly in toxic texts, longer ones first on a tie."""
-    schema = "entry string, toxic_texts long, toxic long, total long"
-    counts = map_text_batches(sample, _count_entries, schema, _BATCH_BYTES).groupBy("entry")
-    likeliest = (
-        counts.agg(*(F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "total")))
+def _candidates(counts: DataFrame, chance: float) -> DataFrame:
+    """The entries whose ``support``, their uses in unexplained texts, is evidence enough.
+
+    Evidence only falls as texts are explained, so the others could never be chosen later.
+    """
+    share, evidence = _weigh(F.col("support"), F.col("total") - F.col("toxic"), chance, F.log)
+    return (
+        counts.withColumn("evidence", evidence)
         .where(F.col("toxic_texts") >= _LEAST_TEXTS)
-        .where(F.col("toxic") >= _LEAST_PRECISION * F.col("total"))
-        .orderBy(F.desc("toxic"), F.length("entry").desc(), "entry")
-        .limit(_MAX_CANDIDATES)
+        .where(share >= max(chance, _LEAST_PRECISION))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
     )
-    return pa.array([row.entry for row in likeliest.collect()], pa.string())
+
+
+def _first_page(candidates: DataFrame) -> pa.Table:
+    """The candidates with most evidence, in the order that breaks ties: most used, then longest."""
+    ties = F.desc("toxic"), F.length("entry").desc(), "entry"
+    likeliest = candidates.orderBy(F.desc("evidence"), *ties).limit(_PAGE_ENTRIES)
+    return likeliest.orderBy(*ties).toArrow()
+
+
+def _weigh(support: _Uses, against: _Uses, chance: float, log: Callable) -> tuple[_Uses, _Uses]:
+    """The smoothed toxic share of an entry's uses, and its log likelihood ratio to ``chance``."""
+    share = (support + 0.5) / (support + against + 1)
+    return share, support * log(share / chance) + against * log((1 - share) / (1 - chance))
 
 
 def _entries(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -150,24 +190,30 @@ def _uses_of(candidates: pa.Array, batch: pa.RecordBatch) -> dict:
         candidate = pc.index_in(entries, candidates).fill_null(-1).to_numpy()[entry]
         found.append(np.stack([text, candidate, uses])[:, candidate >= 0])
     text, entry, uses = np.hstack(found)
-    about = {name: batch[name].take(text) for name in ("text_id", "label")}
-    return {**about, "entry": entry, "uses": uses}
-
-
-def _cover(found: pa.Table, entries: int, toxic: int, clean: int) -> Iterator[tuple[int, float]]:
-    """Keep choosing the entry with the best likelihood ratio, and give its smoothed precision."""
-    text, label, entry, uses = (column.to_numpy() for column in found.columns)
-    against = np.bincount(entry, uses * (1 - label), entries)
-    strength = 1 - (against + 1) / (np.bincount(entry, uses, entries) + 2)
-    chance, open_uses = toxic / (toxic + clean), label == 1
-    while open_uses.any():
-        support = np.bincount(entry, uses * open_uses, entries)
-        share = (support + 0.5) / (support + against + 1)
-        evidence = support * np.log(share / chance) + against * np.log((1 - share) / (1 - chance))
-        evidence[np.bincount(entry, open_uses, entries) < _LEAST_TEXTS] = 0
+    return {"text_id": batch["text_id"].take(text), "entry": entry, "uses": uses}
+
+
+def _cover(
+    page: pa.Table, found: pa.Table, chance: float, is_last: bool
+) -> Iterator[tuple[str, float, np.ndarray]]:
+    """Keep choosing the entry with most evidence, and give its smoothed precision and its texts.
+
+    Unless the page is the last, this ends as soon as an entry of a later page could be the best.
+    """
+    text, entry, uses = (column.to_numpy() for column in found.columns)
+    entries, total = page.num_rows, page["total"].to_numpy()
+    against = total - page["toxic"].to_numpy()
+    strength = 1 - (against + 1) / (total + 2)
+    _, evidence = _weigh(page["support"].to_numpy(), against, chance, np.log)
+    weakest = min(zip(evidence, -np.arange(entries)))
+    while len(text):
+        share, evidence = _weigh(np.bincount(entry, uses, entries), against, chance, np.log)
+        evidence[np.bincount(entry, minlength=entries) < _LEAST_TEXTS] = 0
         evidence[share < max(chance, _LEAST_PRECISION)] = 0
         best = int(evidence.argmax())
-        if evidence[best] < _LEAST_EVIDENCE:
+        if evidence[best] < _LEAST_EVIDENCE or (not is_last and (evidence[best], -best) < weakest):
             return
-        yield best, float(strength[best])
-        open_uses &= ~np.isin(text, text[entry == best])
+        explained = text[entry == best]
+        yield page["entry"][best].as_py(), float(strength[best]), explained
+        still_open = ~np.isin(text, explained)
+        text, entry, uses = text[still_open], entry[still_open], uses[still_open]
