@@ -43,6 +43,16 @@ def test_the_l1_penalty_leaves_fewer_weights(training, model):
     assert (sparse.idf == model.idf).all()
 
 
+def test_a_language_of_mostly_copies_keeps_its_share_of_the_sample(spark):
+    random = Random(18)
+    rows = [(prose(random, 12, name), name) for name in SYLLABLES for _ in range(30)]
+    copies = frame(spark, [("vik", "north")], DOCS).crossJoin(spark.range(200_000)).drop("id")
+    model = fit_language_model(frame(spark, rows, DOCS).union(copies), max_training_rows=60)
+    unseen = [(prose(random, 12, name), name) for name in SYLLABLES for _ in range(20)]
+    predicted = with_language(frame(spark, unseen, DOCS), model)
+    assert predicted.where(predicted.lang != predicted.lang_pred).count() == 0
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     predicted = with_language(with_clashes(odd_frame(spark), "score"), model)
     rows = rows_of(predicted.select("text", "lang_pred", "score"))

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripgrid.llm import arrays
@@ -78,13 +78,13 @@ def fit_language_model(
     known = docs.select(
         whole_text(text).alias("text"), named(language).cast("string").alias("language")
     ).where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(known.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes = sorted(_sizes(known).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language} has more than {MAX_LANGUAGES} values")
     if not sizes:
         return LanguageModel((UNDETERMINED,), np.ones(_FEATURES), np.zeros((_FEATURES, 1)))
-    languages = tuple(sorted(sizes))
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(known)))).astype("f4")
+    languages, rows = tuple(size.language for size in sizes), sum(size.rows for size in sizes)
+    idf = (1 + np.log((1 + rows) / (1 + _document_frequencies(known)))).astype("f4")
     sample, size = _sample(known, sizes, max_training_rows)
     calibrates = F.col("rank") % _CALIBRATE_EVERY == 0
     shards = math.ceil(size / _SHARD_BYTES)
@@ -168,16 +168,30 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.bincount(features.to_numpy(), texts.to_numpy(), _FEATURES)
 
 
-def _sample(known: DataFrame, sizes: dict[str, int], max_rows: int) -> tuple[DataFrame, int]:
+def _draw() -> Column:
+    """A number from 0 to 1 that a text shares with its copies."""
+    return (F.pmod(F.xxhash64("text"), 1 << 53) / (1 << 53)).alias("draw")
+
+
+def _sizes(known: DataFrame) -> DataFrame:
+    """Each ``language`` with its ``rows``, its different ``texts`` and its ``least_draw``."""
+    copies = known.groupBy("language", _draw()).count()
+    return copies.groupBy("language").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("texts"), F.min("draw").alias("least_draw")
+    )
+
+
+def _sample(known: DataFrame, sizes: list[Row], max_rows: int) -> tuple[DataFrame, int]:
     """Different texts with a ``label`` and a random ``rank`` in their language, and their bytes.
 
-    A draw thins each language to a little over its quota, and only the draws are ranked.
+    A draw thins each language's different texts to a little over its quota, and only the draws are
+    ranked. The smallest draw of a language is always kept.
     """
-    quota, names = max(1, max_rows // len(sizes)), sorted(sizes)
+    quota, names = max(1, max_rows // len(sizes)), [size.language for size in sizes]
     label = (F.array_position(F.lit(names), F.col("language")) - 1).alias("label")
-    chances = F.lit([(quota + 4 * math.sqrt(quota) + 16) / sizes[name] for name in names])
-    draw = (F.pmod(F.xxhash64("text"), 1 << 53) / (1 << 53)).alias("draw")
-    drawn = known.select("text", label, draw).where(F.col("draw") < F.get(chances, "label"))
+    wanted = quota + 4 * math.sqrt(quota) + 16
+    chances = F.lit([max(wanted / size.texts, size.least_draw) for size in sizes])
+    drawn = known.select("text", label, _draw()).where(F.col("draw") <= F.get(chances, "label"))
     texts = written_copy(drawn.distinct())
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw")).alias("rank")
     ranks = texts.select("label", "draw", F.octet_length("text").alias("bytes"), rank)
