@@ -16,7 +16,7 @@ from tests import brute_force
 from tests.builders import MONDAY_NOON, Trip, frame, later, north_of, trips_frame, trips_of
 from tests.comparing import assert_same_rows, rows_of
 from tripgrid.functions.geo import KM_PER_DEGREE
-from tripgrid.nearby import nearest, similarity, simultaneous
+from tripgrid.nearby import nearest, sectors, similarity, simultaneous
 from tripgrid.nearby.boxes import Spots, near_blocks
 from tripgrid.nearby.crowds import Crowd
 from tripgrid.nearby.nearest import with_nearest_route
@@ -251,6 +251,41 @@ def test_a_distant_crowd_changes_no_match_and_is_searched_exactly_itself(spark):
     check_matches(found, stored)
 
 
+def test_rows_shuffled_for_nearest_routes_grow_in_step_with_two_facing_crowds(spark):
+    def shuffled_rows(count: int) -> int:
+        random = Random(16)
+        stored = cloud(random, count, PLACES[0], 50, 0)
+        new = cloud(random, count, north_of(PLACES[0], 350), 50, 0)
+        with (
+            patch.object(nearest, "_CROWDS_PER_SHARD", 1),
+            patch.object(nearest, "map_groups", wraps=nearest.map_groups) as shuffles,
+        ):
+            found = matches_of(spark, new, stored)
+        assert len(found) == count
+        check_matches(found, stored)
+        return sum(call.args[0].count() for call in shuffles.call_args_list)
+
+    assert shuffled_rows(4000) < 6 * shuffled_rows(1000)
+
+
+def test_overfull_sectors_and_repeated_routes_are_searched_exactly(spark):
+    random = Random(17)
+    stored = [*cloud(random, 2000, PLACES[0], 800, 0), *cloud(random, 1, PLACES[0], 800, 0) * 3000]
+    new = [*cloud(random, 600, PLACES[0], 1500, 0), *cloud(random, 1, PLACES[0], 800, 0) * 600]
+    with patch.object(nearest, "_CROWDS_PER_SHARD", 1), patch.object(sectors, "_MAX_HALVINGS", 2):
+        found = matches_of(spark, [*new, stored[-1]], stored)
+    assert len(found) == len(new) + 1
+    check_matches(found, stored)
+
+
+def test_a_history_of_one_route_or_of_none(spark, at_scale):
+    new = [Trip(origin=north_of(Trip().origin, metres)) for metres in (0, 900, 1100)]
+    found = matches_of(spark, new, [Trip()] * 2000)
+    assert len(found) == 3
+    check_matches(found, [Trip()])
+    assert [row[4:] for row in matches_of(spark, new, [])] == [(None,) * 5] * 3
+
+
 def test_nearest_routes_in_sparse_and_dense_places(spark, any_scale, awkward_trips):
     random = Random(11)
     stored = [*awkward_trips, *cloud(random, 3000, PLACES[0], 25, 0)]
