@@ -77,6 +77,28 @@ def test_neighbour_counts(spark, any_scale, awkward_trips):
     assert_same_rows(flatten(found, "neighbour_count"), expected)
 
 
+def test_only_trips_with_neighbours_are_summed_and_only_copies_repeated(spark):
+    alone = [Trip(time=later(hours=hour)) for hour in range(1, 50)]
+    trips = trips_frame(spark, [*alone, *[Trip()] * 3, Trip(time=later(minutes=1))])
+    with patch.object(similarity, "repeat_rows", wraps=similarity.repeat_rows) as repeating:
+        found = similarity.with_neighbour_count(trips)
+    assert_same_rows(found.groupBy("neighbour_count").count(), [(0, 49), (3, 4)])
+    assert repeating.call_args.args[0].count() == 1
+    assert similarity._trips_nearby(as_spots(distinct_trips(trips)), SIMILAR).count() == 2
+
+
+def test_neighbour_counts_of_nameless_repeated_and_unplaceable_trips(spark, any_scale):
+    # Corrupted points that are made up for the test.
+    broken = [None, (None, 50.1), (math.nan, 50.1), (14.4, math.inf), (-math.inf, 50.1)]
+    unplaceable = [Trip(**{end: point}) for end in ("origin", "destination") for point in broken]
+    nameless = [Trip(None, datasource=None)] * 2 + [Trip("", datasource="")]
+    alone = [Trip(None, time=later(days=1)), *[Trip(time=later(days=2))] * 2]
+    trips = trips_frame(spark, [*unplaceable * 2, Trip(time=None), *nameless, *alone])
+    found = similarity.with_neighbour_count(trips).select("region", "datasource", "neighbour_count")
+    twice = [(None, None, 2), ("Prague", "cab", 1)] * 2
+    assert_same_rows(found, [*twice, ("", "", 2), (None, "cab", 0)])
+
+
 def test_clusters_with_other_limits(spark, any_scale, awkward_trips):
     pairs = brute_force.near_pairs(awkward_trips, 350, 400)
     expected = []

@@ -3,22 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions.geo import is_finite
 from tripgrid.functions.names import joined_names
-from tripgrid.functions.predicates import known
+from tripgrid.functions.predicates import all_of, known
 from tripgrid.graph.components import with_component
 from tripgrid.nearby.crowds import Crowd
 from tripgrid.nearby.search import search
 from tripgrid.nearby.spots import SAME_TRIP, SIMILAR, Nearness, as_spots, distinct_trips
 from tripgrid.scaling.copies import repeat_rows
-from tripgrid.schema import TRIP_FIELDS
+from tripgrid.schema import ENDS, TRIP_FIELDS
 
 
 def with_neighbour_count(trips: DataFrame, nearness: Nearness = SIMILAR) -> DataFrame:
-    """Every trip with time and endpoints, plus ``neighbour_count``, the other rows near it."""
-    distinct = distinct_trips(trips, "region", "datasource")
-    counted = distinct.join(_trips_nearby(as_spots(distinct), nearness), "id")
-    others = (F.col("trips_nearby") - 1).alias("neighbour_count")
-    return repeat_rows(counted.select(*TRIP_FIELDS, others, "weight"), "weight")
+    """Every trip with time and finite ends, plus ``neighbour_count``, the other rows near it."""
+    finite = all_of(is_finite(F.col(f"{end}_coord")) for end in ENDS)
+    distinct = distinct_trips(trips.where(finite), "region", "datasource")
+    nearby = _trips_nearby(as_spots(distinct), nearness)
+    others = (F.zeroifnull("trips_nearby") + F.col("weight") - 1).alias("neighbour_count")
+    counted = distinct.join(nearby, "id", "left").select(*TRIP_FIELDS, others, "weight")
+    # Repeating rows shuffles them, which a trip without copies is spared.
+    single, copied = counted.where(F.col("weight") == 1), counted.where(F.col("weight") > 1)
+    return single.drop("weight").union(repeat_rows(copied, "weight"))
 
 
 def clusters(trips: DataFrame, nearness: Nearness = SIMILAR) -> DataFrame:
@@ -76,13 +81,16 @@ def clustered_trips(distinct: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def _trips_nearby(spots: DataFrame, nearness: Nearness, only: Column | bool = True) -> DataFrame:
-    """For each spot ``id`` and ``label``, the trips of that label near it, its own included.
+    """For each spot ``id`` and ``label``, the trips of that label in the other spots near it.
 
-    ``only`` restricts the pairs by their labels.
+    A spot without any may have no row. ``only`` restricts the pairs by their labels.
     """
     pairs, crowd = search(spots, nearness)
-    counts = pairs.where(F.lit(only)).select("id", "other_label", "other_weight")
-    counts = counts.toDF("id", "label", "trips_nearby")
+    wanted = pairs.where((F.col("id") != F.col("other_id")) & only)
+    counts = wanted.select("id", "other_label", "other_weight").toDF("id", "label", "trips_nearby")
     if crowd is not None:
+        # A crowd is counted by whole bundles, so each spot's own trips are taken off again.
+        own = crowd.withColumn("other_label", F.col("label")).where(F.col("is_home") & only)
         counts = counts.union(Crowd(crowd, nearness).partial_counts(only))
+        counts = counts.union(own.select("id", "label", -F.col("weight")))
     return counts.groupBy("id", "label").agg(F.sum("trips_nearby").alias("trips_nearby"))
