@@ -33,7 +33,7 @@ from tripgrid.jobs.group_merging import GroupTotals
 from tripgrid.jobs.ingest import LoadReport, ingest_csv
 from tripgrid.jobs.standardising import standardise
 from tripgrid.jobs.withdrawal import withdraw
-from tripgrid.schema import FEED_SCHEMA, FILE_LINE_SCHEMA, FILE_SCHEMA
+from tripgrid.schema import FEED_SCHEMA, FILE_LINE_SCHEMA, FILE_SCHEMA, GROUP_KEYS
 from tripgrid.sources.csv_files import CsvFiles
 from tripgrid.sources.datasets import trip_file_lines, trip_files
 from tripgrid.sources.grouped_table import GroupedTable
@@ -257,6 +257,36 @@ def test_a_withdrawal_that_stopped_between_the_tables_is_finished_by_a_rerun(spa
     assert [again.version for again in run()] == [trips.version, groups.version]
 
 
+def test_the_report_of_a_withdrawal_reads_only_the_corrected_groups_again(spark, tmp_path):
+    blank = Trip(None, None, None, None, None)
+    staying = [Trip(), Trip(datasource="B"), blank, blank, Trip("", datasource="")]
+    leaving = [trip._replace(datasource="b") for trip in (Trip(), Trip(), blank, Trip("Lima"))]
+    trips = table_of(spark, tmp_path / "trips", staying + leaving)
+    reports.rebuild_groups(trips.read(), tmp_path / "groups")
+    groups = GroupedTable(spark, tmp_path / "groups")
+    report = withdraw(trips, groups, "b")
+    expected = [
+        ("Prague", 2, 2, 2, "B, cab"),
+        (None, 1, 2, 2, None),
+        ("", 0, 1, 1, ""),
+        ("Lima", 1, 0, None, None),
+    ]
+    assert_same_rows(report.drop(*GROUP_KEYS[1:]), expected)
+    assert set(report.inputFiles()) == set(groups.read().inputFiles())
+
+
+def test_a_withdrawal_from_tables_out_of_step_corrects_only_its_own_groups(spark, tmp_path):
+    trips = table_of(spark, tmp_path / "trips", [Trip(), Trip(datasource="b"), Trip("Turin")])
+    built = reports.rebuild_groups(trips.read(), tmp_path / "groups")
+    groups = GroupedTable(spark, tmp_path / "groups")
+    groups.append(built.where("region = 'Prague'"))
+    ungrouped = [Trip(), Trip("Turin"), Trip("Turin", datasource="b"), Trip("Lima")]
+    trips.append(trips_frame(spark, ungrouped))
+    report = withdraw(trips, groups, "b").drop(*GROUP_KEYS[1:])
+    assert_same_rows(report, [*[("Prague", 1, 2, 2, "cab")] * 2, ("Turin", 1, 2, 1, "cab")])
+    assert_same_rows(groups.read().select("region", "trip_count"), [("Prague", 2), ("Turin", 1)])
+
+
 def test_each_repair_is_made_and_recorded(spark, tmp_path):
     far = Trip(origin=(120.0, 14.4))
     cases = [

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.names import lists_name
+from tripgrid.functions.predicates import all_of, known
 from tripgrid.operators.filters import from_datasource
 from tripgrid.operators.grouping import similar_trip_groups, with_group_keys
 from tripgrid.scaling.joins import join_matching_nulls
-from tripgrid.scaling.workspace import checkpoint
+from tripgrid.scaling.workspace import checkpoint, checkpoint_and_measure
 from tripgrid.schema import GROUP_KEYS
 from tripgrid.sources.grouped_table import GroupedTable
 from tripgrid.sources.table import partition_names
@@ -22,26 +23,37 @@ def withdraw(trips: TripTable, groups: GroupedTable, datasource: str) -> DataFra
     group with ``removed_trips``, ``stored_trips`` and what the grouped table now holds for it.
     """
     removed, former = from_datasource(trips.scan(), datasource), groups.scan()
-    if days := partition_names(removed, F.col("trip_date")):
+    # One pass finds both the days to rewrite and what each group loses.
+    daily_losses = checkpoint(with_group_keys(removed).groupBy(*GROUP_KEYS, "trip_date").count())
+    if days := partition_names(daily_losses, F.col("trip_date")):
         others = trips.read(days).where(~F.col("datasource").eqNullSafe(datasource))
         trips.replace_partitions(others, days)
-    _correct_groups(groups, trips.read(), datasource)
+    recounted = _correct_groups(groups, former, trips.read(), datasource)
 
-    report = former.select(*GROUP_KEYS)
-    for name, rows in {"removed_trips": removed, "stored_trips": trips.read()}.items():
-        counts = with_group_keys(rows).groupBy(*GROUP_KEYS).agg(F.count("*").alias(name))
-        report = join_matching_nulls(report, counts, GROUP_KEYS, "left").fillna(0, [name])
+    losses = daily_losses.groupBy(*GROUP_KEYS).agg(F.sum("count").alias("removed_trips"))
+    counts = (F.zeroifnull(name).alias(name) for name in ("removed_trips", "stored_trips"))
+    report = join_matching_nulls(recounted, losses, GROUP_KEYS, "left").select(*GROUP_KEYS, *counts)
     return join_matching_nulls(report, groups.read(), GROUP_KEYS, "left")
 
 
-def _correct_groups(groups: GroupedTable, remaining: DataFrame, datasource: str) -> None:
-    """Groups are recounted, not edited, because another name may hold the withdrawn one."""
-    stored, affected = groups.read(), lists_name(F.col("datasources"), datasource)
-    stale = stored.where(affected)
-    if stale.isEmpty():
-        return
-    fresh = checkpoint(
-        join_matching_nulls(similar_trip_groups(remaining), stale, GROUP_KEYS, "semi")
+def _correct_groups(
+    groups: GroupedTable, former: DataFrame, remaining: DataFrame, datasource: str
+) -> DataFrame:
+    """Correct the groups that list the datasource. Returns each former group's ``stored_trips``.
+
+    Groups are recounted, not edited, because another name may hold the withdrawn one.
+    """
+    new_names = {"trip_count": "stored_trips", "datasources": "stored_datasources"}
+    regrouped = similar_trip_groups(remaining).withColumnsRenamed(new_names)
+    affected = lists_name(F.col("datasources"), datasource)
+    unchanged = all_of(F.col(old).eqNullSafe(F.col(new)) for old, new in new_names.items())
+    recounted, measured = checkpoint_and_measure(
+        join_matching_nulls(former, regrouped, GROUP_KEYS, "left"),
+        stale=F.count_if(affected & ~unchanged),
     )
-    if not stale.subtract(fresh).isEmpty():
-        groups.replace(stored.where(~affected).unionByName(fresh))
+    if measured["stale"]:
+        surviving = recounted.where(affected & known("stored_trips"))
+        fresh = surviving.select(*GROUP_KEYS, *new_names.values()).toDF(*GROUP_KEYS, *new_names)
+        untouched = recounted.where(~affected).select(*former.columns)
+        groups.replace(untouched.unionByName(fresh.distinct()))
+    return recounted.select(*GROUP_KEYS, "stored_trips")
