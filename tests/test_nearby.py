@@ -21,8 +21,8 @@ from tripgrid.nearby.boxes import Spots, near_blocks
 from tripgrid.nearby.crowds import Crowd
 from tripgrid.nearby.nearest import with_nearest_route
 from tripgrid.nearby.pooling import pool_pairs
-from tripgrid.nearby.search import search
-from tripgrid.nearby.spots import SIMILAR, Nearness, as_spots, distinct_trips, placeable
+from tripgrid.nearby.search import candidates_across, search
+from tripgrid.nearby.spots import SAME_TRIP, SIMILAR, Nearness, as_spots, distinct_trips, placeable
 from tripgrid.operators.cleaning import clean_records
 from tripgrid.operators.features import flatten
 from tripgrid.plans import proximity
@@ -110,7 +110,13 @@ def test_clusters_with_other_limits(spark, any_scale, awkward_trips):
     assert_same_rows(found, expected)
 
 
-def test_shared_trips(spark, any_scale, awkward_trips):
+def lone_trips(count: int) -> list[Trip]:
+    """Trips of three datasources on one route, hours apart from each other and from ``Trip()``."""
+    return [Trip(time=later(hours=3 + hour), datasource="abc"[hour % 3]) for hour in range(count)]
+
+
+@pytest.mark.parametrize("lone", [0, 2000])
+def test_shared_trips(spark, any_scale, awkward_trips, lone):
     matches = defaultdict(list)
     for pair in brute_force.near_pairs(awkward_trips, 50, 60):
         (a, first), (b, second) = sorted((awkward_trips[i].datasource, i) for i in pair)
@@ -120,7 +126,43 @@ def test_shared_trips(spark, any_scale, awkward_trips):
         (*names, len(pairs), *(len(set(side)) for side in zip(*pairs)))
         for names, pairs in matches.items()
     ]
-    assert_same_rows(similarity.shared_trips(trips_frame(spark, awkward_trips)), expected)
+    trips = trips_frame(spark, awkward_trips + lone_trips(lone))
+    assert_same_rows(similarity.shared_trips(trips), expected)
+
+
+def test_only_trips_with_another_datasource_around_are_compared_also_across_tile_edges(spark):
+    random = Random(18)
+    starts = (datetime(1969, 12, 20) + timedelta(minutes=61 * step) for step in range(600))
+    routes = zip(starts, (scattered(random, place, 300) for place in PLACES * 100))
+    twins = [
+        trip._replace(datasource=name)
+        for start, centre in routes
+        for trip, name in zip(cloud(random, 2, centre, 10, 60, start), "ab")
+    ]
+    matches = len(brute_force.near_pairs(twins, 50, 60))
+    with patch.object(similarity, "search", wraps=search) as searching:
+        found = similarity.shared_trips(trips_frame(spark, twins + lone_trips(1000) * 2))
+    assert_same_rows(found, [("a", "b", matches, matches, matches)])
+    assert searching.call_args.args[0].count() <= len(twins)
+
+
+def test_shared_trips_among_nameless_repeated_and_unplaceable_trips(spark, any_scale):
+    # Corrupted points that are made up for the test.
+    broken = [None, (None, 50.1), (math.nan, 50.1), (14.4, math.inf)]
+    unplaceable = [Trip(time=None), *(Trip(origin=point) for point in broken)]
+    names = ["a", "a", "a", "A", "", "", None]
+    trips = [trip._replace(datasource=x) for trip in [Trip(None), *unplaceable] for x in names]
+    found = similarity.shared_trips(trips_frame(spark, trips + lone_trips(50)))
+    assert_same_rows(found, [("", "A", 2, 2, 1), ("", "a", 6, 2, 3), ("A", "a", 3, 1, 3)])
+
+
+def test_the_candidates_of_a_hot_tile_are_not_gathered_in_one_task(spark, at_scale):
+    mixed = [Trip(datasource=name) for name in "ab" * 500]
+    trips = trips_frame(spark, [*mixed, *[Trip(time=later(hours=1))] * 1000, *lone_trips(3000)])
+    found = candidates_across(trips.repartition(8), SAME_TRIP, "datasource")
+    per_task = [count for _, count in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == len(mixed)
+    assert max(per_task) < len(mixed) / 2
 
 
 def test_halving_covers_each_near_pair_exactly_once():

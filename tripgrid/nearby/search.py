cross_source_duplicates: drop trips with no other datasource around before pairing

Symptom: Comparing the datasources of 2 million trips (0.08 GB) wrote and read 484 MB of shuffle data.
Evidence: Every trip was shuffled to merge copies, on both sides of the tile join (350 MB) and for the join by id, though of 1,905,772 distinct trips only 182,520 lie in a tile that a second datasource reaches.
Fix: Find those tiles from tile keys and names alone, and pass only their trips to the same search. The tiles are joined by shuffle, not broadcast. Hot tiles bypass that join, and it is skipped when most trips would stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 333 s, shuffle 4.96 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1641 -> 1529 s, shuffle 29.75 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.79 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 608 -> 336 MB; with hot keys, at 1 GB of input CPU 554 -> 407 s, shuffle 4.96 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.nearby.grid import SearchGrid
-from tripgrid.nearby.spots import OTHER, PAIR, SPOT, WHEREABOUTS, Nearness
+from tripgrid.nearby.spots import OTHER, PAIR, SPOT, WHEREABOUTS, Nearness, placeable
 from tripgrid.scaling.joins import Lookup
-from tripgrid.scaling.workspace import checkpoint
+from tripgrid.scaling.partitioning import shuffle_partitions
+from tripgrid.scaling.workspace import checkpoint, checkpoint_and_count, checkpoint_and_measure
 
 CROWD_SIZE_SETTING = "spark.tripgrid.crowdSize"
 DEFAULT_CROWD_SIZE = 256
@@ -36,6 +37,35 @@ def crowd_size(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWD_SIZE_SETTING, str(DEFAULT_CROWD_SIZE)))
 
 
+def candidates_across(trips: DataFrame, nearness: Nearness, label: str) -> DataFrame:
+    """The ``WHEREABOUTS`` and ``label`` of the trips that may be near one with another label.
+
+    Two near trips reach each other's tiles, so a tile that only one label reaches has no candidate.
+    Dropping such tiles takes a shuffle, so all placeable trips are kept if most would stay anyway.
+    """
+    placed, count = checkpoint_and_count(placeable(trips).select(*WHEREABOUTS, label))
+    grid = SearchGrid(nearness.km, _SCALES[0], nearness.micros)
+    size, quiet_size = F.col("tile_size"), crowd_size(trips.sparkSession)
+    is_mixed = F.min(label) != F.max(label)
+    tiles, measured = checkpoint_and_measure(
+        grid.visits(placed)
+        .groupBy("tile")
+        .agg(is_mixed.alias("mixed"), F.count_if("is_home").alias("tile_size"))
+        .where((F.col("mixed") & (size > 0)) | (size > quiet_size)),
+        staying=F.sum(F.when(F.col("mixed"), size)),
+    )
+    if (measured["staying"] or 0) > count / 2:
+        return placed
+    # The trips of a tile with more than half a task's share bypass the shuffle. Such tiles are
+    # fewer than twice the tasks, so they can be broadcast; the mixed ones grow with the input.
+    hot = tiles.where(size > max(count / (2 * shuffle_partitions(placed)), quiet_size))
+    homes = grid.homes(placed)
+    in_hot = homes.join(F.broadcast(hot.where("mixed")), "tile", "semi")
+    others = homes.join(F.broadcast(hot), "tile", "anti")
+    in_others = others.join(tiles.where("mixed").hint("merge"), "tile", "semi")
+    return in_others.union(in_hot).drop("tile")
+
+
 def search(spots: DataFrame, nearness: Nearness) -> Search:
     """Pair up ``as_spots`` rows wherever a tile holds no more than the crowd size."""
     found, crowd = [], None

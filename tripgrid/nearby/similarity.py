@@ -8,7 +8,7 @@ from tripgrid.functions.names import joined_names
 from tripgrid.functions.predicates import all_of, known
 from tripgrid.graph.components import with_component
 from tripgrid.nearby.crowds import Crowd
-from tripgrid.nearby.search import search
+from tripgrid.nearby.search import candidates_across, search
 from tripgrid.nearby.spots import SAME_TRIP, SIMILAR, Nearness, as_spots, distinct_trips
 from tripgrid.scaling.copies import repeat_rows
 from tripgrid.schema import ENDS, TRIP_FIELDS
@@ -49,7 +49,8 @@ def shared_trips(trips: DataFrame, nearness: Nearness = SAME_TRIP) -> DataFrame:
     ``matching_pairs`` counts the near pairs of their trips, and ``trips_a`` and ``trips_b`` the
     trips of each that are in at least one.
     """
-    distinct = distinct_trips(trips.where(known("datasource")), "datasource")
+    candidates = candidates_across(trips.where(known("datasource")), nearness, "datasource")
+    distinct = distinct_trips(candidates, "datasource")
     spots = as_spots(distinct, label="datasource")
     nearby = _trips_nearby(spots, nearness, only=F.col("label") != F.col("other_label"))
     on_side_a = F.col("datasource") < F.col("label")
