@@ -1,6 +1,7 @@
 """Nearness by true distance, against comparing all pairs."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import product
@@ -14,14 +15,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tests import brute_force
 from tests.builders import MONDAY_NOON, Trip, frame, later, north_of, trips_frame, trips_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tripgrid.functions.geo import KM_PER_DEGREE
 from tripgrid.nearby import nearest, sectors, similarity, simultaneous
 from tripgrid.nearby.boxes import Spots, near_blocks
 from tripgrid.nearby.crowds import Crowd
 from tripgrid.nearby.nearest import with_nearest_route
 from tripgrid.nearby.pooling import pool_pairs
-from tripgrid.nearby.search import candidates_across, search
+from tripgrid.nearby.search import _by_tile, candidates_across, search
 from tripgrid.nearby.spots import SAME_TRIP, SIMILAR, Nearness, as_spots, distinct_trips, placeable
 from tripgrid.operators.cleaning import clean_records
 from tripgrid.operators.features import flatten
@@ -190,6 +191,24 @@ def test_the_limits_are_inclusive(spark):
     assert counts == {"centre": 1, "in": 1, "late": 0, "far": 0}
 
 
+def test_visits_are_shuffled_without_the_axes_that_follow_from_their_coordinates(spark, at_scale):
+    pairs, _ = search(as_spots(distinct_trips(trips_frame(spark, lone_trips(3)))), SIMILAR)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(pairs))
+    assert len(shuffled) == 2
+    assert not re.search(r"\b(other_)?[od][xyz]#|_coord#", "".join(shuffled))
+
+
+def test_a_quiet_tile_beside_a_crowd_is_not_gathered_in_one_task(spark, at_scale):
+    equator = (14.4, 0.0)
+    crowd = cloud(Random(19), 300, north_of(equator, -100), 5, 60)
+    across = Trip(origin=north_of(equator, 100), destination=north_of(equator, 100))
+    trips = trips_frame(spark, [*crowd, across, Trip()])
+    with patch("tripgrid.nearby.search._by_tile", wraps=_by_tile) as gathering:
+        found = similarity.with_neighbour_count(trips)
+    assert_same_rows(found.groupBy("neighbour_count").count(), [(300, 301), (0, 1)])
+    assert {size for _, size in rows_of(gathering.call_args.args[0].groupBy("tile").count())} == {1}
+
+
 def rows_listed(trips) -> np.ndarray:
     """The rows that it takes to count the neighbours of a crowd, and to connect it."""
     pairs, crowd = search(as_spots(distinct_trips(trips)), SIMILAR)
